@@ -1,0 +1,44 @@
+"""What the learned models share: a probability classifier, its evaluation and the reporting of metrics."""
+
+import logging
+from collections.abc import Mapping
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstream import folders
+
+log = logging.getLogger(__name__)
+
+
+def fit_classifier(examples: DataFrame, feature_count: int, **settings) -> LogisticRegressionModel:
+    """Logistic regression of the boolean ``label`` on the vector ``features``.
+
+    One featureless pseudo-count per class acts as a prior, so a history with one class or none still fits.
+    """
+    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
+        F.col("id").cast("double").alias("label"),
+        array_to_vector(F.array_repeat(F.lit(0.0), feature_count)).alias("features"),
+    )
+    labelled = examples.select(F.col("label").cast("double"), "features").union(prior)
+    return LogisticRegression(family="binomial", **settings).fit(labelled)
+
+
+def with_probability(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the model's probability of a true label as column ``name``."""
+    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+
+def area_under_roc(scored: DataFrame, score: str, outcome: str) -> float:
+    """The chance that a row with a true ``outcome`` scores above one with a false one."""
+    labelled = scored.selectExpr(f"{score} AS score", f"double({outcome}) AS label").dropna()
+    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
+
+
+def report_metrics(spark: SparkSession, folder: str, metrics: Mapping[str, float | None]) -> None:
+    """Log a model's metrics and keep them as ``metrics.json`` in its folder."""
+    log.info("%s: %s", folder, dict(metrics))
+    folders.write_json(spark, f"{folder}/metrics.json", dict(metrics))
