@@ -4,13 +4,20 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark.sparkContext, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,7 +31,10 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     storage, location = _resolve(spark, path)
     if not storage.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
+    # Joined in the JVM, so that a table with thousands of partitions still takes a handful of calls.
+    paths = _java_class(spark.sparkContext, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(location))
+    listing = _java_class(spark.sparkContext, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\n") if entry)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

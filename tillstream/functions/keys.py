@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.reuse import built_once
 from tillstream.functions.times import time_literal
 from tillstream.functions.values import as_column, integer
 from tillstream.schemas import POSITION
@@ -13,18 +14,21 @@ ROWKEY_WIDTH = 10
 BEFORE_ALL_CHANGES = "0001-01-01 00:00:00"
 
 
+@built_once
 def rowkey(key: Column | str) -> Column:
     """The key padded with zeros to ten characters (never cut) and reversed: 123 gives 3210000000."""
     text = as_column(key).cast("string")
     return F.reverse(F.lpad(text, F.greatest(F.length(text), F.lit(ROWKEY_WIDTH)), "0"))
 
 
+@built_once
 def id_of_rowkey(key: Column | str) -> Column:
     """The integer id that has this row key; null if there is none."""
     candidate = integer(F.regexp_replace(F.reverse(key), r"\A0+(?=.)", ""))
     return F.when(rowkey(candidate) == as_column(key), candidate)
 
 
+@built_once
 def hash_bucket(key: Column | str, buckets: int) -> Column:
     """A number from 0 to ``buckets - 1`` that depends on the key alone."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
@@ -32,10 +36,11 @@ def hash_bucket(key: Column | str, buckets: int) -> Column:
 
 def position_in(records: DataFrame) -> Column:
     """The sortable place of each record, or of each row cut out of a record, in its topic."""
-    row_pos = F.col("row_pos") if "row_pos" in records.columns else F.lit(0)
-    return F.struct("arrived_at", "partition_no", "msg_offset", row_pos.alias("row_pos"))
+    row_pos = "row_pos" if "row_pos" in records.columns else "0 AS row_pos"
+    return F.expr(f"struct(arrived_at, partition_no, msg_offset, {row_pos})")
 
 
+@built_once
 def snapshot_position() -> Column:
     """A position that sorts before that of any record."""
     return F.struct(time_literal(BEFORE_ALL_CHANGES), F.lit(0), F.lit(0), F.lit(0)).cast(POSITION)

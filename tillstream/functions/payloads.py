@@ -1,10 +1,13 @@
 """Reading JSON message payloads."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.reuse import built_once
 from tillstream.schemas import struct_of
 
 _STRICT_JSON = {
@@ -19,6 +22,7 @@ def text_fields(names: Iterable[str]) -> str:
     return struct_of(dict.fromkeys(names, "string"))
 
 
+@built_once
 def json_object(payload: Column | str, struct_type: str) -> Column:
     """The payload as a ``struct_type``, or null unless it is one whole, valid JSON object.
 
@@ -44,6 +48,29 @@ def json_object(payload: Column | str, struct_type: str) -> Column:
     return F.explode(F.transform(F.transform(frames, settle), only_item))
 
 
+@built_once
+def may_mention(payload: str, *words: str) -> Column:
+    """False only if none of the plain ``words`` can be a key or a value in the payload.
+
+    Searching the raw text is far cheaper than parsing it. A payload with an escape might spell anything.
+    """
+    return reduce(or_, (F.col(payload).contains(text) for text in (*(f'"{word}"' for word in words), "\\")))
+
+
+@built_once
+def surely_has_text(payload: str, parent: str, field: str) -> Column:
+    """True only if the payload has no top-level object ``parent`` whose ``field`` is anything but a string.
+
+    This too looks at the raw text only, and answers only when it is beyond doubt: there are no escapes,
+    each of the two names occurs once, and no brace stands between the parent's opening one and the field.
+    """
+    text, parent, field = F.col(payload), f'"{parent}"', f'"{field}"'
+    inside = F.substring_index(F.substring_index(F.substring_index(text, parent, -1), "}", 1), "{", 2)
+    only_once = (F.octet_length(F.substring_index(text, name, 2)) == F.octet_length(text) for name in (parent, field))
+    return reduce(and_, only_once, inside.contains(field + ':"') & ~text.contains("\\"))
+
+
+@built_once
 def json_without_nulls(fields: Column | str) -> Column:
     """A map of fields as a JSON object that leaves the null ones out."""
     return F.to_json(F.map_filter(fields, lambda _, value: value.isNotNull()))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.reuse import built_once
 from tillstream.functions.values import as_column
 
 # A token is one Han character or a maximal run of other letters and digits.
@@ -12,6 +13,7 @@ _TOKEN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 _BETWEEN_TOKENS = r"[^\p{L}\p{N}\p{IsHan}]+"
 
 
+@built_once
 def tokens(text: Column | str) -> Column:
     """The text's tokens in order, lower-cased and not otherwise normalised.
 

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.reuse import built_once
 from tillstream.functions.values import as_column
 from tillstream.schemas import TIME
 
@@ -26,6 +27,7 @@ def shift_day(day: str, days: int) -> str:
     return (datetime.date.fromisoformat(checked_day(day)) + datetime.timedelta(days)).isoformat()
 
 
+@built_once
 def time_literal(text: str) -> Column:
     return F.lit(text).cast(TIME)
 
@@ -39,23 +41,27 @@ def epoch_seconds(time: Column | str) -> Column:
     return F.floor(_exact_epoch_seconds(time)).cast("bigint")
 
 
+@built_once
 def epoch_ms(time: Column | str) -> Column:
     """Whole milliseconds since 1970, rounded down."""
     return F.floor(_exact_epoch_seconds(time) * 1000).cast("bigint")
 
 
+@built_once
 def period_start_ms(time: Column | str, seconds: int) -> Column:
     """The time rounded down to a multiple of ``seconds``, in epoch milliseconds."""
     whole = epoch_seconds(time)
     return (whole - F.pmod(whole, F.lit(seconds))) * 1000
 
 
+@built_once
 def from_epoch_ms(ms: Column | str, time_zone: str = "UTC") -> Column:
     """What the clocks of ``time_zone`` show at an instant."""
     utc = time_literal("1970-01-01") + F.expr("INTERVAL '0.001' SECOND") * as_column(ms)
     return utc if time_zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc)
 
 
+@built_once
 def day_text(time: Column | str) -> Column:
     """``yyyy-MM-dd``"""
     return as_column(time).cast("date").cast("string")
@@ -66,6 +72,7 @@ def hour_text(time: Column | str) -> Column:
     return F.lpad(F.hour(time).cast("string"), 2, "0")
 
 
+@built_once
 def time_text(time: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``"""
     return F.substring_index(as_column(time).cast("string"), ".", 1)
@@ -80,6 +87,7 @@ def previous_day(day: Column | str) -> Column:
     return day_text(F.date_sub(as_column(day).cast("date"), 1))
 
 
+@built_once
 def age_at(birthday: Column | str, time: Column | str) -> Column:
     """Whole 365-day periods from a birthday to a time, truncated toward zero."""
     seconds = (as_column(time) - as_column(birthday).cast(TIME)).cast("bigint")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.reuse import built_once
 from tillstream.schemas import MONEY, TIME
 
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -17,6 +18,7 @@ def _cast_if(text: Column | str, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))
 
 
+@built_once
 def integer(text: Column | str) -> Column:
     """Digits with an optional minus, within 64 bits."""
     return _cast_if(text, "-?[0-9]+", "bigint")
@@ -32,16 +34,19 @@ def money(text: Column | str) -> Column:
     return as_column(text).try_cast(MONEY)
 
 
+@built_once
 def wall_time(text: Column | str) -> Column:
     """A valid time written exactly as ``yyyy-MM-dd HH:mm:ss``."""
     return _cast_if(text, _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}", TIME)
 
 
+@built_once
 def calendar_date(text: Column | str) -> Column:
     """A valid date written exactly as ``yyyy-MM-dd``."""
     return _cast_if(text, _DATE, "date")
 
 
+@built_once
 def non_empty(text: Column | str) -> Column:
     """The text, with '' as null. White space is a value."""
     text = as_column(text)
@@ -53,5 +58,6 @@ def or_label(text: Column | str, label: str) -> Column:
     return F.coalesce(non_empty(text), F.lit(label))
 
 
+@built_once
 def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))

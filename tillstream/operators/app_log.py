@@ -4,11 +4,12 @@ An *event* is a record with a valid JSON payload, a device id (``mid``) and a us
 An *entry* is an event that opens a visit: a page view that names no previous page.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.keys import position_in
-from tillstream.functions.payloads import fingerprint, json_object, text_fields
+from tillstream.functions.payloads import fingerprint, json_object, may_mention, surely_has_text, text_fields
+from tillstream.functions.reuse import built_once
 from tillstream.functions.times import day_text, from_epoch_ms, hour_text
 from tillstream.functions.values import clock_reading, non_empty
 from tillstream.schemas import struct_of
@@ -29,12 +30,9 @@ FLAT_LOG = {
 }
 
 
-def parse_log(records: DataFrame, *fields: str, time_zone: str = "UTC") -> DataFrame:
-    """Every record with its ``status``: 'ok' for events, else 'bad_json', 'bad_ts' or 'no_mid'.
-
-    Always adds ``position``, ``mid``, ``ts``, ``dt``, ``hr``, ``last_page_id``, ``is_view`` and ``is_entry``.
-    ``fields`` names further fields of the payload's ``common`` or ``page`` object; no others are decoded.
-    """
+@built_once
+def _log_columns(fields: tuple[str, ...], time_zone: str) -> tuple[Column, dict[str, Column], dict[str, Column]]:
+    """The parsed body, the columns read from it, and the columns derived from those."""
     common = ["mid", *(name for name in fields if name in COMMON_FIELDS)]
     page = ["last_page_id", *(name for name in fields if name not in COMMON_FIELDS)]
     body = struct_of({"common": text_fields(common), "page": text_fields(page), "ts": "string"})
@@ -45,36 +43,56 @@ def parse_log(records: DataFrame, *fields: str, time_zone: str = "UTC") -> DataF
         .when(non_empty("body.common.mid").isNull(), "no_mid")
         .otherwise("ok")
     )
-    flat = records.select("*", json_object("payload", body).alias("body")).select(
-        *records.columns,
-        position_in(records).alias("position"),
-        status.alias("status"),
-        ts.alias("ts"),
-        F.col("body.page").isNotNull().alias("is_view"),
-        *(f"body.common.{name}" for name in common),
-        *(f"body.page.{name}" for name in page),
-    )
+    read = {
+        "status": status,
+        "ts": ts,
+        "is_view": F.col("body.page").isNotNull(),
+        **{name: F.col(f"body.common.{name}") for name in common},
+        **{name: F.col(f"body.page.{name}") for name in page},
+    }
     local_time = from_epoch_ms("ts", time_zone)
-    is_entry = F.col("is_view") & F.col("last_page_id").isNull() & (F.col("status") == "ok")
-    return flat.withColumns({"dt": day_text(local_time), "hr": hour_text(local_time), "is_entry": is_entry})
+    derived = {
+        "dt": day_text(local_time),
+        "hr": hour_text(local_time),
+        "is_entry": F.expr("is_view AND last_page_id IS NULL AND status = 'ok'"),
+    }
+    return json_object("payload", body), read, derived
+
+
+def parse_log(records: DataFrame, *fields: str, time_zone: str = "UTC") -> DataFrame:
+    """Every record with its ``status``: 'ok' for events, else 'bad_json', 'bad_ts' or 'no_mid'.
+
+    Always adds ``position``, ``mid``, ``ts``, ``dt``, ``hr``, ``last_page_id``, ``is_view`` and ``is_entry``.
+    ``fields`` names further fields of the payload's ``common`` or ``page`` object; no others are decoded.
+    """
+    body, read, derived = _log_columns(fields, time_zone)
+    placed = records.withColumn("position", position_in(records))
+    return placed.withColumn("body", body).withColumns(read).withColumns(derived).drop("body")
 
 
 def events(records: DataFrame, *fields: str, time_zone: str = "UTC") -> DataFrame:
-    return parse_log(records, *fields, time_zone=time_zone).where(F.col("status") == "ok")
+    return parse_log(records, *fields, time_zone=time_zone).where("status = 'ok'")
 
 
 def entries(records: DataFrame, *fields: str, time_zone: str = "UTC") -> DataFrame:
-    return parse_log(records, *fields, time_zone=time_zone).where("is_entry")
+    """Most records are later pages of a visit, and are recognised as such without being parsed."""
+    candidates = records.where(~surely_has_text("payload", "page", "last_page_id")).where(may_mention("payload", "page"))
+    return parse_log(candidates, *fields, time_zone=time_zone).where("is_entry")
+
+
+def searches(records: DataFrame) -> DataFrame:
+    """The events that carry a search ``keyword``."""
+    return events(records.where(may_mention("payload", "keyword")), "keyword").where("keyword IS NOT NULL")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The parsed records that are no events, with their status as ``reason``."""
-    return parsed.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
+    return parsed.where("status != 'ok'").withColumnRenamed("status", "reason")
 
 
 def without_event_payloads(parsed: DataFrame) -> DataFrame:
     """Keep the payloads of rejects only, which makes a parsed batch much cheaper to cache."""
-    return parsed.withColumn("payload", F.when(F.col("status") != "ok", F.col("payload")))
+    return parsed.withColumn("payload", F.expr("if(status = 'ok', NULL, payload)"))
 
 
 def once_per_payload(parsed: DataFrame, *columns: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
 from tillstream.functions.keys import hash_bucket, position_in
-from tillstream.functions.payloads import json_object, json_without_nulls
+from tillstream.functions.payloads import json_object, json_without_nulls, may_mention
+from tillstream.functions.reuse import built_once
 from tillstream.functions.times import time_literal, time_text
 from tillstream.functions.values import integer, non_empty
 from tillstream.schemas import RECORD, struct_of
@@ -31,6 +32,7 @@ MAX_ENVELOPE_ROWS = 1000
 # What a change reject adds to a quarantined record. Position -1 stands for the whole record.
 REJECT_DETAILS = {"source_table": "string", "rejected_positions": "array<int>"}
 
+_PRIMARY_KEY = "nullif(try_element_at(fields, key_name), '')"
 _ENVELOPE = struct_of(
     {"table": "string", "type": "string", "pkNames": "array<string>", "data": "array<map<string,string>>"}
 )
@@ -46,79 +48,62 @@ def fact_topic(table: str, operation: str) -> str:
 
 def open_envelopes(records: DataFrame) -> DataFrame:
     """Each record with ``readable``, ``source_table``, ``change_type``, ``key_name`` and ``data``."""
-    return records.select("*", json_object("payload", _ENVELOPE).alias("body")).select(
+    return records.withColumn("body", json_object("payload", _ENVELOPE)).selectExpr(
         *RECORD,
-        F.col("body").isNotNull().alias("readable"),
-        F.col("body.table").alias("source_table"),
-        F.col("body.type").alias("change_type"),
-        F.get("body.pkNames", 0).alias("key_name"),
+        "body IS NOT NULL AS readable",
+        "body.table AS source_table",
+        "body.type AS change_type",
+        "get(body.pkNames, 0) AS key_name",
         "body.data",
     )
 
 
-def _primary_key(fields: Column) -> Column:
-    return non_empty(F.try_element_at(fields, F.col("key_name")))
-
-
 def changes_in(envelopes: DataFrame) -> DataFrame:
     """One row per change, with its ``position`` and the ``primary_key`` that its envelope declares."""
-    rows = envelopes.select(
-        "arrived_at",
-        "partition_no",
-        "msg_offset",
-        "source_table",
-        "change_type",
-        "key_name",
-        F.posexplode("data").alias("row_pos", "fields"),
-    )
-    return rows.withColumns({"position": position_in(rows), "primary_key": _primary_key(F.col("fields"))})
+    kept = ("arrived_at", "partition_no", "msg_offset", "source_table", "change_type", "key_name")
+    rows = envelopes.selectExpr(*kept, "posexplode(data) AS (row_pos, fields)")
+    return rows.withColumns({"position": position_in(rows), "primary_key": F.expr(_PRIMARY_KEY)})
 
 
 def table_changes(records: DataFrame, *tables: str, types: Collection[str] | None = None) -> DataFrame:
     """The changes to some tables, of the given types or of any."""
-    # A payload that names the table spells it out or uses an escape; the others need no parsing.
-    may_name_table = F.col("payload").contains("\\")
-    for table in tables:
-        may_name_table |= F.col("payload").contains(table)
-    envelopes = open_envelopes(records.where(may_name_table)).where(F.col("source_table").isin(*tables))
+    envelopes = open_envelopes(records.where(may_mention("payload", *tables))).where(F.col("source_table").isin(*tables))
     return changes_in(envelopes if types is None else envelopes.where(F.col("change_type").isin(*types)))
 
 
 def with_text_id(changes: DataFrame) -> DataFrame:
     """The changes whose ``id`` field is not empty, with that text as column ``id``."""
-    return changes.withColumn("id", non_empty(F.col("fields")["id"])).where(F.col("id").isNotNull())
+    return changes.withColumn("id", non_empty("fields.id")).where("id IS NOT NULL")
 
 
 def with_integer_id(changes: DataFrame) -> DataFrame:
     """The changes whose ``id`` field is an integer, with that number as column ``id``."""
-    return changes.withColumn("id", integer(F.col("fields")["id"])).where(F.col("id").isNotNull())
+    return changes.withColumn("id", integer("fields.id")).where("id IS NOT NULL")
 
 
-def fact_messages(changes: DataFrame, fact_tables: Collection[str] = FACT_TABLES) -> DataFrame:
-    """Each deliverable fact change as a keyed JSON message for the topic of its table and operation."""
+@built_once
+def _topic_of_change(fact_tables: tuple[str, ...]) -> Column:
     topic = F.lit(None).cast("string")
     for table in fact_tables:
         for operation in OPERATIONS:
             applies = (F.col("source_table") == table) & (F.col("change_type") == operation)
             topic = F.when(applies, fact_topic(table, operation)).otherwise(topic)
+    return topic
+
+
+def fact_messages(changes: DataFrame, fact_tables: Collection[str] = FACT_TABLES) -> DataFrame:
+    """Each deliverable fact change as a keyed JSON message for the topic of its table and operation."""
     messages = changes.select(
         "position.*",
-        topic.alias("topic"),
+        _topic_of_change(tuple(fact_tables)).alias("topic"),
         F.col("primary_key").alias("msg_key"),
         json_without_nulls("fields").alias("payload"),
     )
-    return messages.where(F.col("topic").isNotNull() & F.col("msg_key").isNotNull())
+    return messages.where("topic IS NOT NULL AND msg_key IS NOT NULL")
 
 
-def with_reject_reason(
-    envelopes: DataFrame,
-    dimension_tables: Collection[str] = DIMENSION_TABLES,
-    fact_tables: Collection[str] = FACT_TABLES,
-) -> DataFrame:
-    """Add ``reason`` and ``rejected_positions``; sound records get no reason and give up their payload.
-
-    A record is listed once however many of its rows lack a key, so a large payload is never multiplied.
-    """
+@built_once
+def _faults(dimension_tables: tuple[str, ...], fact_tables: tuple[str, ...]) -> tuple[Column, Column]:
     is_fact = F.col("source_table").isin(*fact_tables)
     is_routed = is_fact | F.col("source_table").isin(*dimension_tables)
     known_type = F.coalesce(F.col("change_type").isin(*OPERATIONS), F.lit(False))
@@ -127,13 +112,25 @@ def with_reject_reason(
         .when(is_routed & F.col("data").isNull(), "no_data")
         .when(is_fact & ~known_type, "unknown_type")
     )
-    keyless = F.array_compact(F.transform("data", lambda fields, at: F.when(_primary_key(fields).isNull(), at)))
+    keyless = F.expr(f"array_compact(transform(data, (fields, pos) -> if({_PRIMARY_KEY} IS NULL, pos, NULL)))")
     positions = F.when(whole_record.isNotNull(), F.lit([-1])).when(is_routed, keyless)
-    reason = F.coalesce(whole_record, F.when(F.array_size("rejected_positions") > 0, "no_key"))
+    return positions, F.coalesce(whole_record, F.when(F.array_size("rejected_positions") > 0, "no_key"))
+
+
+def with_reject_reason(
+    envelopes: DataFrame,
+    dimension_tables: Collection[str] = DIMENSION_TABLES,
+    fact_tables: Collection[str] = FACT_TABLES,
+) -> DataFrame:
+    """Add ``reason`` and ``rejected_positions``; sound records get no reason and give up their payload.
+
+    A record is listed once however many of its rows lack a key, so a large payload is never multiplied.
+    """
+    positions, reason = _faults(tuple(dimension_tables), tuple(fact_tables))
     return (
         envelopes.withColumn("rejected_positions", positions)
         .withColumn("reason", reason)
-        .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
     )
 
 

@@ -38,12 +38,12 @@ def as_dimension_rows(changes: DataFrame, key: Column | str, apply_deletes: bool
 
     By default a DELETE sets its fields like any other change, because old orders still need their user.
     """
-    erases = F.col("change_type").eqNullSafe("DELETE") & F.lit(apply_deletes)
-    values = F.map_filter("fields", lambda _, value: (value != "") & ~erases)
-    return changes.select(
-        as_column(key).alias("key"),
-        F.transform_values(values, lambda _, value: F.struct("position", value.alias("value"))).alias("fields"),
-        F.when(erases, F.col("position")).alias("deleted_at"),
+    erases = "change_type <=> 'DELETE'" if apply_deletes else "false"
+    values = f"map_filter(fields, (name, value) -> value != '' AND NOT {erases})"
+    return changes.withColumn("key", as_column(key)).selectExpr(
+        "key",
+        f"transform_values({values}, (name, value) -> struct(position, value AS value)) AS fields",
+        f"if({erases}, position, NULL) AS deleted_at",
     )
 
 
@@ -52,18 +52,17 @@ def merge_dimension_rows(rows: DataFrame) -> DataFrame:
 
     A deleted key keeps only the position of its delete, which stops replayed changes from reviving it.
     """
-    cells = (
-        rows.select("key", "deleted_at", F.explode_outer("fields").alias("name", "cell"))
+    last_delete = F.expr("max(deleted_at) AS deleted_at")
+    fields = F.expr("map_from_entries(collect_list(if(name IS NULL, NULL, struct(name, cell)))) AS fields")
+    surviving = "map_filter(fields, (name, cell) -> deleted_at IS NULL OR cell.position > deleted_at) AS fields"
+    return (
+        rows.selectExpr("key", "deleted_at", "explode_outer(fields) AS (name, cell)")
         .groupBy("key", "name")
-        .agg(F.max("cell").alias("cell"), F.max("deleted_at").alias("deleted_at"))
+        .agg(F.max("cell").alias("cell"), last_delete)
+        .groupBy("key")
+        .agg(fields, last_delete)
+        .selectExpr("key", surviving, "deleted_at")
     )
-    named_cell = F.when(F.col("name").isNotNull(), F.struct("name", "cell"))
-    merged = cells.groupBy("key").agg(
-        F.map_from_entries(F.collect_list(named_cell)).alias("fields"), F.max("deleted_at").alias("deleted_at")
-    )
-    deleted_at = F.col("deleted_at")
-    surviving = F.map_filter("fields", lambda _, cell: deleted_at.isNull() | (cell["position"] > deleted_at))
-    return merged.withColumn("fields", surviving)
 
 
 def scan_dimension(dimension: DataFrame, fields: Sequence[str]) -> DataFrame:

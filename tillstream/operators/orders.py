@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.keys import position_in
 from tillstream.functions.payloads import json_object, text_fields
+from tillstream.functions.reuse import built_once
 from tillstream.functions.times import age_at, day_text, hour_text, time_text
-from tillstream.functions.values import integer, money, non_empty, or_zero, wall_time
+from tillstream.functions.values import integer, money, or_zero, wall_time
 from tillstream.schemas import MONEY, ORDER_DETAIL, ORDER_INFO, TIME, Schema
 
 # The wide table's name for each column of the province dimension.
@@ -45,12 +46,9 @@ _NUMBER_READERS = {"bigint": integer, MONEY: money}
 _NUMBERS = {name for name, kind in {**ORDER_INFO, **ORDER_DETAIL}.items() if kind in _NUMBER_READERS}
 
 
-def typed_fields(fields: Column, schema: Schema) -> dict[str, Column]:
-    """The schema's columns from a struct or map of text. Unreadable numbers are null."""
-    return {
-        name: _NUMBER_READERS[kind](fields[name]) if kind in _NUMBER_READERS else fields[name]
-        for name, kind in schema.items()
-    }
+def _typed_fields(fields: str, schema: Schema) -> dict[str, Column]:
+    """The schema's columns from a struct or map column of text. Unreadable numbers are null."""
+    return {name: _NUMBER_READERS.get(kind, F.col)(f"{fields}.{name}") for name, kind in schema.items()}
 
 
 def _snapshot_fields(schema: Schema) -> dict[str, Column]:
@@ -67,14 +65,16 @@ def _as_line(fields: dict[str, Column]) -> list[Column]:
     return [column.alias("detail_id" if name == "id" else name) for name, column in fields.items()]
 
 
-def header_columns(fields: Column) -> list[Column]:
+@built_once
+def header_columns(fields: str) -> list[Column]:
     """A typed header from text fields. Its id becomes ``order_id`` and its creation time ``ordered_at``."""
-    return _as_header(typed_fields(fields, ORDER_INFO), wall_time(fields["create_time"]))
+    return _as_header(_typed_fields(fields, ORDER_INFO), wall_time(f"{fields}.create_time"))
 
 
-def line_columns(fields: Column) -> list[Column]:
+@built_once
+def line_columns(fields: str) -> list[Column]:
     """A typed line from text fields. Its id becomes ``detail_id``."""
-    return _as_line(typed_fields(fields, ORDER_DETAIL))
+    return _as_line(_typed_fields(fields, ORDER_DETAIL))
 
 
 def snapshot_headers(order_info: DataFrame) -> DataFrame:
@@ -92,13 +92,13 @@ def _message_fields(records: DataFrame, schema: Schema) -> DataFrame:
 
 def message_headers(records: DataFrame) -> DataFrame:
     """A typed header, with its ``position``, for each record that has an integer id."""
-    headers = _message_fields(records, ORDER_INFO).select("position", *header_columns(F.col("fields")))
+    headers = _message_fields(records, ORDER_INFO).select("position", *header_columns("fields"))
     return headers.where(F.col("order_id").isNotNull())
 
 
 def message_lines(records: DataFrame) -> DataFrame:
     """A typed line, with its ``position``, for each record that has an integer id."""
-    lines = _message_fields(records, ORDER_DETAIL).select("position", *line_columns(F.col("fields")))
+    lines = _message_fields(records, ORDER_DETAIL).select("position", *line_columns("fields"))
     return lines.where(F.col("detail_id").isNotNull())
 
 
@@ -114,15 +114,15 @@ def zero_filled(rows: DataFrame) -> DataFrame:
 
 def with_buyer(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``user_gender`` and ``user_age`` at the time of the order; null for an unknown buyer."""
-    buyers = users.select(F.col("id").alias("user_id"), "birthday", non_empty("gender").alias("user_gender"))
+    buyers = users.selectExpr("id AS user_id", "birthday", "nullif(gender, '') AS user_gender")
     known = orders.join(buyers, "user_id", "left")
     return known.withColumn("user_age", age_at("birthday", "ordered_at")).drop("birthday")
 
 
 def with_province(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add the province's name and codes; null where the province is unknown or the value empty."""
-    facts = (non_empty(source).alias(name) for source, name in PROVINCE_COLUMNS.items())
-    return orders.join(provinces.select(F.col("id").alias("province_id"), *facts), "province_id", "left")
+    facts = (f"nullif({source}, '') AS {name}" for source, name in PROVINCE_COLUMNS.items())
+    return orders.join(provinces.selectExpr("id AS province_id", *facts), "province_id", "left")
 
 
 def wide_lines(headers: DataFrame, lines: DataFrame, users: DataFrame, provinces: DataFrame) -> DataFrame:

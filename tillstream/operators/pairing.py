@@ -7,12 +7,13 @@ partners when their ``order_id`` is equal, and they pair when they were created
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.keys import position_in
 from tillstream.functions.numbers import share
 from tillstream.functions.payloads import json_object, text_fields
+from tillstream.functions.reuse import built_once
 from tillstream.functions.times import epoch_seconds, period_start_ms
 from tillstream.functions.values import integer, wall_time
 from tillstream.operators.joins import look_up
@@ -32,12 +33,10 @@ def both_feeds(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return headers.withColumn("side", F.lit(HEADER)).unionByName(lines.withColumn("side", F.lit(LINE)))
 
 
-def order_records(feeds: DataFrame) -> DataFrame:
-    """Read what pairing needs from each record. ``reason`` says why a record cannot pair, if it cannot."""
-    body = json_object("payload", text_fields(["id", "order_id", "create_time"]))
+@built_once
+def _keys_and_reason() -> tuple[dict[str, Column], Column]:
     order_id = F.when(F.col("side") == HEADER, F.col("body.id")).otherwise(F.col("body.order_id"))
     keys = {
-        "position": position_in(feeds),
         "id": integer("body.id"),
         "order_id": integer(order_id),
         "created_s": epoch_seconds(wall_time("body.create_time")),
@@ -48,12 +47,19 @@ def order_records(feeds: DataFrame) -> DataFrame:
         .when(F.col("order_id").isNull(), "bad_order_id")
         .when(F.col("created_s").isNull(), "bad_create_time")
     )
-    return feeds.select("*", body.alias("body")).withColumns(keys).withColumn("reason", reason).drop("body")
+    return keys, reason
+
+
+def order_records(feeds: DataFrame) -> DataFrame:
+    """Read what pairing needs from each record. ``reason`` says why a record cannot pair, if it cannot."""
+    keys, reason = _keys_and_reason()
+    parsed = feeds.withColumn("body", json_object("payload", text_fields(["id", "order_id", "create_time"])))
+    return parsed.withColumns({"position": position_in(feeds), **keys}).withColumn("reason", reason).drop("body")
 
 
 def _sides(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    identified = records.where(F.col("id").isNotNull() & F.col("order_id").isNotNull())
-    return identified.where(F.col("side") == HEADER), identified.where(F.col("side") == LINE)
+    identified = records.where("id IS NOT NULL AND order_id IS NOT NULL")
+    return identified.where(f"side = '{HEADER}'"), identified.where(f"side = '{LINE}'")
 
 
 def _headers_in_reach(headers: DataFrame, lines: DataFrame, max_gap: int) -> DataFrame:
@@ -63,20 +69,19 @@ def _headers_in_reach(headers: DataFrame, lines: DataFrame, max_gap: int) -> Dat
     the head of the next, so a running maximum from each of its two edges finds the last header in it. An
     order with many lines and many resent headers thus costs their sum instead of their product.
     """
-    edges = lines.select("order_id", "created_s", F.explode(F.lit([-1, 1])).alias("edge"))
+    edges = lines.selectExpr("order_id", "created_s", "explode(array(-1, 1)) AS edge")
     marks = (
-        headers.withColumn("edge", F.lit(0))
+        headers.selectExpr("*", "0 AS edge")
         .unionByName(edges, allowMissingColumns=True)
         .groupBy("order_id", "created_s", "edge")
         .agg(F.max("header").alias("header"))
-        .withColumn("at", F.col("created_s") + F.col("edge") * max_gap)
-        .withColumn("block", F.floor(F.col("at") / (2 * max_gap + 1)))
+        .selectExpr("*", f"created_s + edge * {max_gap} AS second")
+        .selectExpr("*", f"floor(second / {2 * max_gap + 1}) AS block")
     )
-    block = Window.partitionBy("order_id", "block")
-    last_behind = F.max("header").over(block.orderBy("at"))
-    last_ahead = F.max("header").over(block.orderBy(F.desc("at")))
-    found = F.when(F.col("edge") == 1, last_behind).when(F.col("edge") == -1, last_ahead)
-    return marks.select("order_id", "created_s", found.alias("header")).where(F.col("header").isNotNull())
+    block = "PARTITION BY order_id, block"
+    found = f"""CASE edge WHEN 1 THEN max(header) OVER ({block} ORDER BY second)
+                WHEN -1 THEN max(header) OVER ({block} ORDER BY second DESC) END AS header"""
+    return marks.selectExpr("order_id", "created_s", found).where("header IS NOT NULL")
 
 
 def latest_pairs(records: DataFrame, max_gap: int = MAX_GAP_SECONDS, carry: Sequence[str] = ()) -> DataFrame:
@@ -94,14 +99,17 @@ def latest_pairs(records: DataFrame, max_gap: int = MAX_GAP_SECONDS, carry: Sequ
 
 def unpack_pairs(pairs: DataFrame) -> DataFrame:
     """Pairs as typed line and header columns, with ``line_position`` and ``header_position``."""
-    parsed = pairs.select("*", json_object("line.payload", text_fields(ORDER_DETAIL)).alias("line_fields"))
-    parsed = parsed.select("*", json_object("header.payload", text_fields(ORDER_INFO)).alias("header_fields"))
-    return parsed.select(
-        *line_columns(F.col("line_fields")),
-        F.struct(*header_columns(F.col("header_fields"))).dropFields("order_id").alias("order"),
-        F.col("line.position").alias("line_position"),
-        F.col("header.position").alias("header_position"),
-    ).select("*", "order.*").drop("order")
+    _, *header_details = header_columns("header_fields")
+    return (
+        pairs.withColumn("line_fields", json_object("line.payload", text_fields(ORDER_DETAIL)))
+        .withColumn("header_fields", json_object("header.payload", text_fields(ORDER_INFO)))
+        .select(
+            *line_columns("line_fields"),
+            *header_details,
+            F.col("line.position").alias("line_position"),
+            F.col("header.position").alias("header_position"),
+        )
+    )
 
 
 def lost_ids(records: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:

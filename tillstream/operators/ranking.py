@@ -1,7 +1,7 @@
 """Firsts, lasts, top-k and row numbers that never gather a whole group in one task."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,22 +9,20 @@ from pyspark.sql import functions as F
 from tillstream.runtime import materialise
 
 
-def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
-) -> DataFrame:
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    chosen = rows.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("_chosen"))
-    return chosen.select(*keys, "_chosen.*").select(*rows.columns)
+def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
+    fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    chosen = rows.groupBy(*keys).agg(F.expr(f"{extreme}(struct({', '.join(fields)})) AS _chosen"))
+    return chosen.selectExpr(*(name if name in keys else f"_chosen.{name}" for name in rows.columns))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row by ``order``. As an aggregate, it thins a hot key before the shuffle."""
-    return _extreme_per_key(rows, keys, order, F.min)
+    return _extreme_per_key(rows, keys, order, "min")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``. As an aggregate, it thins a hot key before the shuffle."""
-    return _extreme_per_key(rows, keys, order, F.max)
+    return _extreme_per_key(rows, keys, order, "max")
 
 
 def top_per_group(

@@ -130,15 +130,15 @@ def facets(hits: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     )
 
 
-def keyword_demand(events: DataFrame, lines: DataFrame) -> DataFrame:
+def keyword_demand(searches: DataFrame, lines: DataFrame) -> DataFrame:
     """Every keyword typed in the app: how often, on how many devices, and the sales of the lines it finds.
 
     Equal keywords and equal titles are merged first. A keyword then meets only the titles that hold its
     rarest token, which every match must.
     """
-    searches = once_per_payload(events.where(F.col("keyword").isNotNull()), "keyword", "mid")
     keywords = materialise(
-        searches.groupBy(F.array_join(text.token_set("keyword"), " ").alias("terms"))
+        once_per_payload(searches, "keyword", "mid")
+        .groupBy(F.array_join(text.token_set("keyword"), " ").alias("terms"))
         .agg(F.count("*").alias("searches"), F.count_distinct("mid").alias("devices"))
         .where(F.col("terms") != "")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.values import or_zero
 from tillstream.operators import search, shares
-from tillstream.operators.app_log import events
+from tillstream.operators.app_log import searches
 from tillstream.operators.orders import with_buyer
 from tillstream.operators.ranking import number_rows, top_per_group
 from tillstream.operators.sales import line_totals
@@ -95,5 +95,4 @@ def facets(spark: SparkSession, data_dir: str, keyword: str = ALL_WORDS_KEYWORD)
 
 def keyword_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every keyword that app users typed, run against all order lines at once."""
-    searches = events(read_table(spark, data_dir, "app_log"), "keyword")
-    return search.keyword_demand(searches, Snapshot(data_dir).lines(spark))
+    return search.keyword_demand(searches(read_table(spark, data_dir, "app_log")), Snapshot(data_dir).lines(spark))

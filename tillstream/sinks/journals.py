@@ -36,14 +36,17 @@ class Journal(Archive):
     """An archive that holds each topic position once, however often it is added.
 
     Nothing is ever rewritten, so a stream can follow the journal and a replayed batch adds only what the
-    failed attempt did not get to store.
+    failed attempt did not get to store. In a journal of several topics, ``source`` names the column that
+    tells them apart.
     """
 
+    source: tuple[str, ...] = ()
+
     def add(self, rows: DataFrame) -> None:
         """Append the rows whose position is not stored yet. ``rows`` is evaluated twice."""
         span = arrival_span(rows)
         if span:
-            super().add(not_among(rows, self.arrived_within(rows.sparkSession, span)))
+            super().add(not_among(rows, self.arrived_within(rows.sparkSession, span), *self.source))
 
     def arrived_within(self, spark: SparkSession, span: tuple[str, str]) -> DataFrame:
         """The stored rows that arrived in a span of time. Only the span's days are opened."""
@@ -55,13 +58,13 @@ class Journal(Archive):
 
 def arrival_span(rows: DataFrame) -> tuple[str, str] | None:
     """The first and last arrival time as text; None without rows."""
-    first, last = rows.agg(F.min("arrived_at").cast("string"), F.max("arrived_at").cast("string")).first()
+    first, last = rows.selectExpr("string(min(arrived_at))", "string(max(arrived_at))").collect()[0]
     return (first, last) if first else None
 
 
-def not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def not_among(rows: DataFrame, stored: DataFrame, *source: str) -> DataFrame:
     """One copy of each row whose topic position does not occur in ``stored``."""
-    position = list(POSITION_FIELDS)
+    position = [*source, *POSITION_FIELDS]
     placed = rows.withColumn("row_pos", position_in(rows)["row_pos"])
     return placed.join(stored, position, "left_anti").dropDuplicates(position)
 

@@ -52,7 +52,7 @@ def snapshot_versions(rows: DataFrame) -> DataFrame:
 
 def _versions(changes: DataFrame, table: str, columns) -> DataFrame:
     own = changes.where(F.col("source_table") == table)
-    return own.select(*columns(F.col("fields")), "position", (F.col("change_type") == "DELETE").alias("deleted"))
+    return own.select(*columns("fields"), "position", (F.col("change_type") == "DELETE").alias("deleted"))
 
 
 def header_versions(changes: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from tillstream.sources.topics import subscribe_folder
 
 DEFAULT_SLICES = 3
 
+_MIN_FILE_ROWS = 5000
+
 
 def even_cuts(recordings: Sequence[DataFrame], slices: int = DEFAULT_SLICES) -> list[str]:
     """Arrival times that cut the recordings into slices of about equal size."""
@@ -49,19 +51,21 @@ class Replay:
         self._folder = new_folder(self._spark, "replay")
         self._topics = range(len(recordings))
         self._due = iter(range(len(cuts) + 1))
-        writes = [
-            partial(rows.write.parquet, self._path("held", topic, number))
-            for topic, records in enumerate(recordings)
-            for number, rows in enumerate(arrival_slices(records, cuts))
-        ]
-        run_together(self._spark, *writes)
+        run_together(self._spark, *(partial(self._hold, *topic, cuts) for topic in enumerate(recordings)))
         self.folders = [f"{self._folder}/live/{topic}" for topic in self._topics]
         for folder in self.folders:
             folders.create_folder(self._spark, folder)
-
-    @property
-    def streams(self) -> list[DataFrame]:
-        return [subscribe_folder(self._spark, folder) for folder in self.folders]
+        self.streams = [subscribe_folder(self._spark, folder) for folder in self.folders]
+
+    def _hold(self, topic: int, records: DataFrame, cuts: Sequence[str]) -> None:
+        """Write a recording's slices, each in enough files to keep every core busy when it is read."""
+        slices = arrival_slices(records, cuts)
+        file_rows = max(_MIN_FILE_ROWS, records.count() // (len(slices) * self._spark.sparkContext.defaultParallelism))
+        writes = (
+            partial(rows.write.option("maxRecordsPerFile", file_rows).parquet, self._path("held", topic, number))
+            for number, rows in enumerate(slices)
+        )
+        run_together(self._spark, *writes)
 
     def __iter__(self) -> Iterator[int]:
         return self

@@ -1,7 +1,6 @@
 """The shop's Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.schemas import TABLES, Schema, ddl, struct_of
 
@@ -17,4 +16,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table, which the optimiser drops from any plan that uses it."""
-    return spark.range(0).select(F.lit(None).cast(struct_of(schema)).alias("row")).select("row.*").limit(0)
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS {struct_of(schema)}) AS blank) LIMIT 0")

@@ -36,7 +36,7 @@ class OrderChain:
 
     @property
     def wide(self) -> OrderWideJob:
-        intake = OrderIntakeJob(f"{self.root}/waiting", f"{self.root}/rejects")
+        intake = OrderIntakeJob(f"{self.root}/waiting", f"{self.root}/rejects/orders")
         return OrderWideJob(intake, self.dimensions, f"{self.root}/order_wide")
 
     def checkpoint_of(self, stage: str) -> str:

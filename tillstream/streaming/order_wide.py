@@ -13,7 +13,7 @@ from tillstream.operators.orders import WIDE_LINE, with_buyer, with_province, ze
 from tillstream.runtime import cached, run_together
 from tillstream.schemas import POSITION
 from tillstream.sinks.dimensions import Dimensions
-from tillstream.sinks.journals import Journal, quarantine
+from tillstream.sinks.journals import REJECT, Journal
 from tillstream.sinks.orders import wide_table
 from tillstream.sinks.tables import PartitionedTable, distinct_values
 from tillstream.streaming.job import StreamJob
@@ -42,8 +42,9 @@ class OrderIntakeJob(StreamJob):
     def table(self) -> PartitionedTable:
         return PartitionedTable(self.waiting, _WAITING, "created_on")
 
-    def quarantine_of(self, side: str) -> Journal:
-        return quarantine(f"{self.rejects}/{side}s")
+    @property
+    def quarantine(self) -> Journal:
+        return Journal(self.rejects, {**REJECT, "side": "string"}, source=("side",))
 
     def prepare(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         return pairing.both_feeds(headers, lines)
@@ -58,11 +59,11 @@ class OrderIntakeJob(StreamJob):
         usable = records.where(is_usable).withColumns(
             {"batch_id": F.lit(batch_id).cast("bigint"), "created_on": day_text(_day_of(F.col("created_s")))}
         )
-        rejections = (
-            partial(self.quarantine_of(side).add, records.where(~is_usable & (F.col("side") == side)))
-            for side in (pairing.HEADER, pairing.LINE)
+        run_together(
+            records.sparkSession,
+            partial(self.table.append, usable),
+            partial(self.quarantine.add, records.where(~is_usable)),
         )
-        run_together(records.sparkSession, partial(self.table.append, usable), *rejections)
 
     def write_lost(self, spark: SparkSession, path: str, max_gap: int = pairing.MAX_GAP_SECONDS) -> DataFrame:
         """Store and return the records of ids that have not paired so far, with their payloads for repair."""
