@@ -10,7 +10,7 @@ from tillstream.sources.tables import read_table
 from tillstream.streaming.drills import crash_before_saving_position
 from tillstream.streaming.enrichment import HeaderEnrichmentJob
 from tillstream.streaming.live_sales import BestSellersJob, NetSalesJob, ProvinceSalesJob
-from tillstream.streaming.order_wide import OrderIntakeJob, OrderWideJob
+from tillstream.streaming.order_wide import OrderIntakeJob, OrderWideJob, write_lost_records
 from tillstream.streaming.unpaid_orders import UnpaidOrdersJob
 
 
@@ -50,7 +50,8 @@ def lost_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "lost-orders")
     intake = _intake(folder)
     intake.run_over(_feeds(spark, data_dir), f"{folder}/checkpoint")
-    return intake.write_lost(spark, f"{folder}/lost").select("side", "id", "reason", "gap_seconds").distinct()
+    lost = write_lost_records(spark, intake.waiting, f"{folder}/lost")
+    return lost.select("side", "id", "reason", "gap_seconds").distinct()
 
 
 def enriched_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import from_epoch_ms
-from tillstream.functions.values import or_zero
 from tillstream.schemas import MESSAGE, ddl
 
 
+def _completed(records: DataFrame, path: str) -> DataFrame:
+    """Whole records have no ``row_pos``, and published messages carry their topic in the folder's name."""
+    return records.fillna({"row_pos": 0, "topic": path.rstrip("/").rpartition("/")[2].removeprefix("topic=")})
+
+
 def subscribe_folder(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
     """Follow a folder that receives Parquet files of records, from its first file on."""
     reader = spark.readStream.schema(ddl(MESSAGE)).option("recursiveFileLookup", True)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path).withColumn("row_pos", or_zero("row_pos"))
+    return _completed(reader.parquet(path), path)
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The records that a folder topic holds now."""
-    return spark.read.schema(ddl(MESSAGE)).option("recursiveFileLookup", True).parquet(path)
+    return _completed(spark.read.schema(ddl(MESSAGE)).option("recursiveFileLookup", True).parquet(path), path)
 
 
 def kafka_options(

@@ -8,7 +8,7 @@ from tillstream.functions.keys import position_in
 from tillstream.operators.monitoring import PREVIEW_ROWS
 from tillstream.schemas import MESSAGE, RECORD
 from tillstream.sinks.journals import Journal
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import StreamJob, holds_records
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,6 @@ class RecorderJob(StreamJob):
 
 def print_preview(batch: DataFrame, batch_id: int) -> None:
     """A batch hook that shows the first records of each batch to whoever watches the job."""
-    print(f"Batch {batch_id}")
-    in_order = batch.orderBy(position_in(batch)) if "msg_offset" in batch.columns else batch
-    in_order.show(PREVIEW_ROWS, truncate=False)
+    if holds_records(batch):
+        print(f"Batch {batch_id}")
+        batch.orderBy(position_in(batch)).show(PREVIEW_ROWS, truncate=False)

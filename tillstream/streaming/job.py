@@ -72,6 +72,11 @@ class StreamJob(ABC):
             self.catch_up(replay.streams, checkpoint)
 
 
+def holds_records(batch: DataFrame) -> bool:
+    """Whether a batch consists of topic records, rather than of results aggregated from them."""
+    return "msg_offset" in batch.columns
+
+
 def follow(query: StreamingQuery, poll_seconds: int = 5) -> None:
     """Wait for a query to end, logging the metrics that its batches observe. A failure is raised."""
     reported, ended = -1, False

@@ -62,4 +62,4 @@ class OrderChain:
 
     def _subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         folders.create_folder(spark, self.topics.folder_of(topic))
-        return subscribe_folder(spark, self.topics.folder_of(topic)).fillna({"topic": topic})
+        return subscribe_folder(spark, self.topics.folder_of(topic))

@@ -27,6 +27,19 @@ def _day_of(seconds: Column) -> Column:
     return from_epoch_ms(seconds * 1000).cast("date")
 
 
+def _waiting_table(path: str) -> PartitionedTable:
+    return PartitionedTable(path, _WAITING, "created_on")
+
+
+def write_lost_records(spark: SparkSession, waiting: str, output: str, max_gap: int = pairing.MAX_GAP_SECONDS) -> DataFrame:
+    """Store and return the waiting records of ids that have not paired so far, with their payloads for repair."""
+    records = _waiting_table(waiting).read(spark)
+    lost = look_up(records, pairing.lost_ids(records, max_gap), ["side", "id"])
+    table = PartitionedTable(output, _LOST, "side")
+    table.replace(lost.select(*_LOST).distinct(), [pairing.HEADER, pairing.LINE])
+    return table.read(spark)
+
+
 @dataclass(frozen=True)
 class OrderIntakeJob(StreamJob):
     """Stores the usable headers and lines by the day they were created, and quarantines the rest.
@@ -40,7 +53,7 @@ class OrderIntakeJob(StreamJob):
 
     @property
     def table(self) -> PartitionedTable:
-        return PartitionedTable(self.waiting, _WAITING, "created_on")
+        return _waiting_table(self.waiting)
 
     @property
     def quarantine(self) -> Journal:
@@ -65,14 +78,6 @@ class OrderIntakeJob(StreamJob):
             partial(self.quarantine.add, records.where(~is_usable)),
         )
 
-    def write_lost(self, spark: SparkSession, path: str, max_gap: int = pairing.MAX_GAP_SECONDS) -> DataFrame:
-        """Store and return the records of ids that have not paired so far, with their payloads for repair."""
-        records = self.table.read(spark)
-        lost = look_up(records, pairing.lost_ids(records, max_gap), ["side", "id"])
-        table = PartitionedTable(path, _LOST, "side")
-        table.replace(lost.select(*_LOST).distinct(), [pairing.HEADER, pairing.LINE])
-        return table.read(spark)
-
 
 @dataclass(frozen=True)
 class OrderWideJob(StreamJob):

@@ -9,12 +9,12 @@ from tillstream import folders
 from tillstream.operators.offsets import OFFSETS, end_offsets, from_offsets, starting_offsets
 from tillstream.operators.ranking import last_per_key
 from tillstream.sinks.tables import PartitionedTable
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import StreamJob, holds_records
 
 
 @dataclass(frozen=True)
 class Consumer(StreamJob):
-    """Runs a job on raw records from pinned offsets on, and publishes how far it has got.
+    """Runs a job from pinned offsets on and, if its batches are records, publishes how far it has got.
 
     The checkpoint remains the authority on what was processed. The offsets under ``path`` are for lag
     monitors, and for a successor that takes over without the checkpoint.
@@ -45,6 +45,10 @@ class Consumer(StreamJob):
         """For each partition, the first offset that has not been processed."""
         return self._next.read(spark)
 
+    @property
+    def output_mode(self) -> str:
+        return self.job.output_mode
+
     def settings(self) -> Mapping[str, str]:
         return self.job.settings()
 
@@ -53,6 +57,8 @@ class Consumer(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.job.process(batch, batch_id)
+        if not holds_records(batch):
+            return
         spark = batch.sparkSession
         known = end_offsets(batch).unionByName(self._start.read(spark)).unionByName(self._next.read(spark))
         self._next.replace(last_per_key(known, ["topic", "partition_no"], ["next_offset"]))
