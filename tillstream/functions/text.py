@@ -1,6 +1,14 @@
-"""Tokens of product titles and search keywords."""
+"""Tokens of product titles and search keywords.
 
+A token is one Han character or a maximal run of other letters and digits, lower-cased and not otherwise
+normalised. A search term is looked for with a pattern of its own, which finds exactly the tokens equal to
+it and is several times faster than cutting and lower-casing every title.
+"""
+
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +16,14 @@ from pyspark.sql import functions as F
 from tillstream.functions.reuse import built_once
 from tillstream.functions.values import as_column
 
-# A token is one Han character or a maximal run of other letters and digits.
-_TOKEN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
-_BETWEEN_TOKENS = r"[^\p{L}\p{N}\p{IsHan}]+"
+# The literal letter beyond U+FFFF adds nothing to the class, but makes Java look behind by code points.
+_WORD_CHARACTER = r"[\p{L}\p{N}𐐀&&[^\p{IsHan}]]"
+_TOKEN = rf"\p{{IsHan}}|{_WORD_CHARACTER}+"
 
 
 @built_once
 def tokens(text: Column | str) -> Column:
-    """The text's tokens in order, lower-cased and not otherwise normalised.
-
-    Tokens are cut before they are lower-cased, because lower-casing can produce combining marks.
-    """
+    """The text's tokens in order. They are cut before lower-casing, which can produce combining marks."""
     spaced = F.array_join(F.regexp_extract_all(text, F.lit(_TOKEN), 0), " ")
     return F.array_remove(F.split(F.lower(spaced), " "), "")
 
@@ -28,36 +33,61 @@ def token_set(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(tokens(text)))
 
 
-def keyword_terms(spark: SparkSession, keyword: str) -> list[str]:
-    """A keyword's distinct tokens. Spark cuts them, so they obey exactly the rules that titles do."""
-    return spark.sql("VALUES (0)").select(token_set(F.lit(keyword))).first()[0]
+def token_count(text: Column | str) -> Column:
+    return F.regexp_count(text, F.lit(_TOKEN))
+
+
+@cache
+def _capitals() -> dict[str, str]:
+    """For each case-folded letter, the characters that lower-casing changes into a form of it."""
+    capitals = defaultdict(str)
+    for character in map(chr, range(0x20000)):
+        if character.lower() != character:
+            capitals[character.casefold()] += character
+    return dict(capitals)
+
+
+def _word_pattern(word: str) -> str:
+    """Matches the whole tokens that lower-case to ``word``."""
+    # A combining dot is no part of a token, so it can only have come from a dotted capital I.
+    letters = word.replace("İ".lower(), "İ")
+    spellings = []
+    for at, letter in enumerate(letters):
+        forms = dict.fromkeys(letter + _capitals().get(letter.casefold(), ""))
+        fitting = (form for form in forms if (letters[:at] + form + letters[at + 1 :]).lower() == word)
+        spellings.append(f"[{''.join(fitting)}]")
+    # The cheap test of the first letter comes before the look at what precedes it.
+    return f"{spellings[0]}(?<!{_WORD_CHARACTER}.){''.join(spellings[1:])}(?!{_WORD_CHARACTER})"
+
+
+def keyword_patterns(spark: SparkSession, keyword: str) -> list[str]:
+    """One pattern per distinct token of a keyword. Spark cuts the keyword, by the same rules as titles."""
+    terms = token_set(F.lit(keyword))
+    han_terms = F.filter(terms, lambda term: term.rlike(r"\p{IsHan}"))
+    han, words = spark.sql("VALUES (0)").select(han_terms, F.array_except(terms, han_terms)).first()
+    return [*han, *map(_word_pattern, words)]
 
 
-def matched_term_count(text: Column | str, terms: Sequence[str]) -> Column:
-    """How many of the distinct ``terms`` are tokens of the text."""
-    return F.array_size(F.array_intersect(tokens(text), F.lit(list(terms)).cast("array<string>")))
+def matches_all(text: Column | str, patterns: Sequence[str]) -> Column:
+    """Whether the text has every term. Without terms nothing matches."""
+    return reduce(and_, map(as_column(text).rlike, patterns), F.lit(bool(patterns)))
 
 
-def has_all_terms(text: Column | str, terms: Sequence[str]) -> Column:
-    """Whether every term is a token of the text. Without terms nothing matches."""
-    possible = F.lit(bool(terms))
-    # Han characters have no case, so a substring test rejects most texts before they are tokenised.
-    for term in terms:
-        if "一" <= term[0] <= "鿿":
-            possible &= as_column(text).contains(term)
-    return possible & (matched_term_count(text, terms) == len(terms))
+def matches_any(text: Column | str, patterns: Sequence[str]) -> Column:
+    return as_column(text).rlike("|".join(patterns)) if patterns else F.lit(False)
 
 
-def occurrences(token_list: Column | str, term: str) -> Column:
-    return F.array_size(token_list) - F.array_size(F.array_remove(token_list, term))
+def matched_terms(text: Column | str, patterns: Sequence[str]) -> Column:
+    """How many of the terms the text has."""
+    return sum((as_column(text).rlike(pattern).cast("int") for pattern in patterns), F.lit(0))
 
 
-def mark_terms(text: Column | str, terms: Sequence[str], opening: str, closing: str) -> Column:
-    """The text with each token that is one of ``terms`` put between the two tags."""
+def occurrences(text: Column | str, *patterns: str) -> Column:
+    """How many of the text's tokens are one of the terms."""
+    return F.regexp_count(text, F.lit("|".join(patterns)))
 
-    def mark(piece: Column) -> Column:
-        marked = F.concat(F.lit(opening), piece, F.lit(closing))
-        return F.when(F.lower(piece).isin(list(terms)), marked).otherwise(piece)
 
-    pieces = F.regexp_extract_all(text, F.lit(f"{_TOKEN}|{_BETWEEN_TOKENS}"), 0)
-    return F.array_join(F.transform(pieces, mark), "")
+def mark_terms(text: Column | str, patterns: Sequence[str], opening: str, closing: str) -> Column:
+    """The text with each token that is one of the terms put between the two tags."""
+    opening, closing = (tag.replace("\\", "\\\\").replace("$", "\\$") for tag in (opening, closing))
+    return F.regexp_replace(text, "|".join(patterns), f"{opening}$0{closing}")

@@ -1,55 +1,93 @@
-"""Estimating buyers' gender from the words in the titles they order."""
+"""Estimating buyers' gender from the words in the titles they order.
 
-from functools import partial, reduce
+The model is naive Bayes with a calibration step, and is fitted by counting, in a fixed number of passes.
+Buyers are hashed into folds. A fold is scored with word weights counted in the other folds, and calibrated
+on the next fold as scored without either of the two. So no label has any part in its own fold's scores, and
+the scores of labelled buyers measure the model honestly.
+"""
 
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.keys import hash_bucket
 from tillstream.functions.text import tokens
-from tillstream.models.training import fit_classifier, with_probability
-from tillstream.runtime import materialise, run_together
+from tillstream.functions.values import or_zero
+from tillstream.runtime import materialise
 
-FOLDS = 3
+FOLDS = 6
 
-# Words are hashed to this many slots before they are gathered, which bounds even a reseller's row.
-_WORD_SLOTS = 2**14
+# Words are hashed to this many slots, so the broadcast weights have at most this many rows per fold.
+_WORD_SLOTS = 2**16
 
+# A word's gender split is pulled toward the overall one with the weight of this many buyers.
+_PRIOR_BUYERS = 20
 
-def _word_features(purchases: DataFrame) -> DataFrame:
-    words = (
-        purchases.select("user_id", F.explode_outer(tokens("sku_name")).alias("token"))
-        .select("user_id", hash_bucket("token", _WORD_SLOTS).alias("slot"))
+
+def _buyer_words(headers: DataFrame, lines: DataFrame, users: DataFrame, folds: int) -> DataFrame:
+    """Each buyer's distinct word slots, with their label and fold."""
+    slots = F.transform(tokens("sku_name"), lambda token: hash_bucket(token, _WORD_SLOTS))
+    labels = users.where(F.col("gender").isin("M", "F")).selectExpr("id AS user_id", "gender AS known_gender")
+    orders = headers.where(F.col("user_id").isNotNull()).join(labels, "user_id", "left")
+    return (
+        lines.select("order_id", slots.alias("slots"))
+        .join(orders, "order_id")
+        .select("user_id", "known_gender", F.explode_outer("slots").alias("slot"))
         .distinct()
-        .groupBy("user_id")
-        .agg(F.collect_list("slot").alias("words"))
+        .groupBy("user_id", "known_gender")
+        .agg(F.collect_list("slot").alias("slots"), hash_bucket("user_id", folds).alias("fold"))
     )
-    present = HashingTF(inputCol="words", outputCol="present", numFeatures=_WORD_SLOTS, binary=True)
-    unit_length = Normalizer(inputCol="present", outputCol="features")
-    return unit_length.transform(present.transform(words)).select("user_id", "features")
 
 
-def estimate_gender(headers: DataFrame, lines: DataFrame, users: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Each buyer's recorded gender, if it is M or F, and the estimated ``male_probability``.
+def _word_weights(buyers: DataFrame, folds: int) -> DataFrame:
+    """Per slot and fold, the log odds ratio for 'M' without that fold, and without the one before it too."""
+    cells = [(gender, fold) for gender in "MF" for fold in range(folds)]
+    tallies = (F.expr(f"count_if(known_gender = '{gender}' AND fold = {fold})") for gender, fold in cells)
+    counts = materialise(buyers.withColumn("slot", F.explode("slots")).groupBy("slot").agg(F.array(*tallies).alias("n")))
+    sums = counts.agg(*(F.sum(F.col("n")[at]) for at in range(len(cells)))).first()
+    totals = F.lit([float(total or 0) for total in sums])
 
-    Buyers are hashed into folds and each fold is scored by a model fitted to the others, so no buyer's own
-    label has a part in their score and the scores of labelled buyers measure the model honestly.
-    """
-    purchases = lines.join(headers.where(F.col("user_id").isNotNull()), "order_id")
-    labels = users.where(F.col("gender").isin("M", "F")).selectExpr("id AS user_id", "gender AS known_gender")
-    buyers = materialise(
-        _word_features(purchases)
-        .join(labels, "user_id", "left")
-        .withColumns({"label": F.col("known_gender") == "M", "fold": hash_bucket("user_id", folds)})
+    def weight(*left_out: Column) -> Column:
+        def outside(tally: Column, start: int) -> Column:
+            everywhere = sum(tally[start + fold] for fold in range(folds))
+            return everywhere - sum(tally[start + fold] for fold in left_out)
+
+        all_male, all_female = outside(totals, 0) + 1, outside(totals, folds) + 1
+        pull = _PRIOR_BUYERS / (all_male + all_female)
+        return F.log((outside(F.col("n"), 0) / all_male + pull) / (outside(F.col("n"), folds) / all_female + pull))
+
+    fold = F.col("fold")
+    return counts.withColumn("fold", F.explode(F.lit(list(range(folds))))).select(
+        "slot", "fold", weight(fold).alias("weight"), weight(fold, F.pmod(fold - 1, folds)).alias("trial_weight")
     )
 
-    def score(fold: int) -> DataFrame:
-        examples = buyers.where((F.col("fold") != fold) & F.col("label").isNotNull())
-        # A unit normal prior on each word's weight: its pull fades as examples accumulate.
-        strength = 1 / (examples.count() + 2)
-        model = fit_classifier(examples, _WORD_SLOTS, regParam=strength, standardization=False, tol=1e-4)
-        return with_probability(model, buyers.where(F.col("fold") == fold), "male_probability")
 
-    scored = run_together(buyers.sparkSession, *(partial(score, fold) for fold in range(folds)))
-    return reduce(DataFrame.union, scored).select("user_id", "known_gender", "male_probability")
+def _calibrations(scored: DataFrame, folds: int) -> DataFrame:
+    """Per fold, the line from score to log odds: a linear discriminant of the next fold's trial scores."""
+    trial = {gender: F.when(F.col("known_gender") == gender, F.col("trial_score")) for gender in "MF"}
+    (males, male_mean), (females, female_mean) = ((F.count(trial[g]), F.avg(trial[g])) for g in "MF")
+    variance = F.try_divide(males * F.var_pop(trial["M"]) + females * F.var_pop(trial["F"]) + 1, males + females)
+    slope = (male_mean - female_mean) / variance
+    offset = F.log((males + 1) / (females + 1)) - or_zero(slope * (male_mean + female_mean) / 2)
+    served = F.pmod(F.col("fold") - 1, folds).alias("fold")
+    return scored.groupBy(served).agg(or_zero(slope).alias("slope"), offset.alias("offset"))
+
+
+def estimate_gender(headers: DataFrame, lines: DataFrame, users: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Each buyer's recorded gender, if it is M or F, and the estimated ``male_probability``."""
+    buyers = materialise(_buyer_words(headers, lines, users, folds))
+
+    def evidence(weight: str) -> Column:
+        # The words of one title say much the same, so evidence grows only with the root of their number.
+        return or_zero(F.sum(weight)) / F.sqrt(F.count("*"))
+
+    scored = materialise(
+        buyers.withColumn("slot", F.explode_outer("slots"))
+        .join(F.broadcast(_word_weights(buyers, folds)), ["slot", "fold"], "left")
+        .groupBy("user_id", "known_gender", "fold")
+        .agg(evidence("weight").alias("score"), evidence("trial_weight").alias("trial_score"))
+    )
+    return scored.join(F.broadcast(_calibrations(scored, folds)), "fold", "left").select(
+        "user_id",
+        "known_gender",
+        (1 / (1 + F.exp(-or_zero(F.col("offset") + F.col("slope") * F.col("score"))))).alias("male_probability"),
+    )

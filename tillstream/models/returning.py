@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import shift_day
-from tillstream.models.training import fit_classifier, with_probability
+from tillstream.runtime import materialise
 
 HORIZON_DAYS = 7
 
@@ -57,8 +57,12 @@ class ReturnModel:
     def fit(cls, activity: DataFrame, first_day: str, cutoff: str) -> "ReturnModel":
         """Learn from the days before ``cutoff`` alone: their last week plays the part of the future."""
         rehearsal = _histories(activity, first_day, shift_day(cutoff, -HORIZON_DAYS))
-        examples = rehearsal.withColumnRenamed("returned", "label")
-        return cls(fit_classifier(examples, _FEATURE_COUNT, regParam=0.01, tol=1e-4))
+        # One featureless pseudo-count per outcome is the prior, so a history with one outcome or none still fits.
+        prior = activity.sparkSession.range(0, 2, numPartitions=1).select(
+            F.col("id").cast("double").alias("label"), array_to_vector(F.lit([0.0] * _FEATURE_COUNT)).alias("features")
+        )
+        examples = materialise(prior.union(rehearsal.select(F.col("returned").cast("double"), "features")))
+        return cls(LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(examples))
 
     @classmethod
     def load(cls, path: str) -> "ReturnModel":
@@ -69,5 +73,6 @@ class ReturnModel:
 
     def score(self, activity: DataFrame, first_day: str, cutoff: str) -> DataFrame:
         """Each known device's ``return_probability`` for the week from ``cutoff``, and the outcome so far."""
-        histories = _histories(activity, first_day, cutoff)
-        return with_probability(self.classifier, histories, "return_probability").drop("features")
+        scored = self.classifier.transform(_histories(activity, first_day, cutoff))
+        chance = vector_to_array(F.col("probability"))[1].alias("return_probability")
+        return scored.select("mid", "active_days", "returned", chance)

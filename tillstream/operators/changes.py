@@ -4,6 +4,7 @@ An envelope is a JSON object with ``table``, ``type``, ``pkNames`` and ``data``,
 A *change* is one element of ``data``, with its columns as a map of text called ``fields``.
 """
 
+import json
 import math
 from collections.abc import Collection
 
@@ -161,20 +162,14 @@ def snapshot_envelopes(
     """
     groups = max(1, math.ceil(rows.count() / (0.8 * max_rows)))
     place = F.row_number().over(Window.partitionBy("group").orderBy("key")) - 1
-    present = F.map_filter(fields_of(rows), lambda _, value: value.isNotNull())
-    members = F.sort_array(F.collect_list(F.struct("key", "fields")))
-    envelope = F.struct(
-        F.lit(database).alias("database"),
-        F.lit(table).alias("table"),
-        F.lit("INSERT").alias("type"),
-        F.lit([key]).alias("pkNames"),
-        F.transform(members, lambda member: F.map_from_entries(member["fields"])).alias("data"),
-    )
+    texts = F.struct(*(_as_text(field).alias(field.name) for field in rows.schema))
+    opening = json.dumps({"database": database, "table": table, "type": "INSERT", "pkNames": [key]})[:-1] + ', "data": ['
+    members = F.array_join(F.sort_array(F.collect_list("member")), ",")
     return (
         rows.select(
             F.col(key).alias("key"),
             hash_bucket(key, groups).alias("group"),
-            F.map_entries(present).alias("fields"),
+            F.to_json(texts, {"ignoreNullFields": "true"}).alias("member"),
         )
         .withColumn("envelope_no", F.floor(place / max_rows) * groups + F.col("group"))
         .groupBy("group", "envelope_no")
@@ -182,7 +177,7 @@ def snapshot_envelopes(
             F.lit(table).alias("source_table"),
             F.min("key").alias("first_id"),
             F.count("*").cast("int").alias("row_count"),
-            F.to_json(envelope).alias("payload"),
+            F.concat(F.lit(opening), members, F.lit("]}")).alias("payload"),
         )
         .drop("group")
     )

@@ -42,19 +42,21 @@ def purchase_funnel(events: DataFrame, pages: tuple[str, ...] = FUNNEL_PAGES) ->
     """
     names = F.lit(["entry", *pages])
     last_step = len(pages) + 1
+    # A mark is a clock reading and a step in one number, which sorts by both and is cheap to gather.
+    step_codes = last_step + 1
 
     def steps_after(marks: Column) -> Column:
         def advance(reached: Column, mark: Column) -> Column:
-            return F.when(mark["step"] == reached + 1, reached + 1).otherwise(reached)
+            return F.when(mark % step_codes == reached + 1, reached + 1).otherwise(reached)
 
-        return F.transform(F.lit(list(range(last_step + 1))), lambda before: F.aggregate(marks, before, advance))
+        return F.transform(F.lit(list(range(step_codes))), lambda before: F.aggregate(marks, before, advance))
 
     page_step = F.nullif(F.array_position(F.lit(list(pages)), F.col("page_id")), F.lit(0)) + 1
     marks = events.select(
         "dt", "mid", "ts", F.explode(F.array(F.when(F.col("is_entry"), 1), page_step)).alias("step")
     ).where(F.col("step").isNotNull())
     minutes = marks.groupBy("dt", "mid", F.expr("ts div 60000").alias("minute")).agg(
-        F.sort_array(F.collect_set(F.struct("ts", "step"))).alias("marks")
+        F.sort_array(F.collect_set(F.col("ts") * step_codes + F.col("step"))).alias("marks")
     )
     tables = F.sort_array(F.collect_list(F.struct("minute", steps_after(F.col("marks")).alias("after"))))
     devices = minutes.groupBy("dt", "mid").agg(

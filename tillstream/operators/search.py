@@ -25,48 +25,40 @@ BM25_B = 0.75
 
 def match_all(lines: DataFrame, keyword: str) -> DataFrame:
     """The lines whose title has every token of the keyword."""
-    return lines.where(text.has_all_terms(TITLE, text.keyword_terms(lines.sparkSession, keyword)))
+    return lines.where(text.matches_all(TITLE, text.keyword_patterns(lines.sparkSession, keyword)))
 
 
 def match_any(lines: DataFrame, keyword: str, fields: Sequence[str] = ("*",)) -> DataFrame:
     """The chosen fields of the lines whose title has a token of the keyword, and how many it has."""
-    matched = text.matched_term_count(TITLE, text.keyword_terms(lines.sparkSession, keyword))
-    return _with_once(lines, "matched_terms", matched).where("matched_terms > 0").select(
-        *(lines.columns if "*" in fields else fields), "matched_terms"
-    )
-
-
-def _with_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a one-row generator, so that later filters reuse it instead of recomputing it."""
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    terms = text.keyword_patterns(lines.sparkSession, keyword)
+    hits = lines.where(text.matches_any(TITLE, terms))
+    return hits.select(*fields, text.matched_terms(TITLE, terms).alias("matched_terms"))
 
 
 def highlight(lines: DataFrame, keyword: str, opening: str = "<em>", closing: str = "</em>") -> DataFrame:
     """The lines that match any token, with the title ``highlighted`` and the number of ``marks`` in it."""
-    terms = text.keyword_terms(lines.sparkSession, keyword)
-    added = F.length("highlighted") - F.length(TITLE)
-    return (
-        lines.where(text.matched_term_count(TITLE, terms) > 0)
-        .withColumn("highlighted", text.mark_terms(TITLE, terms, opening, closing))
-        .withColumn("marks", (added / len(opening + closing)).cast("int"))
+    terms = text.keyword_patterns(lines.sparkSession, keyword)
+    return lines.where(text.matches_any(TITLE, terms)).withColumns(
+        {"highlighted": text.mark_terms(TITLE, terms, opening, closing), "marks": text.occurrences(TITLE, *terms)}
     )
 
 
 def scored_hits(documents: DataFrame, keyword: str) -> DataFrame:
     """The lines that match every token, with their BM25 ``score`` among all of ``documents``."""
-    terms = text.keyword_terms(documents.sparkSession, keyword)
-    tokenised = _with_once(documents, "tokens", text.tokens(TITLE)).where(F.array_size("tokens") > 0)
-    total, mean_length, *holders = tokenised.agg(
-        F.count("*"), F.avg(F.array_size("tokens")), *(F.count_if(F.array_contains("tokens", term)) for term in terms)
-    ).first()
-    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.array_size("tokens") / (mean_length or 1.0))
+    terms = text.keyword_patterns(documents.sparkSession, keyword)
+    length = text.token_count(TITLE)
+    total, all_tokens, *holders = (
+        documents.withColumn("length", length)
+        .agg(F.count_if(F.col("length") > 0), F.sum("length"), *(F.count_if(F.col(TITLE).rlike(t)) for t in terms))
+        .first()
+    )
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * length / (all_tokens / total if total else 1.0))
     score = F.lit(0.0)
     for term, holding in zip(terms, holders):
         rarity = math.log(1 + (total - holding + 0.5) / (holding + 0.5))
-        frequency = text.occurrences("tokens", term)
+        frequency = text.occurrences(TITLE, term)
         score += rarity * (BM25_K1 + 1) * frequency / (frequency + damping)
-    hits = documents.where(text.has_all_terms(TITLE, terms)).withColumn("tokens", text.tokens(TITLE))
-    return hits.select(*documents.columns, score.alias("score"))
+    return documents.where(text.matches_all(TITLE, terms)).withColumn("score", score)
 
 
 def by_relevance() -> list[Column]:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import checked_day, time_literal
 from tillstream.models import anomalies, forecast, gender, payment, recommend, segments
+from tillstream.models.metrics import area_under_roc, report_metrics
 from tillstream.models.returning import ReturnModel
-from tillstream.models.training import area_under_roc, report_metrics
 from tillstream.operators.app_log import entries, events
 from tillstream.plans.defaults import HISTORY_START, PREDICTION_START, SALE_DAY
 from tillstream.runtime import materialise, new_folder, run_together
