@@ -6,10 +6,18 @@ from tests import odd_shop
 from tillstream.session import local_session
 
 
+SETTINGS = {
+    # This zone changes to summer time within the test data, which no result may notice.
+    "spark.sql.session.timeZone": "America/New_York",
+    # Thousands of tiny jobs are over before the JVM's optimising compiler could pay off.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 "
+    "-XX:ReservedCodeCacheSize=512m",
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The session's zone changes to summer time within the test data, which no result may notice.
-    session = local_session(settings={"spark.sql.session.timeZone": "America/New_York"})
+    session = local_session(settings=SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -16,7 +16,7 @@ from tillstream.sinks.orders import backfill, wide_table
 from tillstream.sinks.visits import rebuild_day, visit_table
 from tillstream.sources.jdbc import Database
 from tillstream.sources.snapshot import Snapshot
-from tillstream.sources.tables import read_table, table_path
+from tillstream.sources.tables import read_as_stored
 from tillstream.sources.topics import read_folder, subscribe_folder
 from tillstream.streaming.change_router import CHANGE_TOPIC, DATABASE, publish_snapshot
 from tillstream.streaming.order_chain import OrderChain
@@ -33,13 +33,11 @@ def _database(options: Namespace) -> Database:
 
 def bootstrap(spark: SparkSession, options: Namespace) -> None:
     """Publish whole tables to the change topic as inserts."""
-
-    def read(table: str):
-        if options.data:
-            return spark.read.parquet(table_path(options.data, table))
-        return _database(options).query(spark, f"SELECT * FROM {table}", "id", options.splits)
-
-    tables = {table: read(table) for table in options.tables}
+    if options.data:
+        tables = read_as_stored(spark, options.data, options.tables)
+    else:
+        database = _database(options)
+        tables = {name: database.query(spark, f"SELECT * FROM {name}", "id", options.splits) for name in options.tables}
     publish_snapshot(tables, publisher_at(options.topics), options.topic, options.database, str(options.taken_at))
 
 
@@ -50,7 +48,7 @@ def export_query(spark: SparkSession, options: Namespace) -> None:
 
 def order_chain(spark: SparkSession, options: Namespace) -> None:
     """Bootstrap the dimensions, route the changes that have arrived, and build wide lines from the inserts."""
-    tables = {name: read_table(spark, options.data, name) for name in DIMENSION_TABLES}
+    tables = read_as_stored(spark, options.data, DIMENSION_TABLES)
     OrderChain(options.output).run(tables, subscribe_folder(spark, options.changes))
 
 

@@ -37,9 +37,11 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in listing.split("\n") if entry)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under a path, and their bytes."""
     storage, location = _resolve(spark, path)
-    return storage.getContentSummary(location).getLength()
+    content = storage.getContentSummary(location)
+    return content.getFileCount(), content.getLength()
 
 
 def create_folder(spark: SparkSession, path: str) -> None:

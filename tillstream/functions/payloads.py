@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,12 +62,12 @@ def surely_has_text(payload: str, parent: str, field: str) -> Column:
     """True only if the payload has no top-level object ``parent`` whose ``field`` is anything but a string.
 
     This too looks at the raw text only, and answers only when it is beyond doubt: there are no escapes,
-    each of the two names occurs once, and no brace stands between the parent's opening one and the field.
+    the parent's name occurs once, and no brace stands between its opening one and the field.
     """
     text, parent, field = F.col(payload), f'"{parent}"', f'"{field}"'
     inside = F.substring_index(F.substring_index(F.substring_index(text, parent, -1), "}", 1), "{", 2)
-    only_once = (F.octet_length(F.substring_index(text, name, 2)) == F.octet_length(text) for name in (parent, field))
-    return reduce(and_, only_once, inside.contains(field + ':"') & ~text.contains("\\"))
+    only_once = F.octet_length(F.substring_index(text, parent, 2)) == F.octet_length(text)
+    return inside.contains(field + ':"') & ~text.contains("\\") & only_once
 
 
 @built_once

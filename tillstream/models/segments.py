@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tillstream import folders
 from tillstream.functions.numbers import money_total
+from tillstream.functions.values import or_zero
 from tillstream.runtime import run_together
 
 SEGMENTS = 5
 RESTARTS = 2
 
 _MEASURES = ("recency_days", "order_count", "amount")
+_NO_SPREAD = 1e-12
 
 
 def buyer_measures(headers: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def _logarithms() -> list[Column]:
 
 def _scaled(means: list[float], deviations: list[float]) -> list[Column]:
     return [
-        (value - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (value - mean) / deviation if deviation > _NO_SPREAD else F.lit(0.0)
         for value, mean, deviation in zip(_logarithms(), means, deviations)
     ]
 
@@ -51,12 +53,10 @@ class SegmentModel:
     @classmethod
     def fit(cls, buyers: DataFrame, segments: int = SEGMENTS, restarts: int = RESTARTS) -> "SegmentModel":
         """The tightest of several k-means runs. Segments are numbered from the lowest spending up."""
-        count, means, deviations = buyers.agg(
-            F.count("*"), F.array(*map(F.avg, _logarithms())), F.array(*map(F.stddev_pop, _logarithms()))
-        ).first()
-        if not count:
-            origin = [0.0] * len(_MEASURES)
-            return cls(origin, origin, [origin])
+        figures = (F.array(*(or_zero(figure(value)) for value in _logarithms())) for figure in (F.avg, F.stddev_pop))
+        means, deviations = buyers.agg(*figures).first()
+        if max(deviations) <= _NO_SPREAD:
+            return cls(means, deviations, [[0.0] * len(_MEASURES)])
         points = buyers.select(array_to_vector(F.array(*_scaled(means, deviations))).alias("features"))
         runs = (KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3) for seed in range(restarts))
         fitted = run_together(buyers.sparkSession, *(partial(run.fit, points) for run in runs))

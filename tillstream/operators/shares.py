@@ -131,7 +131,7 @@ class SaleDetail:
             self.page.agg(listed("rank_no", F.struct(*WIDE_LINE), F.lit(True))).scalar().alias("detail"),
             self.shares.agg(F.array(*charts)).scalar().alias("stat"),
         )
-        return self.total.select(F.to_json(document)).first()[0]
+        return self.total.select(F.to_json(document, {"ignoreNullFields": "false"})).first()[0]
 
 
 def sale_detail(wide_lines: DataFrame, day: str, keyword: str, page: int, size: int) -> SaleDetail:

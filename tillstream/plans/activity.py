@@ -84,7 +84,7 @@ def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's active days, longest streak and first channel, merged from several loads."""
     table = profile_table(new_folder(spark, "profiles"), buckets_for(spark, table_path(data_dir, "app_log")))
     for load in even_slices(_log(spark, data_dir)):
-        table.load(profiles_of(entries(load, "ch")))
+        table.merge_unique(profiles_of(entries(load, "ch")))
     return describe_profiles(table.read(spark))
 
 

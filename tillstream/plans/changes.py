@@ -15,8 +15,8 @@ from tillstream.sinks.dimensions import DimensionStore, dimension_table
 from tillstream.sinks.tables import PartitionedTable, store_new
 from tillstream.sinks.topics import FolderPublisher, partition_by_key
 from tillstream.sources.replay import Replay, even_cuts, even_slices
-from tillstream.sources.tables import read_table, table_path
-from tillstream.streaming.change_router import change_quarantine, publish_snapshot
+from tillstream.sources.tables import read_as_stored, read_table, table_path
+from tillstream.streaming.change_router import CHANGE_TOPIC, change_quarantine, publish_snapshot
 from tillstream.streaming.drills import crash_before_saving_position
 from tillstream.streaming.order_chain import OrderChain
 
@@ -39,16 +39,12 @@ def _new_chain(spark: SparkSession, data_dir: str) -> OrderChain:
     return OrderChain(new_folder(spark, "order-chain"), buckets_for(spark, table_path(data_dir, "user_info")))
 
 
-def _snapshots(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
-
-
-def _stored_cells(spark: SparkSession, store: DimensionStore) -> DataFrame:
+def _stored_cells(spark: SparkSession, store: DimensionStore, tables: tuple[str, ...]) -> DataFrame:
     cells = (
         dimensions.dimension_cells(store.table(table).read(spark)).select(
             F.lit(changes.dimension_name(table)).alias("target"), "*"
         )
-        for table in changes.DIMENSION_TABLES
+        for table in tables
     )
     return reduce(DataFrame.union, cells)
 
@@ -62,7 +58,8 @@ def routed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws(":", "partition_no", "msg_offset", "row_pos"),
         F.explode(F.from_json("payload", "map<string,string>")),
     )
-    return _stored_cells(spark, chain.dimensions).withColumnRenamed("key", "record_key").union(message_fields)
+    cells = _stored_cells(spark, chain.dimensions, changes.DIMENSION_TABLES)
+    return cells.withColumnRenamed("key", "record_key").union(message_fields)
 
 
 def messages_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,25 +77,27 @@ def messages_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.topics.read(spark).select("partition_no", "msg_offset", "row_pos", "topic", "msg_key")
 
 
-def bootstrapped_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the user and province tables through the change path, and list every stored field."""
+def bootstrapped_dimensions(
+    spark: SparkSession, data_dir: str, tables: tuple[str, ...] = changes.DIMENSION_TABLES, topic: str = CHANGE_TOPIC
+) -> DataFrame:
+    """Load whole tables into the dimension store through the change path, and list every stored field."""
     chain = _new_chain(spark, data_dir)
-    chain.bootstrap(spark, _snapshots(spark, data_dir, changes.DIMENSION_TABLES))
-    return _stored_cells(spark, chain.dimensions).withColumnRenamed("key", "rowkey")
+    chain.bootstrap(spark, read_as_stored(spark, data_dir, tables), topic)
+    return _stored_cells(spark, chain.dimensions, tables).withColumnRenamed("key", "rowkey")
 
 
 def wide_lines_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole order chain and return its wide table."""
     chain, records = _new_chain(spark, data_dir), _records(spark, data_dir)
     replay = Replay([records], even_cuts([records]))
-    chain.run(_snapshots(spark, data_dir, changes.DIMENSION_TABLES), *replay.streams, arrivals=replay)
+    chain.run(read_as_stored(spark, data_dir, changes.DIMENSION_TABLES), *replay.streams, arrivals=replay)
     return chain.wide.read(spark)
 
 
 def order_history_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order history to a change topic as INSERT envelopes, and list the stored envelopes."""
     topics = FolderPublisher(new_folder(spark, "topics"))
-    publish_snapshot(_snapshots(spark, data_dir, changes.FACT_TABLES), topics)
+    publish_snapshot(read_as_stored(spark, data_dir, changes.FACT_TABLES), topics)
     ids = F.from_json("payload", "data array<struct<id:string>>")["data"]["id"].cast("array<bigint>")
     return (
         topics.read(spark)
@@ -137,7 +136,7 @@ def _user_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged_users(spark: SparkSession, data_dir: str, apply_deletes: bool) -> DataFrame:
     table = dimension_table(new_folder(spark, "users"), buckets_for(spark, table_path(data_dir, "user_info")))
-    table.load(dimensions.as_dimension_rows(_user_snapshot(spark, data_dir), "id"))
+    table.merge_unique(dimensions.as_dimension_rows(_user_snapshot(spark, data_dir), "id"))
     for batch in even_slices(_records(spark, data_dir)):
         table.merge(dimensions.as_dimension_rows(_user_changes(batch), "id", apply_deletes))
     return table.read(spark)

@@ -21,6 +21,16 @@ from tillstream.sources.snapshot import Snapshot
 from tillstream.sources.tables import read_table
 
 PAIR_COLUMNS = ("detail_id", "order_id", "create_date", "split_total_amount", "total_amount")
+CURRENT_COLUMNS = (
+    "detail_id",
+    "order_id",
+    "sku_id",
+    "split_total_amount",
+    "order_status",
+    "province_id",
+    "total_amount",
+    "create_date",
+)
 
 
 def _order_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +93,7 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def upserted_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after bulk writes of all inserts and updates, each of which replaces a whole row."""
     table = header_table(new_folder(spark, "orders"))
-    table.load(snapshot_versions(Snapshot(data_dir).headers(spark)))
+    table.merge_unique(snapshot_versions(Snapshot(data_dir).headers(spark)))
     for batch in even_slices(read_table(spark, data_dir, "db_changes")):
         table.merge(header_versions(with_integer_id(table_changes(batch, "order_info", types=UPSERTS))))
     return orders.zero_filled(table.read(spark)).selectExpr(
@@ -91,12 +101,11 @@ def upserted_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_order_lines(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = CURRENT_COLUMNS) -> DataFrame:
     """The stored join of lines and headers after all inserts, updates and deletes of either."""
     shop = Snapshot(data_dir)
-    joined = JoinedOrders(new_folder(spark, "joined-orders"))
+    joined = JoinedOrders(new_folder(spark, "joined-orders"), columns)
     joined.load_snapshot(shop.headers(spark), shop.lines(spark))
     for batch in even_slices(read_table(spark, data_dir, "db_changes")):
         joined.apply(batch)
-    of_line = ("detail_id", "order_id", "sku_id", "split_total_amount")
-    return joined.read(spark).select(*of_line, "order_status", "province_id", "total_amount", "create_date")
+    return joined.read(spark).select(*columns)

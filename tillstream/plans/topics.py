@@ -21,21 +21,19 @@ from tillstream.streaming.positions import Consumer
 def live_subscription(spark: SparkSession, data_dir: str, subscribed_at: str | None = None) -> DataFrame:
     """The log records that a job receives, in five-second batches, after subscribing at the latest offsets.
 
-    What arrived before ``subscribed_at`` is the topic's backlog and is skipped. By default the job
-    subscribes before the first record.
+    What arrived before ``subscribed_at``, by default the first third of the log, is the topic's backlog
+    and is skipped. The rest reaches the topic while the job runs.
     """
     folder = new_folder(spark, "subscription")
     log = read_table(spark, data_dir, "app_log")
     replay = Replay([log], [subscribed_at] if subscribed_at else even_cuts([log]))
-    if subscribed_at:
-        next(replay)
     recorder = RecorderJob(f"{folder}/records")
     consumer = Consumer(recorder, f"{folder}/offsets")
-    consumer.pin_start(read_folder(spark, replay.folders[0]))
     next(replay)
-    query = consumer.start(replay.streams, f"{folder}/checkpoint")
+    consumer.pin_start(read_folder(spark, replay.folders[0]))
+    next(replay, None)
+    query = consumer.start(replay.streams, f"{folder}/checkpoint", after_batch=lambda *_: next(replay, None))
     try:
-        replay.release_all()
         query.processAllAvailable()
     finally:
         query.stop()

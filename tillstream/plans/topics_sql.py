@@ -5,8 +5,6 @@ from tillstream.schemas import TOPIC_TABLES
 
 _ALL_TOPICS = " UNION ALL ".join(f"SELECT '{name}' AS source_table, * FROM {objects(name)}" for name in TOPIC_TABLES)
 
-LIVE_SUBSCRIPTION = "SELECT DISTINCT * FROM app_log"
-
 PENDING_RECORDS = """
     SELECT DISTINCT app_log.* FROM app_log JOIN saved_offsets USING (topic, partition_no)
     WHERE group_id = 'dau_app_group' AND msg_offset >= next_offset"""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream import folders
 from tillstream.functions.keys import hash_bucket
 from tillstream.schemas import Schema
-from tillstream.sinks.tables import MergedTable, Transform, distinct_values
+from tillstream.sinks.merging import MergedTable, MergeRule
+from tillstream.sinks.tables import Transform, distinct_values
 
 _BUCKET_PREFIX = "bucket_of_"
 _BYTES_PER_BUCKET = 256 * 1024**2
@@ -17,7 +18,8 @@ DEFAULT_BUCKETS = 64
 
 def buckets_for(spark: SparkSession, source_path: str) -> int:
     """A bucket count that suits a table built from the files at ``source_path``."""
-    return max(2, min(_MAX_BUCKETS, math.ceil(folders.size_in_bytes(spark, source_path) / _BYTES_PER_BUCKET)))
+    _, size = folders.usage(spark, source_path)
+    return max(2, min(_MAX_BUCKETS, math.ceil(size / _BYTES_PER_BUCKET)))
 
 
 class BucketedTable:
@@ -44,14 +46,14 @@ class BucketedTable:
         rows = table.read(keys.sparkSession, distinct_values(place(keys), table.partition))
         return rows.join(keys, self._key, "left_semi").select(*self._schema)
 
-    def load(self, rows: DataFrame) -> None:
-        table, place = self._open(rows.sparkSession)
-        table.load(place(rows))
-
     def merge(self, updates: DataFrame) -> None:
         table, place = self._open(updates.sparkSession)
         table.merge(place(updates))
 
+    def merge_unique(self, updates: DataFrame) -> None:
+        table, place = self._open(updates.sparkSession)
+        table.merge_unique(place(updates))
+
     def _open(self, spark: SparkSession) -> tuple[MergedTable, Transform]:
         stored = [name for name in folders.names_in(spark, self.path) if name.startswith(_BUCKET_PREFIX)]
         column = stored[0].partition("=")[0] if stored else f"{_BUCKET_PREFIX}{self._buckets}"
@@ -59,5 +61,5 @@ class BucketedTable:
         def place(rows: DataFrame) -> DataFrame:
             return rows.withColumn(column, hash_bucket(self._key, int(column.removeprefix(_BUCKET_PREFIX))))
 
-        schema = {**self._schema, column: "int"}
-        return MergedTable(self.path, schema, column, lambda rows: place(self._combine(rows))), place
+        rule = MergeRule([self._key], lambda rows: place(self._combine(rows)))
+        return MergedTable(self.path, {**self._schema, column: "int"}, column, rule), place

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.app_log import COMMON_FIELDS, FLAT_LOG, parse_log, rejected, without_event_payloads
 from tillstream.runtime import cached, run_together
 from tillstream.sinks.journals import quarantine
-from tillstream.sinks.tables import MergedTable
+from tillstream.sinks.merging import MergedTable, MergeRule
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,8 @@ class FlatLog:
 
     @property
     def events(self) -> MergedTable:
-        return MergedTable(self.output, FLAT_LOG, "dt", lambda rows: rows.select(*FLAT_LOG).distinct())
+        once = MergeRule(["dt", "partition_no", "msg_offset"], lambda rows: rows.drop("incoming").distinct(), "true")
+        return MergedTable(self.output, FLAT_LOG, "dt", once)
 
     def add(self, records: DataFrame) -> None:
         parsed = parse_log(records, *COMMON_FIELDS, "page_id", time_zone=self.time_zone)

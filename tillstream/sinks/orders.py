@@ -1,9 +1,10 @@
 """The stored order tables, all partitioned by day and keyed by id."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.keys import snapshot_position
@@ -19,8 +20,8 @@ from tillstream.operators.orders import (
     zero_filled,
 )
 from tillstream.runtime import cached, run_together
-from tillstream.schemas import POSITION
-from tillstream.sinks.tables import MergedTable, keep_latest
+from tillstream.schemas import POSITION, Schema
+from tillstream.sinks.merging import MergedTable, Summary, keep_latest
 
 _PAIR_VERSION = {"line_position": POSITION, "header_position": POSITION}
 
@@ -30,19 +31,23 @@ ROW_VERSION = {"position": POSITION, "deleted": "boolean"}
 
 def wide_table(path: str) -> MergedTable:
     """The wide order table. Per ``detail_id`` it keeps the pair whose line, then header, arrived last."""
-    latest = keep_latest("detail_id", *_PAIR_VERSION)
-    return MergedTable(path, {**WIDE_LINE, **_PAIR_VERSION}, "create_date", latest, moving_key="detail_id")
+    latest = keep_latest(["detail_id"], list(_PAIR_VERSION), ties_replace=True)
+    return MergedTable(path, {**WIDE_LINE, **_PAIR_VERSION}, "create_date", latest)
 
 
 def backfill(table: MergedTable, wide_lines: DataFrame) -> None:
     """Load wide lines made from the snapshot. They replace an earlier backfill but never a streamed row."""
-    table.load(wide_lines.withColumns(dict.fromkeys(_PAIR_VERSION, snapshot_position())))
+    table.merge_unique(wide_lines.withColumns(dict.fromkeys(_PAIR_VERSION, snapshot_position())))
 
 
-def header_table(path: str) -> MergedTable:
-    """The latest whole version of each order header."""
-    latest = keep_latest("order_id", "position")
-    return MergedTable(path, {**HEADER_ROW, **ROW_VERSION}, "create_date", latest, moving_key="order_id")
+def versioned_table(path: str, columns: Schema, key: str, day: str, *summaries: Summary) -> MergedTable:
+    """The latest whole version of each row, partitioned by the column ``day``."""
+    schema = {key: "bigint", **columns, **ROW_VERSION, day: "string"}
+    return MergedTable(path, schema, day, keep_latest([key], ["position"]), summaries)
+
+
+def header_table(path: str, columns: Schema = HEADER_ROW) -> MergedTable:
+    return versioned_table(path, columns, "order_id", "create_date")
 
 
 def snapshot_versions(rows: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def snapshot_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"position": snapshot_position(), "deleted": F.lit(False)})
 
 
-def _versions(changes: DataFrame, table: str, columns) -> DataFrame:
+def _versions(changes: DataFrame, table: str, columns: Callable[[str], list[Column]]) -> DataFrame:
     own = changes.where(F.col("source_table") == table)
     return own.select(*columns("fields"), "position", (F.col("change_type") == "DELETE").alias("deleted"))
 
@@ -68,27 +73,28 @@ class JoinedOrders:
     """Order lines joined with their headers, kept current under inserts, updates and deletes of either.
 
     Both sides are stored next to the join, so a line is joined whenever its header turns up or returns.
+    ``columns`` chooses what is kept of them besides the ids and the order's day.
     """
 
     root: str
+    columns: Collection[str] = (*LINE_ROW, *HEADER_ROW)
+
+    def _kept(self, schema: Schema) -> Schema:
+        wanted = {"detail_id", "order_id", "create_date", *self.columns}
+        return {name: kind for name, kind in schema.items() if name in wanted}
 
     @property
     def _headers(self) -> MergedTable:
-        return header_table(f"{self.root}/headers")
+        return header_table(f"{self.root}/headers", self._kept(HEADER_ROW))
 
     @property
     def _lines(self) -> MergedTable:
-        schema = {**LINE_ROW, **ROW_VERSION, "line_date": "string"}
-        latest = keep_latest("detail_id", "position")
-        return MergedTable(f"{self.root}/lines", schema, "line_date", latest, moving_key="detail_id")
+        return versioned_table(f"{self.root}/lines", self._kept(LINE_ROW), "detail_id", "line_date")
 
     @property
     def _joined(self) -> MergedTable:
-        def combine(rows: DataFrame) -> DataFrame:
-            return keep_latest("detail_id")(rows).where(F.col("order_id").isNotNull())
-
-        schema = {**LINE_ROW, **HEADER_ROW}
-        return MergedTable(f"{self.root}/joined", schema, "create_date", combine, moving_key="detail_id")
+        rule = replace(keep_latest(["detail_id"]), keeps="order_id IS NOT NULL")
+        return MergedTable(f"{self.root}/joined", self._kept({**LINE_ROW, **HEADER_ROW}), "create_date", rule)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._joined.read(spark)
@@ -97,9 +103,9 @@ class JoinedOrders:
         """Fill the empty tables."""
         run_together(
             headers.sparkSession,
-            partial(self._headers.load, snapshot_versions(headers)),
-            partial(self._lines.load, with_line_date(snapshot_versions(lines))),
-            partial(self._joined.load, zero_filled(lines.join(headers, "order_id"))),
+            partial(self._headers.merge_unique, snapshot_versions(headers)),
+            partial(self._lines.merge_unique, with_line_date(snapshot_versions(lines))),
+            partial(self._joined.merge_unique, zero_filled(lines.join(headers, "order_id"))),
         )
 
     def apply(self, records: DataFrame) -> None:
@@ -120,6 +126,6 @@ class JoinedOrders:
         affected = with_keys_of(lines, changed_lines, ["detail_id"]).unionByName(
             with_keys_of(lines, changed_headers, ["order_id"])
         )
-        headers = self._headers.read(spark).where("NOT deleted").select(*HEADER_ROW, F.lit(True).alias("found"))
+        headers = self._headers.read(spark).where("NOT deleted").drop(*ROW_VERSION).withColumn("found", F.lit(True))
         rows = zero_filled(affected.join(headers, "order_id", "left"))
         return rows.withColumn("order_id", F.when(F.col("found") & ~F.col("deleted"), F.col("order_id")))

@@ -1,21 +1,18 @@
-"""Plain partitioned Parquet tables, and upserts into them.
+"""Plain partitioned Parquet tables.
 
 Any Parquet reader can read these tables. Each takes one writer at a time, and a reader that runs while a
 partition is being replaced may have to retry.
 """
 
+import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import folders
-from tillstream.operators.joins import with_keys_of
-from tillstream.operators.ranking import last_per_key
-from tillstream.runtime import cached, run_together
 from tillstream.schemas import Schema, ddl
 from tillstream.sources.tables import no_rows
 
@@ -36,6 +33,15 @@ def store_new(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_files(writer: DataFrameWriter, path: str) -> None:
+    """Append under an attempt id of its own.
+
+    By default all writes to a folder share one work area, and a write would also commit whatever a killed
+    predecessor had left there, doubling those rows.
+    """
+    writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(path)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder with one subfolder per value of the ``partition`` column."""
@@ -56,18 +62,24 @@ class PartitionedTable:
             stored[None if value == _NULL_PARTITION else unquote(value)] = f"{self.path}/{name}"
         return stored
 
-    def _folders_of(self, spark: SparkSession, partitions: Partitions | None) -> dict[str | None, str]:
+    def folders_of(self, spark: SparkSession, partitions: Partitions | None) -> dict[str | None, str]:
         stored = self.stored_partitions(spark)
         return {value: stored[value] for value in stored if partitions is None or value in partitions}
 
     def read(self, spark: SparkSession, partitions: Partitions | None = None) -> DataFrame:
         """The rows stored now; with ``partitions``, the files of other partitions are not even listed."""
-        chosen = self._folders_of(spark, partitions)
+        chosen = self.folders_of(spark, partitions)
         if not chosen:
             return no_rows(spark, self.schema)
         reader = spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*chosen.values()).selectExpr(*self.schema)
 
+    def rows_in(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        """Those of ``rows`` that belong in the given partitions."""
+        value = F.col(self.partition).cast("string")
+        is_named = value.isin([name for name in partitions if name is not None])
+        return rows.where(is_named | value.isNull() if None in partitions else is_named)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and shares a large one among many tasks.
         balanced = rows.selectExpr(*self.schema).hint("rebalance", self.partition)
@@ -75,7 +87,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; nothing stored is touched and repeats accumulate."""
-        self._writer(rows).mode("append").parquet(self.path)
+        append_files(self._writer(rows), self.path)
 
     def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Make ``rows`` the content of the partitions they fall in. Other partitions keep their files.
@@ -85,7 +97,7 @@ class PartitionedTable:
         spark = rows.sparkSession
         old_files = {
             value: f"{folder}/{name}"
-            for value, folder in self._folders_of(spark, partitions).items()
+            for value, folder in self.folders_of(spark, partitions).items()
             for name in folders.names_in(spark, folder)[-1:]
         }
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -100,99 +112,3 @@ class PartitionedTable:
             table=spark.read.schema(ddl(self.schema)).parquet(self.path),
             nothing=no_rows(spark, self.schema).drop(self.partition),
         )
-
-
-@dataclass(frozen=True)
-class Summary:
-    """A table that is computed partition by partition from a merged table with the same partition values."""
-
-    table: PartitionedTable
-    compute: Transform
-
-    def refresh(self, rows: DataFrame, partitions: Partitions) -> None:
-        self.table.replace(self.compute(rows), partitions)
-
-
-def keep_latest(key: str, *version: str) -> Transform:
-    """The merge rule of an upsert: per key the highest version wins, and on a tie the incoming row."""
-    return partial(last_per_key, keys=[key], order=[*version, "incoming"])
-
-
-@dataclass(frozen=True)
-class MergedTable(PartitionedTable):
-    """A table that absorbs updates by rewriting only the partitions they touch.
-
-    ``combine`` reduces stored and new rows, told apart by a boolean column ``incoming``, to the rows to
-    keep. If it is indifferent to repeats and order, then so is the table: a batch can be merged twice.
-    ``moving_key`` names the key if a row can change its partition; that one column is then scanned to find
-    the partitions that rows leave.
-    """
-
-    combine: Transform
-    moving_key: str | None = None
-    summaries: tuple[Summary, ...] = ()
-
-    def load(self, rows: DataFrame) -> None:
-        """Merge rows that need no combining among themselves, which spares an empty table a shuffle."""
-        self.recover(rows.sparkSession)
-        if self.stored_partitions(rows.sparkSession):
-            self.merge(rows)
-        else:
-            self._add_partitions(rows, None)
-
-    def merge(self, updates: DataFrame) -> set[str | None]:
-        """Combine ``updates`` with the stored rows, refresh the summaries and return the touched partitions."""
-        spark = updates.sparkSession
-        self.recover(spark)
-        updates = updates.selectExpr(*self.schema, "true AS incoming")
-        stored = self.stored_partitions(spark)
-        if not stored:
-            self._add_partitions(self.combine(updates), None)
-            return set(self.stored_partitions(spark))
-        with cached(updates):
-            touched = self._touched_by(updates)
-            if touched & stored.keys():
-                kept = self.read(spark, touched).withColumn("incoming", F.lit(False))
-                self._rewrite(self.combine(kept.unionByName(updates)), touched)
-            elif touched:
-                self._add_partitions(self.combine(updates), touched)
-        return touched
-
-    def recover(self, spark: SparkSession) -> None:
-        """Finish a rewrite that was cut short while its partitions were being swapped."""
-        for name in folders.names_in(spark, self._staging):
-            staged = f"{self._staging}/{name}"
-            marks = folders.names_in(spark, staged)
-            if "ready" in marks and "published" not in marks:
-                self._publish(spark, staged, folders.read_json(spark, f"{staged}/partitions.json"))
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staging"
-
-    def _touched_by(self, updates: DataFrame) -> set[str | None]:
-        touched = updates.select(self.partition)
-        if self.moving_key:
-            displaced = with_keys_of(self.read(updates.sparkSession), updates, [self.moving_key])
-            touched = touched.union(displaced.select(self.partition))
-        return distinct_values(touched, self.partition)
-
-    def _add_partitions(self, rows: DataFrame, partitions: Partitions | None) -> None:
-        self.replace(rows)
-        for summary in self.summaries:
-            summary.refresh(self.read(rows.sparkSession, partitions), ())
-
-    def _rewrite(self, rows: DataFrame, partitions: Partitions) -> None:
-        """Replace stored partitions by way of a full copy, because Spark does not swap them atomically."""
-        spark = rows.sparkSession
-        with folders.staging_folder(spark, self._staging) as staged:
-            rows.selectExpr(*self.schema).write.parquet(f"{staged}/rows")
-            folders.write_json(spark, f"{staged}/partitions.json", list(partitions))
-            folders.create_marker(spark, f"{staged}/ready")
-            self._publish(spark, staged, partitions)
-
-    def _publish(self, spark: SparkSession, staged: str, partitions: Partitions) -> None:
-        rows = spark.read.schema(ddl(self.schema)).parquet(f"{staged}/rows")
-        writes = [self.replace, *(summary.refresh for summary in self.summaries)]
-        run_together(spark, *(partial(write, rows, partitions) for write in writes))
-        folders.create_marker(spark, f"{staged}/published")

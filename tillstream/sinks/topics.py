@@ -13,6 +13,7 @@ from tillstream.functions.times import day_text
 from tillstream.operators.timelines import count_before, in_arrival_order
 from tillstream.schemas import MESSAGE, POSITION_FIELDS
 from tillstream.sinks.journals import Journal, arrival_span, not_among
+from tillstream.sinks.tables import append_files
 from tillstream.sources.tables import no_rows
 
 
@@ -54,7 +55,7 @@ class FolderPublisher:
         )
         layout = ["topic", "arrival_date"]
         due = not_among(messages, published).select(*MESSAGE, day_text("arrived_at").alias("arrival_date"))
-        due.hint("rebalance", *layout).write.partitionBy(*layout).mode("append").parquet(self.root)
+        append_files(due.hint("rebalance", *layout).write.partitionBy(*layout), self.root)
 
     def _journal(self, topic: str) -> Journal:
         return Journal(self.folder_of(topic), MESSAGE)

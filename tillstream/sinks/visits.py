@@ -8,12 +8,13 @@ from tillstream.operators.activity import VISIT, first_visits
 from tillstream.operators.app_log import COMMON_FIELDS, entries
 from tillstream.operators.profiles import PROFILE, merge_profiles
 from tillstream.sinks.buckets import DEFAULT_BUCKETS, BucketedTable
-from tillstream.sinks.tables import MergedTable
+from tillstream.sinks.merging import MergedTable, MergeRule
 
 
 def visit_table(path: str) -> MergedTable:
     """The active device table: each device's first visit of each day, partitioned by ``dt``."""
-    return MergedTable(path, VISIT, "dt", first_visits)
+    not_earlier = "struct(stored.ts, stored.position) <= struct(incoming.ts, incoming.position)"
+    return MergedTable(path, VISIT, "dt", MergeRule(["dt", "mid"], first_visits, not_earlier))
 
 
 def rebuild_day(table: MergedTable, records: DataFrame, day: str, time_zone: str = "UTC") -> None:

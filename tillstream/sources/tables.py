@@ -1,5 +1,7 @@
 """The shop's Parquet tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schemas import TABLES, Schema, ddl, struct_of
@@ -14,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Whole tables with whatever columns they have."""
+    return {name: spark.read.parquet(table_path(data_dir, name)) for name in names}
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table, which the optimiser drops from any plan that uses it."""
     return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS {struct_of(schema)}) AS blank) LIMIT 0")

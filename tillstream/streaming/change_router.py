@@ -68,5 +68,4 @@ def publish_snapshot(
     wrap = (partial(changes.snapshot_envelopes, rows, name, database, max_rows=max_rows) for name, rows in tables.items())
     envelopes = run_together(next(iter(tables.values())).sparkSession, *wrap)
     messages = (changes.envelope_messages(rows, topic, number, taken_at) for number, rows in enumerate(envelopes))
-    with cached(reduce(DataFrame.union, messages)) as due:
-        publisher.publish(due)
+    publisher.publish(reduce(DataFrame.union, messages))

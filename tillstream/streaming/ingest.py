@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.functions.keys import position_in
 from tillstream.operators.monitoring import PREVIEW_ROWS
@@ -17,11 +18,16 @@ class RecorderJob(StreamJob):
 
     output: str
 
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.output, {**MESSAGE, "batch_id": "bigint"})
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        Journal(self.output, MESSAGE).add(batch)
+        self._journal.add(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return Journal(self.output, MESSAGE).read(spark).select(*RECORD)
+        """The records, each with the batch that delivered it."""
+        return self._journal.read(spark).select(*RECORD, "batch_id")
 
 
 def print_preview(batch: DataFrame, batch_id: int) -> None:

@@ -13,19 +13,13 @@ from pyspark.sql import functions as F
 from tillstream.operators import sales
 from tillstream.operators.changes import OPERATIONS, table_changes, with_integer_id
 from tillstream.operators.orders import message_headers, message_lines, with_line_date, with_province, zero_filled
-from tillstream.schemas import MONEY, MONEY_TOTAL, POSITION, Schema
+from tillstream.schemas import MONEY, MONEY_TOTAL
 from tillstream.sinks.dimensions import Dimensions
-from tillstream.sinks.orders import header_versions, snapshot_versions
-from tillstream.sinks.tables import MergedTable, PartitionedTable, Summary, keep_latest
+from tillstream.sinks.merging import MergedTable, Summary
+from tillstream.sinks.orders import header_versions, snapshot_versions, versioned_table
+from tillstream.sinks.tables import PartitionedTable
 from tillstream.streaming.job import StreamJob
 
-
-def _latest_versions(path: str, key: str, columns: Schema, summary: Summary) -> MergedTable:
-    day = summary.table.partition
-    schema = {key: "bigint", "position": POSITION, **columns, day: "string"}
-    return MergedTable(path, schema, day, keep_latest(key, "position"), moving_key=key, summaries=(summary,))
-
-
 _PROVINCE_HOUR = {
     "create_date": "string",
     "create_hour": "string",
@@ -52,8 +46,9 @@ class ProvinceSalesJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         columns = {"create_hour": "string", "province_id": "bigint", "total_amount": MONEY}
-        orders = _latest_versions(f"{self.output}/orders", "order_id", columns, Summary(self._hours, self._summarise))
-        orders.merge(zero_filled(message_headers(batch).where(F.col("ordered_at").isNotNull())))
+        hours = Summary(self._hours, self._summarise)
+        usable = zero_filled(message_headers(batch).dropna(subset="ordered_at")).withColumn("deleted", F.lit(False))
+        versioned_table(f"{self.output}/orders", columns, "order_id", "create_date", hours).merge(usable)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._hours.read(spark)
@@ -77,7 +72,8 @@ class BestSellersJob(StreamJob):
         columns = {"sku_id": "bigint", "sku_num": "bigint", "split_total_amount": MONEY}
         board = Summary(self._board, partial(sales.best_sellers, group="line_date", size=self.size))
         usable = with_line_date(message_lines(batch)).dropna(subset=["sku_id", "line_date"])
-        _latest_versions(f"{self.output}/lines", "detail_id", columns, board).merge(usable)
+        lines = versioned_table(f"{self.output}/lines", columns, "detail_id", "line_date", board)
+        lines.merge(usable.withColumn("deleted", F.lit(False)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._board.read(spark)
@@ -104,13 +100,13 @@ class NetSalesJob(StreamJob):
 
     @property
     def _orders(self) -> MergedTable:
-        columns = {"order_status": "string", "total_amount": MONEY, "deleted": "boolean"}
+        columns = {"order_status": "string", "total_amount": MONEY}
         days = Summary(self._days, lambda orders: sales.net_sales(orders.where("NOT deleted")))
-        return _latest_versions(f"{self.output}/orders", "order_id", columns, days)
+        return versioned_table(f"{self.output}/orders", columns, "order_id", "create_date", days)
 
     def load_snapshot(self, headers: DataFrame) -> None:
         """Add the orders that existed before the change topic began."""
-        self._orders.load(snapshot_versions(headers))
+        self._orders.merge_unique(snapshot_versions(headers))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._orders.merge(header_versions(with_integer_id(table_changes(batch, "order_info", types=OPERATIONS))))

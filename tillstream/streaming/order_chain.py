@@ -1,7 +1,7 @@
 """The whole order chain: snapshot and changes in, wide order lines out."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +45,8 @@ class OrderChain:
     def bootstrap(self, spark: SparkSession, tables: Mapping[str, DataFrame], topic: str = CHANGE_TOPIC) -> None:
         """Publish whole tables to a change topic and load them through the router."""
         publish_snapshot(tables, self.topics, topic)
-        self.router.catch_up([self._subscribe(spark, topic)], self.checkpoint_of(f"bootstrap-{topic}"))
+        router = replace(self.router, dimension_tables=tuple(tables))
+        router.catch_up([self._subscribe(spark, topic)], self.checkpoint_of(f"bootstrap-{topic}"))
 
     def run(self, tables: Mapping[str, DataFrame], changes: DataFrame, arrivals: Iterable = (0,)) -> None:
         """Bootstrap the dimensions, route the stream of ``changes``, then pair the routed inserts.

@@ -106,7 +106,7 @@ class OrderWideJob(StreamJob):
             is_new = (F.col("line.batch_id") == batch_id) | (F.col("header.batch_id") == batch_id)
             lines = zero_filled(pairing.unpack_pairs(pairs.where(is_new)))
             wide = with_province(with_buyer(lines, self.dimensions.users(spark)), self.dimensions.provinces(spark))
-            wide_table(self.output).load(wide)
+            wide_table(self.output).merge_unique(wide)
 
     def _days_in_reach(self, records: DataFrame) -> set[str | None]:
         first, last = (_day_of(F.col("created_s") + gap) for gap in (-self.max_gap_seconds, self.max_gap_seconds))

@@ -11,7 +11,8 @@ from tillstream.functions.values import integer, money, or_zero, wall_time
 from tillstream.operators.changes import UPSERTS, table_changes, with_integer_id
 from tillstream.runtime import run_together
 from tillstream.schemas import MONEY, POSITION, TIME, struct_of
-from tillstream.sinks.tables import MergedTable, PartitionedTable, Summary
+from tillstream.sinks.merging import MergedTable, MergeRule, Summary
+from tillstream.sinks.tables import PartitionedTable
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.state import Handover
 
@@ -87,9 +88,8 @@ class UnpaidOrdersJob(StreamJob):
         times = batch.select("arrived_at").unionByName(clock.receive(spark, batch_id), allowMissingColumns=True)
         before, now = times.selectExpr("string(max(reached))", "string(max(greatest(reached, arrived_at)))").first()
         alerts = Summary(self._alerts, partial(_overdue, now=now))
-        orders = MergedTable(
-            f"{self.output}/orders", _ORDER, "due_date", _first_placing_and_payment, "order_id", (alerts,)
-        )
+        rule = MergeRule(["order_id"], _first_placing_and_payment)
+        orders = MergedTable(f"{self.output}/orders", _ORDER, "due_date", rule, (alerts,))
         refreshed, _ = run_together(
             spark,
             partial(orders.merge, _placings_and_payments(batch)),

@@ -16,7 +16,8 @@ from tillstream.functions.payloads import fingerprint
 from tillstream.functions.times import SECONDS_PER_DAY, day_text, from_epoch_ms
 from tillstream.operators.app_log import events
 from tillstream.schemas import struct_of
-from tillstream.sinks.tables import MergedTable, PartitionedTable, keep_latest
+from tillstream.sinks.merging import MergedTable, keep_latest
+from tillstream.sinks.tables import PartitionedTable
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.state import state_store_settings
 
@@ -51,7 +52,7 @@ class OnlineDevicesJob(StreamJob):
 
     @property
     def _table(self) -> MergedTable:
-        return MergedTable(self.output, {**_WINDOW, "dt": "string"}, "dt", keep_latest("window_start_ms"))
+        return MergedTable(self.output, {**_WINDOW, "dt": "string"}, "dt", keep_latest(["window_start_ms"]))
 
     def settings(self) -> Mapping[str, str]:
         return state_store_settings(self.state_partitions)
@@ -71,7 +72,7 @@ class OnlineDevicesJob(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.load(batch.withColumn("dt", day_text(from_epoch_ms("window_start_ms"))))
+        self._table.merge_unique(batch.withColumn("dt", day_text(from_epoch_ms("window_start_ms"))))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark).select(*_WINDOW)
