@@ -2,10 +2,13 @@
 
 import logging
 
+import pytest
+
 from tests.builders import after, data_files, millis, records, values, view
 from tests.feeding import Feeder
 from tillstream.operators.app_log import COMMON_FIELDS, entries
 from tillstream.operators.profiles import describe_profiles, profiles_of
+from tillstream.session import STATE_ON_DISK
 from tillstream.sinks.journals import quarantine
 from tillstream.sinks.visits import profile_table, rebuild_day, visit_table
 from tillstream.streaming.active_devices import ActiveDeviceJob, HourlyDevicesJob
@@ -67,7 +70,11 @@ def test_windows_take_the_slowest_timely_event_and_count_the_untimely(spark, tmp
     assert "'untimely_events': 1}" in caplog.text
 
 
-def test_a_late_view_joins_two_sessions_and_closed_sessions_are_written(spark, tmp_path):
+@pytest.mark.parametrize("state_settings", [{}, STATE_ON_DISK], ids=["heap", "disk"])
+def test_a_late_view_joins_two_sessions_and_closed_sessions_are_written(spark, tmp_path, state_settings):
+    spark = spark.newSession()
+    for name, value in state_settings.items():
+        spark.conf.set(name, value)
     job = SessionJob(f"{tmp_path}/sessions", state_partitions=2)
     feeder = Feeder(spark, job, tmp_path)
     feeder.send([on_time("a"), on_time("a", hours=1)])

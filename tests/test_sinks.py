@@ -8,12 +8,13 @@ from tests.builders import after, data_files, records, table, values
 from tests.compare import assert_matches_sql
 from tillstream.plans import changes, changes_sql
 from tillstream.schemas import MESSAGE
-from tillstream.sinks import merging
+from tillstream.sinks import merging, rewriting
 from tillstream.sinks.buckets import BucketedTable
 from tillstream.sinks.journals import Journal
-from tillstream.sinks.merging import MergedTable, Summary, keep_latest
+from tillstream.sinks.merging import MergedTable, keep_latest
+from tillstream.sinks.rewriting import Summary
 from tillstream.sinks.tables import PartitionedTable
-from tillstream.sinks.topics import FolderPublisher, as_kafka_rows
+from tillstream.sinks.topics import FolderPublisher, KeyedTopic, as_kafka_rows
 from tillstream.streaming.state import Handover
 
 SCHEMA = {"id": "int", "version": "int", "day": "string"}
@@ -33,7 +34,7 @@ def counts(tmp_path):
 @pytest.fixture
 def stored(tmp_path, rows, counts):
     summary = Summary(counts, lambda content: content.dropna().groupBy("day").count())
-    merged = MergedTable(str(tmp_path / "table"), SCHEMA, "day", keep_latest(["id"], ["version"]), (summary,))
+    merged = MergedTable(f"{tmp_path}/table", SCHEMA, "day", keep_latest(["id"], ["version"]), summaries=(summary,))
     merged.merge(rows(*STORED))
     return merged
 
@@ -65,13 +66,22 @@ def test_a_moved_row_leaves_its_partition_even_empty(spark, stored, rows, counts
 
 
 def test_many_small_appends_are_compacted(spark, stored, rows, monkeypatch):
-    monkeypatch.setattr(merging, "MAX_SMALL_FILES", 2)
+    monkeypatch.setattr(rewriting, "MAX_SMALL_FILES", 2)
     for key in (10, 11, 12):
         stored.merge(rows((key, 1, "tue")))
     assert len(data_files(f"{stored.path}/day=tue")) == 1
     assert values(stored.read(spark, ["tue"]), "id") == [(3,), (10,), (11,), (12,)]
 
 
+def test_compacting_keeps_every_row_and_spares_tidy_partitions(spark, stored, rows, monkeypatch):
+    monkeypatch.setattr(rewriting, "MAX_SMALL_FILES", 1)
+    stored.append(rows(STORED[2]))
+    before = data_files(stored.path)
+    stored.compact(spark, ["mon", "tue"])
+    assert [file.parent.name for file in data_files(stored.path) - before] == ["day=tue"]
+    assert values(stored.read(spark, ["tue"])) == [STORED[2]] * 2
+
+
 def test_a_failing_batch_raises_and_loses_nothing(spark, stored, rows):
     poisoned = rows((1, 2, "mon")).repartition(2).withColumn("version", F.raise_error("made-up failure").cast("int"))
     with pytest.raises(Exception, match="made-up failure"):
@@ -141,6 +151,15 @@ def test_a_replayed_batch_receives_what_its_predecessor_left(spark, tmp_path):
     assert [handover.receive(spark, batch_id).count() for batch_id in (2, 3)] == [2, 0]
 
 
+def test_a_keyed_topic_continues_its_numbers_and_skips_repeats(spark, tmp_path):
+    messages = records(spark, *((after(hours=hour), key) for hour, key in enumerate("abab")))
+    topic = KeyedTopic(str(tmp_path), partitions=1)
+    for size in (3, 4):
+        topic.publish(messages.limit(size).withColumn("msg_key", F.col("payload")))
+    expected = [(0, "a", 1), (1, "b", 1), (2, "a", 2), (3, "b", 2)]
+    assert values(topic.read(spark), "out_offset", "msg_key", "key_seq") == expected
+
+
 @pytest.mark.parametrize("shop", ["odd", "sf0.01"])
 def test_a_keyed_topic_keeps_each_key_together_and_in_order(spark, odd_dir, sample_dir, shop):
     folder = odd_dir if shop == "odd" else sample_dir(shop)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tillstream.cli import jobs, loads, reports
-from tillstream.session import build_session, local_session
+from tillstream.session import cluster_session, local_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -25,5 +25,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
     if spark is None:
-        spark = local_session(options.local) if options.local else build_session(f"tillstream {options.command}")
+        spark = local_session(options.local) if options.local else cluster_session(f"tillstream {options.command}")
     options.run(spark, options)

@@ -1,7 +1,7 @@
 """Database change envelopes: opening them, routing their rows, and making them from a snapshot.
 
 An envelope is a JSON object with ``table``, ``type``, ``pkNames`` and ``data``, an array of changed rows.
-A *change* is one element of ``data``, with its columns as a map of text called ``fields``.
+A *change* is one element of ``data``, with its columns as text in ``fields``.
 """
 
 import json
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
 from tillstream.functions.keys import hash_bucket, position_in
-from tillstream.functions.payloads import json_object, json_without_nulls, may_mention
+from tillstream.functions.payloads import json_object, json_without_nulls, may_mention, text_fields
 from tillstream.functions.reuse import built_once
 from tillstream.functions.times import time_literal, time_text
 from tillstream.functions.values import integer, non_empty
-from tillstream.schemas import RECORD, struct_of
+from tillstream.schemas import ORDER_INFO, RECORD, struct_of
 
 DIMENSION_TABLES = ("user_info", "base_province")
 FACT_TABLES = ("order_info", "order_detail")
@@ -34,9 +34,6 @@ MAX_ENVELOPE_ROWS = 1000
 REJECT_DETAILS = {"source_table": "string", "rejected_positions": "array<int>"}
 
 _PRIMARY_KEY = "nullif(try_element_at(fields, key_name), '')"
-_ENVELOPE = struct_of(
-    {"table": "string", "type": "string", "pkNames": "array<string>", "data": "array<map<string,string>>"}
-)
 
 
 def dimension_name(table: str) -> str:
@@ -47,9 +44,14 @@ def fact_topic(table: str, operation: str) -> str:
     return f"{FACT_PREFIX}{table.upper()}_{OPERATIONS[operation]}"
 
 
-def open_envelopes(records: DataFrame) -> DataFrame:
-    """Each record with ``readable``, ``source_table``, ``change_type``, ``key_name`` and ``data``."""
-    return records.withColumn("body", json_object("payload", _ENVELOPE)).selectExpr(
+def open_envelopes(records: DataFrame, fields: Collection[str] | None = None) -> DataFrame:
+    """Each record with ``readable``, ``source_table``, ``change_type``, ``key_name`` and ``data``.
+
+    The rows in ``data`` are maps of all their fields, or with ``fields`` cheaper structs of just those.
+    """
+    row = "map<string,string>" if fields is None else text_fields(fields)
+    envelope = struct_of({"table": "string", "type": "string", "pkNames": "array<string>", "data": f"array<{row}>"})
+    return records.withColumn("body", json_object("payload", envelope)).selectExpr(
         *RECORD,
         "body IS NOT NULL AS readable",
         "body.table AS source_table",
@@ -60,18 +62,31 @@ def open_envelopes(records: DataFrame) -> DataFrame:
 
 
 def changes_in(envelopes: DataFrame) -> DataFrame:
-    """One row per change, with its ``position`` and the ``primary_key`` that its envelope declares."""
+    """One row per change, with its ``position``."""
     kept = ("arrived_at", "partition_no", "msg_offset", "source_table", "change_type", "key_name")
     rows = envelopes.selectExpr(*kept, "posexplode(data) AS (row_pos, fields)")
-    return rows.withColumns({"position": position_in(rows), "primary_key": F.expr(_PRIMARY_KEY)})
+    return rows.withColumn("position", position_in(rows))
 
 
-def table_changes(records: DataFrame, *tables: str, types: Collection[str] | None = None) -> DataFrame:
-    """The changes to some tables, of the given types or of any."""
-    envelopes = open_envelopes(records.where(may_mention("payload", *tables))).where(F.col("source_table").isin(*tables))
+def table_changes(
+    records: DataFrame, *tables: str, types: Collection[str] | None = None, fields: Collection[str] | None = None
+) -> DataFrame:
+    """The changes to some tables, optionally only those of some ``types`` and only some of their ``fields``."""
+    envelopes = open_envelopes(records.where(may_mention("payload", *tables)), fields)
+    envelopes = envelopes.where(F.col("source_table").isin(*tables))
     return changes_in(envelopes if types is None else envelopes.where(F.col("change_type").isin(*types)))
 
 
+def header_changes(records: DataFrame, types: Collection[str] = tuple(OPERATIONS)) -> DataFrame:
+    """The changes to order headers that have an integer ``id``."""
+    return with_integer_id(table_changes(records, "order_info", types=types, fields=ORDER_INFO))
+
+
+def with_primary_key(changes: DataFrame) -> DataFrame:
+    """The changes whose field named first in ``pkNames`` is not empty, with that text as ``primary_key``."""
+    return changes.withColumn("primary_key", F.expr(_PRIMARY_KEY)).where("primary_key IS NOT NULL")
+
+
 def with_text_id(changes: DataFrame) -> DataFrame:
     """The changes whose ``id`` field is not empty, with that text as column ``id``."""
     return changes.withColumn("id", non_empty("fields.id")).where("id IS NOT NULL")
@@ -94,13 +109,13 @@ def _topic_of_change(fact_tables: tuple[str, ...]) -> Column:
 
 def fact_messages(changes: DataFrame, fact_tables: Collection[str] = FACT_TABLES) -> DataFrame:
     """Each deliverable fact change as a keyed JSON message for the topic of its table and operation."""
-    messages = changes.select(
+    messages = with_primary_key(changes).select(
         "position.*",
         _topic_of_change(tuple(fact_tables)).alias("topic"),
         F.col("primary_key").alias("msg_key"),
         json_without_nulls("fields").alias("payload"),
     )
-    return messages.where("topic IS NOT NULL AND msg_key IS NOT NULL")
+    return messages.where("topic IS NOT NULL")
 
 
 @built_once
@@ -163,7 +178,7 @@ def snapshot_envelopes(
     groups = max(1, math.ceil(rows.count() / (0.8 * max_rows)))
     place = F.row_number().over(Window.partitionBy("group").orderBy("key")) - 1
     texts = F.struct(*(_as_text(field).alias(field.name) for field in rows.schema))
-    opening = json.dumps({"database": database, "table": table, "type": "INSERT", "pkNames": [key]})[:-1] + ', "data": ['
+    empty = json.dumps({"database": database, "table": table, "type": "INSERT", "pkNames": [key], "data": []})
     members = F.array_join(F.sort_array(F.collect_list("member")), ",")
     return (
         rows.select(
@@ -177,7 +192,7 @@ def snapshot_envelopes(
             F.lit(table).alias("source_table"),
             F.min("key").alias("first_id"),
             F.count("*").cast("int").alias("row_count"),
-            F.concat(F.lit(opening), members, F.lit("]}")).alias("payload"),
+            F.concat(F.lit(empty.removesuffix("]}")), members, F.lit("]}")).alias("payload"),
         )
         .drop("group")
     )

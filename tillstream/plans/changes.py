@@ -9,27 +9,16 @@ from tillstream.functions.keys import rowkey
 from tillstream.functions.payloads import json_without_nulls
 from tillstream.operators import changes, dimensions
 from tillstream.runtime import cached, new_folder
-from tillstream.schemas import POSITION_FIELDS
 from tillstream.sinks.buckets import buckets_for
 from tillstream.sinks.dimensions import DimensionStore, dimension_table
-from tillstream.sinks.tables import PartitionedTable, store_new
-from tillstream.sinks.topics import FolderPublisher, partition_by_key
+from tillstream.sinks.tables import store_new
+from tillstream.sinks.topics import FolderPublisher, KeyedTopic
 from tillstream.sources.replay import Replay, even_cuts, even_slices
 from tillstream.sources.tables import read_as_stored, read_table, table_path
 from tillstream.streaming.change_router import CHANGE_TOPIC, change_quarantine, publish_snapshot
 from tillstream.streaming.drills import crash_before_saving_position
 from tillstream.streaming.order_chain import OrderChain
 
-_KEYED_MESSAGE = {
-    **POSITION_FIELDS,
-    "msg_key": "string",
-    "change_type": "string",
-    "key_seq": "bigint",
-    "out_partition": "int",
-    "out_offset": "bigint",
-    "payload": "string",
-}
-
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "db_changes")
@@ -119,10 +108,10 @@ def keyed_header_changes(spark: SparkSession, data_dir: str, partitions: int = 8
     """Republish the order header changes keyed by order id, and list the stored messages."""
     rows = changes.table_changes(_records(spark, data_dir), "order_info", types=changes.OPERATIONS)
     messages = changes.with_text_id(rows).select(
-        "position", F.col("id").alias("msg_key"), "change_type", json_without_nulls("fields").alias("payload")
+        "position.*", F.col("id").alias("msg_key"), "change_type", json_without_nulls("fields").alias("payload")
     )
-    topic = PartitionedTable(new_folder(spark, "keyed-topic"), _KEYED_MESSAGE, "out_partition")
-    topic.append(partition_by_key(messages.distinct(), partitions).select("*", "position.*"))
+    topic = KeyedTopic(new_folder(spark, "keyed-topic"), partitions, headers={"change_type": "string"})
+    topic.publish(messages)
     return topic.read(spark).drop("arrived_at", "payload")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import epoch_ms, period_start_ms
 from tillstream.functions.values import wall_time
 from tillstream.operators import orders, pairing
-from tillstream.operators.changes import UPSERTS, table_changes, with_integer_id
+from tillstream.operators.changes import UPSERTS, header_changes
 from tillstream.runtime import new_folder
 from tillstream.sinks.orders import (
     JoinedOrders,
@@ -95,7 +95,7 @@ def upserted_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     table = header_table(new_folder(spark, "orders"))
     table.merge_unique(snapshot_versions(Snapshot(data_dir).headers(spark)))
     for batch in even_slices(read_table(spark, data_dir, "db_changes")):
-        table.merge(header_versions(with_integer_id(table_changes(batch, "order_info", types=UPSERTS))))
+        table.merge(header_versions(header_changes(batch, UPSERTS)))
     return orders.zero_filled(table.read(spark)).selectExpr(
         "order_id AS id", "order_status", "user_id", "province_id", "total_amount", "refundable_time", "create_date"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import attribution, baskets, centrality, sales, sketches
 from tillstream.operators.app_log import entries
-from tillstream.operators.changes import UPSERTS, table_changes, with_integer_id
+from tillstream.operators.changes import UPSERTS, header_changes
 from tillstream.runtime import new_folder
 from tillstream.sinks.tables import store_new
 from tillstream.sources.snapshot import Snapshot
@@ -25,8 +25,7 @@ def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often orders move between two statuses in the change stream, and how long that takes."""
-    changes = table_changes(read_table(spark, data_dir, "db_changes"), "order_info", types=UPSERTS)
-    return sales.status_moves(with_integer_id(changes))
+    return sales.status_moves(header_changes(read_table(spark, data_dir, "db_changes"), UPSERTS))
 
 
 def province_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,18 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streaming state goes to the executors' disks instead of their heaps, and only its changes are checkpointed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def build_session(app_name: str = "tillstream", settings: Mapping[str, str] | None = None) -> SparkSession:
+def cluster_session(app_name: str) -> SparkSession:
     """A session for ``spark-submit``, which supplies the master, resources and ``spark.checkpoint.dir``."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **STATE_ON_DISK}).getOrCreate()
 
 
 def local_session(
@@ -28,9 +36,10 @@ def local_session(
 ) -> SparkSession:
     """A single-machine session for trials and tests."""
     local = {
+        "spark.app.name": "tillstream",
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": "8",
     }
-    return build_session(settings={**local, **(settings or {})})
+    return SparkSession.builder.config(map={**SETTINGS, **local, **(settings or {})}).getOrCreate()

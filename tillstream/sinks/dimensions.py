@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.keys import id_of_rowkey, rowkey
 from tillstream.functions.values import calendar_date
-from tillstream.operators.changes import dimension_name
+from tillstream.operators.changes import dimension_name, with_primary_key
 from tillstream.operators.dimensions import DIMENSION, as_dimension_rows, merge_dimension_rows, scan_dimension
 from tillstream.operators.orders import PROVINCE_COLUMNS
 from tillstream.sinks.buckets import DEFAULT_BUCKETS, BucketedTable
@@ -38,8 +38,8 @@ class DimensionStore:
 
     def apply(self, source_table: str, changes: DataFrame) -> None:
         """Merge a table's keyed changes field by field."""
-        keyed = changes.where(changes["primary_key"].isNotNull())
-        self.table(source_table).merge(as_dimension_rows(keyed, rowkey("primary_key"), self.apply_deletes))
+        rows = as_dimension_rows(with_primary_key(changes), rowkey("primary_key"), self.apply_deletes)
+        self.table(source_table).merge(rows)
 
     def users(self, spark: SparkSession) -> DataFrame:
         users = scan_dimension(self.table("user_info").read(spark), ["birthday", "gender"])

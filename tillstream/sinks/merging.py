@@ -4,27 +4,23 @@ Parquet has no update, so a merge does the least that leaves the table right. Up
 dropped, new keys are appended, and only a partition in which a stored row changes is written anew.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import folders
 from tillstream.operators.ranking import last_per_key
 from tillstream.runtime import run_together
-from tillstream.schemas import ddl
-from tillstream.sinks.tables import PartitionedTable, Partitions, Transform, distinct_values, store_new
-from tillstream.sources.tables import no_rows
+from tillstream.sinks.rewriting import RewritableTable
+from tillstream.sinks.tables import Partitions, Transform, distinct_values, store_new
 
 # Up to this many updated keys are broadcast, which lets all other stored rows bypass the merge's shuffle.
 MAX_BROADCAST_KEYS = 500_000
 
-# A partition that appends have cut into more and smaller files than this is rewritten, which compacts it.
-MAX_SMALL_FILES = 100
-_SMALL_FILE_BYTES = 4 * 1024**2
-
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -51,37 +47,25 @@ def keep_latest(keys: Sequence[str], version: Sequence[str] = (), ties_replace:
     return MergeRule(keys, combine, f"struct({stored}) {'>' if ties_replace else '>='} struct({incoming})")
 
 
-@dataclass(frozen=True)
-class Summary:
-    """A table that is computed partition by partition from a merged table with the same partition values."""
-
-    table: PartitionedTable
-    compute: Transform
-
-    def refresh(self, rows: DataFrame, partitions: Partitions) -> None:
-        self.table.replace(self.compute(rows), partitions)
-
-
 @dataclass(frozen=True)
 class _Impact:
-    """The partitions that updates fall in, that they change stored rows of, and that make some of them idle."""
+    """What a set of updates means for a table's partitions."""
 
-    reached: set[str | None]
-    changed: set[str | None]
-    superseding: set[str | None]
     update_count: int
+    reached: set[str | None]  # an update falls in them
+    changed: set[str | None]  # a stored row changes in them, leaves them or moves into them
+    superseding: set[str | None]  # they hold a row to which its update adds nothing
 
 
 @dataclass(frozen=True)
-class MergedTable(PartitionedTable):
-    """A table with one row per key, and summaries that are kept in step with it.
+class MergedTable(RewritableTable):
+    """A table with one row per key.
 
     If the partition column is one of the keys, a merge opens only the partitions of its updates. Otherwise
     rows may move between partitions, and the key and version columns of the whole table are scanned.
     """
 
     rule: MergeRule
-    summaries: tuple[Summary, ...] = ()
 
     def merge(self, updates: DataFrame) -> set[str | None]:
         """Combine ``updates`` with the stored rows. Returns the partitions whose summaries were refreshed."""
@@ -100,18 +84,6 @@ class MergedTable(PartitionedTable):
         with folders.staging_folder(spark, self._staging) as staged:
             return self._merge_staged(store_new(updates, f"{staged}/updates"), staged)
 
-    def recover(self, spark: SparkSession) -> None:
-        """Finish a rewrite that was cut short while its partitions were being swapped."""
-        for name in folders.names_in(spark, self._staging):
-            staged = f"{self._staging}/{name}"
-            marks = folders.names_in(spark, staged)
-            if "ready" in marks and "published" not in marks:
-                self._publish(spark, staged, folders.read_json(spark, f"{staged}/partitions.json"))
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staging"
-
     def _flagged(self, rows: DataFrame, incoming: bool) -> DataFrame:
         return rows.selectExpr(*self.schema, f"{incoming} AS incoming")
 
@@ -152,13 +124,11 @@ class MergedTable(PartitionedTable):
             "explode(if(idle, slice(partitions, 1, 1), partitions))", "if(idle, 'superseding', 'changed')"
         )
         roles = updates.selectExpr(self.partition, "'reached' AS role").union(found)
-        tally = roles.groupBy(F.col(self.partition).cast("string"), "role").count().collect()
-        partitions = ({value for value, role, _ in tally if role == name} for name in ("reached", "changed", "superseding"))
-        return _Impact(*partitions, sum(count for _, role, count in tally if role == "reached"))
-
-    def _fragmented(self, spark: SparkSession, partitions: Partitions) -> set[str | None]:
-        usage = {value: folders.usage(spark, folder) for value, folder in self.folders_of(spark, partitions).items()}
-        return {value for value, (files, size) in usage.items() if files > max(MAX_SMALL_FILES, size / _SMALL_FILE_BYTES)}
+        tally = defaultdict(dict)
+        for role, value, count in roles.groupBy("role", F.col(self.partition).cast("string")).count().collect():
+            tally[role][value] = count
+        reached = tally["reached"]
+        return _Impact(sum(reached.values()), set(reached), set(tally["changed"]), set(tally["superseding"]))
 
     def _new_content(self, updates: DataFrame, partitions: Partitions, update_count: int) -> DataFrame:
         stored = self.read(updates.sparkSession, partitions)
@@ -168,21 +138,3 @@ class MergedTable(PartitionedTable):
             stored, unaffected = (stored.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
         rivals = self._flagged(stored, incoming=False).union(self._flagged(updates, incoming=True))
         return self.rule.combine(rivals).where(self.rule.keeps).selectExpr(*self.schema).unionByName(unaffected)
-
-    def _stage(self, content: DataFrame, partitions: Partitions, staged: str) -> None:
-        """Keep a full copy of the new partitions first, because Spark does not swap partitions atomically."""
-        content.write.parquet(f"{staged}/rows")
-        folders.write_json(content.sparkSession, f"{staged}/partitions.json", list(partitions))
-        folders.create_marker(content.sparkSession, f"{staged}/ready")
-
-    def _publish(self, spark: SparkSession, staged: str, rewritten: Partitions, extended: Partitions = ()) -> None:
-        """Swap the staged partitions in, and refresh the summaries of these and of the extended ones."""
-        content = spark.read.schema(ddl(self.schema)).parquet(f"{staged}/rows") if rewritten else no_rows(spark, self.schema)
-        writes = [
-            partial(summary.refresh, content.union(self.read(spark, extended)), {*rewritten, *extended})
-            for summary in self.summaries
-        ]
-        if rewritten:
-            writes.append(partial(self.replace, content, rewritten))
-        run_together(spark, *writes)
-        folders.create_marker(spark, f"{staged}/published")

@@ -20,8 +20,9 @@ from tillstream.operators.orders import (
     zero_filled,
 )
 from tillstream.runtime import cached, run_together
-from tillstream.schemas import POSITION, Schema
-from tillstream.sinks.merging import MergedTable, Summary, keep_latest
+from tillstream.schemas import ORDER_DETAIL, ORDER_INFO, POSITION, Schema
+from tillstream.sinks.merging import MergedTable, keep_latest
+from tillstream.sinks.rewriting import Summary
 
 _PAIR_VERSION = {"line_position": POSITION, "header_position": POSITION}
 
@@ -43,7 +44,7 @@ def backfill(table: MergedTable, wide_lines: DataFrame) -> None:
 def versioned_table(path: str, columns: Schema, key: str, day: str, *summaries: Summary) -> MergedTable:
     """The latest whole version of each row, partitioned by the column ``day``."""
     schema = {key: "bigint", **columns, **ROW_VERSION, day: "string"}
-    return MergedTable(path, schema, day, keep_latest([key], ["position"]), summaries)
+    return MergedTable(path, schema, day, keep_latest([key], ["position"]), summaries=summaries)
 
 
 def header_table(path: str, columns: Schema = HEADER_ROW) -> MergedTable:
@@ -110,7 +111,8 @@ class JoinedOrders:
 
     def apply(self, records: DataFrame) -> None:
         """Apply a batch of change records, then join again the lines that they affect."""
-        with cached(with_integer_id(table_changes(records, *FACT_TABLES, types=OPERATIONS))) as changes:
+        parsed = table_changes(records, *FACT_TABLES, types=OPERATIONS, fields={**ORDER_INFO, **ORDER_DETAIL})
+        with cached(with_integer_id(parsed).select("source_table", "change_type", "position", "fields")) as changes:
             headers, lines = header_versions(changes), line_versions(changes)
             run_together(
                 records.sparkSession,

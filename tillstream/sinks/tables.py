@@ -63,8 +63,11 @@ class PartitionedTable:
         return stored
 
     def folders_of(self, spark: SparkSession, partitions: Partitions | None) -> dict[str | None, str]:
-        stored = self.stored_partitions(spark)
-        return {value: stored[value] for value in stored if partitions is None or value in partitions}
+        """Like ``stored_partitions``, but only for the given ones; None stands for all."""
+        if partitions is None:
+            return self.stored_partitions(spark)
+        stored = self.stored_partitions(spark) if partitions else {}
+        return {value: folder for value, folder in stored.items() if value in partitions}
 
     def read(self, spark: SparkSession, partitions: Partitions | None = None) -> DataFrame:
         """The rows stored now; with ``partitions``, the files of other partitions are not even listed."""

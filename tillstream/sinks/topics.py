@@ -1,6 +1,6 @@
 """Publishing messages, each to the topic that its ``topic`` column names."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
 
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tillstream import folders
 from tillstream.functions.keys import hash_bucket, position_in
 from tillstream.functions.times import day_text
+from tillstream.functions.values import or_zero
+from tillstream.operators.joins import look_up
 from tillstream.operators.timelines import count_before, in_arrival_order
-from tillstream.schemas import MESSAGE, POSITION_FIELDS
+from tillstream.schemas import MESSAGE, POSITION_FIELDS, Schema
 from tillstream.sinks.journals import Journal, arrival_span, not_among
-from tillstream.sinks.tables import append_files
+from tillstream.sinks.tables import PartitionedTable, append_files
 from tillstream.sources.tables import no_rows
 
 
@@ -78,13 +80,36 @@ def as_kafka_rows(messages: DataFrame) -> DataFrame:
     return in_order.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 
-def partition_by_key(messages: DataFrame, partitions: int) -> DataFrame:
-    """Lay out messages with distinct positions as a keyed topic.
+@dataclass(frozen=True)
+class KeyedTopic:
+    """A folder topic in which each key's messages stay in one partition and in source order.
 
-    ``out_partition`` depends on ``msg_key`` alone, ``out_offset`` numbers a partition's messages in source
-    order from 0, and ``key_seq`` numbers a key's messages from 1.
+    ``out_partition`` depends on ``msg_key`` alone, ``out_offset`` numbers a partition's messages from 0, and
+    ``key_seq`` numbers a key's messages from 1. ``headers`` are further columns to keep with each message.
     """
-    placed = messages.withColumn("out_partition", hash_bucket("msg_key", partitions))
-    placed = in_arrival_order(placed, ["out_partition"], out_offset=count_before())
-    placed = in_arrival_order(placed, ["out_partition", "msg_key"], key_seq=count_before())
-    return placed.withColumn("key_seq", F.col("key_seq") + 1)
+
+    path: str
+    partitions: int
+    headers: Schema = field(default_factory=dict)
+
+    @property
+    def _table(self) -> PartitionedTable:
+        numbers = {"key_seq": "bigint", "out_partition": "int", "out_offset": "bigint"}
+        schema = {**POSITION_FIELDS, "msg_key": "string", **self.headers, **numbers, "payload": "string"}
+        return PartitionedTable(self.path, schema, "out_partition")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._table.read(spark)
+
+    def publish(self, messages: DataFrame) -> None:
+        """Append the messages that are not stored yet, continuing the numbers of those that are."""
+        stored = self.read(messages.sparkSession)
+        due = not_among(messages, stored)
+        due = due.withColumns({"position": position_in(due), "out_partition": hash_bucket("msg_key", self.partitions)})
+        counters = {"out_offset": ["out_partition"], "key_seq": ["out_partition", "msg_key"]}
+        for number, group in counters.items():
+            due = in_arrival_order(due, group, **{number: count_before()})
+        for number, group in counters.items():
+            due = look_up(due, stored.groupBy(*group).count(), group, "left")
+            due = due.withColumn(number, F.col(number) + or_zero("count")).drop("count")
+        self._table.append(due.withColumn("key_seq", F.col("key_seq") + 1))

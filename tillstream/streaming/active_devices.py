@@ -12,7 +12,8 @@ from tillstream.operators.app_log import COMMON_FIELDS, entries, parse_log, reje
 from tillstream.operators.joins import with_keys_of
 from tillstream.runtime import cached, run_together
 from tillstream.sinks.journals import quarantine
-from tillstream.sinks.merging import MergedTable, MergeRule, Summary
+from tillstream.sinks.merging import MergedTable, MergeRule
+from tillstream.sinks.rewriting import Summary
 from tillstream.sinks.tables import PartitionedTable
 from tillstream.sinks.visits import visit_table
 from tillstream.streaming.job import StreamJob
@@ -56,9 +57,6 @@ def _merge_device_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy("dt", "mid").agg(F.min("hr").alias("hr"), F.bool_and("is_new").alias("is_new"))
 
 
-_EARLIEST = MergeRule(["dt", "mid"], _merge_device_days, "stored.hr <= incoming.hr AND stored.is_new <= incoming.is_new")
-
-
 def _count_hours(device_days: DataFrame) -> DataFrame:
     hours = device_days.groupBy("dt", "hr").agg(
         F.count("*").alias("devices"), F.count_if("is_new").alias("new_devices")
@@ -77,9 +75,16 @@ class HourlyDevicesJob(StreamJob):
     def _hours(self) -> PartitionedTable:
         return PartitionedTable(f"{self.output}/hours", _HOUR, "dt")
 
+    @property
+    def _device_days(self) -> MergedTable:
+        no_news = "stored.hr <= incoming.hr AND (incoming.is_new OR NOT stored.is_new)"
+        rule = MergeRule(["dt", "mid"], _merge_device_days, no_news)
+        hours = Summary(self._hours, _count_hours)
+        return MergedTable(f"{self.output}/devices", _DEVICE_DAY, "dt", rule, summaries=(hours,))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = MergedTable(f"{self.output}/devices", _DEVICE_DAY, "dt", _EARLIEST, (Summary(self._hours, _count_hours),))
+        """A batch's visits compete with each device's stored debut; a debut that loses is corrected."""
+        spark, table = batch.sparkSession, self._device_days
         table.recover(spark)
         with cached(first_visit_hours(entries(batch, time_zone=self.time_zone))) as visits:
             debuts = with_keys_of(table.read(spark).where("is_new"), visits, ["mid"])

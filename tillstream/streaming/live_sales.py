@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators import sales
-from tillstream.operators.changes import OPERATIONS, table_changes, with_integer_id
+from tillstream.operators.changes import header_changes
 from tillstream.operators.orders import message_headers, message_lines, with_line_date, with_province, zero_filled
 from tillstream.schemas import MONEY, MONEY_TOTAL
 from tillstream.sinks.dimensions import Dimensions
-from tillstream.sinks.merging import MergedTable, Summary
+from tillstream.sinks.merging import MergedTable
 from tillstream.sinks.orders import header_versions, snapshot_versions, versioned_table
+from tillstream.sinks.rewriting import Summary
 from tillstream.sinks.tables import PartitionedTable
 from tillstream.streaming.job import StreamJob
 
@@ -109,7 +110,7 @@ class NetSalesJob(StreamJob):
         self._orders.merge_unique(snapshot_versions(headers))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._orders.merge(header_versions(with_integer_id(table_changes(batch, "order_info", types=OPERATIONS))))
+        self._orders.merge(header_versions(header_changes(batch)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._days.read(spark)

@@ -15,6 +15,7 @@ from tillstream.schemas import POSITION
 from tillstream.sinks.dimensions import Dimensions
 from tillstream.sinks.journals import REJECT, Journal
 from tillstream.sinks.orders import wide_table
+from tillstream.sinks.rewriting import RewritableTable
 from tillstream.sinks.tables import PartitionedTable, distinct_values
 from tillstream.streaming.job import StreamJob
 
@@ -27,11 +28,13 @@ def _day_of(seconds: Column) -> Column:
     return from_epoch_ms(seconds * 1000).cast("date")
 
 
-def _waiting_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, _WAITING, "created_on")
+def _waiting_table(path: str) -> RewritableTable:
+    return RewritableTable(path, _WAITING, "created_on")
 
 
-def write_lost_records(spark: SparkSession, waiting: str, output: str, max_gap: int = pairing.MAX_GAP_SECONDS) -> DataFrame:
+def write_lost_records(
+    spark: SparkSession, waiting: str, output: str, max_gap: int = pairing.MAX_GAP_SECONDS
+) -> DataFrame:
     """Store and return the waiting records of ids that have not paired so far, with their payloads for repair."""
     records = _waiting_table(waiting).read(spark)
     lost = look_up(records, pairing.lost_ids(records, max_gap), ["side", "id"])
@@ -52,7 +55,7 @@ class OrderIntakeJob(StreamJob):
     rejects: str
 
     @property
-    def table(self) -> PartitionedTable:
+    def table(self) -> RewritableTable:
         return _waiting_table(self.waiting)
 
     @property
@@ -68,6 +71,7 @@ class OrderIntakeJob(StreamJob):
 
     def store(self, records: DataFrame, batch_id: int) -> None:
         """A replayed batch is appended again, which is harmless: pairing ignores repeats."""
+        self.table.recover(records.sparkSession)
         is_usable = F.col("reason").isNull()
         usable = records.where(is_usable).withColumns(
             {"batch_id": F.lit(batch_id).cast("bigint"), "created_on": day_text(_day_of(F.col("created_s")))}
@@ -107,6 +111,7 @@ class OrderWideJob(StreamJob):
             lines = zero_filled(pairing.unpack_pairs(pairs.where(is_new)))
             wide = with_province(with_buyer(lines, self.dimensions.users(spark)), self.dimensions.provinces(spark))
             wide_table(self.output).merge_unique(wide)
+        self.intake.table.compact(spark, days)
 
     def _days_in_reach(self, records: DataFrame) -> set[str | None]:
         first, last = (_day_of(F.col("created_s") + gap) for gap in (-self.max_gap_seconds, self.max_gap_seconds))

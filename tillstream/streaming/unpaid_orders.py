@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import day_text, time_literal, time_text
 from tillstream.functions.values import integer, money, or_zero, wall_time
-from tillstream.operators.changes import UPSERTS, table_changes, with_integer_id
+from tillstream.operators.changes import UPSERTS, header_changes
 from tillstream.runtime import run_together
 from tillstream.schemas import MONEY, POSITION, TIME, struct_of
-from tillstream.sinks.merging import MergedTable, MergeRule, Summary
+from tillstream.sinks.merging import MergedTable, MergeRule
+from tillstream.sinks.rewriting import Summary
 from tillstream.sinks.tables import PartitionedTable
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.state import Handover
@@ -44,7 +45,7 @@ def _placings_and_payments(records: DataFrame) -> DataFrame:
         or_zero(integer(fields["user_id"])).alias("user_id"),
         or_zero(money(fields["total_amount"])).alias("total_amount"),
     )
-    news = with_integer_id(table_changes(records, "order_info", types=UPSERTS)).select(
+    news = header_changes(records, UPSERTS).select(
         F.col("id").alias("order_id"),
         F.when(is_insert, placed).alias("placed"),
         F.when(~is_insert & (fields["order_status"] == "PAID"), wall_time(fields["operate_time"])).alias("paid_at"),
@@ -89,7 +90,7 @@ class UnpaidOrdersJob(StreamJob):
         before, now = times.selectExpr("string(max(reached))", "string(max(greatest(reached, arrived_at)))").first()
         alerts = Summary(self._alerts, partial(_overdue, now=now))
         rule = MergeRule(["order_id"], _first_placing_and_payment)
-        orders = MergedTable(f"{self.output}/orders", _ORDER, "due_date", rule, (alerts,))
+        orders = MergedTable(f"{self.output}/orders", _ORDER, "due_date", rule, summaries=(alerts,))
         refreshed, _ = run_together(
             spark,
             partial(orders.merge, _placings_and_payments(batch)),
