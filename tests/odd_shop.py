@@ -148,7 +148,8 @@ class _Inventor(random.Random):
     def payload(self, body: dict) -> str | None:
         text = json.dumps(body, ensure_ascii=self.random() < 0.5, separators=self.one_of((",", ":"), (" , ", " : ")))
         escaped = text.replace("page", "p\\u0061ge").replace("_info", "_\\u0069nfo")
-        return self.mostly(text, escaped, escaped, f" {text}\n", text[:-1], text[: len(text) // 2], self.choice(_BROKEN))
+        broken = (text[:-1], text[: len(text) // 2], self.choice(_BROKEN))
+        return self.mostly(text, escaped, escaped, f" {text}\n", *broken)
 
     def topic(self, name: str, messages: list[tuple[datetime.datetime, dict]]) -> list[tuple]:
         sent = [(self.later(time), self.payload(body)) for time, body in messages]
@@ -183,7 +184,12 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "order_detail": [
             invent.snapshot_row(
-                ORDER_DETAIL, id=key, order_id=ids(1, 75), sku_id=ids(-2, ids(0, 14)), sku_num=2, sku_name=invent.title()
+                ORDER_DETAIL,
+                id=key,
+                order_id=ids(1, 75),
+                sku_id=ids(-2, ids(0, 14)),
+                sku_num=2,
+                sku_name=invent.title(),
             )
             for key in range(-150, 320)
         ],

@@ -11,6 +11,7 @@ from tillstream.operators import dashboard, search, shares
 from tillstream.operators.activity import VISIT_COLUMNS
 from tillstream.operators.orders import WIDE_LINE
 from tillstream.plans import activity_sql, changes_sql, live_activity_sql, search_sql
+from tillstream.sinks.flat_log import FlatLog
 from tillstream.sinks.orders import wide_table
 from tillstream.sinks.visits import visit_table
 from tillstream.sources.snapshot import Snapshot
@@ -73,6 +74,44 @@ def test_from_snapshot_and_changes_to_the_wide_table(spark, run, odd_dir, tmp_pa
     wide = wide_table(f"{tmp_path}/wide").read(spark).select(*WIDE_LINE)
     assert_matches_sql(wide, odd_dir, changes_sql.WIDE_LINES_FROM_CHANGES)
 
+    assert json.loads(run(f"lookup {dimensions} --table base_province --key 1"))["area_code"] == "100"
+    assert json.loads(run(f"lookup {dimensions} --table user_info --key 404")) == {}
+    run(f"lost-orders --waiting {tmp_path}/waiting --output {tmp_path}/lost")
+    lost_lines = spark.read.parquet(f"{tmp_path}/lost/side=line")
+    assert not lost_lines.isEmpty() and lost_lines.join(wide, lost_lines["id"] == wide["detail_id"]).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "hourly-devices --log {topic}",
+        "first-arrivals --log {topic} --time-zone Asia/Shanghai",
+        "online-devices --log {topic} --from-latest",
+        "sessions --log {topic} --max-batch-bytes 1000000",
+        "record --source {topic}",
+        "enrich-headers --headers {topic} --changes {topic} --data {data}",
+        "province-sales --headers {topic} --data {data}",
+        "best-sellers --lines {topic}",
+        "net-sales --changes {topic} --data {data}",
+        "unpaid-orders --changes {topic}",
+    ],
+)
+def test_a_job_starts_on_a_silent_topic(run, odd_dir, tmp_path, line):
+    (tmp_path / "topic").mkdir()
+    locations = f"--output {tmp_path}/output --checkpoint {tmp_path}/checkpoint"
+    run(f"{line.format(topic=tmp_path / 'topic', data=odd_dir)} --once {locations}")
+    assert (tmp_path / "checkpoint/metadata").exists()
+
+
+def test_loading_the_same_log_twice_adds_nothing(spark, run, odd_dir, tmp_path):
+    log = table_path(odd_dir, "app_log")
+    for _ in range(2):
+        run(f"flatten-log --log {log} --output {tmp_path}/events --rejects {tmp_path}/rejects")
+        run(f"rebuild-day --log {log} --table {tmp_path}/visits --date 2024-03-01")
+    assert_matches_sql(FlatLog(f"{tmp_path}/events", f"{tmp_path}/rejects").read(spark), odd_dir, activity_sql.FLAT_LOG)
+    visits = visit_table(f"{tmp_path}/visits").read(spark).select(*VISIT_COLUMNS)
+    assert_matches_sql(visits, odd_dir, f"FROM ({activity_sql.FIRST_VISITS}) WHERE dt = '2024-03-01'")
+
 
 def test_the_sale_detail_document_of_a_backfilled_table(run, odd_dir, tmp_path):
     run(f"backfill --data {odd_dir} --table {tmp_path}")

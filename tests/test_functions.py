@@ -36,8 +36,10 @@ def test_a_mistyped_field_spoils_nothing_else(spark):
 
 
 def test_raw_text_shortcuts_never_hide_an_entry(spark):
-    decoys = [{}, {"last_page_id": "x"}, {"page": {"last_page_id": "x"}}, {"note": '}{"last_page_id":"x"'}, {"k": "page"}]
-    pages = [{}, {"last_page_id": None}, {"inner": {"last_page_id": "x"}}, {'a"last_page_id': "x"}, {"k": "last_page_id"}]
+    decoys = [{}, {"last_page_id": "x"}, {"page": {"last_page_id": "x"}}]
+    decoys += [{"note": '}{"last_page_id":"x"'}, {"note": "page"}]
+    pages = [{}, {"last_page_id": None}, {"inner": {"last_page_id": "x"}}]
+    pages += [{'a"last_page_id': "x"}, {"note": "last_page_id"}]
     entries = [
         json.dumps({"before": before, "page": page, "after": after, **extra}, separators=(",", ":"))
         for before, page, after, extra in itertools.product(decoys, pages, decoys, decoys[:2])
@@ -73,7 +75,8 @@ def test_epochs_round_down_also_before_1970(spark):
 
 def test_days_follow_the_given_zone(spark):
     local = times.from_epoch_ms("x", "Asia/Shanghai")
-    check(spark, F.concat_ws(" ", times.day_text(local), times.hour_text(local)), {1709222400000: "2024-03-01 00"}, "long")
+    hour = F.concat_ws(" ", times.day_text(local), times.hour_text(local))
+    check(spark, hour, {1709222400000: "2024-03-01 00"}, "long")
 
 
 def test_age_counts_365_day_periods_toward_zero(spark):

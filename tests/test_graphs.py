@@ -58,7 +58,8 @@ def test_rank_without_broadcasts(spark):
 
 def test_rank_of_the_sample_shop(spark, sample_dir):
     folder = sample_dir("sf0.001")
-    assert_is_page_rank(sales.copurchase_rank(spark, folder), sql_rows(folder, "SELECT order_id, sku_id FROM order_detail"))
+    lines = sql_rows(folder, "SELECT order_id, sku_id FROM order_detail")
+    assert_is_page_rank(sales.copurchase_rank(spark, folder), lines)
 
 
 def test_three_equal_large_baskets_give_sets_of_at_most_four(spark):

@@ -26,7 +26,8 @@ def final_plan(rows) -> str:
 @pytest.mark.parametrize("chunk_length", [1, 7, 10_000])
 def test_timeline_equals_a_plain_window(spark, chunk_length):
     choose = random.Random(3).choice
-    rows = table(spark, "key int, at int, value int", [(choose([1, 1, 2, None]), at, choose([at, *[None] * 9])) for at in range(400)])
+    sparse = [(choose([1, 1, 2, None]), at, choose([at, *[None] * 9])) for at in range(400)]
+    rows = table(spark, "key int, at int, value int", sparse)
     history = Window.partitionBy("key").orderBy("at")
     expected = rows.select(
         "*",

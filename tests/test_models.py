@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_shop
-from tests.builders import after, records, values, view
+from tests.builders import after, records, table, values, view
 from tests.compare import assert_same_rows, sql_rows
 from tillstream.models import anomalies, forecast, gender, segments
 from tillstream.models.returning import ReturnModel
@@ -86,11 +86,26 @@ def test_a_buyers_own_label_has_no_part_in_their_score(spark, odd_dir):
         users = shop.users(spark).withColumn("gender", F.expr(f"if(id = 3, '{label}', gender)"))
         estimates = gender.estimate_gender(shop.headers(spark), shop.lines(spark), users)
         scores.append(dict(values(estimates, "user_id", "male_probability")))
-    buyers = "SELECT DISTINCT user_id FROM order_info WHERE user_id NOT NULL AND id IN (SELECT order_id FROM order_detail)"
+    buyers = "SELECT user_id FROM order_info h JOIN order_detail ON h.id = order_id WHERE user_id IS NOT NULL"
     assert set(scores[0]) == {user_id for (user_id,) in sql_rows(odd_dir, buyers)}
     assert scores[0][3] == pytest.approx(scores[1][3], abs=1e-12) and scores[0] != pytest.approx(scores[1])
 
 
+def test_only_unrecorded_genders_are_apportioned(spark):
+    sales = [("day", 1, 10), ("day", 2, 10), ("day", 3, 20), ("day", 3, None), ("day", None, 99), (None, 1, 99)]
+    lines = table(spark, "create_date string, user_id long, split_total_amount long", sales)
+    guesses = [(1, "M", 0.1), (2, "F", 0.9), (3, None, 0.25)]
+    estimates = table(spark, "user_id long, known_gender string, male_probability double", guesses)
+    assert values(gender.apportion_sales(lines, estimates)) == [("day", 10, 10, 20, 0.375)]
+
+
+def test_the_apportioned_share_lies_between_its_extremes(spark, sample_dir):
+    days = predictions.sales_by_estimated_gender(spark, sample_dir("sf0.01")).collect()
+    assert days
+    for _, male, female, unrecorded, male_share in days:
+        assert float(male) - 0.01 <= male_share * float(male + female + unrecorded) <= float(male + unrecorded) + 0.01
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_settled(spark, sample_dir, scale):
     buyers = predictions.buyer_segments(spark, sample_dir(scale)).toPandas()

@@ -19,7 +19,7 @@ from tillstream.sinks.orders import JoinedOrders, backfill, wide_table
 from tillstream.sinks.topics import FolderPublisher
 from tillstream.sources.snapshot import Snapshot
 from tillstream.sources.topics import subscribe_folder
-from tillstream.streaming.change_router import ChangeRouterJob, change_quarantine
+from tillstream.streaming.change_router import ChangeRouterJob, change_quarantine, publish_snapshot
 from tillstream.streaming.enrichment import HeaderEnrichmentJob
 from tillstream.streaming.live_sales import NetSalesJob
 from tillstream.streaming.order_chain import OrderChain
@@ -104,7 +104,8 @@ def test_partners_meet_across_batches_and_see_the_dimensions_of_their_batch(spar
     feeder = Feeder(spark, job, tmp_path, topics=2)
     apply_user_changes(spark, store, change(0, "user_info", "INSERT", id=7, gender="F"))
     lines = [created(600, id=10, order_id=1), created(601, id=11, order_id=1), created(-600, id=20, order_id=2)]
-    feeder.send([(after(), {"id": "x"}), (after(), created(id=1, user_id=7))], [(after(), row) for row in [{"id": 5}, *lines]])
+    headers = [{"id": "x"}, created(id=1, user_id=7)]
+    feeder.send([(after(), row) for row in headers], [(after(), row) for row in [{"id": 5}, *lines]])
     apply_user_changes(spark, store, change(1, "user_info", "UPDATE", id=7, gender="M"))
     feeder.crash([(after(days=30), created(id=2, user_id=7))], [(after(days=30), created(id=12, order_id=1))])
     feeder.resume()
@@ -190,6 +191,13 @@ def test_envelopes_restore_the_order_history_exactly(spark, odd_dir):
         assert sorted(restored, key=lambda fields: int(fields["id"])) == expected
 
 
+def test_tables_can_be_published_one_after_another(spark, tmp_path):
+    topics = FolderPublisher(str(tmp_path))
+    for name in ("first", "second", "first"):
+        publish_snapshot({name: spark.range(3)}, topics)
+    assert values(topics.read(spark), "msg_key") == [("first",), ("second",)]
+
+
 def test_an_overflowing_group_gets_further_envelopes(spark):
     envelopes = changes.snapshot_envelopes(spark.range(500), "numbers", "shop", max_rows=4).collect()
     assert max(row.row_count for row in envelopes) == 4 and sum(row.row_count for row in envelopes) == 500

@@ -79,7 +79,8 @@ def test_a_running_subscription_hands_over_later_records_in_later_batches(spark,
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert runtime.shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     assert runtime.shared_folder(session("local[2]", {}))

@@ -47,7 +47,8 @@ def _subscribe(spark: SparkSession, source: str, saved: DataFrame | None, option
     if not source.startswith(KAFKA_SCHEME):
         return subscribe_folder(spark, source, options.max_batch_bytes)
     servers, _, topic = source.removeprefix(KAFKA_SCHEME).partition("/")
-    offsets = saved and {row.partition_no: row.next_offset for row in saved.where(saved["topic"] == topic).collect()}
+    of_topic = [] if saved is None else saved.where(saved["topic"] == topic).collect()
+    offsets = {row.partition_no: row.next_offset for row in of_topic}
     return subscribe_kafka(spark, kafka_options(servers, topic, offsets, options.max_batch_records))
 
 

@@ -87,7 +87,9 @@ def add_commands(commands) -> None:
         help="the UTC time of the snapshot, if it is to supersede earlier changes",
     )
 
-    export = add_command(commands, "export-query", export_query, jdbc_url="the database", query="SQL", output="a new folder")
+    export = add_command(
+        commands, "export-query", export_query, jdbc_url="the database", query="SQL", output="a new folder"
+    )
     export.add_argument("--split-by", help="an integer column by which to divide the read")
     for parser in (load, export):
         parser.add_argument("--jdbc-properties", type=Path, help=_PROPERTIES_HELP)

@@ -1,4 +1,4 @@
-"""Commands that answer a question: the dashboard's three requests as JSON, and the ready-made plans."""
+"""Commands that answer a question: the dashboard's requests and lookups as JSON, and the ready-made plans."""
 
 import inspect
 import json
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.cli.options import DATA_HELP, add_command, day, positive
 from tillstream.operators import dashboard, shares
 from tillstream.plans import activity, changes, live_activity, live_orders, orders, predictions, sales, search, topics
+from tillstream.sinks.dimensions import DimensionStore
 from tillstream.sinks.orders import wide_table
 from tillstream.sinks.visits import visit_table
 
@@ -37,6 +38,12 @@ def sale_detail(spark: SparkSession, options: Namespace) -> None:
     print(shares.sale_detail(lines, options.date, options.keyword, options.page, options.size).as_json())
 
 
+def lookup(spark: SparkSession, options: Namespace) -> None:
+    """Print one row of a dimension, or an empty object if its key is unknown."""
+    row = DimensionStore(options.dimensions).get(spark, options.table, options.key)
+    print(json.dumps(row, ensure_ascii=False, sort_keys=True))
+
+
 def available_plans() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``tillstream.plans`` by their names, such as ``search.facets``."""
     return {
@@ -84,6 +91,8 @@ def add_commands(commands) -> None:
     for parser in (headline, by_hour, detail):
         parser.add_argument("--date", type=day, required=True)
 
+    add_command(commands, "lookup", lookup, dimensions="the dimension store", table="such as user_info", key="an id")
+
     plans = add_command(commands, "plan", run_plan).add_subparsers(required=True, metavar="PLAN")
     for name, plan in available_plans().items():
         _add_plan(plans, name, plan)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.keys import hash_bucket
+from tillstream.functions.numbers import money_total, share
 from tillstream.functions.text import tokens
 from tillstream.functions.values import or_zero
 from tillstream.runtime import materialise
@@ -42,7 +43,8 @@ def _word_weights(buyers: DataFrame, folds: int) -> DataFrame:
     """Per slot and fold, the log odds ratio for 'M' without that fold, and without the one before it too."""
     cells = [(gender, fold) for gender in "MF" for fold in range(folds)]
     tallies = (F.expr(f"count_if(known_gender = '{gender}' AND fold = {fold})") for gender, fold in cells)
-    counts = materialise(buyers.withColumn("slot", F.explode("slots")).groupBy("slot").agg(F.array(*tallies).alias("n")))
+    words = buyers.withColumn("slot", F.explode("slots"))
+    counts = materialise(words.groupBy("slot").agg(F.array(*tallies).alias("n")))
     sums = counts.agg(*(F.sum(F.col("n")[at]) for at in range(len(cells)))).first()
     totals = F.lit([float(total or 0) for total in sums])
 
@@ -91,3 +93,25 @@ def estimate_gender(headers: DataFrame, lines: DataFrame, users: DataFrame, fold
         "known_gender",
         (1 / (1 + F.exp(-or_zero(F.col("offset") + F.col("slope") * F.col("score"))))).alias("male_probability"),
     )
+
+
+def apportion_sales(order_lines: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Each day's sales by recorded gender, and the male share once the rest is split by the estimates.
+
+    Sales without any buyer have no estimate and are left out.
+    """
+    known, spent = F.col("known_gender"), F.col("spent")
+    male_weight = F.coalesce((known == "M").cast("double"), "male_probability")
+    return (
+        order_lines.dropna(subset="create_date")
+        .groupBy("create_date", "user_id")
+        .agg(money_total("split_total_amount").alias("spent"))
+        .join(estimates, "user_id")
+        .groupBy("create_date")
+        .agg(
+            money_total(F.when(known == "M", spent)).alias("male_amount"),
+            money_total(F.when(known == "F", spent)).alias("female_amount"),
+            money_total(F.when(known.isNull(), spent)).alias("unrecorded_amount"),
+            share(F.sum(spent * male_weight), F.sum(spent)).alias("male_share"),
+        )
+    )

@@ -5,21 +5,22 @@ landmark ranks the whole catalogue by what its buyers bought, and a buyer follow
 they ordered most often. The work is linear in the purchases, and no product is ruled out beforehand.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import or_zero
-from tillstream.operators.joins import with_keys_of
 from tillstream.operators.ranking import number_rows, top_per_group
 from tillstream.runtime import materialise
 
 RECOMMENDATIONS = 10
 LANDMARKS = 16
 
-# A landmark's ranking starts from overall popularity with the weight of this many buyers.
-_PRIOR_BUYERS = 50
+# A landmark's ranking starts from overall popularity with the weight of this many purchases.
+_PRIOR_PURCHASES = 300
 
-# The taste of buyers without a landmark: its ranking is that of overall popularity.
+# Landmarks are the tastes from 1 on. Everyone also shares this one, which ranks by overall popularity.
 _COMMON_TASTE = 0
 
 
@@ -29,62 +30,74 @@ def purchases_of(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return pairs.groupBy("user_id", "sku_id").agg(F.count("*").alias("times"))
 
 
+def _tastes_of_buyers(purchases: DataFrame, landmarks: list[int]) -> DataFrame:
+    """Per buyer: how many products they have ``owned``, all the ``tastes`` they share, and their main ``taste``."""
+    taste = F.array_position(F.lit(landmarks).cast("array<bigint>"), F.col("sku_id")).cast("int")
+    liking = F.when(taste > 0, F.struct("times", taste.alias("taste")))
+    return purchases.groupBy("user_id").agg(
+        F.count("*").alias("owned"),
+        F.array_append(F.collect_list(liking["taste"]), _COMMON_TASTE).alias("tastes"),
+        F.coalesce(F.max(liking)["taste"], F.lit(_COMMON_TASTE)).alias("taste"),
+    )
+
+
+def _rank_catalogue(purchases: DataFrame, products: DataFrame, buyers: DataFrame, tastes: int) -> DataFrame:
+    """Every product's ``share`` of each taste's purchases, and its ``place`` by that share, from 1."""
+    members = buyers.select("user_id", "owned", F.explode("tastes").alias("taste"))
+    volumes = dict(members.groupBy("taste").sum("owned").collect())
+    bought = purchases.join(members, "user_id").groupBy("taste", "sku_id").count()
+    volume = F.lit([volumes.get(taste, 0) for taste in range(tastes)])[F.col("taste")]
+    prior = _PRIOR_PURCHASES * F.col("buyers") / volumes.get(_COMMON_TASTE, 1)
+    shares = (
+        products.withColumn("taste", F.explode(F.lit(list(range(tastes)))))
+        .join(bought, ["taste", "sku_id"], "left")
+        .select("taste", "sku_id", ((or_zero("count") + prior) / (volume + _PRIOR_PURCHASES)).alias("share"))
+    )
+    ranked, total = number_rows(shares, ["taste", F.desc("share"), "sku_id"], "place")
+    return ranked.withColumn("place", F.col("place") - F.col("taste").cast("bigint") * (total // tastes))
+
+
+@dataclass(frozen=True)
 class Recommender:
-    """Rankings learned from ``purchases``, which are read several times and should be materialised."""
+    purchases: DataFrame
+    buyers: DataFrame
+    rankings: DataFrame
 
-    def __init__(self, purchases: DataFrame, landmarks: int = LANDMARKS):
-        self._purchases = purchases
+    @classmethod
+    def fit(cls, purchases: DataFrame, landmarks: int = LANDMARKS) -> "Recommender":
+        purchases = materialise(purchases)
         products = purchases.groupBy("sku_id").agg(F.count("*").alias("buyers"))
         best = [row.sku_id for row in products.orderBy(F.desc("buyers"), "sku_id").take(landmarks)]
-        taste = F.array_position(F.lit(best).cast("array<bigint>"), F.col("sku_id")).cast("int")
-        liking = F.when(taste > 0, F.struct("times", taste.alias("taste")))
-        self._buyers = materialise(
-            purchases.groupBy("user_id").agg(
-                F.count("*").alias("owned"),
-                F.coalesce(F.max(liking)["taste"], F.lit(_COMMON_TASTE)).alias("taste"),
-                F.array_append(F.collect_list(liking["taste"]), _COMMON_TASTE).alias("tastes"),
-            )
-        )
-        self._rankings = self._rank_catalogue(products, len(best) + 1)
-
-    def _rank_catalogue(self, products: DataFrame, tastes: int) -> DataFrame:
-        """Every product's ``score`` and ``place`` from 1 for every taste."""
-        members = self._buyers.select("user_id", F.explode("tastes").alias("taste"))
-        sizes = dict(members.groupBy("taste").count().collect())
-        bought = self._purchases.join(members, "user_id").groupBy("taste", "sku_id").count()
-        size = F.lit([sizes.get(taste, 0) for taste in range(tastes)])[F.col("taste")]
-        prior = _PRIOR_BUYERS * F.col("buyers") / sizes.get(_COMMON_TASTE, 1)
-        scores = (
-            products.withColumn("taste", F.explode(F.lit(list(range(tastes)))))
-            .join(bought, ["taste", "sku_id"], "left")
-            .select("taste", "sku_id", ((or_zero("count") + prior) / (size + _PRIOR_BUYERS)).alias("score"))
-        )
-        ranked, total = number_rows(scores, ["taste", F.desc("score"), "sku_id"], "place")
-        return ranked.withColumn("place", F.col("place") - F.col("taste").cast("bigint") * (total // tastes))
+        buyers = materialise(_tastes_of_buyers(purchases, best))
+        return cls(purchases, buyers, _rank_catalogue(purchases, products, buyers, len(best) + 1))
 
     def recommend(self, size: int = RECOMMENDATIONS) -> DataFrame:
-        """Each buyer's ``size`` best products among those they have not bought."""
-        return self._best_unowned(self._buyers, size)
+        """Each buyer's ``size`` best products among those they have not bought.
+
+        ``score`` is the chance of the product turning up if the buyer buys as much again as so far.
+        """
+        return self._best_unowned(self.buyers, size)
 
     def best_sellers(self, size: int = RECOMMENDATIONS) -> DataFrame:
         """The yardstick: for each buyer the most widely bought products that they have not bought."""
-        return self._best_unowned(self._buyers.withColumn("taste", F.lit(_COMMON_TASTE)), size)
+        return self._best_unowned(self.buyers.withColumn("taste", F.lit(_COMMON_TASTE)), size)
+
+    def hit_rate(self, recommended: DataFrame, later_purchases: DataFrame) -> float | None:
+        """Among known buyers who buy again, the share who buy something that was recommended to them."""
+        hits = (
+            later_purchases.join(recommended, ["user_id", "sku_id"], "left")
+            .groupBy("user_id")
+            .agg((F.count("rank_no") > 0).cast("double").alias("hit"))
+        )
+        return hits.join(self.buyers, "user_id", "left_semi").agg(F.avg("hit")).first()[0]
 
     def _best_unowned(self, buyers: DataFrame, size: int) -> DataFrame:
         # Of a ranking's first ``owned + size`` places at most ``owned`` are taken, so these suffice exactly.
         places = F.explode(F.sequence(F.lit(1), F.col("owned") + size)).alias("place")
         open_places = (
-            buyers.select("user_id", "taste", places)
-            .join(self._rankings, ["taste", "place"])
-            .join(self._purchases, ["user_id", "sku_id"], "left_anti")
-        )
-        chosen = top_per_group(open_places, ["user_id"], ["place"], size)
-        return chosen.select("user_id", "rank_no", "sku_id", "score")
-
-    def hit_rate(self, recommended: DataFrame, later_purchases: DataFrame) -> float | None:
-        """Among known buyers who buy again, the share who buy something that was recommended to them."""
-        outcomes = with_keys_of(later_purchases, self._buyers, ["user_id"]).join(
-            recommended, ["user_id", "sku_id"], "left"
+            buyers.select("user_id", "owned", "taste", places)
+            .join(self.rankings, ["taste", "place"])
+            .join(self.purchases, ["user_id", "sku_id"], "left_anti")
         )
-        per_buyer = outcomes.groupBy("user_id").agg((F.count("rank_no") > 0).cast("double").alias("hit"))
-        return per_buyer.agg(F.avg("hit")).first()[0]
+        score = (1 - (1 - F.col("share")) ** F.col("owned")).alias("score")
+        return top_per_group(open_places, ["user_id"], ["place"], size).select("user_id", "rank_no", "sku_id", score)

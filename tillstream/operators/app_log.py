@@ -76,8 +76,8 @@ def events(records: DataFrame, *fields: str, time_zone: str = "UTC") -> DataFram
 
 def entries(records: DataFrame, *fields: str, time_zone: str = "UTC") -> DataFrame:
     """Most records are later pages of a visit, and are recognised as such without being parsed."""
-    candidates = records.where(~surely_has_text("payload", "page", "last_page_id")).where(may_mention("payload", "page"))
-    return parse_log(candidates, *fields, time_zone=time_zone).where("is_entry")
+    may_be_entry = ~surely_has_text("payload", "page", "last_page_id") & may_mention("payload", "page")
+    return parse_log(records.where(may_be_entry), *fields, time_zone=time_zone).where("is_entry")
 
 
 def searches(records: DataFrame) -> DataFrame:

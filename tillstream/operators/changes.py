@@ -198,11 +198,15 @@ def snapshot_envelopes(
     )
 
 
-def envelope_messages(envelopes: DataFrame, topic: str, partition_no: int, taken_at: str) -> DataFrame:
-    """Snapshot envelopes as messages of one partition of the change topic, arriving at ``taken_at``."""
+def envelope_messages(envelopes: DataFrame, topic: str, taken_at: str) -> DataFrame:
+    """Snapshot envelopes as messages of the change topic that arrive at ``taken_at``.
+
+    An offset combines the envelope's number with a checksum of its content. So sending the same envelope
+    again is recognised as a repeat, and an envelope of another table or snapshot is not.
+    """
     return envelopes.select(
-        F.col("envelope_no").alias("msg_offset"),
-        F.lit(partition_no).alias("partition_no"),
+        (F.shiftleft("envelope_no", 32) + F.crc32("payload")).alias("msg_offset"),
+        F.lit(0).alias("partition_no"),
         F.lit(topic).alias("topic"),
         time_literal(taken_at).alias("arrived_at"),
         F.col("source_table").alias("msg_key"),

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.numbers import share
 from tillstream.functions.payloads import fingerprint, json_object, text_fields
 from tillstream.functions.times import day_text, period_start_ms
 from tillstream.functions.values import or_zero
@@ -79,6 +80,41 @@ def delivery_quality(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def partition_stalls(records: DataFrame, min_minutes: int, min_missed: int) -> DataFrame:
+    """The silences of a partition during which the rest of its topic went on receiving records.
+
+    A silence counts if it lasts ``min_minutes`` whole minutes, and if the partition's usual share of the
+    topic would have come to ``min_missed`` records in that time. A quiet night is therefore no stall.
+    ``burst_records`` arrived in the minute that ended it. Windows see one row per partition and minute.
+    """
+    topic, partition = Window.partitionBy("topic"), Window.partitionBy("topic", "partition_no")
+    so_far = topic.orderBy("minute_ms")
+    minutes = (
+        records.groupBy("topic", "partition_no", period_start_ms("arrived_at", 60).alias("minute_ms"))
+        .agg(F.count_distinct("msg_offset").alias("records"))
+        .withColumns(
+            {
+                "topic_records": F.sum("records").over(topic),
+                "topic_so_far": F.sum("records").over(so_far),
+                "topic_before": F.sum("records").over(so_far.rangeBetween(Window.unboundedPreceding, -1)),
+            }
+        )
+    )
+    in_order, own_records = partition.orderBy("minute_ms"), F.sum("records").over(partition)
+    silences = minutes.select(
+        "topic",
+        "partition_no",
+        (F.lag("minute_ms").over(in_order) + 60_000).alias("silent_from_ms"),
+        F.col("minute_ms").alias("silent_to_ms"),
+        (F.col("topic_before") - F.lag("topic_so_far").over(in_order)).alias("records_elsewhere"),
+        F.col("records").alias("burst_records"),
+        share(own_records, F.col("topic_records") - own_records).alias("usual_ratio"),
+    )
+    is_long = F.col("silent_to_ms") - F.col("silent_from_ms") >= min_minutes * 60_000
+    is_unusual = F.col("records_elsewhere") * F.col("usual_ratio") >= min_missed
+    return silences.where(is_long & is_unusual).drop("usual_ratio")
+
+
 def archive_volume(archive: DataFrame) -> DataFrame:
     """Rows, distinct records and payload bytes per arrival day and topic partition of a raw archive."""
     return archive.groupBy("arrival_date", "partition_no").agg(

@@ -14,7 +14,7 @@ from tillstream.sinks.dimensions import DimensionStore, dimension_table
 from tillstream.sinks.tables import store_new
 from tillstream.sinks.topics import FolderPublisher, KeyedTopic
 from tillstream.sources.replay import Replay, even_cuts, even_slices
-from tillstream.sources.tables import read_as_stored, read_table, table_path
+from tillstream.sources.tables import read_as_stored, read_table, read_topic, table_path
 from tillstream.streaming.change_router import CHANGE_TOPIC, change_quarantine, publish_snapshot
 from tillstream.streaming.drills import crash_before_saving_position
 from tillstream.streaming.order_chain import OrderChain
@@ -98,7 +98,7 @@ def order_history_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the change records and rows that the router cannot deliver, and list them with reasons."""
     rejects = change_quarantine(new_folder(spark, "change-rejects"))
-    judged = changes.with_reject_reason(changes.open_envelopes(_records(spark, data_dir)))
+    judged = changes.with_reject_reason(changes.open_envelopes(read_topic(spark, data_dir, "db_changes")))
     with cached(judged.where(F.col("reason").isNotNull()).drop("data")) as faulty:
         rejects.add(faulty)
     return changes.rejected_rows(rejects.read(spark))
@@ -106,7 +106,7 @@ def rejected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_header_changes(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
     """Republish the order header changes keyed by order id, and list the stored messages."""
-    rows = changes.table_changes(_records(spark, data_dir), "order_info", types=changes.OPERATIONS)
+    rows = changes.table_changes(read_topic(spark, data_dir, "db_changes"), "order_info", types=changes.OPERATIONS)
     messages = changes.with_text_id(rows).select(
         "position.*", F.col("id").alias("msg_key"), "change_type", json_without_nulls("fields").alias("payload")
     )

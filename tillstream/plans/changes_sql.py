@@ -61,7 +61,8 @@ def _looked_up(table: str, header_field: str, values: str) -> str:
 
 
 _USER_VALUES = f"{date(last_value('birthday'))} AS birthday, {last_value('gender')} AS gender"
-_PROVINCE_VALUES = ", ".join(f"{last_value(name)} AS {name}" for name in ("name", "area_code", "iso_code", "iso_3166_2"))
+_PROVINCE_FIELDS = ("name", "area_code", "iso_code", "iso_3166_2")
+_PROVINCE_VALUES = ", ".join(f"{last_value(name)} AS {name}" for name in _PROVINCE_FIELDS)
 
 WIDE_LINES_FROM_CHANGES = f"""
     WITH {HISTORY},

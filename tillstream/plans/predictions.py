@@ -14,12 +14,12 @@ from tillstream.plans.defaults import HISTORY_START, PREDICTION_START, SALE_DAY
 from tillstream.runtime import materialise, new_folder, run_together
 from tillstream.sinks.tables import store_new
 from tillstream.sources.snapshot import Snapshot
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_topic
 
 
 def payment_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the chance that a visitor on each page goes on to pay."""
-    return payment.payment_probabilities(events(read_table(spark, data_dir, "app_log"), "ch", "page_id"))
+    return payment.payment_probabilities(events(read_topic(spark, data_dir, "app_log"), "ch", "page_id"))
 
 
 def hourly_forecast(
@@ -27,7 +27,7 @@ def hourly_forecast(
 ) -> DataFrame:
     """The expected and the actual active devices for every hour of the week from ``cutoff``."""
     folder = new_folder(spark, "forecast")
-    visits = entries(read_table(spark, data_dir, "app_log"))
+    visits = entries(read_topic(spark, data_dir, "app_log"))
     hours = store_new(forecast.hourly_forecast(visits, first_day, cutoff), f"{folder}/hours")
     report_metrics(spark, folder, forecast.forecast_errors(hours))
     return hours.drop("baseline")
@@ -38,7 +38,7 @@ def returning_devices(
 ) -> DataFrame:
     """Each known device's chance of opening the app in the week from ``cutoff``, and whether it did."""
     folder = new_folder(spark, "return-model")
-    activity = materialise(entries(read_table(spark, data_dir, "app_log")).select("mid", "dt").distinct())
+    activity = materialise(entries(read_topic(spark, data_dir, "app_log")).select("mid", "dt").distinct())
     model = ReturnModel.fit(activity, first_day, cutoff)
     scores, _ = run_together(
         spark,
@@ -58,6 +58,13 @@ def buyer_genders(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def sales_by_estimated_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's male share of sales, with the sales to buyers of unrecorded gender split by the model."""
+    shop = Snapshot(data_dir)
+    estimates = gender.estimate_gender(shop.headers(spark), shop.lines(spark), shop.users(spark))
+    return gender.apportion_sales(shop.order_lines(spark), estimates)
+
+
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers in five segments by how recently, how often and how much they order."""
     buyers = materialise(segments.buyer_measures(Snapshot(data_dir).headers(spark)))
@@ -85,7 +92,7 @@ def recommendations(spark: SparkSession, data_dir: str, cutoff: str = SALE_DAY)
 
 def abnormal_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device's behaviour and anomaly score, with likely bots and shared ids flagged."""
-    devices = materialise(anomalies.device_behaviour(events(read_table(spark, data_dir, "app_log"), "uid", "ar")))
+    devices = materialise(anomalies.device_behaviour(events(read_topic(spark, data_dir, "app_log"), "uid", "ar")))
     model = anomalies.NormalBehaviour.fit(devices)
     model.save(spark, f"{new_folder(spark, 'behaviour-model')}/model.json")
     return model.score(devices)

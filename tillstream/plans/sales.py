@@ -8,7 +8,7 @@ from tillstream.operators.changes import UPSERTS, header_changes
 from tillstream.runtime import new_folder
 from tillstream.sinks.tables import store_new
 from tillstream.sources.snapshot import Snapshot
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_topic
 
 
 def unbalanced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often orders move between two statuses in the change stream, and how long that takes."""
-    return sales.status_moves(header_changes(read_table(spark, data_dir, "db_changes"), UPSERTS))
+    return sales.status_moves(header_changes(read_topic(spark, data_dir, "db_changes"), UPSERTS))
 
 
 def province_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +48,13 @@ def province_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the channel of its buyer's latest visit in the 24 hours before it."""
-    visits = entries(read_table(spark, data_dir, "app_log"), "uid", "ch")
+    visits = entries(read_topic(spark, data_dir, "app_log"), "uid", "ch")
     return attribution.last_visit_before_order(Snapshot(data_dir).headers(spark), visits)
 
 
 def daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's signed-in visitors order that day, and for how much."""
-    visits = entries(read_table(spark, data_dir, "app_log"), "uid")
+    visits = entries(read_topic(spark, data_dir, "app_log"), "uid")
     return attribution.daily_conversion(Snapshot(data_dir).headers(spark), visits)
 
 

@@ -11,7 +11,7 @@ from tillstream.operators.ranking import number_rows, top_per_group
 from tillstream.operators.sales import line_totals
 from tillstream.plans.defaults import ALL_WORDS_KEYWORD, ANY_WORD_KEYWORD, SALE_DAY
 from tillstream.sources.snapshot import Snapshot
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_table, read_topic
 
 FACET_SIZES = {"create_hour": 24, "user_gender": 2, "user_age": 10, "province_id": 10}
 
@@ -95,4 +95,4 @@ def facets(spark: SparkSession, data_dir: str, keyword: str = ALL_WORDS_KEYWORD)
 
 def keyword_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every keyword that app users typed, run against all order lines at once."""
-    return search.keyword_demand(searches(read_table(spark, data_dir, "app_log")), Snapshot(data_dir).lines(spark))
+    return search.keyword_demand(searches(read_topic(spark, data_dir, "app_log")), Snapshot(data_dir).lines(spark))

@@ -12,12 +12,16 @@ from tillstream.runtime import new_folder
 from tillstream.schemas import TOPIC_TABLES
 from tillstream.sinks.journals import raw_archive
 from tillstream.sources.replay import Replay, arrival_slices, even_cuts
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_table, read_topic
 from tillstream.sources.topics import read_folder
 from tillstream.streaming.ingest import RecorderJob
 from tillstream.streaming.positions import Consumer
 
 
+def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reduce(DataFrame.union, (read_table(spark, data_dir, name) for name in TOPIC_TABLES))
+
+
 def live_subscription(spark: SparkSession, data_dir: str, subscribed_at: str | None = None) -> DataFrame:
     """The log records that a job receives, in five-second batches, after subscribing at the latest offsets.
 
@@ -49,8 +53,12 @@ def pending_records(spark: SparkSession, data_dir: str, group_id: str = "dau_app
 
 def consumer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consumer group's saved offset, end offset and backlog in every partition."""
-    records = reduce(DataFrame.union, (read_table(spark, data_dir, name) for name in TOPIC_TABLES))
-    return offsets.consumer_progress(records, read_table(spark, data_dir, "saved_offsets"))
+    return offsets.consumer_progress(_all_records(spark, data_dir), read_table(spark, data_dir, "saved_offsets"))
+
+
+def partition_stalls(spark: SparkSession, data_dir: str, min_minutes: int = 30, min_missed: int = 25) -> DataFrame:
+    """When a partition fell silent while the rest of its topic went on, which is what makes records late."""
+    return monitoring.partition_stalls(_all_records(spark, data_dir), min_minutes, min_missed)
 
 
 def archive_volume(spark: SparkSession, data_dir: str, redelivered_day: str = SALE_DAY) -> DataFrame:
@@ -71,14 +79,14 @@ def daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entries_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows and app openings in every five-second batch."""
-    return monitoring.entries_per_batch(parse_log(read_table(spark, data_dir, "app_log")))
+    return monitoring.entries_per_batch(parse_log(read_topic(spark, data_dir, "app_log")))
 
 
 def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each topic was delivered, replayed, resent or unreadable on each day."""
-    return monitoring.delivery_quality({name: read_table(spark, data_dir, name) for name in TOPIC_TABLES})
+    return monitoring.delivery_quality({name: read_topic(spark, data_dir, name) for name in TOPIC_TABLES})
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of how late log events arrive on each day."""
-    return sketches.arrival_delay_quantiles(events(read_table(spark, data_dir, "app_log")))
+    return sketches.arrival_delay_quantiles(events(read_topic(spark, data_dir, "app_log")))

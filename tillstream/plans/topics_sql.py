@@ -21,6 +21,21 @@ CONSUMER_PROGRESS = f"""
     FROM places LEFT JOIN saved_offsets USING (group_id, topic, partition_no)
     LEFT JOIN records USING (topic, partition_no) GROUP BY 1, 2, 3, 4"""
 
+PARTITION_STALLS = f"""
+    WITH records AS (
+        SELECT DISTINCT topic, partition_no, msg_offset, epoch_ms(date_trunc('minute', arrived_at)) AS minute_ms
+        FROM ({_ALL_TOPICS})),
+    silences AS (
+        SELECT topic, partition_no,
+            lag(minute_ms) OVER (PARTITION BY topic, partition_no ORDER BY minute_ms) + 60000 AS silent_from_ms,
+            minute_ms AS silent_to_ms, count(*) AS burst_records,
+            sum(count(*)) OVER (PARTITION BY topic, partition_no) AS own,
+            sum(count(*)) OVER (PARTITION BY topic) AS whole
+        FROM records GROUP BY topic, partition_no, minute_ms QUALIFY silent_to_ms - silent_from_ms >= 1800000)
+    SELECT s.topic, s.partition_no, silent_from_ms, silent_to_ms, count(*) AS records_elsewhere, burst_records
+    FROM silences s JOIN records r ON r.topic = s.topic AND minute_ms >= silent_from_ms AND minute_ms < silent_to_ms
+    GROUP BY 1, 2, 3, 4, 6 HAVING count(*) * any_value(own / (whole - own)) >= 25"""
+
 ARCHIVE_VOLUME = f"""
     SELECT {day("arrived_at")} AS arrival_date, partition_no, count(*) AS stored_rows,
         count(DISTINCT msg_offset) AS records, coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes

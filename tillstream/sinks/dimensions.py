@@ -4,11 +4,18 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.functions.keys import id_of_rowkey, rowkey
 from tillstream.functions.values import calendar_date
 from tillstream.operators.changes import dimension_name, with_primary_key
-from tillstream.operators.dimensions import DIMENSION, as_dimension_rows, merge_dimension_rows, scan_dimension
+from tillstream.operators.dimensions import (
+    DIMENSION,
+    as_dimension_rows,
+    dimension_cells,
+    merge_dimension_rows,
+    scan_dimension,
+)
 from tillstream.operators.orders import PROVINCE_COLUMNS
 from tillstream.sinks.buckets import DEFAULT_BUCKETS, BucketedTable
 
@@ -41,6 +48,11 @@ class DimensionStore:
         rows = as_dimension_rows(with_primary_key(changes), rowkey("primary_key"), self.apply_deletes)
         self.table(source_table).merge(rows)
 
+    def get(self, spark: SparkSession, source_table: str, primary_key: str) -> dict[str, str]:
+        """One row's fields; none if the key is unknown."""
+        key = spark.range(1).select(rowkey(F.lit(primary_key)).alias("key"))
+        return dict(dimension_cells(self.table(source_table).fetch(key)).drop("key").collect())
+
     def users(self, spark: SparkSession) -> DataFrame:
         users = scan_dimension(self.table("user_info").read(spark), ["birthday", "gender"])
         return users.select(id_of_rowkey("key").alias("id"), calendar_date("birthday").alias("birthday"), "gender")

@@ -65,7 +65,6 @@ def publish_snapshot(
     live change, so a snapshot never overrides one and publishing it again adds nothing. Give the time of a
     newer snapshot to have it supersede the changes before it.
     """
-    wrap = (partial(changes.snapshot_envelopes, rows, name, database, max_rows=max_rows) for name, rows in tables.items())
-    envelopes = run_together(next(iter(tables.values())).sparkSession, *wrap)
-    messages = (changes.envelope_messages(rows, topic, number, taken_at) for number, rows in enumerate(envelopes))
+    wrapped = (changes.snapshot_envelopes(rows, name, database, max_rows=max_rows) for name, rows in tables.items())
+    messages = (changes.envelope_messages(envelopes, topic, taken_at) for envelopes in wrapped)
     publisher.publish(reduce(DataFrame.union, messages))

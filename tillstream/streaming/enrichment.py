@@ -55,15 +55,19 @@ class HeaderEnrichmentJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._history.add(with_integer_id(table_changes(batch.where("NOT is_header"), *_LOOKUPS)))
-        keys = [F.struct(F.lit(table).alias("source_table"), F.col(column).alias("id")) for table, (column, _) in _LOOKUPS.items()]
-        headers = message_headers(batch.where("is_header"))
-        lookups = headers.select("position", "order_id", "ordered_at", F.inline(F.array(*keys))).distinct()
+        keys = ", ".join(f"'{table}', {column}" for table, (column, _) in _LOOKUPS.items())
+        lookups = (
+            message_headers(batch.where("is_header"))
+            .selectExpr("position", "order_id", "ordered_at", f"explode(map({keys})) AS (source_table, id)")
+            .distinct()
+        )
         with cached(lookups), cached(self._enrich(lookups)) as enriched:
             self._headers.add(enriched)
 
     def _all_changes(self, spark: SparkSession) -> DataFrame:
         changes = self._history.read(spark).select(*_CHANGE)
-        for table, rows in (("user_info", self.snapshot.users(spark)), ("base_province", self.snapshot.provinces(spark))):
+        snapshots = {"user_info": self.snapshot.users(spark), "base_province": self.snapshot.provinces(spark)}
+        for table, rows in snapshots.items():
             inserts = snapshot_changes(rows).withColumn("source_table", F.lit(table))
             changes = changes.union(inserts.select(*_CHANGE))
         return changes
