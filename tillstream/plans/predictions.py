@@ -78,9 +78,11 @@ def recommendations(spark: SparkSession, data_dir: str, cutoff: str = SALE_DAY)
     folder, shop = new_folder(spark, "recommendations"), Snapshot(data_dir)
     headers, lines = shop.headers(spark), shop.lines(spark)
     is_past = F.col("ordered_at") < time_literal(checked_day(cutoff))
-    periods = (recommend.purchases_of(headers.where(period), lines) for period in (is_past, ~is_past))
-    past, later = run_together(spark, *(partial(materialise, purchases) for purchases in periods))
-    model = recommend.Recommender(past)
+    model, later = run_together(
+        spark,
+        partial(recommend.Recommender.fit, recommend.purchases_of(headers.where(is_past), lines)),
+        partial(materialise, recommend.purchases_of(headers.where(~is_past), lines)),
+    )
     chosen, yardstick = run_together(
         spark,
         partial(store_new, model.recommend(), f"{folder}/recommendations"),
