@@ -66,8 +66,12 @@ def test_windows_take_the_slowest_timely_event_and_count_the_untimely(spark, tmp
     with caplog.at_level(logging.INFO, "tillstream"):
         feeder.send([(after(), view("slow", after(minutes=-10))), (after(), view("off", after(seconds=-600.001)))])
     starts = {minute: millis(after(minutes=minute)) for minute in (-15, -10, 5, 10)}
-    assert values(job.read(spark)) == [(start, 1, int(minute > 0)) for minute, start in starts.items()]
+    windows = [(start, 1, int(minute > 0)) for minute, start in starts.items()]
+    assert values(job.read(spark, feeder.checkpoint)) == windows
     assert "'untimely_events': 1}" in caplog.text
+    for hours in (1, 2):
+        feeder.send([on_time("later", hours=hours)])
+    assert values(job.read(spark)) == windows
 
 
 @pytest.mark.parametrize("state_settings", [{}, STATE_ON_DISK], ids=["heap", "disk"])

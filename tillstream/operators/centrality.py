@@ -4,6 +4,9 @@ Two products are linked with the weight of the number of orders that hold both.
 an order of a thousand products would have a million. Everything is computed from (order, product) rows.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,9 +49,9 @@ def copurchase_rank(
     )
     if product_count <= max_broadcast_products:
         with cached(items.drop("is_home").repartition("order_id").sortWithinPartitions("order_id")) as by_order:
-            scores = _solve(products, product_count, lambda v: _sums_in_place(by_order, v), damping, tolerance)
+            scores = _solve(products, product_count, partial(_sums_in_place, by_order), damping, tolerance)
     else:
-        scores = _solve(products, product_count, lambda v: _sums_by_shuffle(items, v), damping, tolerance)
+        scores = _solve(products, product_count, partial(_sums_by_shuffle, items), damping, tolerance)
     return _neighbour_counts(items, products).join(scores, "product").select("sku_id", "neighbours", "score")
 
 
@@ -90,12 +93,22 @@ def _sums_by_shuffle(items: DataFrame, values: DataFrame) -> DataFrame:
     return look_up(items, sums, ["order_id"]).select("product", "basket_sum")
 
 
-def _solve(products, product_count, basket_sums, damping, tolerance) -> DataFrame:
+def _solve(
+    products: DataFrame,
+    product_count: int,
+    basket_sums: Callable[[DataFrame], DataFrame],
+    damping: float,
+    tolerance: float,
+) -> DataFrame:
     """Solve the PageRank equations by preconditioned conjugate gradients.
 
     With ``score = weight * y`` they read ``(weight - damping * links) y = teleport``, a symmetric positive
     definite system. That takes a fraction of the passes that power iteration needs, and the form of
     Chronopoulos and Gear (1989) needs one Spark action per pass to multiply and one to sum.
+
+    The state of a product is its ``y``, the ``residual`` of its equation, the search ``direction`` and that
+    direction's ``image`` under the matrix. Scores depend positively on the teleport terms, so once every
+    residual is within ``tolerance`` of its term, every score is within it of the exact one.
     """
     teleport = (1 - damping) / product_count
     weight, residual, direction, image = map(F.col, ("weight", "residual", "direction", "image"))

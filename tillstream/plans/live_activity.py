@@ -47,11 +47,11 @@ def first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def online_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices and signed-in users in ten-minute windows that slide by five minutes."""
+    """Devices and signed-in users in ten-minute windows, closed and open, that slide by five minutes."""
     folder = new_folder(spark, "online-devices")
     job = OnlineDevicesJob(f"{folder}/windows", state_partitions=spark.sparkContext.defaultParallelism)
     job.run_over([read_table(spark, data_dir, "app_log")], f"{folder}/checkpoint")
-    return job.read(spark)
+    return job.read(spark, f"{folder}/checkpoint")
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

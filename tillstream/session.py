@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming batches run the same plans again and again; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression slows down building a plan in every batch.

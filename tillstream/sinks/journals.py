@@ -66,7 +66,7 @@ def not_among(rows: DataFrame, stored: DataFrame, *source: str) -> DataFrame:
     """One copy of each row whose topic position does not occur in ``stored``."""
     position = [*source, *POSITION_FIELDS]
     placed = rows.withColumn("row_pos", position_in(rows)["row_pos"])
-    return placed.join(stored, position, "left_anti").dropDuplicates(position)
+    return placed.dropDuplicates(position).join(stored, position, "left_anti")
 
 
 def raw_archive(path: str) -> Archive:

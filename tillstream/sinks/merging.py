@@ -4,19 +4,18 @@ Parquet has no update, so a merge does the least that leaves the table right. Up
 dropped, new keys are appended, and only a partition in which a stored row changes is written anew.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import folders
 from tillstream.operators.ranking import last_per_key
 from tillstream.runtime import run_together
 from tillstream.sinks.rewriting import RewritableTable
-from tillstream.sinks.tables import Partitions, Transform, distinct_values, store_new
+from tillstream.sinks.tables import Partitions, Transform, store_new
 
 # Up to this many updated keys are broadcast, which lets all other stored rows bypass the merge's shuffle.
 MAX_BROADCAST_KEYS = 500_000
@@ -47,22 +46,13 @@ def keep_latest(keys: Sequence[str], version: Sequence[str] = (), ties_replace:
     return MergeRule(keys, combine, f"struct({stored}) {'>' if ties_replace else '>='} struct({incoming})")
 
 
-@dataclass(frozen=True)
-class _Impact:
-    """What a set of updates means for a table's partitions."""
-
-    update_count: int
-    reached: set[str | None]  # an update falls in them
-    changed: set[str | None]  # a stored row changes in them, leaves them or moves into them
-    superseding: set[str | None]  # they hold a row to which its update adds nothing
-
-
 @dataclass(frozen=True)
 class MergedTable(RewritableTable):
     """A table with one row per key.
 
     If the partition column is one of the keys, a merge opens only the partitions of its updates. Otherwise
-    rows may move between partitions, and the key and version columns of the whole table are scanned.
+    rows may move between partitions, so all are searched: by their key and version columns alone, and only
+    in the row groups whose statistics overlap the range of the updated keys.
     """
 
     rule: MergeRule
@@ -89,48 +79,58 @@ class MergedTable(RewritableTable):
 
     def _merge_staged(self, updates: DataFrame, staged: str) -> set[str | None]:
         spark = updates.sparkSession
-        impact = self._impact(updates)
-        if impact.superseding:
-            idle = self._matches(updates, impact.superseding).where("idle")
+        reached, update_count, in_key_range = self._extent_of(updates)
+        if not reached:
+            return reached
+        searched = self.read(spark, reached if self.partition in self.rule.keys else None)
+        changed, superseding = self._partitions_of(self._matches(searched.where(in_key_range), updates))
+        if superseding:
+            idle = self._matches(self.read(spark, superseding).where(in_key_range), updates).where("idle")
             updates = updates.join(idle, list(self.rule.keys), "left_anti")
-        rewritten = impact.changed | self._fragmented(spark, impact.reached - impact.changed)
-        extended = impact.reached - rewritten
+
+        rewritten = changed | self._fragmented(spark, reached - changed)
+        extended = reached - rewritten
         writes = []
         if extended:
             writes.append(partial(self.append, self.rows_in(updates, extended).where(self.rule.keeps)))
         if rewritten:
-            content = self._new_content(self.rows_in(updates, rewritten), rewritten, impact.update_count)
+            content = self._new_content(self.rows_in(updates, rewritten), rewritten, update_count)
             writes.append(partial(self._stage, content, rewritten, staged))
         run_together(spark, *writes)
-        if writes:
-            self._publish(spark, staged, rewritten, extended)
+        self._publish(spark, staged, rewritten, extended)
         return rewritten | extended
 
-    def _matches(self, updates: DataFrame, searched: Partitions | None) -> DataFrame:
-        """The updated keys that are stored: both rows' ``partitions``, and whether the update is ``idle``."""
-        stored, incoming = (
-            rows.selectExpr(*self.rule.keys, f"struct(*) AS {side}")
-            for side, rows in (("stored", self.read(updates.sparkSession, searched)), ("incoming", updates))
-        )
-        return stored.join(incoming, list(self.rule.keys)).selectExpr(
-            *self.rule.keys,
-            f"array(stored.{self.partition}, incoming.{self.partition}) AS partitions",
-            f"({self.rule.adds_nothing}) IS TRUE AS idle",
+    def _extent_of(self, updates: DataFrame) -> tuple[set[str | None], int, Column]:
+        """The partitions that the updates fall in, their number, and the range of their last key column."""
+        key = F.col(self.rule.keys[-1])
+        # Wrapped in an array, because collect_set would drop the null partition.
+        partition = F.array(F.col(self.partition).cast("string"))
+        reached, count, low, high = updates.agg(F.collect_set(partition), F.count("*"), F.min(key), F.max(key)).first()
+        return {value for (value,) in reached}, count, key.between(low, high)
+
+    def _matches(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        """The updated keys that are stored, with both rows' partitions and whether the update is ``idle``."""
+        keys = list(self.rule.keys)
+        return (
+            stored.selectExpr(*keys, "struct(*) AS stored")
+            .join(updates.selectExpr(*keys, "struct(*) AS incoming"), keys)
+            .selectExpr(
+                *keys,
+                f"string(stored.{self.partition}) AS old_partition",
+                f"string(incoming.{self.partition}) AS new_partition",
+                f"({self.rule.adds_nothing}) IS TRUE AS idle",
+            )
         )
 
-    def _impact(self, updates: DataFrame) -> _Impact:
-        searched = distinct_values(updates, self.partition) if self.partition in self.rule.keys else None
-        found = self._matches(updates, searched).selectExpr(
-            "explode(if(idle, slice(partitions, 1, 1), partitions))", "if(idle, 'superseding', 'changed')"
-        )
-        roles = updates.selectExpr(self.partition, "'reached' AS role").union(found)
-        tally = defaultdict(dict)
-        for role, value, count in roles.groupBy("role", F.col(self.partition).cast("string")).count().collect():
-            tally[role][value] = count
-        reached = tally["reached"]
-        return _Impact(sum(reached.values()), set(reached), set(tally["changed"]), set(tally["superseding"]))
+    @staticmethod
+    def _partitions_of(matches: DataFrame) -> tuple[set[str | None], set[str | None]]:
+        """The partitions that changing rows leave or end up in, and those whose rows make updates idle."""
+        moves = matches.select("old_partition", "new_partition", "idle").distinct().collect()
+        changed = {partition for old, new, idle in moves if not idle for partition in (old, new)}
+        return changed, {old for old, _, idle in moves if idle}
 
     def _new_content(self, updates: DataFrame, partitions: Partitions, update_count: int) -> DataFrame:
+        """What the partitions hold once the updates are in."""
         stored = self.read(updates.sparkSession, partitions)
         unaffected = stored.limit(0)
         if update_count <= MAX_BROADCAST_KEYS:

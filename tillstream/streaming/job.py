@@ -24,8 +24,6 @@ class StreamJob(ABC):
     after a failure. So ``process`` must leave the same tables however often it runs on a batch.
     """
 
-    output_mode = "append"
-
     def settings(self) -> Mapping[str, str]:
         """Session settings that the job's query starts with."""
         return {}
@@ -56,7 +54,7 @@ class StreamJob(ABC):
                 after_batch(batch, batch_id)
 
         stream = self.prepare(*streams)
-        writer = stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", checkpoint)
+        writer = stream.writeStream.option("checkpointLocation", checkpoint)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with settings_applied(stream.sparkSession, self.settings()):
             return writer.foreachBatch(write).start()

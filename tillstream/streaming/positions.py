@@ -45,10 +45,6 @@ class Consumer(StreamJob):
         """For each partition, the first offset that has not been processed."""
         return self._next.read(spark)
 
-    @property
-    def output_mode(self) -> str:
-        return self.job.output_mode
-
     def settings(self) -> Mapping[str, str]:
         return self.job.settings()
 

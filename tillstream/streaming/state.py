@@ -28,17 +28,3 @@ class Handover:
 
     def leave(self, rows: DataFrame, batch_id: int) -> None:
         self._slots.replace(rows.withColumn("slot", F.lit(batch_id % 2)), [str(batch_id % 2)])
-
-
-def state_store_settings(partitions: int | None) -> dict[str, str]:
-    """Settings for a job that keeps state in Spark's own store.
-
-    The number of state partitions is fixed by a job's first run; None takes the session's.
-    """
-    settings = {
-        # Moving the watermark can wait for the next batch that has data.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    if partitions:
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    return settings

@@ -1,136 +1,147 @@
-"""Event-time windows over the app log, kept in Spark's state store.
+"""Event-time windows over the app log, kept in Spark's state store until they close.
 
 Both jobs leave out events whose clock is further from their arrival than a tolerance. One that is kept can
 be behind the fastest clock seen so far by twice the tolerance, so that is the watermark's delay, plus
 ``max_disorder_seconds`` for records that are read out of their arrival order.
 """
 
+from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import folders
 from tillstream.functions.payloads import fingerprint
-from tillstream.functions.times import SECONDS_PER_DAY, day_text, from_epoch_ms
+from tillstream.functions.times import SECONDS_PER_DAY, from_epoch_ms
 from tillstream.operators.app_log import events
-from tillstream.schemas import struct_of
-from tillstream.sinks.merging import MergedTable, keep_latest
+from tillstream.schemas import Schema, struct_of
 from tillstream.sinks.tables import PartitionedTable
 from tillstream.streaming.job import StreamJob
-from tillstream.streaming.state import state_store_settings
-
-
-def _is_timely(tolerance_seconds: int) -> Column:
-    return F.abs(from_epoch_ms("ts") - F.col("arrived_at")) <= F.make_dt_interval(secs=F.lit(tolerance_seconds))
-
-
-def _watermarked(timely: DataFrame, tolerance_seconds: int, max_disorder_seconds: int) -> DataFrame:
-    delay = f"{2 * tolerance_seconds + max_disorder_seconds + 1} seconds"
-    return timely.withColumn("at", F.timestamp_millis("ts")).withWatermark("at", delay)
-
-
-_WINDOW = {"window_start_ms": "bigint", "devices": "bigint", "signed_in_users": "bigint"}
 
 
 @dataclass(frozen=True)
-class OnlineDevicesJob(StreamJob):
-    """Keeps exact counts of devices and signed-in users in sliding windows, open windows included.
+class WindowJob(StreamJob):
+    """Writes each window once no timely event can change it any more.
 
-    Each batch reports the events it left out as the observed metric ``timeliness``.
+    Each batch reports the events it left out as the observed metric ``timeliness``. The number of
+    ``state_partitions`` is fixed by a job's first run; None takes the session's shuffle partitions.
     """
 
     output: str
-    window: str = "10 minutes"
-    slide: str = "5 minutes"
-    tolerance_seconds: int = 600
+    tolerance_seconds: int
     max_disorder_seconds: int = 600
     state_partitions: int | None = None
 
-    output_mode = "update"
-
-    @property
-    def _table(self) -> MergedTable:
-        return MergedTable(self.output, {**_WINDOW, "dt": "string"}, "dt", keep_latest(["window_start_ms"]))
+    schema: ClassVar[Schema]
 
     def settings(self) -> Mapping[str, str]:
-        return state_store_settings(self.state_partitions)
+        # Closing windows can wait for the next batch that has data.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        is_timely = _is_timely(self.tolerance_seconds)
-        observed = events(records, "uid").observe("timeliness", F.count_if(~is_timely).alias("untimely_events"))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._closed.replace(batch.withColumn("batch_id", F.lit(batch_id)))
+
+    def read(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame:
+        """The closed windows. Given the job's ``checkpoint``, also those open after its last saved batch."""
+        commits = [] if checkpoint is None else folders.names_in(spark, f"{checkpoint}/commits")
+        last_batch = max((int(name) for name in commits if name.isdigit()), default=None)
+        closed = self._closed.read(spark)
+        if last_batch is None:
+            return closed.select(*self.schema)
+        still_open = self._open_windows(spark.read.format("statestore").options(path=checkpoint, batchId=last_batch))
+        return closed.where(F.col("batch_id") <= last_batch).select(*self.schema).unionByName(still_open)
+
+    @abstractmethod
+    def _open_windows(self, state: DataFrameReader) -> DataFrame: ...
+
+    @property
+    def _closed(self) -> PartitionedTable:
+        return PartitionedTable(self.output, {**self.schema, "batch_id": "bigint"}, "batch_id")
+
+    def _timely(self, stream: DataFrame) -> DataFrame:
+        """The timely events, with their clock reading as the watermarked column ``at``."""
+        tolerance = F.make_dt_interval(secs=F.lit(self.tolerance_seconds))
+        is_timely = F.abs(from_epoch_ms("ts") - F.col("arrived_at")) <= tolerance
         return (
-            _watermarked(observed.where(is_timely), self.tolerance_seconds, self.max_disorder_seconds)
-            .select("at", F.posexplode(F.array("mid", "uid")).alias("is_user", "id"))
-            .where(F.col("id") != "")
-            .select(F.window("at", self.window, self.slide), "is_user", "id")
-            .dropDuplicates()
-            .groupBy("window")
-            .agg(F.sum(1 - F.col("is_user")).alias("devices"), F.sum("is_user").alias("signed_in_users"))
-            .select(F.unix_millis("window.start").alias("window_start_ms"), "devices", "signed_in_users")
+            stream.observe("timeliness", F.count_if(~is_timely).alias("untimely_events"))
+            .where(is_timely)
+            .withColumn("at", F.timestamp_millis("ts"))
+            .withWatermark("at", f"{2 * self.tolerance_seconds + self.max_disorder_seconds + 1} seconds")
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge_unique(batch.withColumn("dt", day_text(from_epoch_ms("window_start_ms"))))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._table.read(spark).select(*_WINDOW)
+def _count_members(members: DataFrame) -> DataFrame:
+    return (
+        members.groupBy("window")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("devices", "signed_in_users")))
+        .select(F.unix_millis("window.start").alias("window_start_ms"), "devices", "signed_in_users")
+    )
 
 
-_SESSION = {
-    "mid": "string",
-    "start_ts": "bigint",
-    "end_ts": "bigint",
-    "view_count": "bigint",
-    "reached_payment": "boolean",
-}
+@dataclass(frozen=True)
+class OnlineDevicesJob(WindowJob):
+    """Counts the distinct devices and signed-in users in sliding windows, exactly."""
+
+    tolerance_seconds: int = 600
+    window: str = "10 minutes"
+    slide: str = "5 minutes"
+
+    schema = {"window_start_ms": "bigint", "devices": "bigint", "signed_in_users": "bigint"}
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        # Unlike dropDuplicates, an aggregate thins a busy device's events before they are shuffled.
+        members = (
+            self._timely(events(records, "uid").select("arrived_at", "ts", "mid", "uid"))
+            .selectExpr("at", "stack(2, 'devices', mid, 'signed_in_users', uid) AS (kind, id)")
+            .where(F.col("id") != "")
+            .groupBy(F.window("at", self.window, self.slide), "kind", "id")
+            .count()
+        )
+        return _count_members(members)
+
+    def _open_windows(self, state: DataFrameReader) -> DataFrame:
+        # Operators are numbered from the sink, so the members are the state of the second.
+        return _count_members(state.option("operatorId", 1).load().select("key.*"))
 
 
 @dataclass(frozen=True)
-class SessionJob(StreamJob):
-    """Cuts each device's page views into sessions, and writes a session once no late view can change it."""
+class SessionJob(WindowJob):
+    """Cuts each device's page views into sessions. A late view can extend a session or join two."""
 
-    output: str
-    idle_gap: str = "30 minutes"
     tolerance_seconds: int = SECONDS_PER_DAY
-    max_disorder_seconds: int = 3600
-    state_partitions: int | None = None
+    idle_gap: str = "30 minutes"
 
-    @property
-    def _closed(self) -> PartitionedTable:
-        return PartitionedTable(self.output, {**_SESSION, "batch_id": "bigint"}, "batch_id")
+    schema = {
+        "mid": "string",
+        "start_ts": "bigint",
+        "end_ts": "bigint",
+        "view_count": "bigint",
+        "reached_payment": "boolean",
+    }
 
     def settings(self) -> Mapping[str, str]:
         # Merging views into partial sessions before the shuffle keeps a shared device id out of one task.
-        premerge = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        return {**state_store_settings(self.state_partitions), **premerge}
+        return {**super().settings(), "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        views = events(records, "page_id").where(F.col("is_view") & _is_timely(self.tolerance_seconds))
-        views = views.select(
-            fingerprint("payload").alias("view"), "mid", "ts", F.col("page_id").eqNullSafe("payment").alias("pays")
-        )
+        view, pays = fingerprint("payload").alias("view"), F.col("page_id").eqNullSafe("payment").alias("pays")
         return (
-            _watermarked(views, self.tolerance_seconds, self.max_disorder_seconds)
+            self._timely(events(records, "page_id").where("is_view").select("arrived_at", "ts", "mid", view, pays))
             .dropDuplicates(["view", "at"])
             .groupBy(F.session_window("at", self.idle_gap), "mid")
             .agg(F.min("ts"), F.max("ts"), F.count("*"), F.max("pays"))
             .drop("session_window")
-            .toDF(*_SESSION)
+            .toDF(*self.schema)
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._closed.replace(batch.withColumn("batch_id", F.lit(batch_id)))
-
-    def read(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame:
-        """The closed sessions. Given the stopped job's ``checkpoint``, also those still open in its state."""
-        closed = self._closed.read(spark)
-        commits = [] if checkpoint is None else folders.names_in(spark, f"{checkpoint}/commits")
-        last_batch = max((int(name) for name in commits if name.isdigit()), default=None)
-        if last_batch is None:
-            return closed.select(*_SESSION)
-        state = spark.read.format("statestore").option("batchId", last_batch).load(checkpoint)
-        layout = struct_of({"session_window": "struct<start:timestamp,end:timestamp>", **_SESSION})
-        still_open = state.select(F.col("value").cast(layout).alias("session")).select("session.*")
-        return closed.where(F.col("batch_id") <= last_batch).select(*_SESSION).union(still_open.select(*_SESSION))
+    def _open_windows(self, state: DataFrameReader) -> DataFrame:
+        # A state row holds the grouping columns and then the aggregates, in the order of the query.
+        layout = struct_of({"session_window": "struct<start:timestamp,end:timestamp>", **self.schema})
+        sessions = state.load().select(F.col("value").cast(layout).alias("session"))
+        return sessions.select("session.*").drop("session_window")
