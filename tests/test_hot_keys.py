@@ -1,6 +1,7 @@
 """The skew-proof building blocks give the results of the plain versions, and do spread a hot key."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOON, table, values
 from tests.compare import assert_same_rows
 from tillstream.operators import pairing
-from tillstream.operators.joins import look_up, salted_join
+from tillstream.operators.joins import join_spread, look_up, salted_join
 from tillstream.operators.ranking import number_rows, top_per_group
 from tillstream.operators.timelines import along_timeline, count_before, first_after, last_before
 from tillstream.runtime import settings_applied
@@ -73,6 +74,16 @@ def test_looking_up_an_aggregate_lets_spark_split_the_hot_key(spark):
         assert "skew=true" in final_plan(look_up(rows, sizes, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_heavy_and_null_keys_are_spread_without_changing_the_join(spark, how):
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    other = spark.range(6000).selectExpr("id AS key", "-id AS value")
+    with settings_applied(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_spread(rows, other, "key", how, spread_by="id").select("*", F.spark_partition_id()).collect()
+    assert_same_rows((row[:-1] for row in joined), rows.join(other, "key", how).collect())
+    assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 4
+
+
 def test_salted_join_equals_a_plain_join(spark):
     rows = spark.range(200).selectExpr("id % 3 AS key", "id")
     others = spark.range(10).selectExpr("id % 4 AS key", "id AS other")

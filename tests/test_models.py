@@ -84,7 +84,7 @@ def test_a_buyers_own_label_has_no_part_in_their_score(spark, odd_dir):
     scores = []
     for label in "MF":
         users = shop.users(spark).withColumn("gender", F.expr(f"if(id = 3, '{label}', gender)"))
-        estimates = gender.estimate_gender(shop.headers(spark), shop.lines(spark), users)
+        estimates = gender.estimate_gender(shop.order_lines(spark), users)
         scores.append(dict(values(estimates, "user_id", "male_probability")))
     buyers = "SELECT user_id FROM order_info h JOIN order_detail ON h.id = order_id WHERE user_id IS NOT NULL"
     assert set(scores[0]) == {user_id for (user_id,) in sql_rows(odd_dir, buyers)}

@@ -24,18 +24,17 @@ _WORD_SLOTS = 2**16
 _PRIOR_BUYERS = 20
 
 
-def _buyer_words(headers: DataFrame, lines: DataFrame, users: DataFrame, folds: int) -> DataFrame:
-    """Each buyer's distinct word slots, with their label and fold."""
-    slots = F.transform(tokens("sku_name"), lambda token: hash_bucket(token, _WORD_SLOTS))
+def _buyer_words(order_lines: DataFrame, users: DataFrame, folds: int) -> DataFrame:
+    """Each buyer's distinct word slots, with their label and fold. An untitled line counts as one word."""
     labels = users.where(F.col("gender").isin("M", "F")).selectExpr("id AS user_id", "gender AS known_gender")
-    orders = headers.where(F.col("user_id").isNotNull()).join(labels, "user_id", "left")
     return (
-        lines.select("order_id", slots.alias("slots"))
-        .join(orders, "order_id")
-        .select("user_id", "known_gender", F.explode_outer("slots").alias("slot"))
+        order_lines.dropna(subset="user_id")
+        .select("user_id", F.explode_outer(tokens("sku_name")).alias("token"))
+        .select("user_id", hash_bucket("token", _WORD_SLOTS).alias("slot"))
         .distinct()
-        .groupBy("user_id", "known_gender")
+        .groupBy("user_id")
         .agg(F.collect_list("slot").alias("slots"), hash_bucket("user_id", folds).alias("fold"))
+        .join(labels, "user_id", "left")
     )
 
 
@@ -74,9 +73,9 @@ def _calibrations(scored: DataFrame, folds: int) -> DataFrame:
     return scored.groupBy(served).agg(or_zero(slope).alias("slope"), offset.alias("offset"))
 
 
-def estimate_gender(headers: DataFrame, lines: DataFrame, users: DataFrame, folds: int = FOLDS) -> DataFrame:
+def estimate_gender(order_lines: DataFrame, users: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Each buyer's recorded gender, if it is M or F, and the estimated ``male_probability``."""
-    buyers = materialise(_buyer_words(headers, lines, users, folds))
+    buyers = materialise(_buyer_words(order_lines, users, folds))
 
     def evidence(weight: str) -> Column:
         # The words of one title say much the same, so evidence grows only with the root of their number.

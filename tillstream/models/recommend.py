@@ -24,9 +24,9 @@ _PRIOR_PURCHASES = 300
 _COMMON_TASTE = 0
 
 
-def purchases_of(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def purchases_of(order_lines: DataFrame) -> DataFrame:
     """Each distinct (``user_id``, ``sku_id``) with the number of ``times`` it was ordered."""
-    pairs = lines.join(headers, "order_id").select("user_id", "sku_id").dropna()
+    pairs = order_lines.select("user_id", "sku_id").dropna()
     return pairs.groupBy("user_id", "sku_id").agg(F.count("*").alias("times"))
 
 

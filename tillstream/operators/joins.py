@@ -7,6 +7,39 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.keys import hash_bucket
 
+# A key is heavy when it holds more than this part of the rows, so there are few and they can be collected.
+_HEAVY_PART = 200
+
+
+def _is_small_enough_to_broadcast(rows: DataFrame) -> bool:
+    """By the estimate and the threshold that Spark itself goes by."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def heavy_keys(rows: DataFrame, key: str) -> list:
+    """The keys that hold a large part of the rows, found with a sketch in one pass over the key column."""
+    frequent = F.expr(f"approx_top_k({key}, {_HEAVY_PART}, {4 * _HEAVY_PART})")
+    total, candidates = rows.where(F.col(key).isNotNull()).agg(F.count("*"), frequent).first()
+    return [value for value, count in candidates if count * _HEAVY_PART > total]
+
+
+def join_spread(rows: DataFrame, other: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
+    """An inner or left join in which the rows of a heavy or null key are shared among many tasks.
+
+    Adaptive execution goes by compressed bytes and lets a heavy key of similar rows pass. Here such rows are
+    salted by the column ``spread_by``, and only their partners in ``other`` are copied. Finding the keys
+    takes a pass over ``rows``, so this suits table scans rather than costly intermediate results.
+    """
+    if _is_small_enough_to_broadcast(rows) or _is_small_enough_to_broadcast(other):
+        return rows.join(other, key, how)
+    salts = 8 * rows.sparkSession.sparkContext.defaultParallelism
+    is_heavy = F.col(key).isin(heavy_keys(rows, key))
+    is_spread = is_heavy | F.col(key).isNull()
+    spread = rows.withColumn("_salt", F.when(is_spread, hash_bucket(spread_by, salts)).otherwise(0))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
 
 def look_up(rows: DataFrame, grouped: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a side that was just grouped by ``keys``, leaving a hot key free to be split.

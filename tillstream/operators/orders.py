@@ -12,6 +12,7 @@ from tillstream.functions.payloads import json_object, text_fields
 from tillstream.functions.reuse import built_once
 from tillstream.functions.times import age_at, day_text, hour_text, time_text
 from tillstream.functions.values import integer, money, or_zero, wall_time
+from tillstream.operators.joins import join_spread
 from tillstream.schemas import MONEY, ORDER_DETAIL, ORDER_INFO, TIME, Schema
 
 # The wide table's name for each column of the province dimension.
@@ -112,10 +113,16 @@ def zero_filled(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: or_zero(name) for name in rows.columns if name in _NUMBERS})
 
 
-def with_buyer(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``user_gender`` and ``user_age`` at the time of the order; null for an unknown buyer."""
+def with_buyer(orders: DataFrame, users: DataFrame, spread: bool = False) -> DataFrame:
+    """Add ``user_gender`` and ``user_age`` at the time of the order; null for an unknown buyer.
+
+    With ``spread``, resellers are looked for first and their orders are shared among many tasks.
+    """
     buyers = users.selectExpr("id AS user_id", "birthday", "nullif(gender, '') AS user_gender")
-    known = orders.join(buyers, "user_id", "left")
+    if spread:
+        known = join_spread(orders, buyers, "user_id", "left", spread_by="order_id")
+    else:
+        known = orders.join(buyers, "user_id", "left")
     return known.withColumn("user_age", age_at("birthday", "ordered_at")).drop("birthday")
 
 
@@ -123,9 +130,3 @@ def with_province(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add the province's name and codes; null where the province is unknown or the value empty."""
     facts = (f"nullif({source}, '') AS {name}" for source, name in PROVINCE_COLUMNS.items())
     return orders.join(provinces.selectExpr("id AS province_id", *facts), "province_id", "left")
-
-
-def wide_lines(headers: DataFrame, lines: DataFrame, users: DataFrame, provinces: DataFrame) -> DataFrame:
-    """One wide row per line that has a header. Headers are enriched first, as they are the fewer."""
-    enriched = with_province(with_buyer(headers, users), provinces)
-    return zero_filled(lines.join(enriched, "order_id")).select(*WIDE_LINE)

@@ -11,7 +11,7 @@ from tillstream.functions.keys import rowkey
 from tillstream.functions.numbers import money_total, percent
 from tillstream.functions.times import day_text, epoch_seconds
 from tillstream.functions.values import non_empty, or_label, or_zero, wall_time
-from tillstream.operators.orders import with_buyer, with_province
+from tillstream.operators.orders import with_province
 from tillstream.operators.ranking import top_per_group
 from tillstream.operators.shares import age_band, gender_group
 from tillstream.operators.timelines import in_arrival_order, last_before
@@ -79,7 +79,7 @@ def province_sales(headers: DataFrame, lines: DataFrame, provinces: DataFrame) -
     )
 
 
-def sales_cube(headers: DataFrame, lines: DataFrame, users: DataFrame) -> DataFrame:
+def sales_cube(headers_with_buyers: DataFrame, lines: DataFrame) -> DataFrame:
     """Sales for every subset of day, province, age band and gender; the other attributes read 'all'."""
     attributes = {
         "create_date": F.col("create_date"),
@@ -88,7 +88,7 @@ def sales_cube(headers: DataFrame, lines: DataFrame, users: DataFrame) -> DataFr
         "gender": F.get(F.lit(["male", "female"]), gender_group(F.col("user_gender"))),
     }
     return (
-        with_buyer(_dated_orders(headers, lines), users)
+        _dated_orders(headers_with_buyers, lines)
         .withColumns({name: or_label(value, "unknown") for name, value in attributes.items()})
         .cube(*attributes)
         .agg(

@@ -52,7 +52,7 @@ def returning_devices(
 def buyer_genders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's recorded gender and the chance, judged by their orders alone, that they are male."""
     folder, shop = new_folder(spark, "gender-model"), Snapshot(data_dir)
-    estimates = gender.estimate_gender(shop.headers(spark), shop.lines(spark), shop.users(spark))
+    estimates = gender.estimate_gender(shop.order_lines(spark), shop.users(spark))
     scores = store_new(estimates, f"{folder}/scores")
     report_metrics(spark, folder, {"area_under_roc": area_under_roc(scores, "male_probability", "known_gender = 'M'")})
     return scores
@@ -61,8 +61,8 @@ def buyer_genders(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_estimated_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's male share of sales, with the sales to buyers of unrecorded gender split by the model."""
     shop = Snapshot(data_dir)
-    estimates = gender.estimate_gender(shop.headers(spark), shop.lines(spark), shop.users(spark))
-    return gender.apportion_sales(shop.order_lines(spark), estimates)
+    lines = shop.order_lines(spark)
+    return gender.apportion_sales(lines, gender.estimate_gender(lines, shop.users(spark)))
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +75,12 @@ def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendations(spark: SparkSession, data_dir: str, cutoff: str = SALE_DAY) -> DataFrame:
     """Ten products for each buyer, learned from the orders before ``cutoff`` and judged by the later ones."""
-    folder, shop = new_folder(spark, "recommendations"), Snapshot(data_dir)
-    headers, lines = shop.headers(spark), shop.lines(spark)
+    folder, lines = new_folder(spark, "recommendations"), Snapshot(data_dir).order_lines(spark)
     is_past = F.col("ordered_at") < time_literal(checked_day(cutoff))
     model, later = run_together(
         spark,
-        partial(recommend.Recommender.fit, recommend.purchases_of(headers.where(is_past), lines)),
-        partial(materialise, recommend.purchases_of(headers.where(~is_past), lines)),
+        partial(recommend.Recommender.fit, recommend.purchases_of(lines.where(is_past))),
+        partial(materialise, recommend.purchases_of(lines.where(~is_past))),
     )
     chosen, yardstick = run_together(
         spark,

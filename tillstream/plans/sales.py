@@ -37,7 +37,7 @@ def province_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return sales for every combination of day, province, age band and gender."""
     shop = Snapshot(data_dir)
-    cube = sales.sales_cube(shop.headers(spark), shop.lines(spark), shop.users(spark))
+    cube = sales.sales_cube(shop.headers_with_buyers(spark), shop.lines(spark))
     return store_new(cube, new_folder(spark, "sales-cube"))
 
 

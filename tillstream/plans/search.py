@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillstream.functions.values import or_zero
 from tillstream.operators import search, shares
 from tillstream.operators.app_log import searches
-from tillstream.operators.orders import with_buyer
 from tillstream.operators.ranking import number_rows, top_per_group
 from tillstream.operators.sales import line_totals
 from tillstream.plans.defaults import ALL_WORDS_KEYWORD, ANY_WORD_KEYWORD, SALE_DAY
@@ -18,7 +17,7 @@ FACET_SIZES = {"create_hour": 24, "user_gender": 2, "user_age": 10, "province_id
 
 def _hits_with_buyers(spark: SparkSession, data_dir: str, keyword: str) -> DataFrame:
     shop = Snapshot(data_dir)
-    return with_buyer(search.match_all(shop.order_lines(spark), keyword), shop.users(spark))
+    return search.match_all(shop.lines_of(shop.headers_with_buyers(spark)), keyword)
 
 
 def sale_detail(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.times import checked_day, shift_day, time_literal
 from tillstream.operators import orders
+from tillstream.operators.joins import join_spread
 from tillstream.sources.tables import read_table
 
 
@@ -32,10 +33,17 @@ class Snapshot:
     def lines(self, spark: SparkSession) -> DataFrame:
         return orders.snapshot_lines(read_table(spark, self.data_dir, "order_detail"))
 
+    def headers_with_buyers(self, spark: SparkSession, day: str | None = None) -> DataFrame:
+        return orders.with_buyer(self.headers(spark, day), self.users(spark), spread=True)
+
+    def lines_of(self, headers: DataFrame) -> DataFrame:
+        """The lines of the given headers, each with its header's columns."""
+        return join_spread(self.lines(headers.sparkSession), headers, "order_id", spread_by="detail_id")
+
     def order_lines(self, spark: SparkSession, day: str | None = None) -> DataFrame:
-        """The lines that have a header, with its columns."""
-        return self.lines(spark).join(self.headers(spark, day), "order_id")
+        return self.lines_of(self.headers(spark, day))
 
     def wide_lines(self, spark: SparkSession, day: str | None = None) -> DataFrame:
-        headers = self.headers(spark, day)
-        return orders.wide_lines(headers, self.lines(spark), self.users(spark), self.provinces(spark))
+        """One wide row per line that has a header. Headers are enriched first, as they are the fewer."""
+        headers = orders.with_province(self.headers_with_buyers(spark, day), self.provinces(spark))
+        return orders.zero_filled(self.lines_of(headers)).select(*orders.WIDE_LINE)
