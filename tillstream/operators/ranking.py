@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.runtime import materialise
+from tillstream.runtime import cached, materialise
 
 
 def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
@@ -43,11 +43,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str) ->
     The rows are sorted into range partitions and each partition's local numbers are shifted by the sizes
     of the partitions before it. Only those sizes are collected.
     """
-    placed = materialise(
-        rows.orderBy(*order).withColumns(
-            {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    marks = {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    # Sorting reads its input twice, first to choose the ranges.
+    with cached(rows):
+        placed = materialise(rows.orderBy(*order).withColumns(marks))
     sizes = sorted(placed.groupBy("_partition").agg(F.count("*"), F.min("_serial")).collect())
     shifts = [0] * (sizes[-1][0] + 1 if sizes else 0)
     total = 0

@@ -47,11 +47,11 @@ def scored_hits(documents: DataFrame, keyword: str) -> DataFrame:
     """The lines that match every token, with their BM25 ``score`` among all of ``documents``."""
     terms = text.keyword_patterns(documents.sparkSession, keyword)
     length = text.token_count(TITLE)
-    total, all_tokens, *holders = (
-        documents.withColumn("length", length)
-        .agg(F.count_if(F.col("length") > 0), F.sum("length"), *(F.count_if(F.col(TITLE).rlike(t)) for t in terms))
-        .first()
-    )
+    # Titles repeat a great deal, so the statistics look at each distinct one once.
+    titles = documents.groupBy(TITLE).count().withColumn("length", length)
+    figures = [F.col("length") > 0, F.col("length"), *map(F.col(TITLE).rlike, terms)]
+    totals = (or_zero(F.sum(figure.cast("bigint") * F.col("count"))) for figure in figures)
+    total, all_tokens, *holders = titles.agg(*totals).first()
     damping = BM25_K1 * (1 - BM25_B + BM25_B * length / (all_tokens / total if total else 1.0))
     score = F.lit(0.0)
     for term, holding in zip(terms, holders):
