@@ -115,6 +115,26 @@ def test_partners_meet_across_batches_and_see_the_dimensions_of_their_batch(spar
     assert values(lost, "id", "gap_seconds", "payload") == [(11, 601, json.dumps(lines[1]))]
 
 
+def test_the_wide_job_outlasts_a_dimension_that_is_rewritten_under_it(spark, tmp_path, store):
+    meanwhile = [change(1, "user_info", "UPDATE", id=7, gender="M")]
+
+    class Contested(DimensionStore):
+        def users(self, session):
+            listed = super().users(session)
+            if meanwhile:
+                apply_user_changes(spark, store, meanwhile.pop())
+            return listed
+
+    apply_user_changes(spark, store, change(0, "user_info", "INSERT", id=7, gender="F"))
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    intake = OrderIntakeJob(f"{tmp_path}/waiting", f"{tmp_path}/rejects")
+    job = OrderWideJob(intake, Contested(store.root), f"{tmp_path}/wide")
+    feeder = Feeder(without_broadcasts, job, tmp_path, topics=2)
+    feeder.send([(after(), created(id=1, user_id=7))], [(after(), created(id=10, order_id=1))])
+    assert values(job.read(spark), "detail_id", "user_gender") == [(10, "M")]
+
+
 def test_a_second_backfill_replaces_rows_and_adds_none(spark, tmp_path, odd_dir):
     wide, lines = wide_table(str(tmp_path)), Snapshot(odd_dir).wide_lines(spark)
     backfill(wide, lines)

@@ -97,6 +97,8 @@ def test_a_crash_in_the_middle_of_the_swap_is_repaired(spark, stored, rows, coun
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(MergedTable, "replace", lose_partition_and_die)
         stored.merge(rows((1, 2, "tue")))
+    assert values(stored.read(spark)) == [(1, 2, "tue"), *STORED[1:]]
+    assert values(stored.read(spark, ["mon"])) == [STORED[1]]
     stored.merge(rows((2, 5, "mon")))
     stored.merge(rows((1, 2, "tue")))
     assert values(stored.read(spark)) == [(1, 2, "tue"), (2, 5, "mon"), *STORED[2:]]

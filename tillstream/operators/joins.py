@@ -11,7 +11,7 @@ from tillstream.functions.keys import hash_bucket
 _HEAVY_PART = 200
 
 
-def _is_small_enough_to_broadcast(rows: DataFrame) -> bool:
+def is_small_enough_to_broadcast(rows: DataFrame) -> bool:
     """By the estimate and the threshold that Spark itself goes by."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
@@ -31,7 +31,7 @@ def join_spread(rows: DataFrame, other: DataFrame, key: str, how: str = "inner",
     salted by the column ``spread_by``, and only their partners in ``other`` are copied. Finding the keys
     takes a pass over ``rows``, so this suits table scans rather than costly intermediate results.
     """
-    if _is_small_enough_to_broadcast(rows) or _is_small_enough_to_broadcast(other):
+    if is_small_enough_to_broadcast(rows) or is_small_enough_to_broadcast(other):
         return rows.join(other, key, how)
     salts = 8 * rows.sparkSession.sparkContext.defaultParallelism
     is_heavy = F.col(key).isin(heavy_keys(rows, key))

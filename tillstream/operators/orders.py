@@ -113,16 +113,13 @@ def zero_filled(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: or_zero(name) for name in rows.columns if name in _NUMBERS})
 
 
-def with_buyer(orders: DataFrame, users: DataFrame, spread: bool = False) -> DataFrame:
+def with_buyer(orders: DataFrame, users: DataFrame, spread_by: str = "order_id") -> DataFrame:
     """Add ``user_gender`` and ``user_age`` at the time of the order; null for an unknown buyer.
 
-    With ``spread``, resellers are looked for first and their orders are shared among many tasks.
+    A reseller's rows are shared among many tasks by the column ``spread_by``.
     """
     buyers = users.selectExpr("id AS user_id", "birthday", "nullif(gender, '') AS user_gender")
-    if spread:
-        known = join_spread(orders, buyers, "user_id", "left", spread_by="order_id")
-    else:
-        known = orders.join(buyers, "user_id", "left")
+    known = join_spread(orders, buyers, "user_id", "left", spread_by=spread_by)
     return known.withColumn("user_age", age_at("birthday", "ordered_at")).drop("birthday")
 
 

@@ -92,9 +92,9 @@ class MergedTable(RewritableTable):
         extended = reached - rewritten
         writes = []
         if extended:
-            writes.append(partial(self.append, self.rows_in(updates, extended).where(self.rule.keeps)))
+            writes.append(partial(self.append, updates.where(self.belongs_in(extended)).where(self.rule.keeps)))
         if rewritten:
-            content = self._new_content(self.rows_in(updates, rewritten), rewritten, update_count)
+            content = self._new_content(updates.where(self.belongs_in(rewritten)), rewritten, update_count)
             writes.append(partial(self._stage, content, rewritten, staged))
         run_together(spark, *writes)
         self._publish(spark, staged, rewritten, extended)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.keys import snapshot_position
 from tillstream.operators.changes import FACT_TABLES, OPERATIONS, table_changes, with_integer_id
-from tillstream.operators.joins import with_keys_of
+from tillstream.operators.joins import join_spread, with_keys_of
 from tillstream.operators.orders import (
     HEADER_ROW,
     LINE_ROW,
@@ -102,11 +102,12 @@ class JoinedOrders:
 
     def load_snapshot(self, headers: DataFrame, lines: DataFrame) -> None:
         """Fill the empty tables."""
+        joined = join_spread(lines, headers, "order_id", spread_by="detail_id")
         run_together(
             headers.sparkSession,
             partial(self._headers.merge_unique, snapshot_versions(headers)),
             partial(self._lines.merge_unique, with_line_date(snapshot_versions(lines))),
-            partial(self._joined.merge_unique, zero_filled(lines.join(headers, "order_id"))),
+            partial(self._joined.merge_unique, zero_filled(joined)),
         )
 
     def apply(self, records: DataFrame) -> None:
@@ -125,9 +126,10 @@ class JoinedOrders:
         """The affected lines as they stand now. One that is to leave the table has no ``order_id``."""
         spark = changed_headers.sparkSession
         lines = self._lines.read(spark)
-        affected = with_keys_of(lines, changed_lines, ["detail_id"]).unionByName(
-            with_keys_of(lines, changed_headers, ["order_id"])
-        )
-        headers = self._headers.read(spark).where("NOT deleted").drop(*ROW_VERSION).withColumn("found", F.lit(True))
-        rows = zero_filled(affected.join(headers, "order_id", "left"))
+        changed = with_keys_of(lines, changed_lines, ["detail_id"])
+        affected = changed.unionByName(with_keys_of(lines, changed_headers, ["order_id"]))
+        order_ids = changed.select("order_id").union(changed_headers.select("order_id"))
+        headers = with_keys_of(self._headers.read(spark).where("NOT deleted"), order_ids, ["order_id"])
+        headers = headers.drop(*ROW_VERSION).withColumn("found", F.lit(True))
+        rows = zero_filled(join_spread(affected, headers, "order_id", "left", spread_by="detail_id"))
         return rows.withColumn("order_id", F.when(F.col("found") & ~F.col("deleted"), F.col("order_id")))

@@ -2,7 +2,8 @@
 
 Spark swaps partitions one by one, so a crash in the middle would take rows that exist nowhere else. A rewrite
 therefore stages a full copy of the new partitions beside the table and marks it ``ready``. Once the copy has
-been swapped in it is marked ``published``; the next writer finishes any that is ready but not published.
+been swapped in it is marked ``published``; until then readers take those partitions from the copy, and if
+the writer dies, the next one finishes the swap.
 """
 
 from dataclasses import dataclass, field
@@ -37,13 +38,19 @@ class RewritableTable(PartitionedTable):
 
     summaries: tuple[Summary, ...] = field(default=(), kw_only=True)
 
+    def read(self, spark: SparkSession, partitions: Partitions | None = None) -> DataFrame:
+        # Looked for on both sides of the listing, so that no swap which overlaps it goes unnoticed.
+        swaps = self._unpublished(spark)
+        rows = super().read(spark, partitions)
+        for staged, rewritten in (swaps | self._unpublished(spark)).items():
+            in_flux = self.belongs_in([value for value in rewritten if partitions is None or value in partitions])
+            rows = rows.where(~in_flux).union(self._staged_rows(spark, staged).where(in_flux))
+        return rows
+
     def recover(self, spark: SparkSession) -> None:
-        """Finish a rewrite that was cut short. A writer calls this before it reads or changes the table."""
-        for name in folders.names_in(spark, self._staging):
-            staged = f"{self._staging}/{name}"
-            marks = folders.names_in(spark, staged)
-            if "ready" in marks and "published" not in marks:
-                self._publish(spark, staged, folders.read_json(spark, f"{staged}/partitions.json"))
+        """Finish a rewrite that was cut short. A writer calls this before it changes the table."""
+        for staged, rewritten in self._unpublished(spark).items():
+            self._publish(spark, staged, rewritten)
 
     def compact(self, spark: SparkSession, partitions: Partitions) -> None:
         """Rewrite those of the partitions that appends have fragmented."""
@@ -57,6 +64,15 @@ class RewritableTable(PartitionedTable):
     def _staging(self) -> str:
         return f"{self.path}/_staging"
 
+    def _unpublished(self, spark: SparkSession) -> dict[str, Partitions]:
+        """The staged copies that are ready but not published, with the partitions that they replace."""
+        copies = (f"{self._staging}/{name}" for name in folders.names_in(spark, self._staging))
+        ready = (staged for staged in copies if folders.exists(spark, f"{staged}/ready"))
+        return {staged: folders.read_json(spark, f"{staged}/ready") for staged in ready}
+
+    def _staged_rows(self, spark: SparkSession, staged: str) -> DataFrame:
+        return spark.read.schema(ddl(self.schema)).parquet(f"{staged}/rows")
+
     def _fragmented(self, spark: SparkSession, partitions: Partitions) -> set[str | None]:
         fragmented = set()
         for value, folder in self.folders_of(spark, partitions).items():
@@ -67,16 +83,17 @@ class RewritableTable(PartitionedTable):
 
     def _stage(self, content: DataFrame, partitions: Partitions, staged: str) -> None:
         content.write.parquet(f"{staged}/rows")
-        folders.write_json(content.sparkSession, f"{staged}/partitions.json", list(partitions))
-        folders.create_marker(content.sparkSession, f"{staged}/ready")
+        folders.write_json(content.sparkSession, f"{staged}/partitions", list(partitions))
+        folders.rename(content.sparkSession, f"{staged}/partitions", f"{staged}/ready")
 
     def _publish(self, spark: SparkSession, staged: str, rewritten: Partitions, extended: Partitions = ()) -> None:
         """Swap the staged partitions in, and refresh their summaries and those of ``extended`` partitions."""
-        writes, summarised = [], self.read(spark, extended if self.summaries else ())
+        writes, summarised = [], super().read(spark, extended if self.summaries else ())
         if rewritten:
-            content = spark.read.schema(ddl(self.schema)).parquet(f"{staged}/rows")
+            content = self._staged_rows(spark, staged)
             writes.append(partial(self.replace, content, rewritten))
             summarised = summarised.union(content)
         writes += [partial(summary.refresh, summarised, {*rewritten, *extended}) for summary in self.summaries]
         run_together(spark, *writes)
-        folders.create_marker(spark, f"{staged}/published")
+        if rewritten:
+            folders.rename(spark, f"{staged}/ready", f"{staged}/published")

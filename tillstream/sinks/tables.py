@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import folders
@@ -77,11 +77,11 @@ class PartitionedTable:
         reader = spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*chosen.values()).selectExpr(*self.schema)
 
-    def rows_in(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
-        """Those of ``rows`` that belong in the given partitions."""
+    def belongs_in(self, partitions: Partitions) -> Column:
+        """Whether a row belongs in one of the given partitions."""
+        named = [value for value in partitions if value is not None]
         value = F.col(self.partition).cast("string")
-        is_named = value.isin([name for name in partitions if name is not None])
-        return rows.where(is_named | value.isNull() if None in partitions else is_named)
+        return F.when(value.isNull(), None in partitions).otherwise(value.isin(named))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and shares a large one among many tasks.

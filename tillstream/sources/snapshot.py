@@ -34,7 +34,7 @@ class Snapshot:
         return orders.snapshot_lines(read_table(spark, self.data_dir, "order_detail"))
 
     def headers_with_buyers(self, spark: SparkSession, day: str | None = None) -> DataFrame:
-        return orders.with_buyer(self.headers(spark, day), self.users(spark), spread=True)
+        return orders.with_buyer(self.headers(spark, day), self.users(spark))
 
     def lines_of(self, headers: DataFrame) -> DataFrame:
         """The lines of the given headers, each with its header's columns."""

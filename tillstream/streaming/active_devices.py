@@ -85,7 +85,6 @@ class HourlyDevicesJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """A batch's visits compete with each device's stored debut; a debut that loses is corrected."""
         spark, table = batch.sparkSession, self._device_days
-        table.recover(spark)
         with cached(first_visit_hours(entries(batch, time_zone=self.time_zone))) as visits:
             debuts = with_keys_of(table.read(spark).where("is_new"), visits, ["mid"])
             rivals = visits.unionByName(debuts.withColumnRenamed("is_new", "was_new"), allowMissingColumns=True)

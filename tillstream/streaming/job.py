@@ -16,6 +16,9 @@ BatchHook = Callable[[DataFrame, int], None]
 
 LIVE_INTERVAL = "5 seconds"
 
+_ATTEMPTS = 5
+_VANISHED_FILE = ("FILE_NOT_EXIST", "PATH_NOT_FOUND", "FileNotFoundException")
+
 
 class StreamJob(ABC):
     """A job that turns streams of records into stored tables, one batch at a time.
@@ -49,7 +52,7 @@ class StreamJob(ABC):
         """
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            self.process(batch, batch_id)
+            self._process_patiently(batch, batch_id)
             if after_batch:
                 after_batch(batch, batch_id)
 
@@ -69,6 +72,16 @@ class StreamJob(ABC):
         for _ in replay:
             self.catch_up(replay.streams, checkpoint)
 
+    def _process_patiently(self, batch: DataFrame, batch_id: int) -> None:
+        """Try again if another job replaces a table, such as a dimension, while this one is reading it."""
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                return self.process(batch, batch_id)
+            except Exception as error:
+                if not attempts_left or not any(sign in str(error) for sign in _VANISHED_FILE):
+                    raise
+                log.warning("batch %d: a file was replaced while being read; trying again", batch_id)
+
 
 def holds_records(batch: DataFrame) -> bool:
     """Whether a batch consists of topic records, rather than of results aggregated from them."""

@@ -1,5 +1,6 @@
 """From the order header and order line feeds to the wide order table."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import day_text, from_epoch_ms
 from tillstream.operators import pairing
-from tillstream.operators.joins import look_up, with_keys_of
+from tillstream.operators.joins import is_small_enough_to_broadcast, look_up, with_keys_of
 from tillstream.operators.orders import WIDE_LINE, with_buyer, with_province, zero_filled
 from tillstream.runtime import cached, run_together
 from tillstream.schemas import POSITION
@@ -16,7 +17,7 @@ from tillstream.sinks.dimensions import Dimensions
 from tillstream.sinks.journals import REJECT, Journal
 from tillstream.sinks.orders import wide_table
 from tillstream.sinks.rewriting import RewritableTable
-from tillstream.sinks.tables import PartitionedTable, distinct_values
+from tillstream.sinks.tables import PartitionedTable
 from tillstream.streaming.job import StreamJob
 
 _ORDER_RECORD = {"side": "string", "id": "bigint", "order_id": "bigint", "position": POSITION, "payload": "string"}
@@ -102,20 +103,31 @@ class OrderWideJob(StreamJob):
         spark = batch.sparkSession
         with cached(pairing.order_records(batch)) as records:
             usable = records.where(F.col("reason").isNull())
-            days, _ = run_together(
-                spark, partial(self._days_in_reach, usable), partial(self.intake.store, records, batch_id)
+            (days, in_id_range), _ = run_together(
+                spark, partial(self._reach_of, usable), partial(self.intake.store, records, batch_id)
             )
-            partners = with_keys_of(self.intake.table.read(spark, days), usable, ["order_id"])
+            partners = with_keys_of(self.intake.table.read(spark, days).where(in_id_range), usable, ["order_id"])
             pairs = pairing.latest_pairs(partners, self.max_gap_seconds, carry=["batch_id"])
-            is_new = (F.col("line.batch_id") == batch_id) | (F.col("header.batch_id") == batch_id)
-            lines = zero_filled(pairing.unpack_pairs(pairs.where(is_new)))
-            wide = with_province(with_buyer(lines, self.dimensions.users(spark)), self.dimensions.provinces(spark))
-            wide_table(self.output).merge_unique(wide)
+            new_pairs = pairs.where(f"{batch_id} IN (line.batch_id, header.batch_id)")
+            self._enrich_and_store(zero_filled(pairing.unpack_pairs(new_pairs)))
         self.intake.table.compact(spark, days)
 
-    def _days_in_reach(self, records: DataFrame) -> set[str | None]:
+    def _reach_of(self, records: DataFrame) -> tuple[list[str], Column]:
+        """The days on which partners of the records can have been created, and the range of their order ids."""
         first, last = (_day_of(F.col("created_s") + gap) for gap in (-self.max_gap_seconds, self.max_gap_seconds))
-        return distinct_values(records.select(F.explode(F.sequence(first, last)).alias("day")), "day")
+        reach = records.select("order_id", F.explode(F.sequence(first, last)).alias("day"))
+        days, low, high = reach.agg(F.collect_set(day_text("day")), F.min("order_id"), F.max("order_id")).first()
+        return days, F.col("order_id").between(low, high)
+
+    def _enrich_and_store(self, lines: DataFrame) -> None:
+        users, provinces = self.dimensions.users(lines.sparkSession), self.dimensions.provinces(lines.sparkSession)
+        with ExitStack() as scope:
+            if not is_small_enough_to_broadcast(users):
+                # Picking out the batch's buyers first spares shuffling the whole dimension in every batch.
+                buyer_ids = scope.enter_context(cached(lines)).selectExpr("user_id AS id")
+                users = with_keys_of(users, buyer_ids, ["id"])
+            wide = with_province(with_buyer(lines, users, spread_by="detail_id"), provinces)
+            wide_table(self.output).merge_unique(wide)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return wide_table(self.output).read(spark).select(*WIDE_LINE)
