@@ -86,7 +86,8 @@ class MergedTable(RewritableTable):
         changed, superseding = self._partitions_of(self._matches(searched.where(in_key_range), updates))
         if superseding:
             idle = self._matches(self.read(spark, superseding).where(in_key_range), updates).where("idle")
-            updates = updates.join(idle, list(self.rule.keys), "left_anti")
+            idle_keys = store_new(idle.selectExpr(*self.rule.keys), f"{staged}/idle")
+            updates = updates.join(idle_keys, idle_keys.columns, "left_anti")
 
         rewritten = changed | self._fragmented(spark, reached - changed)
         extended = reached - rewritten

@@ -106,10 +106,11 @@ class OrderWideJob(StreamJob):
             (days, in_id_range), _ = run_together(
                 spark, partial(self._reach_of, usable), partial(self.intake.store, records, batch_id)
             )
-            partners = with_keys_of(self.intake.table.read(spark, days).where(in_id_range), usable, ["order_id"])
-            pairs = pairing.latest_pairs(partners, self.max_gap_seconds, carry=["batch_id"])
-            new_pairs = pairs.where(f"{batch_id} IN (line.batch_id, header.batch_id)")
-            self._enrich_and_store(zero_filled(pairing.unpack_pairs(new_pairs)))
+            nearby = self.intake.table.read(spark, days).where(in_id_range)
+            with cached(with_keys_of(nearby, usable, ["order_id"])) as partners:
+                pairs = pairing.latest_pairs(partners, self.max_gap_seconds, carry=["batch_id"])
+                new_pairs = pairs.where(f"{batch_id} IN (line.batch_id, header.batch_id)")
+                self._enrich_and_store(zero_filled(pairing.unpack_pairs(new_pairs)))
         self.intake.table.compact(spark, days)
 
     def _reach_of(self, records: DataFrame) -> tuple[list[str], Column]:
