@@ -113,6 +113,13 @@ def test_loading_the_same_log_twice_adds_nothing(spark, run, odd_dir, tmp_path):
     assert_matches_sql(visits, odd_dir, f"FROM ({activity_sql.FIRST_VISITS}) WHERE dt = '2024-03-01'")
 
 
+def test_archiving_the_same_delivery_twice_keeps_both(spark, run, odd_dir, tmp_path):
+    for _ in range(2):
+        assert "stored_rows" in run(f"archive --records {table_path(odd_dir, 'app_log')} --output {tmp_path}")
+    stored = spark.read.parquet(str(tmp_path)).drop("arrival_date")
+    assert_matches_sql(stored, odd_dir, "FROM app_log UNION ALL FROM app_log")
+
+
 def test_the_sale_detail_document_of_a_backfilled_table(run, odd_dir, tmp_path):
     run(f"backfill --data {odd_dir} --table {tmp_path}")
     request = f"sale-detail --table {tmp_path} --date 2024-03-01 --page 2 --size 5 --keyword"

@@ -9,10 +9,14 @@ from pyspark.sql import SparkSession
 
 from tillstream.cli.options import DATA_HELP, TOPICS_HELP, add_command, add_time_zone, day, positive, publisher_at
 from tillstream.functions.keys import BEFORE_ALL_CHANGES
+from tillstream.functions.times import day_text
 from tillstream.operators.changes import DIMENSION_TABLES
+from tillstream.operators.monitoring import PREVIEW_ROWS, archive_volume
 from tillstream.operators.pairing import MAX_GAP_SECONDS
 from tillstream.sinks.flat_log import FlatLog
+from tillstream.sinks.journals import raw_archive
 from tillstream.sinks.orders import backfill, wide_table
+from tillstream.sinks.tables import distinct_values
 from tillstream.sinks.visits import rebuild_day, visit_table
 from tillstream.sources.jdbc import Database
 from tillstream.sources.snapshot import Snapshot
@@ -67,6 +71,14 @@ def flatten_log(spark: SparkSession, options: Namespace) -> None:
     FlatLog(options.output, options.rejects, options.time_zone).add(read_folder(spark, options.log))
 
 
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Append a delivery of records, unchanged, to the raw archive, and show what its days now hold."""
+    store, delivery = raw_archive(options.output), read_folder(spark, options.records)
+    store.add(delivery)
+    days = distinct_values(delivery.select(day_text("arrived_at").alias("day")), "day")
+    archive_volume(store.table.read(spark, days)).orderBy("arrival_date", "partition_no").show(PREVIEW_ROWS)
+
+
 def lost_orders(spark: SparkSession, options: Namespace) -> None:
     """Store the headers and lines that the wide order job has not been able to pair."""
     write_lost_records(spark, options.waiting, options.output, options.max_gap_seconds)
@@ -96,6 +108,7 @@ def add_commands(commands) -> None:
         parser.add_argument("--splits", type=positive, default=8, help="parallel database connections")
 
     add_command(commands, "order-chain", order_chain, data=DATA_HELP, changes="a folder topic", output="a folder")
+    add_command(commands, "archive", archive, records="a Parquet file or folder", output="the raw archive")
     add_command(commands, "backfill", backfill_wide, data=DATA_HELP, table="the wide order table")
 
     one_day = add_command(commands, "rebuild-day", rebuild, log=_LOG_HELP, table="the active device table")

@@ -17,6 +17,8 @@ from tillstream.runtime import materialise
 
 FOLDS = 6
 
+_GENDERS = ("M", "F")
+
 # Words are hashed to this many slots, so the broadcast weights have at most this many rows per fold.
 _WORD_SLOTS = 2**16
 
@@ -26,7 +28,7 @@ _PRIOR_BUYERS = 20
 
 def _buyer_words(order_lines: DataFrame, users: DataFrame, folds: int) -> DataFrame:
     """Each buyer's distinct word slots, with their label and fold. An untitled line counts as one word."""
-    labels = users.where(F.col("gender").isin("M", "F")).selectExpr("id AS user_id", "gender AS known_gender")
+    labels = users.where(F.col("gender").isin(*_GENDERS)).selectExpr("id AS user_id", "gender AS known_gender")
     return (
         order_lines.dropna(subset="user_id")
         .select("user_id", F.explode_outer(tokens("sku_name")).alias("token"))
@@ -40,21 +42,23 @@ def _buyer_words(order_lines: DataFrame, users: DataFrame, folds: int) -> DataFr
 
 def _word_weights(buyers: DataFrame, folds: int) -> DataFrame:
     """Per slot and fold, the log odds ratio for 'M' without that fold, and without the one before it too."""
-    cells = [(gender, fold) for gender in "MF" for fold in range(folds)]
-    tallies = (F.expr(f"count_if(known_gender = '{gender}' AND fold = {fold})") for gender, fold in cells)
-    words = buyers.withColumn("slot", F.explode("slots"))
-    counts = materialise(words.groupBy("slot").agg(F.array(*tallies).alias("n")))
-    sums = counts.agg(*(F.sum(F.col("n")[at]) for at in range(len(cells)))).first()
-    totals = F.lit([float(total or 0) for total in sums])
+
+    def by_fold(gender: str, figure: str) -> Column:
+        return F.array(*(F.expr(figure.format(fold=fold)) for fold in range(folds))).alias(gender)
+
+    # Columns M and F list, fold by fold, the buyers of that gender who have the slot.
+    tallies = (by_fold(gender, f"count_if(known_gender = '{gender}' AND fold = {{fold}})") for gender in _GENDERS)
+    counts = materialise(buyers.withColumn("slot", F.explode("slots")).groupBy("slot").agg(*tallies))
+    totals = counts.agg(*(by_fold(gender, f"coalesce(sum({gender}[{{fold}}]), 0D)") for gender in _GENDERS)).first()
 
     def weight(*left_out: Column) -> Column:
-        def outside(tally: Column, start: int) -> Column:
-            everywhere = sum(tally[start + fold] for fold in range(folds))
-            return everywhere - sum(tally[start + fold] for fold in left_out)
+        def in_other_folds(tally: Column) -> Column:
+            return sum(tally[fold] for fold in range(folds)) - sum(tally[fold] for fold in left_out)
 
-        all_male, all_female = outside(totals, 0) + 1, outside(totals, folds) + 1
+        male, female = (in_other_folds(F.col(gender)) for gender in _GENDERS)
+        all_male, all_female = (in_other_folds(F.lit(totals[gender])) + 1 for gender in _GENDERS)
         pull = _PRIOR_BUYERS / (all_male + all_female)
-        return F.log((outside(F.col("n"), 0) / all_male + pull) / (outside(F.col("n"), folds) / all_female + pull))
+        return F.log((male / all_male + pull) / (female / all_female + pull))
 
     fold = F.col("fold")
     return counts.withColumn("fold", F.explode(F.lit(list(range(folds))))).select(
@@ -64,11 +68,11 @@ def _word_weights(buyers: DataFrame, folds: int) -> DataFrame:
 
 def _calibrations(scored: DataFrame, folds: int) -> DataFrame:
     """Per fold, the line from score to log odds: a linear discriminant of the next fold's trial scores."""
-    trial = {gender: F.when(F.col("known_gender") == gender, F.col("trial_score")) for gender in "MF"}
-    (males, male_mean), (females, female_mean) = ((F.count(trial[g]), F.avg(trial[g])) for g in "MF")
-    variance = F.try_divide(males * F.var_pop(trial["M"]) + females * F.var_pop(trial["F"]) + 1, males + females)
-    slope = (male_mean - female_mean) / variance
-    offset = F.log((males + 1) / (females + 1)) - or_zero(slope * (male_mean + female_mean) / 2)
+    male, female = (F.when(F.col("known_gender") == gender, F.col("trial_score")) for gender in _GENDERS)
+    males, females = F.count(male), F.count(female)
+    variance = F.try_divide(males * F.var_pop(male) + females * F.var_pop(female) + 1, males + females)
+    slope = (F.avg(male) - F.avg(female)) / variance
+    offset = F.log((males + 1) / (females + 1)) - or_zero(slope * (F.avg(male) + F.avg(female)) / 2)
     served = F.pmod(F.col("fold") - 1, folds).alias("fold")
     return scored.groupBy(served).agg(or_zero(slope).alias("slope"), offset.alias("offset"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.keys import hash_bucket
 
-# A key is heavy when it holds more than this part of the rows, so there are few and they can be collected.
+# A key is heavy when it holds more than one in this many rows, so there are fewer heavy keys than this.
 _HEAVY_PART = 200
 
 

@@ -14,6 +14,9 @@ DAILY_SKETCH = {"dt": "string", "sketch": "binary"}
 # 2**15 HyperLogLog registers: at most 32 kB a day and a standard error of about 0.6 percent.
 _HLL_BITS = 15
 
+# A frequent-items sketch is off by at most this share of all rows, divided by the values it tracks.
+_FREQUENT_ITEMS_ERROR = 3.5
+
 # Sketches of the input partitions are merged in this many groups before the final merge.
 _MERGE_GROUPS = 256
 
@@ -83,9 +86,10 @@ def arrival_delay_quantiles(events: DataFrame, per_milles: Sequence[int] = (500,
 def heavy_hitters(events: DataFrame, fields: Sequence[str], min_share: float = 0.005) -> DataFrame:
     """For each field, all values on at least ``min_share`` of its events and none on under half of that.
 
-    A frequent-items sketch tracks enough values to keep its error below a quarter of ``min_share``.
+    A frequent-items sketch tracks enough values to keep its error below a quarter of ``min_share``, and the
+    line is drawn halfway between the two shares.
     """
-    tracked, reported = round(14 / min_share), round(2 / min_share)
+    tracked, reported = round(_FREQUENT_ITEMS_ERROR / (min_share / 4)), round(2 / min_share)
     values = events.unpivot([], list(fields), "field_name", "field_value").where(F.col("field_value") != "")
     return (
         values.groupBy("field_name", F.spark_partition_id() % _MERGE_GROUPS)

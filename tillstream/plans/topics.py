@@ -1,17 +1,15 @@
-"""Subscribing to, archiving and watching the message topics."""
+"""Subscribing to and watching the message topics."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.times import day_text, shift_day
+from tillstream.functions.times import day_text
 from tillstream.operators import monitoring, offsets, sketches
 from tillstream.operators.app_log import events, parse_log
-from tillstream.plans.defaults import SALE_DAY
 from tillstream.runtime import new_folder
 from tillstream.schemas import TOPIC_TABLES
-from tillstream.sinks.journals import raw_archive
-from tillstream.sources.replay import Replay, arrival_slices, even_cuts
+from tillstream.sources.replay import Replay, even_cuts
 from tillstream.sources.tables import read_table, read_topic
 from tillstream.sources.topics import read_folder
 from tillstream.streaming.ingest import RecorderJob
@@ -61,16 +59,6 @@ def partition_stalls(spark: SparkSession, data_dir: str, min_minutes: int = 30,
     return monitoring.partition_stalls(_all_records(spark, data_dir), min_minutes, min_missed)
 
 
-def archive_volume(spark: SparkSession, data_dir: str, redelivered_day: str = SALE_DAY) -> DataFrame:
-    """The size of a raw log archive after it has taken the whole log and a redelivery of one day."""
-    log = read_table(spark, data_dir, "app_log")
-    _, redelivery, _ = arrival_slices(log, [redelivered_day, shift_day(redelivered_day, 1)])
-    archive = raw_archive(new_folder(spark, "log-archive"))
-    archive.add(log)
-    archive.add(redelivery)
-    return monitoring.archive_volume(archive.read(spark))
-
-
 def daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 1,000 log records of each arrival day."""
     preview = monitoring.preview_batches(read_table(spark, data_dir, "app_log"), day_text("arrived_at"))

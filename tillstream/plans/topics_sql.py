@@ -36,11 +36,6 @@ PARTITION_STALLS = f"""
     FROM silences s JOIN records r ON r.topic = s.topic AND minute_ms >= silent_from_ms AND minute_ms < silent_to_ms
     GROUP BY 1, 2, 3, 4, 6 HAVING count(*) * any_value(own / (whole - own)) >= 25"""
 
-ARCHIVE_VOLUME = f"""
-    SELECT {day("arrived_at")} AS arrival_date, partition_no, count(*) AS stored_rows,
-        count(DISTINCT msg_offset) AS records, coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes
-    FROM (FROM app_log UNION ALL FROM app_log WHERE arrived_at::DATE = '2024-03-01') GROUP BY ALL"""
-
 DAILY_PREVIEW = f"""
     SELECT batch_date, (row_number() OVER (PARTITION BY batch_date ORDER BY {ARRIVAL}))::INT AS row_no,
         partition_no, msg_offset, payload, count(*) OVER (PARTITION BY batch_date) AS batch_records
