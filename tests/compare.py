@@ -1,17 +1,29 @@
 """Comparing Spark results with DuckDB statements over the same tables."""
 
+import importlib
 import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillstream.cli.reports import available_plans
 from tillstream.schemas import TABLES
 from tillstream.sources.tables import table_path
 
+PLANS = available_plans()
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def statement_of(plan_name: str) -> str | None:
+    """The statement that stands beside a plan, if its result can be stated exactly."""
+    module, _, function = plan_name.partition(".")
+    if module == "predictions":
+        return None
+    return getattr(importlib.import_module(f"tillstream.plans.{module}_sql"), function.upper(), None)
+
+
 def connect(data_dir: str):
     connection = duckdb.connect()
     for name in TABLES:

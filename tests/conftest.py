@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests import odd_shop
+from tests.compare import PLANS, assert_matches_sql, statement_of
 from tillstream.session import local_session
 
 
@@ -35,3 +37,27 @@ def odd_dir(tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("odd-shop"))
     odd_shop.write_tables(folder, odd_shop.tables(seed=7))
     return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty-shop"))
+    odd_shop.write_tables(folder, {})
+    return folder
+
+
+@pytest.fixture(scope="session", autouse=True)
+def plan_comparisons(request, spark, odd_dir, sample_dir, empty_dir):
+    """The outcomes of the selected comparisons of plans with SQL, by (plan name, shop).
+
+    A tiny Spark job leaves most cores idle, so these run in sessions of their own beside the other tests.
+    """
+
+    def compare(plan_name: str, shop: str) -> None:
+        folder = sample_dir("sf0.001") if shop == "sample" else {"odd": odd_dir, "empty": empty_dir}[shop]
+        assert_matches_sql(PLANS[plan_name](spark.newSession(), folder), folder, statement_of(plan_name))
+
+    cases = [item.callspec.params for item in request.session.items if item.path.name == "test_plans_match_sql.py"]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["plan_name"], case["shop"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)

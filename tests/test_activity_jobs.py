@@ -1,6 +1,7 @@
 """The app log's jobs, batch by batch."""
 
 import logging
+import threading
 
 import pytest
 
@@ -68,7 +69,8 @@ def test_windows_take_the_slowest_timely_event_and_count_the_untimely(spark, tmp
     starts = {minute: millis(after(minutes=minute)) for minute in (-15, -10, 5, 10)}
     windows = [(start, 1, int(minute > 0)) for minute, start in starts.items()]
     assert values(job.read(spark, feeder.checkpoint)) == windows
-    assert "'untimely_events': 1}" in caplog.text
+    own_messages = [record.message for record in caplog.records if record.thread == threading.get_ident()]
+    assert own_messages == ["batch 2 timeliness: {'untimely_events': 1}"]
     for hours in (1, 2):
         feeder.send([on_time("later", hours=hours)])
     assert values(job.read(spark)) == windows

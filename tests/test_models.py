@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests import odd_shop
 from tests.builders import after, records, table, values, view
 from tests.compare import assert_same_rows, sql_rows
 from tillstream.models import anomalies, forecast, gender, segments
@@ -184,6 +183,5 @@ def test_the_default_device_id_is_flagged_and_few_others(spark, sample_dir):
         predictions.abnormal_devices,
     ],
 )
-def test_an_empty_shop_has_nobody_to_score(spark, tmp_path, plan):
-    odd_shop.write_tables(str(tmp_path), {})
-    assert plan(spark, str(tmp_path)).isEmpty()
+def test_an_empty_shop_has_nobody_to_score(spark, empty_dir, plan):
+    assert plan(spark, empty_dir).isEmpty()

@@ -1,42 +1,11 @@
 """Every plan with an exact result, compared with its DuckDB statement."""
 
-import importlib
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests import odd_shop
-from tests.compare import assert_matches_sql
-from tillstream.cli.reports import available_plans
-
-PLANS = available_plans()
-
-
-def statement_of(plan_name: str) -> str | None:
-    module, _, function = plan_name.partition(".")
-    if module == "predictions":
-        return None
-    return getattr(importlib.import_module(f"tillstream.plans.{module}_sql"), function.upper(), None)
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir, sample_dir, tmp_path_factory):
-    """The selected cases, run a few at a time because one tiny Spark job leaves most cores idle."""
-    empty_dir = str(tmp_path_factory.mktemp("empty-shop"))
-    odd_shop.write_tables(empty_dir, {})
-    folders = {"odd": odd_dir, "sample": sample_dir("sf0.001"), "empty": empty_dir}
-
-    def compare(plan_name: str, shop: str) -> None:
-        result = PLANS[plan_name](spark.newSession(), folders[shop])
-        assert_matches_sql(result, folders[shop], statement_of(plan_name))
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["plan_name"], case["shop"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+from tests.compare import PLANS, statement_of
 
 
 @pytest.mark.parametrize("plan_name", [name for name in PLANS if statement_of(name)])
 @pytest.mark.parametrize("shop", ["odd", "sample", "empty"])
-def test_plan_matches_its_statement(comparisons, plan_name, shop):
-    comparisons[plan_name, shop].result()
+def test_plan_matches_its_statement(plan_comparisons, plan_name, shop):
+    plan_comparisons[plan_name, shop].result()

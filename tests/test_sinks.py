@@ -89,14 +89,14 @@ def test_a_failing_batch_raises_and_loses_nothing(spark, stored, rows):
     assert values(stored.read(spark)) == STORED
 
 
-def test_a_crash_in_the_middle_of_the_swap_is_repaired(spark, stored, rows, counts, monkeypatch):
-    def lose_partition_and_die(*_):
-        shutil.rmtree(f"{stored.path}/day=mon")
-        raise OSError("made-up crash")
-
-    with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(MergedTable, "replace", lose_partition_and_die)
-        stored.merge(rows((1, 2, "tue")))
+def test_a_crash_in_the_middle_of_the_swap_is_repaired(spark, stored, rows, counts):
+    class Doomed(MergedTable):
+        def replace(self, *_):
+            shutil.rmtree(f"{self.path}/day=mon")
+            raise OSError("made-up crash")
+
+    with pytest.raises(OSError, match="made-up crash"):
+        Doomed(**vars(stored)).merge(rows((1, 2, "tue")))
     assert values(stored.read(spark)) == [(1, 2, "tue"), *STORED[1:]]
     assert values(stored.read(spark, ["mon"])) == [STORED[1]]
     stored.merge(rows((2, 5, "mon")))
