@@ -9,13 +9,16 @@ from tillstream.functions.values import non_empty, or_zero
 from tillstream.operators.joins import look_up
 from tillstream.runtime import materialise
 
+_ORDERED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges (a, b) with a ``component`` label, which is one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the lowest-hashing
     member of its neighbourhood. The graph shrinks by a constant factor per pass on average, whatever its
-    shape, so long chains take logarithmically many passes. Neighbour lists are never gathered.
+    shape, so long chains take logarithmically many passes. The first passes go by the nodes' own order
+    instead, which collapses a star around its smallest node at once. Neighbour lists are never gathered.
     """
     merges = []
     for seed in count():
@@ -39,7 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.lit(0) if seed < _ORDERED_PASSES else F.xxhash64(F.lit(seed), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     ends = edges.select(F.least(ranked("a"), ranked("b")).alias("lower"), F.explode(F.array("a", "b")).alias("node"))
     return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))

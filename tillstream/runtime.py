@@ -10,13 +10,16 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCKS = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +56,26 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table, by default in the shared folder.
+
+    Unlike a checkpoint, a table has a true size for Spark to plan joins by, and can be read column by column.
+    The shuffle files behind it are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path = f"{parent or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    with settings_applied(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`stored`, whose tables last until the end of the block."""
+    with folders.staging_folder(spark, shared_folder(spark)) as parent:
+        yield lambda rows: stored(rows, parent)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block, in as few partitions as their size needs."""
@@ -67,7 +90,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block only."""
-    with _SETTINGS_LOCK:
+    with _SETTINGS_LOCKS.setdefault(spark, threading.RLock()):
         before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
