@@ -50,7 +50,8 @@ def test_an_untrained_model_is_the_unigram_model():
 
 def test_a_prediction_depends_on_earlier_tokens_only(model):
     rows = np.array([[0, 1, 2, 3, 4, 5], [0, 1, 2, 3, 0, 0], [5, 1, 2, 3, 4, 5]])
-    same, later_changed, earlier_changed = model._forward(model.weights(model.parameters), rows)[0]
+    predicted, *_ = model._forward(model.weights(model.parameters), rows)
+    same, later_changed, earlier_changed = predicted.T.reshape(len(rows), SMALL.stride, -1)
     assert np.allclose(same.sum(axis=1), 1)
     assert np.allclose(same[:2], later_changed[:2]) and not np.allclose(same[2], later_changed[2])
     assert not np.allclose(same[0], earlier_changed[0])

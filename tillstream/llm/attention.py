@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tillstream.llm.arrays import enumerate_rows, offsets_of
 
-_WINDOWS_AT_ONCE = 128
+_WINDOWS_AT_ONCE = 512
 # Clipping keeps the exponentials finite in single precision, and is cheaper than finding each row's maximum.
 _LARGEST_LOGIT = 30
 _DECAY_PER_TOKEN = 0.25
@@ -25,15 +25,16 @@ _DECAY_PER_TOKEN = 0.25
 class Architecture:
     """Each window of ``context`` tokens scores its last ``stride``; the rest overlaps the window before."""
 
-    width: int = 16
-    classes: int = 48
-    context: int = 24
-    stride: int = 16
+    width: int = 8
+    classes: int = 24
+    context: int = 16
+    stride: int = 12
 
 
 class Weights(NamedTuple):
+    """With one head, a key matrix would only ever be multiplied by that of the queries, so ``query`` is both."""
+
     query: np.ndarray
-    key: np.ndarray
     value: np.ndarray
     output: np.ndarray
     bias: np.ndarray
@@ -73,12 +74,10 @@ def _totals(values: np.ndarray) -> np.ndarray:
     return _times(values, np.ones((values.shape[-1], 1), values.dtype))
 
 
-def _softmax(logits: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Overwrites ``logits``."""
+def _exponentials(logits: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """The numerators of a softmax, in place."""
     shares = np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-    shares *= prior
-    shares *= 1 / _totals(shares)
-    return shares
+    return np.multiply(shares, prior, out=shares)
 
 
 class AttentionModel:
@@ -98,7 +97,7 @@ class AttentionModel:
         self._causal_mask = np.where(distances >= 0, np.exp(-_DECAY_PER_TOKEN * distances), 0).astype(np.float32)
 
         width, classes = architecture.width, len(class_shares)
-        self._shapes = [(width, width)] * 3 + [(width, classes), (classes,), (len(counts), width)]
+        self._shapes = [(width, width), (width, width), (classes, width), (classes,), (len(counts), width)]
         self._ends = np.cumsum([math.prod(shape) for shape in self._shapes])
         self.parameters = np.random.default_rng(0).normal(0, 0.1, self._ends[-1]).astype(np.float32)
         start = self.weights(self.parameters)
@@ -112,52 +111,56 @@ class AttentionModel:
         return Windows(ids, offsets, self.marker, self.architecture)
 
     def _forward(self, weights: Weights, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The class probabilities, one column per scored position, and what the backward pass needs."""
         inputs = weights.embedding.take(rows[:, :-1], axis=0)
         latest = np.ascontiguousarray(inputs[:, -self.architecture.stride :])
-        queries, keys = _times(latest, weights.query), _times(inputs, weights.key)
-        values = _times(inputs, weights.value)
-        attention = _softmax(queries @ keys.mT, self._causal_mask)
-        attended = attention @ values
-        predicted = _softmax(_times(latest + attended, weights.output), np.exp(weights.bias))
-        return predicted, inputs, latest, queries, keys, values, attention, attended
-
-    def _true_classes(self, rows: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-        """The flat index in ``predicted`` of each next token's class."""
-        classes = self._classes[rows[:, -self.architecture.stride :]]
-        return classes + np.arange(0, predicted.size, predicted.shape[-1]).reshape(classes.shape)
+        queries = _times(latest, weights.query)
+        attention = _exponentials(queries @ inputs.mT, self._causal_mask)
+        attention *= 1 / _totals(attention)
+        attended = attention @ inputs
+        states = (latest + _times(attended, weights.value)).reshape(-1, self.architecture.width)
+        predicted = _exponentials(weights.output @ states.T, np.exp(weights.bias)[:, None])
+        predicted *= 1 / predicted.sum(axis=0)
+        return predicted, inputs, latest, queries, attention, attended, states
+
+    def _true_classes(self, rows: np.ndarray) -> np.ndarray:
+        """The flat index among the class probabilities of each next token's class."""
+        classes = self._classes.take(rows[:, -self.architecture.stride :]).ravel()
+        return classes * len(classes) + np.arange(len(classes))
 
     def log10_probabilities(self, windows: Windows) -> np.ndarray:
         """The log probability of each text, its end included."""
         weights, sums = self.weights(self.parameters), []
         for rows, scored in windows.batches(np.arange(len(windows.text))):
             predicted, *_ = self._forward(weights, rows)
-            of_class = np.log(predicted.take(self._true_classes(rows, predicted)))
-            sums.append(((of_class + self._log_within_class[rows[:, -scored.shape[1] :]]) * scored).sum(axis=1))
+            of_class = np.log(predicted.take(self._true_classes(rows))).reshape(scored.shape)
+            within_class = self._log_within_class.take(rows[:, -self.architecture.stride :])
+            sums.append(_totals((of_class + within_class) * scored).ravel())
         return np.bincount(windows.text, np.concatenate(sums)) / math.log(10)
 
     def gradients(self, weights: Weights, rows: np.ndarray, scored: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The gradient of the summed negative log likelihood. That of the embedding is for the returned ids only."""
-        error, inputs, latest, queries, keys, values, attention, attended = self._forward(weights, rows)
-        error.ravel()[self._true_classes(rows, error)] -= 1
-        error[~scored] = 0
-
-        to_state = _times(error, weights.output.T)
-        to_logits = attention * (to_state @ values.mT - _totals(to_state * attended))
-        to_queries, to_keys, to_values = to_logits @ keys, to_logits.mT @ queries, attention.mT @ to_state
-        to_inputs = _times(to_keys, weights.key.T) + _times(to_values, weights.value.T)
-        to_inputs[:, -self.architecture.stride :] += to_state + _times(to_queries, weights.query.T)
-
-        ids, width = np.sort(rows[:, :-1], axis=None), self.architecture.width
-        ids = ids[np.append(True, ids[1:] != ids[:-1])]
-        cells = np.empty(weights.embedding.shape, np.int64)
-        cells[ids] = np.arange(len(ids) * width).reshape(-1, width)
+        error, inputs, latest, queries, attention, attended, states = self._forward(weights, rows)
+        error.ravel()[self._true_classes(rows)] -= 1
+        error[:, np.flatnonzero(~scored)] = 0
+
+        to_states = (error.T @ weights.output).reshape(latest.shape)
+        to_attended = _times(to_states, weights.value.T)
+        to_logits = attention * (to_attended @ inputs.mT - _totals(to_attended * attended))
+        to_queries = to_logits @ inputs
+        to_inputs = to_logits.mT @ queries + attention.mT @ to_attended
+        to_inputs[:, -self.architecture.stride :] += to_states + _times(to_queries, weights.query.T)
+
+        ids, width = np.flatnonzero(np.bincount(rows[:, :-1].ravel()) > 0), self.architecture.width
+        places = np.empty(len(weights.embedding), np.int64)
+        places[ids] = np.arange(len(ids))
+        places = places.take(rows[:, :-1]).ravel()
         found = Weights(
             query=_outer_sum(latest, to_queries),
-            key=_outer_sum(inputs, to_keys),
-            value=_outer_sum(inputs, to_values),
-            output=_outer_sum(latest + attended, error),
-            bias=error.sum(axis=0).sum(axis=0),
-            embedding=np.bincount(cells.take(rows[:, :-1], axis=0).ravel(), to_inputs.ravel()).reshape(-1, width),
+            value=_outer_sum(attended, to_states),
+            output=error @ states,
+            bias=error.sum(axis=1),
+            embedding=np.stack([np.bincount(places, column) for column in to_inputs.reshape(-1, width).T], axis=1),
         )
         return found, ids
 
@@ -171,6 +174,6 @@ class AttentionModel:
                 gradients, ids = self.gradients(weights, rows, scored)
                 for weight, square, gradient in zip(weights, squares, gradients):
                     part = ids if weight is weights.embedding else slice(None)
-                    square[part] += gradient**2
-                    weight[part] -= rate * gradient / np.sqrt(square[part])
+                    square[part] = accumulated = square[part] + gradient**2
+                    weight[part] -= rate * gradient / np.sqrt(accumulated)
         return parameters - self.parameters, seen
