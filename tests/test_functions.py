@@ -26,7 +26,23 @@ def test_only_one_whole_valid_object_is_read(spark):
     # These payloads are made up and broken on purpose.
     broken = [None, "", "text", "null", "7", '""', "[]", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}{"a":2}']
     broken += ['{"a":1},{"a":2}', '{"a":1}]}', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"b":"\\q","a":1}']
-    assert evaluate(spark, payloads.json_object("x", "struct<a:string>"), broken) == [None] * len(broken)
+    broken += ['{"a":1}],"x":[1', '{"a":1},{"closed":true}]}', '{"a":01.5}', '{"a":1.}', '{1.5:2}', '{"a":1.5.5}']
+    for kind in ("struct<a:string>", "struct<a:string,b:array<string>>"):
+        assert evaluate(spark, payloads.json_object("x", kind), broken) == [None] * len(broken)
+
+
+def test_bare_numbers_keep_their_digits(spark):
+    payload = r'{"a": 99999999999999.99 ,"b":"x\":1.50,\\","c":[-12.50,7,1E+400,12345678.90]}'
+    body = payloads.json_object("x", "struct<a:string,b:string,c:array<string>>")
+    expected = ("99999999999999.99", 'x":1.50,\\', ["-12.50", "7", "1E+400", "12345678.90"])
+    long_one = json.dumps({"c": ["\n"] * 50_000, "a": 0.5})
+    assert evaluate(spark, body, [payload, long_one]) == [expected, ("0.5", None, ["\n"] * 50_000)]
+
+
+def test_a_repeated_unknown_key_does_not_matter(spark):
+    body = payloads.json_object("x", "struct<page:struct<a:string>,common:struct<mid:string>,ts:string>")
+    repeating = ['{"x":1,"x":2,"page":7,"common":{"mid":"d"},"ts":5}', '{"page":[],"common":{"y":1,"y":1,"mid":7}}']
+    assert evaluate(spark, body, repeating) == [(None, ("d",), "5"), (None, ("7",), None)]
 
 
 def test_a_mistyped_field_spoils_nothing_else(spark):

@@ -1,14 +1,17 @@
 """Reading JSON message payloads."""
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.reuse import built_once
-from tillstream.schemas import struct_of
+from tillstream.functions.values import as_column
+from tillstream.schemas import Schema, struct_of
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -16,6 +19,16 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# The name of a frame's fields, which no payload can know and so imitate.
+_FRAME = f"f{secrets.token_hex(6)}"
+
+# Java patterns for a number with a fraction or an exponent: a quick test, and the next one outside of strings.
+_MAY_HAVE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
+
 
 def text_fields(names: Iterable[str]) -> str:
     """A struct type that reads the named fields as text, so that ``7`` and ``"7"`` come out alike."""
@@ -29,23 +42,54 @@ def json_object(payload: Column | str, struct_type: str) -> Column:
     A field of the wrong shape is null and spoils nothing else. ``from_json`` alone cannot promise that: it
     ignores text after the first value and reports a cut-off payload and a mistyped field alike. So the
     payload is read inside a frame whose end must be reached, and the rare payloads that ``from_json``
-    complains about are settled by the slower variant parser.
+    complains about are settled by the slower variant parser, or field by field if they repeat a key. Bare
+    fractions are quoted beforehand, as they would otherwise pass through a double and lose digits.
 
     The result is a one-row generator: use it as a whole column of a ``select``. Filters cannot be pushed
     through a generator, so a payload is parsed once however many of its fields are tested later.
     """
-    frame_type = f"struct<items:array<{struct_type}>,closed:boolean,unparsed:string>"
+    fields = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(struct_type)}
+
+    def frame_type(kinds: Schema) -> str:
+        return f"struct<{_FRAME}:array<{struct_of({**kinds, _FRAME: 'boolean'})}>,unparsed:string>"
+
+    def content(frame: Column) -> Column:
+        items = frame[_FRAME]
+        return F.when((F.size(items) == 2) & F.get(items, 1)[_FRAME], items[0].dropFields(_FRAME))
+
+    def one_by_one(texts: Column) -> Column:
+        read = (_field_from(texts[name], kind).alias(name) for name, kind in fields.items())
+        return F.when(texts.isNotNull(), F.struct(*read))
 
     def settle(frame: Column) -> Column:
-        reread = F.try_variant_get(F.try_parse_json(frame["unparsed"]), "$", frame_type)
-        return F.when(frame["unparsed"].isNull(), frame).otherwise(reread)
+        text = frame["unparsed"]
+        if set(fields.values()) == {"string"}:
+            # Anything can be read as text, so only a broken payload draws a complaint.
+            return F.when(text.isNull(), content(frame))
+        shallow = F.from_json(text, frame_type(dict.fromkeys(fields, "string")), _STRICT_JSON)
+        again = F.coalesce(_bind(_leniently(text, frame_type(fields)), content), _bind(shallow, content, one_by_one))
+        return F.when(text.isNull(), content(frame)).otherwise(again)
+
+    text = as_column(payload)
+    exact = F.when(text.rlike(_MAY_HAVE_FRACTION), F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')).otherwise(text)
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), exact, F.lit(f',{{"{_FRAME}":true}}]}}'))
+    return F.explode(F.transform(F.array(F.from_json(framed, frame_type(fields), _STRICT_JSON)), settle))
+
+
+def _leniently(text: Column, kind: str) -> Column:
+    return F.try_variant_get(F.try_parse_json(text), "$", kind)
+
+
+def _field_from(text: Column, kind: str) -> Column:
+    if kind == "string":
+        return text
+    has_shape = text.startswith("[" if kind.startswith("array") else "{")
+    return F.when(has_shape, F.coalesce(_leniently(text, kind), F.from_json(text, kind)))
 
-    def only_item(frame: Column) -> Column:
-        return F.when(frame["closed"] & (F.size(frame["items"]) == 1), frame["items"][0])
 
-    framed = F.concat(F.lit('{"items":['), payload, F.lit('],"closed":true}'))
-    frames = F.array(F.from_json(framed, frame_type, _STRICT_JSON))
-    return F.explode(F.transform(F.transform(frames, settle), only_item))
+def _bind(value: Column, *steps: Callable[[Column], Column]) -> Column:
+    """Apply the steps in turn, computing the input of each just once."""
+    return reduce(F.transform, steps, F.array(value))[0]
 
 
 @built_once
