@@ -52,8 +52,10 @@ def test_rank_of_overlapping_large_baskets_islands_and_loners(spark):
 
 def test_rank_without_broadcasts(spark):
     lines = [(1, 1), (1, 2), (1, 3), (2, 3), (2, 4), (3, 3), (3, 4)]
-    ranked = copurchase_rank(table(spark, "order_id long, sku_id long", lines), max_broadcast_products=0)
-    assert_is_page_rank(ranked, lines)
+    lines += [(order, sku) for order, first in ((5, 4), (6, 4), (7, 300)) for sku in range(first, first + 600)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_is_page_rank(copurchase_rank(table(session, "order_id long, sku_id long", lines)), lines)
 
 
 def test_rank_of_the_sample_shop(spark, sample_dir):
@@ -81,10 +83,17 @@ def test_payment_chances_equal_walking_the_chain(spark, odd_dir):
     assert values(predictions.payment_probabilities(spark, odd_dir)) == expected
 
 
-@pytest.mark.parametrize("max_direct_pages", [0, 100])
-def test_a_closed_loop_never_pays(spark, max_direct_pages):
+def test_a_closed_loop_never_pays(spark):
     moves = [(None, "home"), (None, "home"), ("home", "cart"), ("cart", "payment"), ("a", "b"), ("b", "a")]
     views = [view("d", after(seconds=at), last_page_id=last, page_id=page) for at, (last, page) in enumerate(moves)]
     log = events(records(spark, *((after(), body) for body in views)), "ch", "page_id")
-    chances = values(payment_probabilities(log, max_direct_pages=max_direct_pages), "page_id", "payment_probability")
+    chances = values(payment_probabilities(log), "page_id", "payment_probability")
     assert chances == [("a", 0), ("b", 0), ("cart", 1), ("home", 0.5), ("payment", 1)]
+
+
+def test_a_long_chain_and_a_loop_that_rarely_ends_both_pay(spark):
+    pages = [*map(str, range(1200)), *["loop"] * 500, "payment"]
+    moves = enumerate(zip([None, *pages], pages))
+    views = [view("d", after(seconds=at), last_page_id=last, page_id=page) for at, (last, page) in moves]
+    log = events(records(spark, *((after(), body) for body in views)), "ch", "page_id")
+    assert values(payment_probabilities(log), "payment_probability") == [(pytest.approx(1, abs=1e-10),)] * 1202

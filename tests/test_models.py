@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import after, records, table, values, view
 from tests.compare import assert_same_rows, sql_rows
-from tillstream.models import anomalies, forecast, gender, segments
+from tillstream.models import anomalies, forecast, gender, recommend, segments
 from tillstream.models.returning import ReturnModel
 from tillstream.operators.app_log import entries, events
 from tillstream.plans import activity_sql, predictions
@@ -151,6 +151,14 @@ def test_recommendations_are_new_complete_and_useful(spark, odd_dir, sample_dir,
     assert shop == "odd" or hits >= 0.9 * best_seller_hits
 
 
+def test_long_tail_purchases_steer_the_recommendations(spark):
+    bought = [(user, sku) for user in range(10, 60) for sku in range(100, 130)]
+    bought += [(user, sku + 2 * (user % 2)) for user in range(60, 70) for sku in (1, 2)] + [(1, 1), (2, 3)]
+    lines = table(spark, "user_id long, sku_id long", bought).withColumn("ordered_at", F.lit(after()))
+    best = recommend.Recommender.fit(recommend.purchases_of(lines)).recommend(2).where("user_id < 10")
+    assert values(best, "user_id", "rank_no", "sku_id") == [(1, 1, 2), (1, 2, 100), (2, 1, 4), (2, 2, 100)]
+
+
 def test_a_bot_and_a_shared_id_stand_out(spark, tmp_path):
     pick = random.Random(2).randrange
     views = [

@@ -19,36 +19,33 @@ FOLDS = 6
 
 _GENDERS = ("M", "F")
 
-# Words are hashed to this many slots, so the broadcast weights have at most this many rows per fold.
-_WORD_SLOTS = 2**16
-
 # A word's gender split is pulled toward the overall one with the weight of this many buyers.
 _PRIOR_BUYERS = 20
 
 
 def _buyer_words(order_lines: DataFrame, users: DataFrame, folds: int) -> DataFrame:
-    """Each buyer's distinct word slots, with their label and fold. An untitled line counts as one word."""
+    """Each buyer's distinct words, with their label and fold. An untitled line counts as one word."""
     labels = users.where(F.col("gender").isin(*_GENDERS)).selectExpr("id AS user_id", "gender AS known_gender")
     return (
         order_lines.dropna(subset="user_id")
-        .select("user_id", F.explode_outer(tokens("sku_name")).alias("token"))
-        .select("user_id", hash_bucket("token", _WORD_SLOTS).alias("slot"))
+        .select("user_id", F.explode_outer(tokens("sku_name")).alias("word"))
+        .fillna("", "word")
         .distinct()
         .groupBy("user_id")
-        .agg(F.collect_list("slot").alias("slots"), hash_bucket("user_id", folds).alias("fold"))
+        .agg(F.collect_list("word").alias("words"), hash_bucket("user_id", folds).alias("fold"))
         .join(labels, "user_id", "left")
     )
 
 
 def _word_weights(buyers: DataFrame, folds: int) -> DataFrame:
-    """Per slot and fold, the log odds ratio for 'M' without that fold, and without the one before it too."""
+    """Per word and fold, the log odds ratio for 'M' without that fold, and without the one before it too."""
 
     def by_fold(gender: str, figure: str) -> Column:
         return F.array(*(F.expr(figure.format(fold=fold)) for fold in range(folds))).alias(gender)
 
-    # Columns M and F list, fold by fold, the buyers of that gender who have the slot.
+    # Columns M and F list, fold by fold, the buyers of that gender who have the word.
     tallies = (by_fold(gender, f"count_if(known_gender = '{gender}' AND fold = {{fold}})") for gender in _GENDERS)
-    counts = materialise(buyers.withColumn("slot", F.explode("slots")).groupBy("slot").agg(*tallies))
+    counts = materialise(buyers.withColumn("word", F.explode("words")).groupBy("word").agg(*tallies))
     totals = counts.agg(*(by_fold(gender, f"coalesce(sum({gender}[{{fold}}]), 0D)") for gender in _GENDERS)).first()
 
     def weight(*left_out: Column) -> Column:
@@ -62,7 +59,7 @@ def _word_weights(buyers: DataFrame, folds: int) -> DataFrame:
 
     fold = F.col("fold")
     return counts.withColumn("fold", F.explode(F.lit(list(range(folds))))).select(
-        "slot", "fold", weight(fold).alias("weight"), weight(fold, F.pmod(fold - 1, folds)).alias("trial_weight")
+        "word", "fold", weight(fold).alias("weight"), weight(fold, F.pmod(fold - 1, folds)).alias("trial_weight")
     )
 
 
@@ -86,8 +83,8 @@ def estimate_gender(order_lines: DataFrame, users: DataFrame, folds: int = FOLDS
         return or_zero(F.sum(weight)) / F.sqrt(F.count("*"))
 
     scored = materialise(
-        buyers.withColumn("slot", F.explode_outer("slots"))
-        .join(F.broadcast(_word_weights(buyers, folds)), ["slot", "fold"], "left")
+        buyers.withColumn("word", F.explode_outer("words"))
+        .join(_word_weights(buyers, folds), ["word", "fold"], "left")
         .groupBy("user_id", "known_gender", "fold")
         .agg(evidence("weight").alias("score"), evidence("trial_weight").alias("trial_score"))
     )

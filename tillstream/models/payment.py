@@ -1,6 +1,5 @@
 """The chance of going on to pay from each page: an absorbing Markov chain per channel."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +11,13 @@ from tillstream.runtime import materialise
 
 GOAL_PAGE = "payment"
 
-# A channel with up to this many pages is solved exactly in one task, from at most its square of moves.
-MAX_DIRECT_PAGES = 1000
+_PAGE = ["ch", "page_id"]
+_TOLERANCE = 1e-13
+# Counts are 64-bit, so a walk that can end at all has done so long before it is this many doublings long.
+_MOST_DOUBLINGS = 100
 
-_RESULT = "ch string, page_id string, view_count bigint, payment_probability double"
 
-
-def payment_probabilities(
-    events: DataFrame, goal: str = GOAL_PAGE, max_direct_pages: int = MAX_DIRECT_PAGES
-) -> DataFrame:
+def payment_probabilities(events: DataFrame, goal: str = GOAL_PAGE) -> DataFrame:
     """Per channel and page: its views, and the chance of ever reaching ``goal`` from it.
 
     A visitor follows each observed move in proportion to its count, out of the page's views or of all its
@@ -31,61 +28,28 @@ def payment_probabilities(
         .groupBy(or_label("ch", NO_SEGMENT).alias("ch"), "last_page_id", "page_id")
         .agg(F.count("*").alias("views"))
     )
-    pages = moves.groupBy("ch").agg(F.count_distinct("page_id").alias("pages"))
-    large = pages.where(F.col("pages") > max_direct_pages).select("ch")
-    if large.isEmpty():
-        return _solve_directly(moves, goal)
-    return _solve_directly(look_up(moves, large, ["ch"], "left_anti"), goal).unionByName(
-        _solve_by_iteration(look_up(moves, large, ["ch"], "left_semi"), goal)
-    )
-
-
-def _solve_directly(moves: DataFrame, goal: str) -> DataFrame:
-    # Defined here so that it is shipped by value and executors need not have this package installed.
-    def solve(channel):
-        pages = channel.groupby(["ch", "page_id"], as_index=False).agg(view_count=("views", "sum"))
-        number = {page: at for at, page in enumerate(pages["page_id"])}
-        known = channel[channel["last_page_id"].isin(number)]
-        counts = np.zeros((len(pages), len(pages)))
-        sources, targets = (known[end].map(number).to_numpy(int) for end in ("last_page_id", "page_id"))
-        counts[sources, targets] = known["views"]
-        chance = counts / np.maximum(pages["view_count"].to_numpy(), counts.sum(axis=1))[:, None]
-
-        is_goal = (pages["page_id"] == goal).to_numpy()
-        leads_there, frontier = is_goal.copy(), is_goal
-        while frontier.any():
-            frontier = chance[:, frontier].any(axis=1) & ~leads_there
-            leads_there |= frontier
-        undecided = leads_there & ~is_goal
-        probability = is_goal.astype(float)
-        probability[undecided] = np.linalg.solve(
-            np.eye(undecided.sum()) - chance[np.ix_(undecided, undecided)], chance[undecided] @ is_goal
-        )
-        return pages.assign(payment_probability=probability.clip(0, 1))
-
-    return moves.groupBy("ch").applyInPandas(solve, _RESULT)
-
-
-def _solve_by_iteration(moves: DataFrame, goal: str, tolerance: float = 1e-12) -> DataFrame:
-    """Pass the chances back along the moves until none of them grows any more."""
-    page = ["ch", "page_id"]
-    pages = moves.groupBy(*page).agg(F.sum("views").alias("view_count"))
-    outgoing = moves.selectExpr("ch", "last_page_id AS page_id", "page_id AS next_page", "views")
-    exits = outgoing.groupBy(*page).agg(F.sum("views").alias("moved")).join(pages, page)
-    edges = materialise(
-        look_up(outgoing, exits, page).select(
-            *page, "next_page", (F.col("views") / F.greatest("view_count", "moved")).alias("chance")
-        )
-    )
-    at_goal = F.when(F.col("page_id") == goal, 1.0)
-    state = materialise(pages.withColumn("reach", or_zero(at_goal)))
-    while True:
-        onward = (
-            edges.join(state.selectExpr("ch", "page_id AS next_page", "reach"), ["ch", "next_page"])
-            .groupBy(*page)
-            .agg(F.sum(F.col("chance") * F.col("reach")).alias("onward"))
+    pages = moves.groupBy(*_PAGE).agg(F.sum("views").alias("view_count"))
+    outgoing = moves.selectExpr("ch", "last_page_id AS page_id", "page_id AS end", "views")
+    exits = outgoing.groupBy(*_PAGE).agg(F.sum("views").alias("moved")).join(pages, _PAGE)
+    chance = (F.col("views") / F.greatest("view_count", "moved")).alias("chance")
+    steps = look_up(outgoing, exits, _PAGE).where(F.col("page_id") != goal).select(*_PAGE, "end", chance)
+    probability = F.when(F.col("page_id") == goal, 1.0).otherwise(F.least(or_zero("chance"), F.lit(1.0)))
+    reached = pages.join(_ever_reaching(steps, goal), _PAGE, "left")
+    return reached.select(*_PAGE, "view_count", probability.alias("payment_probability"))
+
+
+def _ever_reaching(walks: DataFrame, goal: str) -> DataFrame:
+    """Square the table of moves, which doubles the length of its walks, until no more of them reach the goal."""
+    walks, has_arrived = materialise(walks), F.col("end") == goal
+    for _ in range(_MOST_DOUBLINGS):
+        onward = walks.selectExpr("ch", "page_id AS via", "end", "chance AS onward")
+        longer = walks.selectExpr(*_PAGE, "end AS via", "chance").join(onward, ["ch", "via"])
+        walks = materialise(
+            longer.selectExpr(*_PAGE, "end", "chance * onward AS chance", "chance * onward AS gain")
+            .union(walks.where(has_arrived).select(*_PAGE, "end", "chance", F.lit(0.0)))
+            .groupBy(*_PAGE, "end")
+            .agg(F.sum("chance").alias("chance"), F.sum("gain").alias("gain"))
         )
-        updates = {"before": F.col("reach"), "reach": F.coalesce(at_goal, or_zero("onward"))}
-        state = materialise(state.join(onward, page, "left").withColumns(updates).drop("onward"))
-        if state.where(F.col("reach") > F.col("before") * (1 + tolerance)).isEmpty():
-            return state.select(*page, "view_count", F.col("reach").alias("payment_probability"))
+        if not walks.where(has_arrived & (F.col("gain") > _TOLERANCE * F.col("chance"))).count():
+            return walks.where(has_arrived)
+    raise RuntimeError(f"the chances did not settle in {_MOST_DOUBLINGS} doublings")

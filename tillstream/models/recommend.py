@@ -1,8 +1,8 @@
-"""Recommending products that a buyer has not bought yet: "buyers of your favourite also bought".
+"""Recommending products that a buyer has not bought yet: "buyers of your products also bought".
 
-The best-selling products serve as landmarks of taste, being the ones with enough buyers to learn from. Each
-landmark ranks the whole catalogue by what its buyers bought, and a buyer follows the ranking of the landmark
-they ordered most often. The work is linear in the purchases, and no product is ruled out beforehand.
+Two products are *companions* whenever a buyer bought them within a few purchases of each other. Each product
+predicts the others by its companions, smoothed toward overall popularity, and a buyer's score for a product is
+the mean of these predictions over everything they own. The work is linear in the purchases, even for a reseller.
 """
 
 from dataclasses import dataclass
@@ -10,77 +10,62 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.values import or_zero
+from tillstream.operators.joins import look_up
 from tillstream.operators.ranking import number_rows, top_per_group
 from tillstream.runtime import materialise
 
 RECOMMENDATIONS = 10
-LANDMARKS = 16
 
-# A landmark's ranking starts from overall popularity with the weight of this many purchases.
-_PRIOR_PURCHASES = 300
-
-# Landmarks are the tastes from 1 on. Everyone also shares this one, which ranks by overall popularity.
-_COMMON_TASTE = 0
+# A product's prediction starts from overall popularity with the weight of this many companions.
+_PRIOR_COMPANIONS = 100
 
 
 def purchases_of(order_lines: DataFrame) -> DataFrame:
-    """Each distinct (``user_id``, ``sku_id``) with the number of ``times`` it was ordered."""
-    pairs = order_lines.select("user_id", "sku_id").dropna()
-    return pairs.groupBy("user_id", "sku_id").agg(F.count("*").alias("times"))
-
-
-def _tastes_of_buyers(purchases: DataFrame, landmarks: list[int]) -> DataFrame:
-    """Per buyer: how many products they have ``owned``, all the ``tastes`` they share, and their main ``taste``."""
-    taste = F.array_position(F.lit(landmarks).cast("array<bigint>"), F.col("sku_id")).cast("int")
-    liking = F.when(taste > 0, F.struct("times", taste.alias("taste")))
-    return purchases.groupBy("user_id").agg(
-        F.count("*").alias("owned"),
-        F.array_append(F.collect_list(liking["taste"]), _COMMON_TASTE).alias("tastes"),
-        F.coalesce(F.max(liking)["taste"], F.lit(_COMMON_TASTE)).alias("taste"),
-    )
-
-
-def _rank_catalogue(purchases: DataFrame, products: DataFrame, buyers: DataFrame, tastes: int) -> DataFrame:
-    """Every product's ``share`` of each taste's purchases, and its ``place`` by that share, from 1."""
-    members = buyers.select("user_id", "owned", F.explode("tastes").alias("taste"))
-    volumes = dict(members.groupBy("taste").sum("owned").collect())
-    bought = purchases.join(members, "user_id").groupBy("taste", "sku_id").count()
-    volume = F.lit([volumes.get(taste, 0) for taste in range(tastes)])[F.col("taste")]
-    prior = _PRIOR_PURCHASES * F.col("buyers") / volumes.get(_COMMON_TASTE, 1)
-    shares = (
-        products.withColumn("taste", F.explode(F.lit(list(range(tastes)))))
-        .join(bought, ["taste", "sku_id"], "left")
-        .select("taste", "sku_id", ((or_zero("count") + prior) / (volume + _PRIOR_PURCHASES)).alias("share"))
-    )
-    ranked, total = number_rows(shares, ["taste", F.desc("share"), "sku_id"], "place")
-    return ranked.withColumn("place", F.col("place") - F.col("taste").cast("bigint") * (total // tastes))
+    """Each distinct (``user_id``, ``sku_id``) with the time it was ``first_ordered``."""
+    pairs = order_lines.dropna(subset=["user_id", "sku_id"])
+    return pairs.groupBy("user_id", "sku_id").agg(F.min("ordered_at").alias("first_ordered"))
+
+
+def _companions(purchases: DataFrame, reach: int) -> DataFrame:
+    """How often each ``sku_id`` lies within ``reach`` of an ``owned`` one among a buyer's numbered purchases."""
+    steps = F.explode(F.sequence(F.col("step") + 1, F.col("step") + reach)).alias("step")
+    pairs = purchases.select("user_id", F.col("sku_id").alias("earlier"), steps).join(purchases, ["user_id", "step"])
+    both_ways = pairs.selectExpr("stack(2, earlier, sku_id, sku_id, earlier) AS (owned, sku_id)")
+    return both_ways.groupBy("owned", "sku_id").count()
 
 
 @dataclass(frozen=True)
 class Recommender:
+    """A score is the buyer's ``openness`` times the product's ``share``, plus the mean ``pull`` of their products."""
+
     purchases: DataFrame
     buyers: DataFrame
-    rankings: DataFrame
+    products: DataFrame
+    pulls: DataFrame
 
     @classmethod
-    def fit(cls, purchases: DataFrame, landmarks: int = LANDMARKS) -> "Recommender":
-        purchases = materialise(purchases)
-        products = purchases.groupBy("sku_id").agg(F.count("*").alias("buyers"))
-        best = [row.sku_id for row in products.orderBy(F.desc("buyers"), "sku_id").take(landmarks)]
-        buyers = materialise(_tastes_of_buyers(purchases, best))
-        return cls(purchases, buyers, _rank_catalogue(purchases, products, buyers, len(best) + 1))
+    def fit(cls, purchases: DataFrame, reach: int = 10, neighbours: int = 50) -> "Recommender":
+        """Companions are at most ``reach`` purchases apart, and each product pulls its ``neighbours`` closest."""
+        purchases, total = number_rows(purchases, ["user_id", "first_ordered", "sku_id"], "step")
+        shares = purchases.groupBy("sku_id").agg((F.count("*") / total).alias("share"))
+        products, _ = number_rows(shares, [F.desc("share"), "sku_id"], "place")
+        companions = materialise(_companions(purchases, reach))
+        evidence = companions.groupBy("owned").agg((F.sum("count") + _PRIOR_COMPANIONS).alias("evidence"))
+        closest = top_per_group(companions, ["owned"], [F.desc("count"), "sku_id"], neighbours)
+        pulls = closest.join(evidence, "owned").selectExpr("owned", "sku_id", "count / evidence AS pull")
+        owning = look_up(purchases.withColumnRenamed("sku_id", "owned"), evidence, ["owned"], "left")
+        openness = F.avg(F.coalesce(_PRIOR_COMPANIONS / F.col("evidence"), F.lit(1.0))).alias("openness")
+        buyers = materialise(owning.groupBy("user_id").agg(F.count("*").alias("owns"), openness))
+        return cls(purchases, buyers, products, pulls)
 
     def recommend(self, size: int = RECOMMENDATIONS) -> DataFrame:
-        """Each buyer's ``size`` best products among those they have not bought.
-
-        ``score`` is the chance of the product turning up if the buyer buys as much again as so far.
-        """
-        return self._best_unowned(self.buyers, size)
+        """Each buyer's ``size`` best products among those they have not bought."""
+        pulled = self.purchases.selectExpr("user_id", "sku_id AS owned").join(self.pulls, "owned").drop("owned")
+        return self._best_unowned(self._popular(size).unionByName(pulled), size)
 
     def best_sellers(self, size: int = RECOMMENDATIONS) -> DataFrame:
         """The yardstick: for each buyer the most widely bought products that they have not bought."""
-        return self._best_unowned(self.buyers.withColumn("taste", F.lit(_COMMON_TASTE)), size)
+        return self._best_unowned(self._popular(size), size)
 
     def hit_rate(self, recommended: DataFrame, later_purchases: DataFrame) -> float | None:
         """Among known buyers who buy again, the share who buy something that was recommended to them."""
@@ -91,13 +76,19 @@ class Recommender:
         )
         return hits.join(self.buyers, "user_id", "left_semi").agg(F.avg("hit")).first()[0]
 
-    def _best_unowned(self, buyers: DataFrame, size: int) -> DataFrame:
-        # Of a ranking's first ``owned + size`` places at most ``owned`` are taken, so these suffice exactly.
-        places = F.explode(F.sequence(F.lit(1), F.col("owned") + size)).alias("place")
-        open_places = (
-            buyers.select("user_id", "owned", "taste", places)
-            .join(self.rankings, ["taste", "place"])
+    def _popular(self, size: int) -> DataFrame:
+        # Of the first ``owns + size`` best sellers at most ``owns`` are taken, so no other can win without a pull.
+        places = self.buyers.select("user_id", F.explode(F.sequence(F.lit(1), F.col("owns") + size)).alias("place"))
+        return places.join(self.products, "place").select("user_id", "sku_id", F.lit(0.0).alias("pull"))
+
+    def _best_unowned(self, candidates: DataFrame, size: int) -> DataFrame:
+        scored = (
+            candidates.groupBy("user_id", "sku_id")
+            .agg(F.sum("pull").alias("pull"))
             .join(self.purchases, ["user_id", "sku_id"], "left_anti")
+            .join(self.products, "sku_id")
+            .join(self.buyers, "user_id")
+            .selectExpr("user_id", "sku_id", "openness * share + pull / owns AS score")
         )
-        score = (1 - (1 - F.col("share")) ** F.col("owned")).alias("score")
-        return top_per_group(open_places, ["user_id"], ["place"], size).select("user_id", "rank_no", "sku_id", score)
+        best = top_per_group(scored, ["user_id"], [F.desc("score"), "sku_id"], size)
+        return best.select("user_id", "rank_no", "sku_id", "score")

@@ -36,13 +36,16 @@ def frequent_sets(
         .groupBy("rest")
         .agg(F.count("*").alias("orders"), F.array().cast("array<bigint>").alias("stem"))
     )
-    levels = []
+    levels, tasks = [], int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for _ in range(2, max_size + 1):
-        branches = branches.select("*", F.posexplode("rest").alias("at", "sku_id")).select(
+        grown = branches.select("*", F.posexplode("rest").alias("at", "sku_id")).select(
             F.array_append("stem", F.col("sku_id")).alias("stem"),
             F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
             "orders",
         )
+        # The branches of one large basket go to many tasks, which a fixed number keeps from being coalesced.
+        spread = grown.where(F.size("rest") > 0).repartition(tasks, "stem", "rest")
+        branches = materialise(spread.groupBy("stem", "rest").agg(F.sum("orders").alias("orders")))
         level = materialise(
             branches.withColumn("sku_id", F.explode("rest"))
             .groupBy("stem", "sku_id")

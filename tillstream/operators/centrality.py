@@ -1,73 +1,71 @@
 """PageRank of products in the graph of things bought together.
 
-Two products are linked with the weight of the number of orders that hold both. The links are never listed:
-an order of a thousand products would have a million. Everything is computed from (order, product) rows.
+Two products are linked with the weight of the number of orders that hold both. An order of a thousand products
+has a million links, so the scores are computed from (order, product) rows, and the neighbours from bitmaps.
 """
 
-from collections.abc import Callable
-from functools import partial
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import or_zero
 from tillstream.operators.baskets import basket_items
 from tillstream.operators.joins import look_up
 from tillstream.operators.ranking import number_rows
-from tillstream.runtime import cached, materialise
+from tillstream.runtime import materialise
 
 DAMPING = 0.85
 
-# Up to this many products, one number per product is broadcast and any basket fits in a task.
-MAX_BROADCAST_PRODUCTS = 2_000_000
 _MAX_PASSES = 500
+# A basket is compared with its own bitmap in lots of this many products.
+_LOT_PRODUCTS = 256
 
 
-def copurchase_rank(
-    lines: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = 1e-8,
-    max_broadcast_products: int = MAX_BROADCAST_PRODUCTS,
-) -> DataFrame:
+def copurchase_rank(lines: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8) -> DataFrame:
     """Each product that shares an order with another: its ``neighbours`` and its PageRank ``score``.
 
     Every score is within ``tolerance`` of the exact one, relatively.
     """
     items = materialise(basket_items(lines))
-    sizes = items.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    items = look_up(items, sizes, ["order_id"])
+    items = items.join(materialise(_distinct_baskets(items)), "order_id")
     products = items.groupBy("sku_id").agg(
-        F.count("*").alias("orders"),
-        F.sum(F.col("size") - 1).alias("weight"),
+        F.sum("copies").alias("orders"),
+        F.sum(F.col("copies") * (F.col("size") - 1)).alias("weight"),
         F.max(F.struct("size", "order_id")).alias("home"),
     )
     products, product_count = number_rows(products, ["home", "sku_id"], "product")
     if not product_count:
         return products.selectExpr("sku_id", "weight AS neighbours", "double(weight) AS score")
-    items = materialise(
-        items.join(products, "sku_id").selectExpr("order_id", "product", "order_id = home.order_id AS is_home")
-    )
-    if product_count <= max_broadcast_products:
-        with cached(items.drop("is_home").repartition("order_id").sortWithinPartitions("order_id")) as by_order:
-            scores = _solve(products, product_count, partial(_sums_in_place, by_order), damping, tolerance)
-    else:
-        scores = _solve(products, product_count, partial(_sums_by_shuffle, items), damping, tolerance)
+    numbered = items.join(products, "sku_id").withColumn("is_home", F.expr("order_id = home.order_id"))
+    items = materialise(numbered.select("order_id", "size", "copies", "product", "is_home"))
+    scores = _solve(items, products, product_count, damping, tolerance)
     return _neighbour_counts(items, products).join(scores, "product").select("sku_id", "neighbours", "score")
 
 
+def _distinct_baskets(items: DataFrame) -> DataFrame:
+    """One ``order_id`` for each set of two or more products, known by a 128-bit digest, with its ``copies``."""
+    digest = (F.bit_xor(F.xxhash64(F.lit(half), "sku_id")).alias(half) for half in ("low", "high"))
+    baskets = items.groupBy("order_id").agg(F.count("*").alias("size"), *digest).where("size > 1")
+    alike = baskets.groupBy("size", "low", "high")
+    return alike.agg(F.max("order_id").alias("order_id"), F.count("*").alias("copies")).drop("low", "high")
+
+
 def _neighbour_counts(items: DataFrame, products: DataFrame) -> DataFrame:
     """Exact numbers of distinct neighbours.
 
     A product's largest basket, its home, counts by its size alone. Its other baskets are united as bitmaps
     of 64 products a word, and only the bits that the home lacks are added. Products are numbered by home,
-    so the members of a large basket share few words.
+    so the members of a large basket share few words. A large basket's products are dealt into lots, since
+    adaptive execution cannot see that its output is large.
     """
-    words = items.groupBy("order_id", F.expr("product div 64").alias("word")).agg(
+    words = items.groupBy("order_id", "size", F.expr("product div 64").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, int(product % 64)))").alias("bits")
     )
+    lots = F.ceil(F.col("size") / _LOT_PRODUCTS)
     elsewhere = (
         items.where("NOT is_home")
-        .join(words, "order_id")
+        .select("order_id", "product", F.pmod(F.xxhash64("product"), lots).alias("lot"))
+        .repartition(items.sparkSession.sparkContext.defaultParallelism, "order_id", "lot")
+        .join(words.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1))), ["order_id", "lot"])
         .groupBy("product", "word")
         .agg(F.bit_or("bits").alias("met"))
         .join(products.select("product", "home.order_id"), "product")
@@ -81,25 +79,13 @@ def _neighbour_counts(items: DataFrame, products: DataFrame) -> DataFrame:
     return products.join(additions, "product", "left").select("product", "sku_id", neighbours.alias("neighbours"))
 
 
-def _sums_in_place(items: DataFrame, values: DataFrame) -> DataFrame:
-    """Each item with the sum of ``value`` over its basket, without moving items partitioned by order."""
-    basket_sum = F.sum("value").over(Window.partitionBy("order_id"))
-    return items.join(F.broadcast(values), "product").select("product", basket_sum.alias("basket_sum"))
-
-
-def _sums_by_shuffle(items: DataFrame, values: DataFrame) -> DataFrame:
-    """Each item with the sum of ``value`` over its basket, for catalogues and baskets of any size."""
-    sums = items.join(values, "product").groupBy("order_id").agg(F.sum("value").alias("basket_sum"))
+def _basket_sums(items: DataFrame, values: DataFrame) -> DataFrame:
+    """Each item with the sum of ``value`` over all copies of its basket."""
+    sums = items.join(values, "product").groupBy("order_id").agg(F.expr("sum(value * copies) AS basket_sum"))
     return look_up(items, sums, ["order_id"]).select("product", "basket_sum")
 
 
-def _solve(
-    products: DataFrame,
-    product_count: int,
-    basket_sums: Callable[[DataFrame], DataFrame],
-    damping: float,
-    tolerance: float,
-) -> DataFrame:
+def _solve(items: DataFrame, products: DataFrame, product_count: int, damping: float, tolerance: float) -> DataFrame:
     """Solve the PageRank equations by preconditioned conjugate gradients.
 
     With ``score = weight * y`` they read ``(weight - damping * links) y = teleport``, a symmetric positive
@@ -120,7 +106,7 @@ def _solve(
     carried = [F.sum(name).alias(name) for name in (*state.columns[1:], "basket_sum")]
     previous_norm = step = None
     for _ in range(_MAX_PASSES):
-        sums = basket_sums(state.select("product", scaled.alias("value")))
+        sums = _basket_sums(items, state.select("product", scaled.alias("value")))
         state = materialise(state.unionByName(sums, allowMissingColumns=True).groupBy("product").agg(*carried))
         norm, curvature, worst = state.agg(
             F.sum(residual * scaled), F.sum(applied * scaled), F.max(F.abs(residual))
