@@ -52,6 +52,12 @@ def data_files(folder: Path | str) -> set[Path]:
     return {file for file in Path(folder).rglob("*.parquet") if "_staging" not in file.parts}
 
 
+def spoil(*folders: Path | str) -> None:
+    """Plant a made-up, unreadable file in each existing folder, so that whatever opens the folder fails."""
+    for folder in folders:
+        Path(folder, "broken.parquet").write_text("not Parquet")
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
     return sorted(map(tuple, rows.select(*(columns or rows.columns)).collect()))

@@ -17,7 +17,7 @@ class Feeder:
         self._spark, self._job = spark, job
         self._folders = [folder / f"topic-{number}" for number in range(topics)]
         for topic in self._folders:
-            topic.mkdir()
+            topic.mkdir(parents=True)
         self._streams = [subscribe_folder(spark, str(topic)) for topic in self._folders]
         self.checkpoint = str(folder / "checkpoint")
 

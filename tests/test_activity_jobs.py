@@ -1,21 +1,17 @@
 """The app log's jobs, batch by batch."""
 
 import logging
-import threading
 
-import pytest
-
-from tests.builders import after, data_files, millis, records, values, view
+from tests.builders import after, data_files, millis, records, spoil, values, view
 from tests.feeding import Feeder
 from tillstream.operators.app_log import COMMON_FIELDS, entries
 from tillstream.operators.profiles import describe_profiles, profiles_of
-from tillstream.session import STATE_ON_DISK
 from tillstream.sinks.journals import quarantine
 from tillstream.sinks.visits import profile_table, rebuild_day, visit_table
 from tillstream.streaming.active_devices import ActiveDeviceJob, HourlyDevicesJob
 from tillstream.streaming.first_arrivals import FirstArrivalJob
 from tillstream.streaming.ingest import RecorderJob
-from tillstream.streaming.positions import Consumer
+from tillstream.streaming.positions import Consumer, GroupOffsets
 from tillstream.streaming.windows import OnlineDevicesJob, SessionJob
 
 
@@ -35,6 +31,7 @@ def test_the_earliest_entry_wins_across_batches_and_a_crash(spark, tmp_path, cap
     expected = [("2024-03-01", "a", "18"), ("2024-03-02", "a", "00"), ("2024-03-04", "b", "20")]
     assert values(job.read(spark), "dt", "mid", "hr") == expected
     assert values(quarantine(job.rejects).read(spark), "payload", "reason") == [('{"common"', "bad_json")]
+    assert values(job.entry_counts(spark), "batch_id", "entries") == [(0, 3), (1, 2)]
 
 
 def test_a_late_entry_moves_the_hour_and_the_newness(spark, tmp_path):
@@ -45,6 +42,9 @@ def test_a_late_entry_moves_the_hour_and_the_newness(spark, tmp_path):
     feeder.crash([(after(hours=2), view("a", after(days=-1))), (after(hours=2), view("b", after()))])
     feeder.resume()
     assert values(job.read(spark)) == [("2024-02-29", "12", 1, 1, 1), ("2024-03-01", "12", 2, 1, 2)]
+    spoil(tmp_path / "devices/dt=2024-03-01")
+    feeder.send([on_time("b", days=5), on_time("c", days=5)])
+    assert values(job.read(spark))[-1] == ("2024-03-06", "12", 2, 1, 2)
 
 
 def test_a_day_is_forgotten_only_after_more_than_a_day_of_silence(spark, tmp_path):
@@ -56,50 +56,41 @@ def test_a_day_is_forgotten_only_after_more_than_a_day_of_silence(spark, tmp_pat
     feeder.resume()
     assert values(job.read(spark), "ts") == [(millis(after(hours=-2)),), (millis(after()),)]
     feeder.send([on_time("b", days=9)])
-    assert values(job.remembered_days.receive(spark, 3), "dt") == [("2024-03-10",)]
+    assert values(job.remembered_days(spark), "dt") == [("2024-03-10",)]
 
 
-def test_windows_take_the_slowest_timely_event_and_count_the_untimely(spark, tmp_path, caplog):
-    job = OnlineDevicesJob(f"{tmp_path}/windows", max_disorder_seconds=0, state_partitions=2)
-    feeder = Feeder(spark, job, tmp_path)
-    feeder.send([(after(), view("fast", after(minutes=10)))])
-    feeder.send([(after(), view("fast", after(minutes=10), uid="7"))])
-    with caplog.at_level(logging.INFO, "tillstream"):
-        feeder.send([(after(), view("slow", after(minutes=-10))), (after(), view("off", after(seconds=-600.001)))])
-    starts = {minute: millis(after(minutes=minute)) for minute in (-15, -10, 5, 10)}
-    windows = [(start, 1, int(minute > 0)) for minute, start in starts.items()]
-    assert values(job.read(spark, feeder.checkpoint)) == windows
-    own_messages = [record.message for record in caplog.records if record.thread == threading.get_ident()]
-    assert own_messages == ["batch 2 timeliness: {'untimely_events': 1}"]
-    for hours in (1, 2):
-        feeder.send([on_time("later", hours=hours)])
-    assert values(job.read(spark)) == windows
-
-
-@pytest.mark.parametrize("state_settings", [{}, STATE_ON_DISK], ids=["heap", "disk"])
-def test_a_late_view_joins_two_sessions_and_closed_sessions_are_written(spark, tmp_path, state_settings):
-    spark = spark.newSession()
-    for name, value in state_settings.items():
-        spark.conf.set(name, value)
-    job = SessionJob(f"{tmp_path}/sessions", state_partitions=2)
+def test_windows_take_every_timely_event_and_outlast_a_new_checkpoint(spark, tmp_path):
+    job = OnlineDevicesJob(f"{tmp_path}/windows")
+    feeder, successor = Feeder(spark, job, tmp_path), Feeder(spark, job, tmp_path / "successor")
+    feeder.send([(after(), view("fast", after(minutes=10))), on_time("much later", days=9)])
+    successor.send([(after(), view("fast", after(minutes=10), uid="7"))])
+    successor.crash([(after(), view("slow", after(minutes=-10))), (after(), view("off", after(seconds=-600.001)))])
+    successor.resume()
+    minutes = (-15, -10, 5, 10, 9 * 1440 - 5, 9 * 1440)
+    assert values(job.read(spark)) == [(millis(after(minutes=at)), 1, int(at in (5, 10))) for at in minutes]
+    assert values(job.untimely_events(spark), "mid") == [("off",)]
+
+
+def test_a_late_view_joins_two_sessions_across_midnight(spark, tmp_path):
+    job = SessionJob(f"{tmp_path}/sessions")
     feeder = Feeder(spark, job, tmp_path)
-    feeder.send([on_time("a"), on_time("a", hours=1)])
-    assert job.read(spark, feeder.checkpoint).count() == 2 and job.read(spark).isEmpty()
-    feeder.send([(after(hours=20), view("a", after(minutes=30), page_id="payment")), on_time("b", days=4)])
-    feeder.crash([on_time("b", days=5)])
+    feeder.send([on_time("a", hours=11.5), on_time("a", hours=12.5), on_time("b", days=4)])
+    assert job.read(spark).count() == 3
+    spoil(tmp_path / "sessions/views/dt=2024-03-05")
+    feeder.crash([(after(hours=30), view("a", after(hours=12), page_id="payment")), on_time("b", days=5)])
     feeder.resume()
-    assert values(job.read(spark)) == [("a", millis(after()), millis(after(hours=1)), 3, True)]
-    assert values(job.read(spark, feeder.checkpoint), "mid") == [("a",), ("b",), ("b",)]
+    assert values(job.read(spark))[0] == ("a", millis(after(hours=11.5)), millis(after(hours=12.5)), 3, True)
+    assert values(job.read(spark), "mid") == [("a",), ("b",), ("b",)]
 
 
 def test_a_consumer_pins_its_start_once_and_publishes_its_progress(spark, tmp_path):
     recorder = RecorderJob(f"{tmp_path}/records")
-    consumer = Consumer(recorder, f"{tmp_path}/offsets")
+    consumer = Consumer(recorder, GroupOffsets(f"{tmp_path}/offsets", "group"))
     consumer.pin_start(records(spark, (after(), "backlog")))
     consumer.pin_start(records(spark, (after(days=9), "arrived while the job was down")))
     Feeder(spark, consumer, tmp_path).send([(after(), "backlog"), (after(hours=1), "new")])
     assert values(recorder.read(spark), "payload") == [("new",)]
-    assert values(consumer.next_offsets(spark)) == [("topic", 0, millis(after(hours=1)) + 2)]
+    assert values(consumer.offsets.read(spark)) == [("group", "topic", 0, millis(after(hours=1)) + 2)]
 
 
 def test_rebuilding_a_day_replaces_it_and_touches_no_other(spark, tmp_path):

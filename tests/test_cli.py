@@ -5,6 +5,7 @@ import shutil
 
 import pytest
 
+from tests.builders import after, records, values
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tillstream.cli import main
 from tillstream.operators import dashboard, search, shares
@@ -58,6 +59,15 @@ def test_taking_over_from_saved_offsets(spark, run, topic, odd_dir, tmp_path):
     assert_matches_sql(visits, odd_dir, live_activity_sql.RESUMED_ACTIVE_DEVICES)
 
 
+def test_a_successor_resumes_from_the_offsets_that_a_job_published(spark, run, tmp_path):
+    take_over = f"--take-over {tmp_path}/first-checkpoint-offsets recorders"
+    for hour, (name, options) in enumerate({"first": "--group recorders", "second": take_over}.items()):
+        records(spark, (after(hours=hour), name)).write.mode("append").parquet(f"{tmp_path}/topic")
+        locations = f"--output {tmp_path}/{name} --checkpoint {tmp_path}/{name}-checkpoint"
+        run(f"record --once --source {tmp_path}/topic {locations} {options}")
+        assert values(spark.read.parquet(f"{tmp_path}/{name}"), "payload") == [(name,)]
+
+
 def test_from_snapshot_and_changes_to_the_wide_table(spark, run, odd_dir, tmp_path):
     topics, dimensions = f"{tmp_path}/topics", f"--dimensions {tmp_path}/dimensions"
     run(f"bootstrap --data {odd_dir} --tables user_info base_province --topics {topics} --topic changes")

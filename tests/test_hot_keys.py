@@ -7,14 +7,23 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import NOON, table, values
+from tests.builders import NOON, after, records, table, values
 from tests.compare import assert_same_rows
+from tillstream.functions.keys import position_in
 from tillstream.operators import pairing
 from tillstream.operators.joins import join_spread, look_up, salted_join
 from tillstream.operators.ranking import number_rows, top_per_group
-from tillstream.operators.timelines import along_timeline, count_before, first_after, last_before
+from tillstream.operators.timelines import (
+    along_timeline,
+    chunk_ms_for,
+    count_before,
+    first_after,
+    in_arrival_order,
+    last_before,
+)
 from tillstream.runtime import settings_applied
 from tillstream.schemas import POSITION
+from tillstream.sinks.journals import arrival_span
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -49,6 +58,16 @@ def test_timeline_spreads_a_single_key_over_the_tasks(spark):
     assert sum(load for _, load in loads) == 20_000 and max(load for _, load in loads) < 5_000
 
 
+def test_one_keys_five_second_burst_is_spread_over_the_tasks(spark):
+    burst = records(spark, *((after(milliseconds=at), "") for at in range(5000)))
+    rows = burst.withColumn("position", position_in(burst))
+    with settings_applied(spark, NO_COALESCING):
+        counted = in_arrival_order(rows, ["topic"], chunk_ms_for(arrival_span(burst)), earlier=count_before())
+        placed = values(counted, "earlier", F.spark_partition_id())
+    assert [earlier for earlier, _ in placed] == list(range(5000))
+    assert max(Counter(task for _, task in placed).values()) < 1250
+
+
 def test_rows_are_numbered_across_partitions(spark):
     rows = spark.range(1000).withColumn("tie", F.col("id") % 2)
     with settings_applied(spark, NO_COALESCING):

@@ -3,11 +3,13 @@
 import datetime
 import json
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import after, data_files, envelope, records, table, values
+from tests.builders import after, data_files, envelope, records, spoil, table, values
 from tests.compare import assert_same_rows, sql_rows
 from tests.feeding import Feeder
 from tillstream.operators import changes
@@ -21,7 +23,7 @@ from tillstream.sources.snapshot import Snapshot
 from tillstream.sources.topics import subscribe_folder
 from tillstream.streaming.change_router import ChangeRouterJob, change_quarantine, publish_snapshot
 from tillstream.streaming.enrichment import HeaderEnrichmentJob
-from tillstream.streaming.live_sales import NetSalesJob
+from tillstream.streaming.live_sales import BestSellersJob, NetSalesJob, ProvinceSalesJob
 from tillstream.streaming.order_chain import OrderChain
 from tillstream.streaming.order_wide import OrderIntakeJob, OrderWideJob, write_lost_records
 from tillstream.streaming.unpaid_orders import UnpaidOrdersJob
@@ -49,7 +51,9 @@ def test_a_deleted_user_leaves_no_values_and_is_not_revived_by_a_replay(spark, s
     apply_user_changes(spark, store, insert)
     apply_user_changes(spark, store, change(1, "user_info", "DELETE", id="7", gender="F"))
     apply_user_changes(spark, store, insert)
-    assert spark.read.parquet(store.table("user_info").path).select("fields").collect() == [({},)]
+    assert store.users(spark).isEmpty()
+    store.fold(spark, "user_info")
+    assert [pq.read_table(file)["fields"].to_pylist() for file in data_files(store.root)] == [[[]]]
     apply_user_changes(spark, store, change(2, "user_info", "UPDATE", id="7", gender="M"))
     assert values(store.users(spark)) == [(7, None, "M")]
 
@@ -115,14 +119,28 @@ def test_partners_meet_across_batches_and_see_the_dimensions_of_their_batch(spar
     assert values(lost, "id", "gap_seconds", "payload") == [(11, 601, json.dumps(lines[1]))]
 
 
+def test_a_redelivered_line_keeps_its_buyer_and_old_days_stay_closed(spark, tmp_path, store):
+    job = OrderWideJob(OrderIntakeJob(f"{tmp_path}/waiting", f"{tmp_path}/rejects"), store, f"{tmp_path}/wide")
+    feeder, line = Feeder(spark, job, tmp_path, topics=2), (after(), created(id=10, order_id=1))
+    apply_user_changes(spark, store, change(0, "user_info", "INSERT", id=7, gender="F"))
+    feeder.send([(after(), created(id=1, user_id=7))], [line])
+    apply_user_changes(spark, store, change(1, "user_info", "UPDATE", id=7, gender="M"))
+    feeder.send([], [line])
+    assert values(job.read(spark), "user_gender") == [("F",)] and not data_files(tmp_path / "wide/_pending")
+    spoil(tmp_path / "wide/create_date=2024-03-01", tmp_path / "waiting/created_on=2024-03-01")
+    feeder.send([(after(days=1), created(86400, id=2))], [(after(days=1), created(86400, id=9, order_id=2))])
+    assert values(wide_table(job.output).read(spark, ["2024-03-02"]), "detail_id") == [(9,)]
+
+
 def test_the_wide_job_outlasts_a_dimension_that_is_rewritten_under_it(spark, tmp_path, store):
     meanwhile = [change(1, "user_info", "UPDATE", id=7, gender="M")]
 
     class Contested(DimensionStore):
-        def users(self, session):
-            listed = super().users(session)
+        def users(self, session, ids=None):
+            listed = super().users(session, ids)
             if meanwhile:
                 apply_user_changes(spark, store, meanwhile.pop())
+                store.fold(spark, "user_info")
             return listed
 
     apply_user_changes(spark, store, change(0, "user_info", "INSERT", id=7, gender="F"))
@@ -150,6 +168,28 @@ def test_a_header_sees_only_changes_that_arrived_strictly_before_it(spark, tmp_p
     feeder.crash([(after(hours=hour), {"id": hour, "province_id": 1}) for hour in (0, 1, 2)], [])
     feeder.resume()
     assert values(job.read(spark), "order_id", "province_name") == [(0, "North"), (1, "North"), (2, "Renamed")]
+    feeder.send([], [change(0.5, "base_province", "UPDATE", id=1, name="Lagging")])
+    assert values(job.read(spark), "order_id", "province_name") == [(0, "North"), (1, "Lagging"), (2, "Renamed")]
+    spoil(tmp_path / "headers/arrival_date=2024-03-01")
+    feeder.send([(after(days=2), {"id": 3, "province_id": 1})], [change(47, "user_info", "INSERT", id=1, gender="F")])
+
+
+def test_live_sales_count_an_amended_order_once_across_a_crash(spark, tmp_path, odd_dir):
+    def order(hours: int, seconds: int, number: int, amount: int) -> tuple:
+        amounts = dict.fromkeys(("total_amount", "split_total_amount"), amount)
+        return after(hours=hours), created(seconds, id=number, province_id=1, sku_id=5, **amounts)
+
+    jobs = {
+        "orders/create_date": ProvinceSalesJob(Snapshot(odd_dir), f"{tmp_path}/provinces"),
+        "lines/line_date": BestSellersJob(f"{tmp_path}/products"),
+    }
+    for layout, job in jobs.items():
+        feeder, day = Feeder(spark, job, Path(job.output)), layout.partition("/")[2]
+        feeder.send([order(0, -86400, 1, 1), order(0, 0, 2, 10), order(0, 0, 3, 20)])
+        feeder.crash([order(1, 86400, 2, 15)])
+        spoil(f"{job.output}/{layout}=2024-02-29")
+        feeder.resume()
+        assert values(job.read(spark), day, "amount") == [("2024-02-29", 1), ("2024-03-01", 20), ("2024-03-02", 15)]
 
 
 def test_an_alert_appears_with_the_clock_and_goes_with_a_late_timely_payment(spark, tmp_path):
@@ -218,6 +258,28 @@ def test_tables_can_be_published_one_after_another(spark, tmp_path):
     assert values(topics.read(spark), "msg_key") == [("first",), ("second",)]
 
 
+def test_a_second_topic_gets_every_envelope_too(spark, tmp_path):
+    topics = FolderPublisher(str(tmp_path))
+    messages = changes.envelope_messages(changes.snapshot_envelopes(spark.range(3), "t", "shop"), "a", "2024-03-01", 1)
+    for name in "ab":
+        topics.publish(messages.replace("a", name, "topic"))
+    assert values(topics.read(spark), "topic") == [("a",), ("b",)]
+
+
+def test_a_later_snapshot_wins_for_every_row(spark, tmp_path):
+    chain = OrderChain(str(tmp_path), buckets=2)
+    for gender in "FMF":
+        chain.bootstrap(spark, {"user_info": spark.range(4000).selectExpr("id", f"'{gender}' AS gender")})
+        assert values(chain.dimensions.users(spark).groupBy("gender").count()) == [(gender, 4000)]
+
+
+def test_envelopes_are_bounded_in_bytes(spark):
+    rows = spark.range(300).selectExpr("id", "repeat('é', if(id = 7, 9000, id * 3)) AS note")
+    envelopes = changes.snapshot_envelopes(rows, "notes", "shop", max_bytes=10_000).collect()
+    assert [(row.first_id, row.row_count) for row in envelopes if len(row.payload.encode()) > 10_000] == [(7, 1)]
+    assert sum(row.row_count for row in envelopes) == 300 and len(envelopes) < 70
+
+
 def test_an_overflowing_group_gets_further_envelopes(spark):
     envelopes = changes.snapshot_envelopes(spark.range(500), "numbers", "shop", max_rows=4).collect()
     assert max(row.row_count for row in envelopes) == 4 and sum(row.row_count for row in envelopes) == 500

@@ -1,20 +1,24 @@
+import datetime
 import shutil
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import after, data_files, records, table, values
+from tests.builders import after, data_files, records, spoil, table, values
 from tests.compare import assert_matches_sql
 from tillstream.plans import changes, changes_sql
 from tillstream.schemas import MESSAGE
 from tillstream.sinks import merging, rewriting
 from tillstream.sinks.buckets import BucketedTable
-from tillstream.sinks.journals import Journal
-from tillstream.sinks.merging import MergedTable, keep_latest
-from tillstream.sinks.rewriting import Summary
+from tillstream.sinks.indexes import IDS_PER_RUN
+from tillstream.sinks.journals import Journal, quarantine
+from tillstream.sinks.merging import Summary, keep_latest
+from tillstream.sinks.moving import MovingTable
+from tillstream.sinks.rewriting import RewritableTable
 from tillstream.sinks.tables import PartitionedTable
 from tillstream.sinks.topics import FolderPublisher, KeyedTopic, as_kafka_rows
+from tillstream.sources.topics import from_kafka_rows
 from tillstream.streaming.state import Handover
 
 SCHEMA = {"id": "int", "version": "int", "day": "string"}
@@ -34,18 +38,43 @@ def counts(tmp_path):
 @pytest.fixture
 def stored(tmp_path, rows, counts):
     summary = Summary(counts, lambda content: content.dropna().groupBy("day").count())
-    merged = MergedTable(f"{tmp_path}/table", SCHEMA, "day", keep_latest(["id"], ["version"]), summaries=(summary,))
+    merged = MovingTable(f"{tmp_path}/table", SCHEMA, "day", keep_latest(["id"], ["version"]), summaries=(summary,))
     merged.merge(rows(*STORED))
     return merged
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, merging.MAX_BROADCAST_KEYS])
-def test_an_update_rewrites_only_its_partition(spark, stored, rows, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(merging, "MAX_BROADCAST_KEYS", broadcast_limit)
+def test_an_update_replaces_no_file_and_folding_rewrites_only_its_partition(spark, stored, rows):
     before = data_files(stored.path)
     stored.merge(rows((1, 3, "mon"), (1, 2, "mon")))
-    assert {file.parent.name for file in before ^ data_files(stored.path)} == {"day=mon"}
+    assert data_files(stored.path) > before
+    assert values(stored.read(spark)) == [(1, 3, "mon"), *STORED[1:]]
+    stored.fold(spark)
+    assert {file.parent.name for file in before - data_files(stored.path)} == {"day=mon"}
     assert values(spark.read.parquet(stored.path)) == [(1, 3, "mon"), *STORED[1:]]
+    assert not data_files(f"{stored.path}/_pending")
+
+
+@pytest.mark.parametrize("kind", ["bucketed", "moving"])
+def test_the_bytes_written_follow_the_batch_and_not_the_table(spark, tmp_path, kind):
+    def written(size: int) -> int:
+        path, schema, rule = f"{tmp_path}/{size}", {**SCHEMA, "load": "string"}, keep_latest(["id"], ["version"])
+        tables = BucketedTable(path, schema, "id", rule.combine, 4), MovingTable(path, schema, "day", rule)
+        merged = tables[kind == "moving"]
+        content = spark.range(size).selectExpr("int(id)", "1 version", "string(id % 4) day", "md5(string(id)) load")
+        for version in (1, 2, 3):
+            before = data_files(path)
+            merged.merge(content.withColumn("version", F.lit(version)).where(f"version = 1 OR id % {size // 100} = 0"))
+        assert merged.read(spark).where("version = 3").count() == 100
+        return sum(file.stat().st_size for file in data_files(path) - before)
+
+    assert written(100_000) < 1.2 * written(10_000) < 20_000
+
+
+def test_a_merge_opens_only_the_partitions_and_stripes_of_its_ids(spark, stored, rows):
+    stored.merge(rows((3 * IDS_PER_RUN, 1, "tue")))
+    spoil(f"{stored.path}/day=tue", f"{stored.path}/_homes/rows/stripe=3")
+    stored.merge(rows((1, 2, "wed"), (5 * IDS_PER_RUN, 1, "wed")))
+    assert values(stored.read(spark, ["mon", "wed"]), "id") == [(1,), (2,), (5 * IDS_PER_RUN,)]
 
 
 def test_new_keys_are_appended_and_stale_updates_write_nothing(spark, stored, rows, counts):
@@ -61,16 +90,45 @@ def test_new_keys_are_appended_and_stale_updates_write_nothing(spark, stored, ro
 def test_a_moved_row_leaves_its_partition_even_empty(spark, stored, rows, counts):
     stored.merge(rows((3, 2, "wed"), (4, 2, "a/b c")))
     assert values(stored.read(spark)) == [*STORED[:2], (3, 2, "wed"), (4, 2, "a/b c")]
-    assert set(stored.stored_partitions(spark)) == {"mon", "wed", "a/b c"}
+    stored.fold(spark)
+    assert stored.partitions(spark) == {"mon", "wed", "a/b c"}
     assert values(counts.read(spark)) == [("a/b c", 1), ("mon", 2), ("wed", 1)]
 
 
-def test_many_small_appends_are_compacted(spark, stored, rows, monkeypatch):
+def test_pending_rows_are_folded_when_they_weigh_enough_and_else_compacted(spark, stored, rows, monkeypatch):
+    stored.append(spark.range(100, 30_000).selectExpr("int(id)", "hash(id) AS version", "'mon' AS day"))
     monkeypatch.setattr(rewriting, "MAX_SMALL_FILES", 2)
+    monkeypatch.setattr(merging, "TIDY_EVERY_MERGES", 3)
+    monkeypatch.setattr(merging, "FOLD_EVERY_MERGES", 4)
+    large = data_files(f"{stored.path}/day=mon")
     for key in (10, 11, 12):
-        stored.merge(rows((key, 1, "tue")))
-    assert len(data_files(f"{stored.path}/day=tue")) == 1
+        stored.merge(rows((key, 1, "tue"), (1, key, "mon")))
+    assert len(data_files(f"{stored.path}/day=tue")) == 1 and data_files(f"{stored.path}/day=mon") == large
+    assert [file.parent.name for file in data_files(f"{stored.path}/_pending")] == ["day=mon"]
     assert values(stored.read(spark, ["tue"]), "id") == [(3,), (10,), (11,), (12,)]
+    stored.merge(rows((2, 2, "mon")))
+    assert values(spark.read.parquet(stored.path).where("id < 3")) == [(1, 12, "mon"), (2, 2, "mon")]
+
+
+def test_a_quarantine_compacts_its_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rewriting, "MAX_SMALL_FILES", 2)
+    for minute in range(4):
+        quarantine(str(tmp_path)).add(records(spark, (after(minutes=minute), "")).withColumn("reason", F.lit("empty")))
+    assert len(data_files(tmp_path)) == 2 and quarantine(str(tmp_path)).read(spark).count() == 4
+
+
+def test_a_move_that_is_cut_short_is_completed_by_its_replay(spark, stored, rows, counts, monkeypatch):
+    def append_until_the_marks(self, content):
+        if "has_left" in content.columns and content.where("has_left").count():
+            raise OSError("made-up crash")
+        PartitionedTable.append(self, content)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up crash"):
+        patched.setattr(RewritableTable, "append", append_until_the_marks)
+        stored.merge(rows((3, 2, "wed")))
+    stored.merge(rows((3, 2, "wed")))
+    assert values(stored.read(spark)) == [*STORED[:2], (3, 2, "wed"), STORED[3]]
+    assert values(counts.read(spark)) == [("mon", 2), ("wed", 1)]
 
 
 def test_compacting_keeps_every_row_and_spares_tidy_partitions(spark, stored, rows, monkeypatch):
@@ -90,13 +148,14 @@ def test_a_failing_batch_raises_and_loses_nothing(spark, stored, rows):
 
 
 def test_a_crash_in_the_middle_of_the_swap_is_repaired(spark, stored, rows, counts):
-    class Doomed(MergedTable):
+    class Doomed(MovingTable):
         def replace(self, *_):
             shutil.rmtree(f"{self.path}/day=mon")
             raise OSError("made-up crash")
 
+    stored.merge(rows((1, 2, "tue")))
     with pytest.raises(OSError, match="made-up crash"):
-        Doomed(**vars(stored)).merge(rows((1, 2, "tue")))
+        Doomed(**vars(stored)).fold(spark)
     assert values(stored.read(spark)) == [(1, 2, "tue"), *STORED[1:]]
     assert values(stored.read(spark, ["mon"])) == [STORED[1]]
     stored.merge(rows((2, 5, "mon")))
@@ -118,6 +177,7 @@ def test_a_bucketed_table_keeps_its_bucket_count_and_fetches_by_bucket(spark, tm
     opened(4).merge(rows(*((key, 1, "mon") for key in range(40))))
     opened(7).merge(rows(*((key, 2, "tue") for key in range(40))))
     assert values(opened(7).read(spark)) == [(key, 2, "tue") for key in range(40)]
+    opened(7).fold(spark)
     fetched = opened(7).fetch(table(spark, "id int", [(5,)]))
     assert values(fetched) == [(5, 2, "tue")] and len(fetched.inputFiles()) == 1
 
@@ -142,7 +202,14 @@ def test_messages_go_to_the_topic_they_name_once(spark, tmp_path):
 
 def test_kafka_gets_a_keys_messages_in_source_order(spark):
     messages = records(spark, (after(hours=1), "second"), (after(), "first")).withColumn("msg_key", F.lit("k"))
-    assert as_kafka_rows(messages).collect() == [("topic", "k", "first"), ("topic", "k", "second")]
+    assert as_kafka_rows(messages).drop("headers").collect() == [("topic", "k", "first"), ("topic", "k", "second")]
+
+
+def test_a_message_keeps_its_source_position_through_kafka(spark):
+    arrivals = [(after(microseconds=7), "change"), (datetime.datetime(1, 1, 1), "snapshot")]
+    messages = records(spark, *arrivals).withColumn("row_pos", F.lit(3))
+    delivered = as_kafka_rows(messages).selectExpr("*", "5 AS partition", "99L AS offset", "now() AS timestamp")
+    assert values(from_kafka_rows(delivered)) == values(messages)
 
 
 def test_a_replayed_batch_receives_what_its_predecessor_left(spark, tmp_path):
@@ -162,6 +229,16 @@ def test_a_keyed_topic_continues_its_numbers_and_skips_repeats(spark, tmp_path):
     assert values(topic.read(spark), "out_offset", "msg_key", "key_seq") == expected
 
 
+def test_a_keyed_topic_recovers_counters_that_a_crash_left_behind(spark, tmp_path):
+    messages = [records(spark, (after(hours=hour), "")).withColumn("msg_key", F.lit("k")) for hour in range(2)]
+    topic = KeyedTopic(str(tmp_path), partitions=1, counter_buckets=1)
+    topic.publish(messages[0])
+    shutil.rmtree(tmp_path / "_counters")
+    for batch in messages:
+        topic.publish(batch)
+    assert values(topic.read(spark), "out_offset", "key_seq") == [(0, 1), (1, 2)]
+
+
 @pytest.mark.parametrize("shop", ["odd", "sf0.01"])
 def test_a_keyed_topic_keeps_each_key_together_and_in_order(spark, odd_dir, sample_dir, shop):
     folder = odd_dir if shop == "odd" else sample_dir(shop)

@@ -13,7 +13,7 @@ from tillstream.plans import topics
 from tillstream.schemas import MESSAGE
 from tillstream.sources.jdbc import Database
 from tillstream.sources.replay import even_slices
-from tillstream.sources.topics import from_kafka_rows, kafka_options
+from tillstream.sources.topics import from_kafka_rows, kafka_end_offsets, kafka_options
 
 
 @pytest.fixture
@@ -46,18 +46,30 @@ def test_credentials_stay_out_of_logs():
 
 def test_kafka_starts_at_the_end_unless_offsets_are_given():
     assert kafka_options("broker:9092", "log")["startingOffsets"] == "latest"
-    options = kafka_options("broker:9092", "log", {0: 5, 1: 9}, max_batch_records=100)
-    assert json.loads(options["startingOffsets"]) == {"log": {"0": 5, "1": 9}}
+    options = kafka_options("broker:9092", "log", {0: 5, 1: 9}, partitions=range(3), max_batch_records=100)
+    assert json.loads(options["startingOffsets"]) == {"log": {"0": 5, "1": 9, "2": -1}}
     assert options["maxOffsetsPerTrigger"] == "100"
 
 
 def test_kafka_rows_become_records(spark):
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     rows = table(spark, schema, [(b"k", "值".encode(), "log", 2, 40, NOON.replace(tzinfo=datetime.UTC))])
+    rows = rows.withColumn("headers", F.lit(None).cast("array<struct<key:string,value:binary>>"))
     assert from_kafka_rows(rows).dtypes == list(MESSAGE.items())
     assert values(from_kafka_rows(rows)) == [(40, 2, "log", NOON, "k", "值", 0)]
 
 
+def test_kafka_offsets_are_read_from_a_querys_progress():
+    reached = [{"log": {"0": 5, "2": 9}}, {"logOffset": 3}, None]
+    assert list(kafka_end_offsets(reached)) == [("log", 0, 5), ("log", 2, 9)]
+
+
+def test_start_offsets_reach_the_scan(spark, odd_dir, capsys):
+    topics.pending_records(spark, odd_dir).explain("formatted")
+    (pushed,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(msg_offset" in pushed
+
+
 def test_slices_cover_a_recording_in_arrival_order(spark):
     recording = records(spark, *((after(hours=hour), str(hour)) for hour in range(9)))
     slices = [values(rows, "payload") for rows in even_slices(recording)]

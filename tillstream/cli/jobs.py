@@ -22,16 +22,23 @@ from tillstream.schemas import SAVED_OFFSETS, ddl
 from tillstream.sinks.buckets import DEFAULT_BUCKETS
 from tillstream.sinks.dimensions import Dimensions, DimensionStore
 from tillstream.sources.snapshot import Snapshot
-from tillstream.sources.topics import kafka_options, read_folder, subscribe_folder, subscribe_kafka
+from tillstream.sources.topics import (
+    kafka_end_offsets,
+    kafka_options,
+    kafka_partitions,
+    read_folder,
+    subscribe_folder,
+    subscribe_kafka,
+)
 from tillstream.streaming.active_devices import ActiveDeviceJob, HourlyDevicesJob
 from tillstream.streaming.change_router import ChangeRouterJob
 from tillstream.streaming.enrichment import HeaderEnrichmentJob
 from tillstream.streaming.first_arrivals import FirstArrivalJob
 from tillstream.streaming.ingest import RecorderJob, print_preview
-from tillstream.streaming.job import LIVE_INTERVAL, StreamJob, follow
+from tillstream.streaming.job import LIVE_INTERVAL, StreamJob, saved_positions
 from tillstream.streaming.live_sales import BestSellersJob, NetSalesJob, ProvinceSalesJob
 from tillstream.streaming.order_wide import OrderIntakeJob, OrderWideJob
-from tillstream.streaming.positions import Consumer
+from tillstream.streaming.positions import Consumer, GroupOffsets
 from tillstream.streaming.unpaid_orders import UnpaidOrdersJob
 from tillstream.streaming.windows import OnlineDevicesJob, SessionJob
 
@@ -49,18 +56,27 @@ def _subscribe(spark: SparkSession, source: str, saved: DataFrame | None, option
     servers, _, topic = source.removeprefix(KAFKA_SCHEME).partition("/")
     of_topic = [] if saved is None else saved.where(saved["topic"] == topic).collect()
     offsets = {row.partition_no: row.next_offset for row in of_topic}
-    return subscribe_kafka(spark, kafka_options(servers, topic, offsets, options.max_batch_records))
+    partitions = kafka_partitions(spark, servers, topic) if offsets else ()
+    return subscribe_kafka(spark, kafka_options(servers, topic, offsets, partitions, options.max_batch_records))
 
 
 def _run(spark: SparkSession, options: Namespace, job: StreamJob, *sources: str) -> None:
-    saved = _saved_offsets(spark, options)
+    """Run a job, which publishes its offsets in a table beside its checkpoint."""
+    in_kafka = {source.startswith(KAFKA_SCHEME) for source in sources}
+    if len(in_kafka) > 1:
+        raise SystemExit("a job's topics must be all folders or all Kafka topics")
+    saved, offsets = _saved_offsets(spark, options), GroupOffsets(f"{options.checkpoint}-offsets", options.group)
     streams = [_subscribe(spark, source, saved, options) for source in sources]
-    in_folders = [source for source in sources if not source.startswith(KAFKA_SCHEME)]
-    if in_folders and (options.take_over or options.from_latest):
-        job = Consumer(job, f"{options.checkpoint}-offsets")
-        job.pin_start(reduce(DataFrame.union, (read_folder(spark, folder) for folder in in_folders)), saved)
+    if not any(in_kafka):
+        job = Consumer(job, offsets)
+        if options.take_over or options.from_latest:
+            job.pin_start(reduce(DataFrame.union, (read_folder(spark, folder) for folder in sources)), saved)
     every = None if options.once else options.every
-    follow(job.start(streams, options.checkpoint, every, print_preview if options.preview else None))
+    query = job.start(streams, options.checkpoint, every, print_preview if options.preview else None)
+    for reached in saved_positions(query):
+        if any(in_kafka):
+            offsets.advance_to(spark, kafka_end_offsets(reached))
+    job.settle(spark)
 
 
 def _dimensions(options: Namespace) -> Dimensions:
@@ -153,6 +169,7 @@ def add_commands(commands) -> None:
         parser = add_command(commands, name, run, **locations, checkpoint="where the job keeps its position")
         parser.add_argument("--every", default=LIVE_INTERVAL, help="the batch interval")
         parser.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+        parser.add_argument("--group", default=name, help="the consumer group named in the table CHECKPOINT-offsets")
         parser.add_argument("--preview", action="store_true", help="print the first 1,000 records of each batch")
         parser.add_argument("--max-batch-bytes", type=positive, help="limits a batch from a folder")
         parser.add_argument("--max-batch-records", type=positive, help="limits a batch from Kafka")

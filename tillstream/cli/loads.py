@@ -11,7 +11,7 @@ from tillstream.cli.options import DATA_HELP, TOPICS_HELP, add_command, add_time
 from tillstream.functions.keys import BEFORE_ALL_CHANGES
 from tillstream.functions.times import day_text
 from tillstream.operators.changes import DIMENSION_TABLES
-from tillstream.operators.monitoring import PREVIEW_ROWS, archive_volume
+from tillstream.operators.monitoring import archive_volume
 from tillstream.operators.pairing import MAX_GAP_SECONDS
 from tillstream.sinks.flat_log import FlatLog
 from tillstream.sinks.journals import raw_archive
@@ -76,7 +76,8 @@ def archive(spark: SparkSession, options: Namespace) -> None:
     store, delivery = raw_archive(options.output), read_folder(spark, options.records)
     store.add(delivery)
     days = distinct_values(delivery.select(day_text("arrived_at").alias("day")), "day")
-    archive_volume(store.table.read(spark, days)).orderBy("arrival_date", "partition_no").show(PREVIEW_ROWS)
+    for row in archive_volume(store.table.read(spark, days)).orderBy("arrival_date", "partition_no").toLocalIterator():
+        print(json.dumps(row.asDict()))
 
 
 def lost_orders(spark: SparkSession, options: Namespace) -> None:

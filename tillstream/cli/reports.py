@@ -4,6 +4,7 @@ import inspect
 import json
 from argparse import Namespace
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,13 +45,18 @@ def lookup(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps(row, ensure_ascii=False, sort_keys=True))
 
 
+def plans_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: plan for name, plan in functions if plan.__module__ == module.__name__ and not name.startswith("_")}
+
+
 def available_plans() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``tillstream.plans`` by their names, such as ``search.facets``."""
+    """The plans of ``tillstream.plans`` by their names, such as ``search.facets``."""
     return {
-        f"{module.__name__.rpartition('.')[2]}.{name}": function
+        f"{module.__name__.rpartition('.')[2]}.{name}": plan
         for module in _PLAN_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for name, plan in plans_in(module).items()
     }
 
 
@@ -63,10 +69,10 @@ def run_plan(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _add_plan(plans, name: str, plan: Callable[..., DataFrame]) -> None:
+def add_plan(plans, name: str, plan: Callable[..., DataFrame], data_help: str = DATA_HELP) -> None:
     """A plan's parameters after ``(spark, data_dir)`` become its options."""
     parser = plans.add_parser(name, help=inspect.getdoc(plan).partition("\n")[0], description=plan.__doc__)
-    parser.add_argument("--data", required=True, help=DATA_HELP)
+    parser.add_argument("--data", required=True, help=data_help)
     parser.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
     parameters = list(inspect.signature(plan).parameters.values())[2:]
     for parameter in parameters:
@@ -95,4 +101,4 @@ def add_commands(commands) -> None:
 
     plans = add_command(commands, "plan", run_plan).add_subparsers(required=True, metavar="PLAN")
     for name, plan in available_plans().items():
-        _add_plan(plans, name, plan)
+        add_plan(plans, name, plan)

@@ -73,6 +73,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def next_number(spark: SparkSession, path: str) -> int:
+    """Count from 1, for a single writer. The count is the name of the one file in the folder ``path``."""
+    names = names_in(spark, path)
+    if not names:
+        create_marker(spark, f"{path}/1")
+        return 1
+    rename(spark, f"{path}/{names[0]}", f"{path}/{int(names[0]) + 1}")
+    return int(names[0]) + 1
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a uniquely named folder, and remove it when the block succeeds. A failure leaves it in place."""

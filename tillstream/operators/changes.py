@@ -29,10 +29,13 @@ OPERATIONS = {"INSERT": "I", "UPDATE": "U", "DELETE": "D"}
 
 UPSERTS = ("INSERT", "UPDATE")
 MAX_ENVELOPE_ROWS = 1000
+# Leaves room for key and headers within Kafka's default limit of a mebibyte.
+MAX_ENVELOPE_BYTES = 1_000_000
 
 # What a change reject adds to a quarantined record. Position -1 stands for the whole record.
 REJECT_DETAILS = {"source_table": "string", "rejected_positions": "array<int>"}
 
+_ENVELOPES_PER_LOAD = 2**32
 _PRIMARY_KEY = "nullif(try_element_at(fields, key_name), '')"
 
 
@@ -168,17 +171,27 @@ def fields_of(table: DataFrame) -> Column:
 
 
 def snapshot_envelopes(
-    rows: DataFrame, table: str, database: str, key: str = "id", max_rows: int = MAX_ENVELOPE_ROWS
+    rows: DataFrame,
+    table: str,
+    database: str,
+    key: str = "id",
+    max_rows: int = MAX_ENVELOPE_ROWS,
+    max_bytes: int = MAX_ENVELOPE_BYTES,
 ) -> DataFrame:
-    """Wrap a table's rows as INSERT envelopes of at most ``max_rows`` rows, numbered by ``envelope_no``.
+    """Wrap a table's rows as INSERT envelopes, numbered by ``envelope_no``.
 
-    Keys are hashed into groups that fill most of one envelope on average, and a group that overflows gets
-    further envelopes. The same rows always give the same envelopes, also when a task is retried.
+    An envelope has at most ``max_rows`` rows and, unless it is a single row, ``max_bytes`` bytes. Keys are hashed
+    into groups that fill most of one envelope on average, and a group that overflows gets further envelopes.
+    The same rows always give the same envelopes, also when a task is retried.
     """
     groups = max(1, math.ceil(rows.count() / (0.8 * max_rows)))
-    place = F.row_number().over(Window.partitionBy("group").orderBy("key")) - 1
     texts = F.struct(*(_as_text(field).alias(field.name) for field in rows.schema))
     empty = json.dumps({"database": database, "table": table, "type": "INSERT", "pkNames": [key], "data": []})
+    in_order = Window.partitionBy("group").orderBy("key", "member")
+    size, room = F.octet_length("member") + 1, max_bytes - len(empty)
+    end = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    # A row that straddles a multiple of the room differs from both its neighbours in one of the last two terms.
+    part = F.floor((F.row_number().over(in_order) - 1) / max_rows) + F.floor((end - size) / room) + F.floor(end / room)
     members = F.array_join(F.sort_array(F.collect_list("member")), ",")
     return (
         rows.select(
@@ -186,7 +199,7 @@ def snapshot_envelopes(
             hash_bucket(key, groups).alias("group"),
             F.to_json(texts, {"ignoreNullFields": "true"}).alias("member"),
         )
-        .withColumn("envelope_no", F.floor(place / max_rows) * groups + F.col("group"))
+        .withColumn("envelope_no", part * groups + F.col("group"))
         .groupBy("group", "envelope_no")
         .agg(
             F.lit(table).alias("source_table"),
@@ -198,17 +211,22 @@ def snapshot_envelopes(
     )
 
 
-def envelope_messages(envelopes: DataFrame, topic: str, taken_at: str) -> DataFrame:
-    """Snapshot envelopes as messages of the change topic that arrive at ``taken_at``.
+def envelope_messages(envelopes: DataFrame, topic: str, taken_at: str, load_no: int) -> DataFrame:
+    """One load of one table as messages of the change topic that arrive at ``taken_at``.
 
-    An offset combines the envelope's number with a checksum of its content. So sending the same envelope
-    again is recognised as a repeat, and an envelope of another table or snapshot is not.
+    An offset is the load's number followed by the envelope's, so all of a later load comes after an earlier one.
     """
     return envelopes.select(
-        (F.shiftleft("envelope_no", 32) + F.crc32("payload")).alias("msg_offset"),
+        (F.col("envelope_no") + load_no * _ENVELOPES_PER_LOAD).alias("msg_offset"),
         F.lit(0).alias("partition_no"),
         F.lit(topic).alias("topic"),
         time_literal(taken_at).alias("arrived_at"),
         F.col("source_table").alias("msg_key"),
         "payload",
     )
+
+
+def with_load_numbers(messages: DataFrame) -> DataFrame:
+    """Messages made by :func:`envelope_messages`, with their ``load_no`` and ``envelope_no``."""
+    per_load = _ENVELOPES_PER_LOAD
+    return messages.selectExpr("*", f"msg_offset div {per_load} AS load_no", f"msg_offset % {per_load} AS envelope_no")

@@ -10,10 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.keys import snapshot_position
-from tillstream.functions.times import epoch_ms, period_start_ms
+from tillstream.functions.times import epoch_ms
 from tillstream.functions.values import as_column, non_empty
 from tillstream.operators.changes import fields_of
-from tillstream.operators.timelines import along_timeline, count_before, first_after, in_arrival_order, last_before
+from tillstream.operators.timelines import (
+    MINUTE_MS,
+    along_timeline,
+    arrival_chunk,
+    count_before,
+    first_after,
+    in_arrival_order,
+    last_before,
+)
 from tillstream.schemas import POSITION
 
 DIMENSION = {
@@ -98,7 +106,9 @@ def version_history(changes: DataFrame, fields: Sequence[str]) -> DataFrame:
     return versions.select("id", version_no, "state.*", "valid_from_ms", "valid_to_ms")
 
 
-def fields_as_of(lookups: DataFrame, changes: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def fields_as_of(
+    lookups: DataFrame, changes: DataFrame, keys: Sequence[str], fields: Sequence[str], chunk_ms: int = MINUTE_MS
+) -> DataFrame:
     """Add to each lookup the values that its key's fields had just before its ``position`` arrived.
 
     Lookups and changes are walked together along each key's timeline, so no lookup meets every change.
@@ -109,7 +119,7 @@ def fields_as_of(lookups: DataFrame, changes: DataFrame, keys: Sequence[str], fi
         asked.unionByName(known, allowMissingColumns=True),
         keys,
         order=F.struct("position.arrived_at", "is_change", "position"),
-        chunk=period_start_ms("position.arrived_at", 60),
+        chunk=arrival_chunk(chunk_ms),
         **{f"then_{name}": last_before(name) for name in fields},
     )
     values = (F.col(f"then_{name}").alias(name) for name in fields)

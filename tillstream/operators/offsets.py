@@ -1,5 +1,9 @@
 """Positions of consumers in the partitions of a topic."""
 
+from functools import reduce
+from itertools import batched
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +32,17 @@ def starting_offsets(backlog: DataFrame, saved: DataFrame | None = None) -> Data
 def from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records, of a table or a stream, at or after their partition's ``next_offset``.
 
-    A partition that ``offsets`` does not know is newer than they are, and is read whole.
+    A partition that ``offsets`` does not know is newer than they are, and is read whole. The offsets, one per
+    partition, become a plain filter, so that the scan skips what was processed before.
     """
-    is_due = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    return records.join(offsets, _PARTITION, "left").where(is_due).select(*records.columns)
+    conditions = [F.lit(True)]
+    for topic, partition_no, next_offset in offsets.select(*OFFSETS).dropna().collect():
+        elsewhere = ~F.col("topic").eqNullSafe(topic) | ~F.col("partition_no").eqNullSafe(partition_no)
+        conditions.append(elsewhere | (F.col("msg_offset") >= next_offset))
+    # Paired up level by level, as a chain over thousands of partitions would be too deep for Spark.
+    while len(conditions) > 1:
+        conditions = [reduce(and_, pair) for pair in batched(conditions, 2)]
+    return records.where(conditions[0])
 
 
 def consumer_progress(records: DataFrame, saved_offsets: DataFrame) -> DataFrame:

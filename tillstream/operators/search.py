@@ -44,7 +44,7 @@ def highlight(lines: DataFrame, keyword: str, opening: str = "<em>", closing: st
 
 
 def scored_hits(documents: DataFrame, keyword: str) -> DataFrame:
-    """The lines that match every token, with their BM25 ``score`` among all of ``documents``."""
+    """The lines that match every token, with their BM25 ``score`` among ``documents``, which is read twice."""
     terms = text.keyword_patterns(documents.sparkSession, keyword)
     length = text.token_count(TITLE)
     # Titles repeat a great deal, so the statistics look at each distinct one once.

@@ -11,7 +11,7 @@ from tillstream.functions.times import checked_day
 from tillstream.functions.values import or_zero
 from tillstream.operators import search
 from tillstream.operators.orders import WIDE_LINE
-from tillstream.runtime import materialise
+from tillstream.runtime import cached, materialise
 
 # The dashboard's two pie charts: their titles, and the labels of their slices. The age slices are under
 # 20, 20 to 29, and 30 or more; the gender slices are male and female.
@@ -137,8 +137,8 @@ class SaleDetail:
 def sale_detail(wide_lines: DataFrame, day: str, keyword: str, page: int, size: int) -> SaleDetail:
     """Search one day's wide lines for all tokens of a keyword. Pages are in order of relevance."""
     search.check_page(page, size)
-    of_day = wide_lines.where(F.col("create_date") == checked_day(day)).select(*WIDE_LINE)
-    hits = materialise(search.scored_hits(of_day, keyword))
+    with cached(wide_lines.where(F.col("create_date") == checked_day(day)).select(*WIDE_LINE)) as of_day:
+        hits = materialise(search.scored_hits(of_day, keyword))
     return SaleDetail(
         total=hits.agg(F.count("*").alias("total")),
         page=search.one_page(hits, search.by_relevance(), page, size),

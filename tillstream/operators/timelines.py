@@ -5,15 +5,20 @@ time. Each chunk is summarised on its own, one row per chunk carries the summari
 result is handed back to the chunk's other rows. A task sees one chunk of a key, or one row per chunk.
 """
 
+import datetime
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import period_start_ms
+from tillstream.functions.times import epoch_ms
 from tillstream.functions.values import as_column, or_zero
 
+MINUTE_MS = 60_000
+
+_CHUNKS_PER_BATCH = 4096
+
 
 @dataclass(frozen=True)
 class Look:
@@ -93,6 +98,16 @@ def along_timeline(
     )
 
 
-def in_arrival_order(rows: DataFrame, keys: Sequence[str], **looks: Look) -> DataFrame:
-    """``along_timeline`` for rows with distinct topic positions, in chunks of one minute of arrivals."""
-    return along_timeline(rows, keys, "position", period_start_ms("position.arrived_at", 60), **looks)
+def chunk_ms_for(span: tuple[str, str]) -> int:
+    """A chunk length that cuts a batch with this span of arrivals into thousands, however short the batch is."""
+    first, last = map(datetime.datetime.fromisoformat, span)
+    return min(MINUTE_MS, (last - first) // datetime.timedelta(milliseconds=_CHUNKS_PER_BATCH) + 1)
+
+
+def arrival_chunk(chunk_ms: int) -> Column:
+    return F.floor(epoch_ms("position.arrived_at") / chunk_ms)
+
+
+def in_arrival_order(rows: DataFrame, keys: Sequence[str], chunk_ms: int = MINUTE_MS, **looks: Look) -> DataFrame:
+    """``along_timeline`` for rows with distinct topic positions. Chunks of a minute suit a history of days."""
+    return along_timeline(rows, keys, "position", arrival_chunk(chunk_ms), **looks)

@@ -14,11 +14,11 @@ from tillstream.sinks.flat_log import FlatLog
 from tillstream.sinks.tables import PartitionedTable
 from tillstream.sinks.visits import profile_table, rebuild_day, visit_table
 from tillstream.sources.replay import even_slices
-from tillstream.sources.tables import read_topic, table_path
+from tillstream.sources.tables import read_table, table_path
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic(spark, data_dir, "app_log")
+    return read_table(spark, data_dir, "app_log")
 
 
 def flat_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +85,7 @@ def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     table = profile_table(new_folder(spark, "profiles"), buckets_for(spark, table_path(data_dir, "app_log")))
     for load in even_slices(_log(spark, data_dir)):
         table.merge_unique(profiles_of(entries(load, "ch")))
+    table.fold(spark)
     return describe_profiles(table.read(spark))
 
 

@@ -13,8 +13,8 @@ from tillstream.sinks.buckets import buckets_for
 from tillstream.sinks.dimensions import DimensionStore, dimension_table
 from tillstream.sinks.tables import store_new
 from tillstream.sinks.topics import FolderPublisher, KeyedTopic
-from tillstream.sources.replay import Replay, even_cuts, even_slices
-from tillstream.sources.tables import read_as_stored, read_table, read_topic, table_path
+from tillstream.sources.replay import even_slices, replayed
+from tillstream.sources.tables import read_as_stored, read_table, table_path
 from tillstream.streaming.change_router import CHANGE_TOPIC, change_quarantine, publish_snapshot
 from tillstream.streaming.drills import crash_before_saving_position
 from tillstream.streaming.order_chain import OrderChain
@@ -42,6 +42,10 @@ def routed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the change stream, and list every field that the dimensions and the fact topics then hold."""
     chain = _new_chain(spark, data_dir)
     chain.router.run_over([_records(spark, data_dir)], chain.checkpoint_of("router"))
+    return _routed_fields_of(spark, chain)
+
+
+def _routed_fields_of(spark: SparkSession, chain: OrderChain) -> DataFrame:
     message_fields = chain.topics.read(spark).select(
         "topic",
         F.concat_ws(":", "partition_no", "msg_offset", "row_pos"),
@@ -55,14 +59,14 @@ def messages_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact topics after the router has crashed mid-stream, been restarted, and been restarted idle."""
     chain, records = _new_chain(spark, data_dir), _records(spark, data_dir)
     checkpoint = chain.checkpoint_of("router")
-    replay = Replay([records], even_cuts([records]))
-    next(replay)
-    chain.router.catch_up(replay.streams, checkpoint)
-    next(replay, None)
-    crash_before_saving_position(chain.router, replay.streams, checkpoint)
-    replay.release_all()
-    chain.router.catch_up(replay.streams, checkpoint)
-    chain.router.catch_up(replay.streams, checkpoint)
+    with replayed([records]) as replay:
+        next(replay)
+        chain.router.catch_up(replay.streams, checkpoint)
+        next(replay, None)
+        crash_before_saving_position(chain.router, replay.streams, checkpoint)
+        replay.release_all()
+        chain.router.catch_up(replay.streams, checkpoint)
+        chain.router.catch_up(replay.streams, checkpoint)
     return chain.topics.read(spark).select("partition_no", "msg_offset", "row_pos", "topic", "msg_key")
 
 
@@ -78,8 +82,8 @@ def bootstrapped_dimensions(
 def wide_lines_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole order chain and return its wide table."""
     chain, records = _new_chain(spark, data_dir), _records(spark, data_dir)
-    replay = Replay([records], even_cuts([records]))
-    chain.run(read_as_stored(spark, data_dir, changes.DIMENSION_TABLES), *replay.streams, arrivals=replay)
+    with replayed([records]) as replay:
+        chain.run(read_as_stored(spark, data_dir, changes.DIMENSION_TABLES), *replay.streams, arrivals=replay)
     return chain.wide.read(spark)
 
 
@@ -98,7 +102,7 @@ def order_history_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the change records and rows that the router cannot deliver, and list them with reasons."""
     rejects = change_quarantine(new_folder(spark, "change-rejects"))
-    judged = changes.with_reject_reason(changes.open_envelopes(read_topic(spark, data_dir, "db_changes")))
+    judged = changes.with_reject_reason(changes.open_envelopes(read_table(spark, data_dir, "db_changes")))
     with cached(judged.where(F.col("reason").isNotNull()).drop("data")) as faulty:
         rejects.add(faulty)
     return changes.rejected_rows(rejects.read(spark))
@@ -106,11 +110,12 @@ def rejected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_header_changes(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
     """Republish the order header changes keyed by order id, and list the stored messages."""
-    rows = changes.table_changes(read_topic(spark, data_dir, "db_changes"), "order_info", types=changes.OPERATIONS)
+    rows = changes.table_changes(read_table(spark, data_dir, "db_changes"), "order_info", types=changes.OPERATIONS)
     messages = changes.with_text_id(rows).select(
         "position.*", F.col("id").alias("msg_key"), "change_type", json_without_nulls("fields").alias("payload")
     )
-    topic = KeyedTopic(new_folder(spark, "keyed-topic"), partitions, headers={"change_type": "string"})
+    buckets = buckets_for(spark, table_path(data_dir, "db_changes"))
+    topic = KeyedTopic(new_folder(spark, "keyed-topic"), partitions, {"change_type": "string"}, buckets)
     topic.publish(messages)
     return topic.read(spark).drop("arrived_at", "payload")
 
@@ -128,6 +133,7 @@ def _merged_users(spark: SparkSession, data_dir: str, apply_deletes: bool) -> Da
     table.merge_unique(dimensions.as_dimension_rows(_user_snapshot(spark, data_dir), "id"))
     for batch in even_slices(_records(spark, data_dir)):
         table.merge(dimensions.as_dimension_rows(_user_changes(batch), "id", apply_deletes))
+    table.fold(spark)
     return table.read(spark)
 
 

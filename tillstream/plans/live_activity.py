@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.models.metrics import report_metrics
 from tillstream.operators.offsets import offsets_of_group
 from tillstream.runtime import new_folder
-from tillstream.sources.tables import read_table
+from tillstream.sinks.buckets import buckets_for
+from tillstream.sources.tables import read_table, table_path
 from tillstream.streaming.active_devices import ActiveDeviceJob, HourlyDevicesJob
 from tillstream.streaming.first_arrivals import FirstArrivalJob
-from tillstream.streaming.positions import Consumer
+from tillstream.streaming.positions import Consumer, GroupOffsets
 from tillstream.streaming.windows import OnlineDevicesJob, SessionJob
 
 
@@ -24,7 +26,7 @@ def resumed_active_devices(spark: SparkSession, data_dir: str, group_id: str = "
     folder = new_folder(spark, "resumed-devices")
     log = read_table(spark, data_dir, "app_log")
     job = ActiveDeviceJob(f"{folder}/visits", f"{folder}/rejects")
-    consumer = Consumer(job, f"{folder}/offsets")
+    consumer = Consumer(job, GroupOffsets(f"{folder}/offsets", group_id))
     consumer.pin_start(log, offsets_of_group(read_table(spark, data_dir, "saved_offsets"), group_id))
     consumer.run_over([log], f"{folder}/checkpoint")
     return job.read(spark)
@@ -33,7 +35,7 @@ def resumed_active_devices(spark: SparkSession, data_dir: str, group_id: str = "
 def hourly_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and new devices by hour of first visit, corrected as late entries arrive."""
     folder = new_folder(spark, "hourly-devices")
-    job = HourlyDevicesJob(folder)
+    job = HourlyDevicesJob(folder, buckets=buckets_for(spark, table_path(data_dir, "app_log")))
     job.run_over([read_table(spark, data_dir, "app_log")], f"{folder}/checkpoint")
     return job.read(spark)
 
@@ -47,16 +49,17 @@ def first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def online_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices and signed-in users in ten-minute windows, closed and open, that slide by five minutes."""
+    """Devices and signed-in users in ten-minute windows that slide by five minutes."""
     folder = new_folder(spark, "online-devices")
-    job = OnlineDevicesJob(f"{folder}/windows", state_partitions=spark.sparkContext.defaultParallelism)
+    job = OnlineDevicesJob(folder)
     job.run_over([read_table(spark, data_dir, "app_log")], f"{folder}/checkpoint")
-    return job.read(spark, f"{folder}/checkpoint")
+    report_metrics(spark, folder, {"untimely_events": job.untimely_events(spark).count()})
+    return job.read(spark)
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's sessions, closed and open, which end after thirty idle minutes."""
+    """Each device's sessions, which end after thirty idle minutes."""
     folder = new_folder(spark, "sessions")
-    job = SessionJob(f"{folder}/sessions", state_partitions=spark.sparkContext.defaultParallelism)
+    job = SessionJob(folder)
     job.run_over([read_table(spark, data_dir, "app_log")], f"{folder}/checkpoint")
-    return job.read(spark, f"{folder}/checkpoint")
+    return job.read(spark)

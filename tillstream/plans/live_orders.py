@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.plans.orders import PAIR_COLUMNS
 from tillstream.runtime import new_folder
-from tillstream.sources.replay import Replay, arrival_slices, even_cuts
+from tillstream.sources.replay import arrival_slices, even_cuts, replayed
 from tillstream.sources.snapshot import Snapshot
 from tillstream.sources.tables import read_table
 from tillstream.streaming.drills import crash_before_saving_position
@@ -36,12 +36,13 @@ def pairs_after_restart(spark: SparkSession, data_dir: str, stopped_at: str = "2
     job, checkpoint = OrderWideJob(_intake(folder), Snapshot(data_dir), f"{folder}/wide"), f"{folder}/checkpoint"
     feeds = _feeds(spark, data_dir)
     midway = even_cuts([arrival_slices(feed, [stopped_at])[0] for feed in feeds], slices=2)
-    replay = Replay(feeds, [*midway, stopped_at])
-    for number in replay:
-        if number == len(midway):
-            crash_before_saving_position(job, replay.streams, checkpoint)
-        else:
-            job.catch_up(replay.streams, checkpoint)
+    with replayed(feeds, [*midway, stopped_at]) as replay:
+        for number in replay:
+            if number == len(midway):
+                crash_before_saving_position(job, replay.streams, checkpoint)
+            else:
+                job.catch_up(replay.streams, checkpoint)
+    job.settle(spark)
     return job.read(spark).select(*PAIR_COLUMNS)
 
 

@@ -18,7 +18,7 @@ from tillstream.sinks.orders import (
 )
 from tillstream.sources.replay import even_slices
 from tillstream.sources.snapshot import Snapshot
-from tillstream.sources.tables import read_table, read_topic
+from tillstream.sources.tables import read_table
 
 PAIR_COLUMNS = ("detail_id", "order_id", "create_date", "split_total_amount", "total_amount")
 CURRENT_COLUMNS = (
@@ -34,13 +34,13 @@ CURRENT_COLUMNS = (
 
 
 def _order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    feeds = (read_topic(spark, data_dir, name) for name in ("order_info_feed", "order_detail_feed"))
+    feeds = (read_table(spark, data_dir, name) for name in ("order_info_feed", "order_detail_feed"))
     return pairing.order_records(pairing.both_feeds(*feeds))
 
 
 def typed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each header message as a typed row, with its times in epoch milliseconds at whole seconds."""
-    headers = orders.zero_filled(orders.message_headers(read_topic(spark, data_dir, "order_info_feed")))
+    headers = orders.zero_filled(orders.message_headers(read_table(spark, data_dir, "order_info_feed")))
     return headers.select(
         "position.partition_no",
         "position.msg_offset",
@@ -61,7 +61,7 @@ def typed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line message as a typed row."""
-    lines = orders.zero_filled(orders.message_lines(read_topic(spark, data_dir, "order_detail_feed")))
+    lines = orders.zero_filled(orders.message_lines(read_table(spark, data_dir, "order_detail_feed")))
     return lines.select("position.partition_no", "position.msg_offset", *orders.LINE_ROW).distinct()
 
 
@@ -96,6 +96,7 @@ def upserted_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     table.merge_unique(snapshot_versions(Snapshot(data_dir).headers(spark)))
     for batch in even_slices(read_table(spark, data_dir, "db_changes")):
         table.merge(header_versions(header_changes(batch, UPSERTS)))
+    table.fold(spark)
     return orders.zero_filled(table.read(spark)).selectExpr(
         "order_id AS id", "order_status", "user_id", "province_id", "total_amount", "refundable_time", "create_date"
     )
@@ -108,4 +109,5 @@ def current_order_lines(spark: SparkSession, data_dir: str, columns: tuple[str,
     joined.load_snapshot(shop.headers(spark), shop.lines(spark))
     for batch in even_slices(read_table(spark, data_dir, "db_changes")):
         joined.apply(batch)
+    joined.settle(spark)
     return joined.read(spark).select(*columns)

@@ -6,18 +6,25 @@ from pyspark.sql import functions as F
 from tillstream.functions.values import or_zero
 from tillstream.operators import search, shares
 from tillstream.operators.app_log import searches
+from tillstream.operators.orders import with_buyer
 from tillstream.operators.ranking import number_rows, top_per_group
 from tillstream.operators.sales import line_totals
 from tillstream.plans.defaults import ALL_WORDS_KEYWORD, ANY_WORD_KEYWORD, SALE_DAY
+from tillstream.runtime import cached, materialise
 from tillstream.sources.snapshot import Snapshot
-from tillstream.sources.tables import read_table, read_topic
+from tillstream.sources.tables import read_table
 
 FACET_SIZES = {"create_hour": 24, "user_gender": 2, "user_age": 10, "province_id": 10}
 
+_HEADER_FACTS = ("province_id", "ordered_at", "create_date", "create_hour")
+
 
 def _hits_with_buyers(spark: SparkSession, data_dir: str, keyword: str) -> DataFrame:
+    """Titles are matched first, so that only the hits meet their headers and buyers."""
     shop = Snapshot(data_dir)
-    return search.match_all(shop.lines_of(shop.headers_with_buyers(spark)), keyword)
+    hits = search.match_all(shop.lines(spark), keyword).join(shop.headers(spark), "order_id")
+    hits = materialise(hits.select("detail_id", "split_total_amount", "user_id", *_HEADER_FACTS))
+    return with_buyer(hits, shop.users(spark), spread_by="detail_id")
 
 
 def sale_detail(
@@ -64,8 +71,9 @@ def highlighted_hits(spark: SparkSession, data_dir: str, keyword: str = ALL_WORD
 
 def ranked_hits(spark: SparkSession, data_dir: str, day: str = SALE_DAY, keyword: str = ALL_WORDS_KEYWORD) -> DataFrame:
     """One day's hits in order of BM25 relevance."""
-    hits = search.scored_hits(Snapshot(data_dir).order_lines(spark, day), keyword)
-    ranked, _ = number_rows(hits.select("detail_id", "score"), search.by_relevance(), "rank_no")
+    with cached(Snapshot(data_dir).order_lines(spark, day).select("detail_id", search.TITLE)) as lines:
+        hits = search.scored_hits(lines, keyword).select("detail_id", "score")
+        ranked, _ = number_rows(hits, search.by_relevance(), "rank_no")
     return ranked
 
 
@@ -94,4 +102,4 @@ def facets(spark: SparkSession, data_dir: str, keyword: str = ALL_WORDS_KEYWORD)
 
 def keyword_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every keyword that app users typed, run against all order lines at once."""
-    return search.keyword_demand(searches(read_topic(spark, data_dir, "app_log")), Snapshot(data_dir).lines(spark))
+    return search.keyword_demand(searches(read_table(spark, data_dir, "app_log")), Snapshot(data_dir).lines(spark))

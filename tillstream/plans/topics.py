@@ -9,11 +9,11 @@ from tillstream.operators import monitoring, offsets, sketches
 from tillstream.operators.app_log import events, parse_log
 from tillstream.runtime import new_folder
 from tillstream.schemas import TOPIC_TABLES
-from tillstream.sources.replay import Replay, even_cuts
-from tillstream.sources.tables import read_table, read_topic
+from tillstream.sources.replay import replayed
+from tillstream.sources.tables import read_table
 from tillstream.sources.topics import read_folder
 from tillstream.streaming.ingest import RecorderJob
-from tillstream.streaming.positions import Consumer
+from tillstream.streaming.positions import Consumer, GroupOffsets
 
 
 def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +28,17 @@ def live_subscription(spark: SparkSession, data_dir: str, subscribed_at: str | N
     """
     folder = new_folder(spark, "subscription")
     log = read_table(spark, data_dir, "app_log")
-    replay = Replay([log], [subscribed_at] if subscribed_at else even_cuts([log]))
     recorder = RecorderJob(f"{folder}/records")
-    consumer = Consumer(recorder, f"{folder}/offsets")
-    next(replay)
-    consumer.pin_start(read_folder(spark, replay.folders[0]))
-    next(replay, None)
-    query = consumer.start(replay.streams, f"{folder}/checkpoint", after_batch=lambda *_: next(replay, None))
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    consumer = Consumer(recorder, GroupOffsets(f"{folder}/offsets", "recorder"))
+    with replayed([log], [subscribed_at] if subscribed_at else None) as replay:
+        next(replay)
+        consumer.pin_start(read_folder(spark, replay.folders[0]))
+        next(replay, None)
+        query = consumer.start(replay.streams, f"{folder}/checkpoint", after_batch=lambda *_: next(replay, None))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     return recorder.read(spark)
 
 
@@ -67,14 +67,14 @@ def daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entries_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows and app openings in every five-second batch."""
-    return monitoring.entries_per_batch(parse_log(read_topic(spark, data_dir, "app_log")))
+    return monitoring.entries_per_batch(parse_log(read_table(spark, data_dir, "app_log")))
 
 
 def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each topic was delivered, replayed, resent or unreadable on each day."""
-    return monitoring.delivery_quality({name: read_topic(spark, data_dir, name) for name in TOPIC_TABLES})
+    return monitoring.delivery_quality({name: read_table(spark, data_dir, name) for name in TOPIC_TABLES})
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of how late log events arrive on each day."""
-    return sketches.arrival_delay_quantiles(events(read_topic(spark, data_dir, "app_log")))
+    return sketches.arrival_delay_quantiles(events(read_table(spark, data_dir, "app_log")))

@@ -18,18 +18,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streaming state goes to the executors' disks instead of their heaps, and only its changes are checkpointed.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def cluster_session(app_name: str) -> SparkSession:
     """A session for ``spark-submit``, which supplies the master, resources and ``spark.checkpoint.dir``."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **STATE_ON_DISK}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def local_session(

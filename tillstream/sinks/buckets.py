@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream import folders
 from tillstream.functions.keys import hash_bucket
 from tillstream.schemas import Schema
-from tillstream.sinks.merging import MergedTable, MergeRule
+from tillstream.sinks.merging import PENDING_ROWS, MergedTable, MergeRule
 from tillstream.sinks.tables import Transform, distinct_values
 
 _BUCKET_PREFIX = "bucket_of_"
@@ -23,7 +23,7 @@ def buckets_for(spark: SparkSession, source_path: str) -> int:
 
 
 class BucketedTable:
-    """A merged table in which an update rewrites only the buckets of its keys.
+    """A merged table whose partitions are hash buckets of its key.
 
     ``buckets`` applies to a new table. The count is part of the partition column's name, so an existing
     table keeps the one it was made with.
@@ -54,8 +54,14 @@ class BucketedTable:
         table, place = self._open(updates.sparkSession)
         table.merge_unique(place(updates))
 
+    def fold(self, spark: SparkSession) -> None:
+        table, _ = self._open(spark)
+        table.fold(spark)
+
     def _open(self, spark: SparkSession) -> tuple[MergedTable, Transform]:
-        stored = [name for name in folders.names_in(spark, self.path) if name.startswith(_BUCKET_PREFIX)]
+        # Pending rows outlast a fold that was cut short while its buckets were missing.
+        names = folders.names_in(spark, self.path) + folders.names_in(spark, f"{self.path}/{PENDING_ROWS}")
+        stored = [name for name in names if name.startswith(_BUCKET_PREFIX)]
         column = stored[0].partition("=")[0] if stored else f"{_BUCKET_PREFIX}{self._buckets}"
 
         def place(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ from tillstream.sinks.buckets import DEFAULT_BUCKETS, BucketedTable
 class Dimensions(Protocol):
     """Each call reads what is stored at that moment, with the columns of the database table."""
 
-    def users(self, spark: SparkSession) -> DataFrame: ...
+    def users(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
+        """All users, or at least those whose ``id`` is in ``ids``, which may be evaluated twice."""
 
     def provinces(self, spark: SparkSession) -> DataFrame: ...
 
@@ -53,8 +54,14 @@ class DimensionStore:
         key = spark.range(1).select(rowkey(F.lit(primary_key)).alias("key"))
         return dict(dimension_cells(self.table(source_table).fetch(key)).drop("key").collect())
 
-    def users(self, spark: SparkSession) -> DataFrame:
-        users = scan_dimension(self.table("user_info").read(spark), ["birthday", "gender"])
+    def fold(self, spark: SparkSession, source_table: str) -> None:
+        """Settle a table's pending changes, which also erases the values of deleted rows from its files."""
+        self.table(source_table).fold(spark)
+
+    def users(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
+        table = self.table("user_info")
+        rows = table.read(spark) if ids is None else table.fetch(ids.select(rowkey("id").alias("key")).distinct())
+        users = scan_dimension(rows, ["birthday", "gender"])
         return users.select(id_of_rowkey("key").alias("id"), calendar_date("birthday").alias("birthday"), "gender")
 
     def provinces(self, spark: SparkSession) -> DataFrame:

@@ -22,7 +22,7 @@ class FlatLog:
 
     @property
     def events(self) -> MergedTable:
-        once = MergeRule(["dt", "partition_no", "msg_offset"], lambda rows: rows.drop("incoming").distinct(), "true")
+        once = MergeRule(["dt", "partition_no", "msg_offset"], lambda rows: rows.drop("merge_no").distinct())
         return MergedTable(self.output, FLAT_LOG, "dt", once)
 
     def add(self, records: DataFrame) -> None:
@@ -33,6 +33,7 @@ class FlatLog:
                 partial(self.events.merge, log.where(F.col("status") == "ok")),
                 partial(quarantine(self.rejects).add, rejected(log)),
             )
+        self.events.fold(records.sparkSession)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per record. A rejected record has its reason as ``status`` and nulls after it."""

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.keys import position_in
 from tillstream.functions.times import day_text, time_literal
 from tillstream.schemas import MESSAGE, POSITION_FIELDS, RECORD, Schema
-from tillstream.sinks.tables import PartitionedTable
+from tillstream.sinks.rewriting import RewritableTable
 
 REJECT = {**MESSAGE, "reason": "string"}
 
@@ -21,8 +21,8 @@ class Archive:
     schema: Schema
 
     @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.path, {**self.schema, "arrival_date": "string"}, "arrival_date")
+    def table(self) -> RewritableTable:
+        return RewritableTable(self.path, {**self.schema, "arrival_date": "string"}, "arrival_date")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark)
@@ -35,25 +35,33 @@ class Archive:
 class Journal(Archive):
     """An archive that holds each topic position once, however often it is added.
 
-    Nothing is ever rewritten, so a stream can follow the journal and a replayed batch adds only what the
-    failed attempt did not get to store. In a journal of several topics, ``source`` names the column that
+    A replayed batch adds only what the failed attempt did not get to store. A stream can follow the journal,
+    unless it ``compacts`` its small files. In a journal of several topics, ``source`` names the column that
     tells them apart.
     """
 
     source: tuple[str, ...] = ()
+    compacts: bool = False
 
     def add(self, rows: DataFrame) -> None:
         """Append the rows whose position is not stored yet. ``rows`` is evaluated twice."""
-        span = arrival_span(rows)
-        if span:
-            super().add(not_among(rows, self.arrived_within(rows.sparkSession, span), *self.source))
+        spark, span = rows.sparkSession, arrival_span(rows)
+        if not span:
+            return
+        if self.compacts:
+            self.table.compact(spark, self._days_within(spark, span))
+        super().add(not_among(rows, self.arrived_within(spark, span), *self.source))
 
     def arrived_within(self, spark: SparkSession, span: tuple[str, str]) -> DataFrame:
         """The stored rows that arrived in a span of time. Only the span's days are opened."""
-        first, last = span
-        days = [day for day in self.table.stored_partitions(spark) if first[:10] <= day <= last[:10]]
-        within = F.col("arrived_at").between(time_literal(first), time_literal(last))
-        return self.table.read(spark, days).where(within)
+        return self.table.read(spark, self._days_within(spark, span)).where(arrived_between(span))
+
+    def _days_within(self, spark: SparkSession, span: tuple[str, str]) -> list[str]:
+        return [day for day in self.table.partitions(spark) if span[0][:10] <= day <= span[1][:10]]
+
+
+def arrived_between(span: tuple[str, str]) -> Column:
+    return F.col("arrived_at").between(*map(time_literal, span))
 
 
 def arrival_span(rows: DataFrame) -> tuple[str, str] | None:
@@ -75,4 +83,4 @@ def raw_archive(path: str) -> Archive:
 
 def quarantine(path: str, details: Schema | None = None) -> Journal:
     """Where a job keeps the records it cannot use, with their position, raw payload and ``reason``."""
-    return Journal(path, {**REJECT, **(details or {})})
+    return Journal(path, {**REJECT, **(details or {})}, compacts=True)

@@ -1,141 +1,158 @@
-"""Upserts into plain partitioned Parquet tables.
+"""Upserts into plain partitioned Parquet tables, at the cost of the batch rather than of the table.
 
-Parquet has no update, so a merge does the least that leaves the table right. Updates that add nothing are
-dropped, new keys are appended, and only a partition in which a stored row changes is written anew.
+Parquet has no update. So a merge only appends its rows to a *pending* table, and readers combine those with the
+settled rows. *Folding* writes that combination back. It happens to a partition once its pending rows are a fair
+share of it, which keeps the rewriting proportional to the updates, and to the whole table at long intervals.
+Other Parquet readers see the table as of its last fold.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import folders
 from tillstream.operators.ranking import last_per_key
-from tillstream.runtime import run_together
+from tillstream.runtime import cached
 from tillstream.sinks.rewriting import RewritableTable
-from tillstream.sinks.tables import Partitions, Transform, store_new
+from tillstream.sinks.tables import PartitionedTable, Partitions, Transform, distinct_values
 
-# Up to this many updated keys are broadcast, which lets all other stored rows bypass the merge's shuffle.
-MAX_BROADCAST_KEYS = 500_000
+# With five-second batches: every two minutes, and every six hours.
+TIDY_EVERY_MERGES = 24
+FOLD_EVERY_MERGES = 4320
+
+PENDING_ROWS = "_pending/rows"
+_PENDING_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class MergeRule:
     """How rows with equal ``keys`` become one.
 
-    ``combine`` reduces stored and new rows, told apart by a boolean column ``incoming``, to one per key. If
-    it is indifferent to repeats and order, then so is the table, and a batch can be merged twice.
-    ``adds_nothing`` is a SQL condition on the two rows ``stored`` and ``incoming`` under which the stored
-    one is sure to stay as it is. A combined row that fails the condition ``keeps`` leaves the table.
+    ``combine`` reduces rows to one per key. They carry a column ``merge_no``, which is higher for later merges.
+    If it is indifferent to repeats and order, then so is the table, and a batch can be merged twice. A combined
+    row that fails the condition ``keeps`` leaves the table.
     """
 
     keys: Sequence[str]
     combine: Transform
-    adds_nothing: str = "false"
     keeps: str = "true"
 
 
 def keep_latest(keys: Sequence[str], version: Sequence[str] = (), ties_replace: bool = False) -> MergeRule:
     """A repeated key replaces the whole row, unless the stored row's ``version`` is at least as high."""
-    combine = partial(last_per_key, keys=keys, order=[*version, "incoming"])
-    if not version:
-        return MergeRule(keys, combine)
-    stored, incoming = (", ".join(f"{side}.{name}" for name in version) for side in ("stored", "incoming"))
-    return MergeRule(keys, combine, f"struct({stored}) {'>' if ties_replace else '>='} struct({incoming})")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        ranked = rows if ties_replace or not version else rows.withColumn("merge_no", -F.col("merge_no"))
+        return last_per_key(ranked, keys, [*version, "merge_no"])
+
+    return MergeRule(keys, combine)
 
 
 @dataclass(frozen=True)
-class MergedTable(RewritableTable):
-    """A table with one row per key.
+class Summary:
+    """A table that is computed partition by partition from another one with the same partition values."""
 
-    If the partition column is one of the keys, a merge opens only the partitions of its updates. Otherwise
-    rows may move between partitions, so all are searched: by their key and version columns alone, and only
-    in the row groups whose statistics overlap the range of the updated keys.
-    """
+    table: PartitionedTable
+    compute: Transform
+
+    def refresh(self, rows: DataFrame, partitions: Partitions) -> None:
+        self.table.replace(self.compute(rows), partitions)
+
+
+@dataclass(frozen=True)
+class MergedTable(RewritableTable):
+    """A table with one row per key, where the key decides the partition. A merge reads no stored row."""
 
     rule: MergeRule
+    summaries: tuple[Summary, ...] = ()
 
     def merge(self, updates: DataFrame) -> set[str | None]:
         """Combine ``updates`` with the stored rows. Returns the partitions whose summaries were refreshed."""
-        return self.merge_unique(self.rule.combine(self._flagged(updates, incoming=True)))
+        return self.merge_unique(self.rule.combine(self._numbered(updates, 0)))
 
     def merge_unique(self, updates: DataFrame) -> set[str | None]:
         """``merge`` for updates that hold one row per key already."""
         spark = updates.sparkSession
         self.recover(spark)
-        updates = updates.selectExpr(*self.schema)
-        if not self.stored_partitions(spark):
-            self.append(updates.where(self.rule.keeps))
-            for summary in self.summaries:
-                summary.refresh(self.read(spark), ())
-            return set(self.stored_partitions(spark))
-        with folders.staging_folder(spark, self._staging) as staged:
-            return self._merge_staged(store_new(updates, f"{staged}/updates"), staged)
-
-    def _flagged(self, rows: DataFrame, incoming: bool) -> DataFrame:
-        return rows.selectExpr(*self.schema, f"{incoming} AS incoming")
-
-    def _merge_staged(self, updates: DataFrame, staged: str) -> set[str | None]:
-        spark = updates.sparkSession
-        reached, update_count, in_key_range = self._extent_of(updates)
-        if not reached:
-            return reached
-        searched = self.read(spark, reached if self.partition in self.rule.keys else None)
-        changed, superseding = self._partitions_of(self._matches(searched.where(in_key_range), updates))
-        if superseding:
-            idle = self._matches(self.read(spark, superseding).where(in_key_range), updates).where("idle")
-            idle_keys = store_new(idle.selectExpr(*self.rule.keys), f"{staged}/idle")
-            updates = updates.join(idle_keys, idle_keys.columns, "left_anti")
-
-        rewritten = changed | self._fragmented(spark, reached - changed)
-        extended = reached - rewritten
-        writes = []
-        if extended:
-            writes.append(partial(self.append, updates.where(self.belongs_in(extended)).where(self.rule.keeps)))
-        if rewritten:
-            content = self._new_content(updates.where(self.belongs_in(rewritten)), rewritten, update_count)
-            writes.append(partial(self._stage, content, rewritten, staged))
-        run_together(spark, *writes)
-        self._publish(spark, staged, rewritten, extended)
-        return rewritten | extended
-
-    def _extent_of(self, updates: DataFrame) -> tuple[set[str | None], int, Column]:
-        """The partitions that the updates fall in, their number, and the range of their last key column."""
-        key = F.col(self.rule.keys[-1])
-        # Wrapped in an array, because collect_set would drop the null partition.
-        partition = F.array(F.col(self.partition).cast("string"))
-        reached, count, low, high = updates.agg(F.collect_set(partition), F.count("*"), F.min(key), F.max(key)).first()
-        return {value for (value,) in reached}, count, key.between(low, high)
-
-    def _matches(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """The updated keys that are stored, with both rows' partitions and whether the update is ``idle``."""
-        keys = list(self.rule.keys)
-        return (
-            stored.selectExpr(*keys, "struct(*) AS stored")
-            .join(updates.selectExpr(*keys, "struct(*) AS incoming"), keys)
-            .selectExpr(
-                *keys,
-                f"string(stored.{self.partition}) AS old_partition",
-                f"string(incoming.{self.partition}) AS new_partition",
-                f"({self.rule.adds_nothing}) IS TRUE AS idle",
-            )
-        )
-
-    @staticmethod
-    def _partitions_of(matches: DataFrame) -> tuple[set[str | None], set[str | None]]:
-        """The partitions that changing rows leave or end up in, and those whose rows make updates idle."""
-        moves = matches.select("old_partition", "new_partition", "idle").distinct().collect()
-        changed = {partition for old, new, idle in moves if not idle for partition in (old, new)}
-        return changed, {old for old, _, idle in moves if idle}
-
-    def _new_content(self, updates: DataFrame, partitions: Partitions, update_count: int) -> DataFrame:
-        """What the partitions hold once the updates are in."""
-        stored = self.read(updates.sparkSession, partitions)
-        unaffected = stored.limit(0)
-        if update_count <= MAX_BROADCAST_KEYS:
-            keys = F.broadcast(updates.selectExpr(*self.rule.keys))
-            stored, unaffected = (stored.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
-        rivals = self._flagged(stored, incoming=False).union(self._flagged(updates, incoming=True))
-        return self.rule.combine(rivals).where(self.rule.keeps).selectExpr(*self.schema).unionByName(unaffected)
+        if self._is_new(spark):
+            self._fill(updates.where(self.rule.keeps))
+            touched = self.partitions(spark)
+        else:
+            number = folders.next_number(spark, f"{self.path}/_pending/merges")
+            touched = self._add_pending(self._numbered(updates, number), number)
+            if number % FOLD_EVERY_MERGES == 0:
+                self.fold(spark)
+            elif number % TIDY_EVERY_MERGES == 0:
+                self._tidy(spark)
+        if not (self.summaries and touched):
+            return set()
+        for summary in self.summaries:
+            summary.refresh(self.read(spark, touched), touched)
+        return touched
+
+    def fold(self, spark: SparkSession) -> None:
+        """Settle all pending rows, after which no file holds a superseded value."""
+        self.recover(spark)
+        self._rewrite_as_read(spark, self._pending.partitions(spark))
+
+    def partitions(self, spark: SparkSession) -> set[str | None]:
+        return super().partitions(spark) | self._pending.partitions(spark)
+
+    def recover(self, spark: SparkSession) -> None:
+        self._pending.recover(spark)
+        super().recover(spark)
+
+    @property
+    def _pending(self) -> RewritableTable:
+        return RewritableTable(f"{self.path}/{PENDING_ROWS}", {**self.schema, "merge_no": "bigint"}, self.partition)
+
+    def _is_new(self, spark: SparkSession) -> bool:
+        return not self.partitions(spark)
+
+    def _fill(self, rows: DataFrame) -> None:
+        self.append(rows)
+
+    def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows.selectExpr(*self.schema, f"{number}L AS merge_no")
+
+    def _add_pending(self, updates: DataFrame, number: int) -> set[str | None]:
+        """Store the updates of merge ``number``, and return the partitions whose summaries they may change."""
+        if not self.summaries:
+            self._pending.append(updates)
+            return set()
+        with cached(updates):
+            self._pending.append(updates)
+            return distinct_values(updates, self.partition)
+
+    def _tidy(self, spark: SparkSession) -> None:
+        settled, pending = self.sizes(spark), self._pending.sizes(spark)
+        due = {value for value, size in pending.items() if size >= _PENDING_SHARE * settled.get(value, 0)}
+        self._rewrite_as_read(spark, due)
+        self._pending.compact(spark)
+
+    def _read_in_place(self, spark: SparkSession, partitions: Partitions | None) -> DataFrame:
+        waiting = [value for value in self._pending.partitions(spark) if partitions is None or value in partitions]
+        if not waiting:
+            return super()._read_in_place(spark, partitions)
+        pending = self._pending.read(spark, waiting)
+        return self._resolved(super()._read_in_place(spark, partitions), pending)
+
+    def _resolved(self, settled: DataFrame, pending: DataFrame) -> DataFrame:
+        rivals = self._numbered(self._matched(settled, pending, "left_semi"), 0).unionByName(pending)
+        winners = self.rule.combine(rivals).where(self.rule.keeps).selectExpr(*self.schema)
+        return self._matched(settled, pending, "left_anti").union(winners)
+
+    @property
+    def _place(self) -> list[str]:
+        return list(dict.fromkeys([self.partition, *self.rule.keys]))
+
+    def _matched(self, settled: DataFrame, pending: DataFrame, how: str) -> DataFrame:
+        """Filter by the pending keys. While those are few, Spark broadcasts them and no settled row moves."""
+        keys = pending.selectExpr(*(f"{name} AS pending_{name}" for name in self._place))
+        return settled.join(keys, F.expr(" AND ".join(f"{name} <=> pending_{name}" for name in self._place)), how)
+
+    def _swap_in(self, content: DataFrame, partitions: Partitions) -> None:
+        super()._swap_in(content, partitions)
+        self._pending.clear(content.sparkSession, partitions)

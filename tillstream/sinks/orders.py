@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.keys import snapshot_position
 from tillstream.operators.changes import FACT_TABLES, OPERATIONS, table_changes, with_integer_id
-from tillstream.operators.joins import join_spread, with_keys_of
+from tillstream.operators.joins import join_spread
 from tillstream.operators.orders import (
     HEADER_ROW,
     LINE_ROW,
@@ -21,8 +21,9 @@ from tillstream.operators.orders import (
 )
 from tillstream.runtime import cached, run_together
 from tillstream.schemas import ORDER_DETAIL, ORDER_INFO, POSITION, Schema
-from tillstream.sinks.merging import MergedTable, keep_latest
-from tillstream.sinks.rewriting import Summary
+from tillstream.sinks.indexes import IdIndex
+from tillstream.sinks.merging import Summary, keep_latest
+from tillstream.sinks.moving import MovingTable
 
 _PAIR_VERSION = {"line_position": POSITION, "header_position": POSITION}
 
@@ -30,24 +31,26 @@ _PAIR_VERSION = {"line_position": POSITION, "header_position": POSITION}
 ROW_VERSION = {"position": POSITION, "deleted": "boolean"}
 
 
-def wide_table(path: str) -> MergedTable:
+def wide_table(path: str) -> MovingTable:
     """The wide order table. Per ``detail_id`` it keeps the pair whose line, then header, arrived last."""
-    latest = keep_latest(["detail_id"], list(_PAIR_VERSION), ties_replace=True)
-    return MergedTable(path, {**WIDE_LINE, **_PAIR_VERSION}, "create_date", latest)
+    latest = keep_latest(["detail_id"], list(_PAIR_VERSION))
+    return MovingTable(path, {**WIDE_LINE, **_PAIR_VERSION}, "create_date", latest)
 
 
-def backfill(table: MergedTable, wide_lines: DataFrame) -> None:
+def backfill(table: MovingTable, wide_lines: DataFrame) -> None:
     """Load wide lines made from the snapshot. They replace an earlier backfill but never a streamed row."""
-    table.merge_unique(wide_lines.withColumns(dict.fromkeys(_PAIR_VERSION, snapshot_position())))
+    loading = replace(table, rule=keep_latest(table.rule.keys, list(_PAIR_VERSION), ties_replace=True))
+    loading.merge_unique(wide_lines.withColumns(dict.fromkeys(_PAIR_VERSION, snapshot_position())))
+    table.fold(wide_lines.sparkSession)
 
 
-def versioned_table(path: str, columns: Schema, key: str, day: str, *summaries: Summary) -> MergedTable:
+def versioned_table(path: str, columns: Schema, key: str, day: str, *summaries: Summary) -> MovingTable:
     """The latest whole version of each row, partitioned by the column ``day``."""
     schema = {key: "bigint", **columns, **ROW_VERSION, day: "string"}
-    return MergedTable(path, schema, day, keep_latest([key], ["position"]), summaries=summaries)
+    return MovingTable(path, schema, day, keep_latest([key], ["position"]), summaries=summaries)
 
 
-def header_table(path: str, columns: Schema = HEADER_ROW) -> MergedTable:
+def header_table(path: str, columns: Schema = HEADER_ROW) -> MovingTable:
     return versioned_table(path, columns, "order_id", "create_date")
 
 
@@ -85,17 +88,22 @@ class JoinedOrders:
         return {name: kind for name, kind in schema.items() if name in wanted}
 
     @property
-    def _headers(self) -> MergedTable:
+    def _headers(self) -> MovingTable:
         return header_table(f"{self.root}/headers", self._kept(HEADER_ROW))
 
     @property
-    def _lines(self) -> MergedTable:
+    def _lines(self) -> MovingTable:
         return versioned_table(f"{self.root}/lines", self._kept(LINE_ROW), "detail_id", "line_date")
 
     @property
-    def _joined(self) -> MergedTable:
+    def _lines_by_order(self) -> IdIndex:
+        """The lines that have ever belonged to each order."""
+        return IdIndex(f"{self.root}/lines_by_order", {"order_id": "bigint", "detail_id": "bigint"}, "order_id")
+
+    @property
+    def _joined(self) -> MovingTable:
         rule = replace(keep_latest(["detail_id"]), keeps="order_id IS NOT NULL")
-        return MergedTable(f"{self.root}/joined", self._kept({**LINE_ROW, **HEADER_ROW}), "create_date", rule)
+        return MovingTable(f"{self.root}/joined", self._kept({**LINE_ROW, **HEADER_ROW}), "create_date", rule)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._joined.read(spark)
@@ -107,6 +115,7 @@ class JoinedOrders:
             headers.sparkSession,
             partial(self._headers.merge_unique, snapshot_versions(headers)),
             partial(self._lines.merge_unique, with_line_date(snapshot_versions(lines))),
+            partial(self._lines_by_order.add, lines),
             partial(self._joined.merge_unique, zero_filled(joined)),
         )
 
@@ -119,17 +128,20 @@ class JoinedOrders:
                 records.sparkSession,
                 partial(self._headers.merge, headers),
                 partial(self._lines.merge, with_line_date(lines)),
+                partial(self._lines_by_order.add, lines.select("order_id", "detail_id").distinct()),
             )
-            self._joined.merge(self._rejoin(headers, lines))
-
-    def _rejoin(self, changed_headers: DataFrame, changed_lines: DataFrame) -> DataFrame:
-        """The affected lines as they stand now. One that is to leave the table has no ``order_id``."""
-        spark = changed_headers.sparkSession
-        lines = self._lines.read(spark)
-        changed = with_keys_of(lines, changed_lines, ["detail_id"])
-        affected = changed.unionByName(with_keys_of(lines, changed_headers, ["order_id"]))
-        order_ids = changed.select("order_id").union(changed_headers.select("order_id"))
-        headers = with_keys_of(self._headers.read(spark).where("NOT deleted"), order_ids, ["order_id"])
+            of_headers = self._lines_by_order.find(headers.select("order_id")).select("detail_id")
+            with cached(of_headers.union(lines.select("detail_id")).distinct()) as ids:
+                with cached(self._lines.fetch(ids)) as affected:
+                    self._joined.merge_unique(self._rejoin(affected))
+
+    def settle(self, spark: SparkSession) -> None:
+        """Fold the joined table, so that any Parquet reader finds it current."""
+        self._joined.fold(spark)
+
+    def _rejoin(self, lines: DataFrame) -> DataFrame:
+        """The lines with their current headers. One that is to leave the table has no ``order_id``."""
+        headers = self._headers.fetch(lines.select("order_id")).where("NOT deleted")
         headers = headers.drop(*ROW_VERSION).withColumn("found", F.lit(True))
-        rows = zero_filled(join_spread(affected, headers, "order_id", "left", spread_by="detail_id"))
+        rows = zero_filled(join_spread(lines, headers, "order_id", "left", spread_by="detail_id"))
         return rows.withColumn("order_id", F.when(F.col("found") & ~F.col("deleted"), F.col("order_id")))

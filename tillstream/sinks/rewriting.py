@@ -6,59 +6,61 @@ been swapped in it is marked ``published``; until then readers take those partit
 the writer dies, the next one finishes the swap.
 """
 
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import folders
-from tillstream.runtime import run_together
 from tillstream.schemas import ddl
-from tillstream.sinks.tables import PartitionedTable, Partitions, Transform
+from tillstream.sinks.tables import PartitionedTable, Partitions
 
 # A partition is fragmented when it has more files than this and they are small on average.
 MAX_SMALL_FILES = 100
 _SMALL_FILE_BYTES = 4 * 1024**2
 
 
-@dataclass(frozen=True)
-class Summary:
-    """A table that is computed partition by partition from another one with the same partition values."""
-
-    table: PartitionedTable
-    compute: Transform
-
-    def refresh(self, rows: DataFrame, partitions: Partitions) -> None:
-        self.table.replace(self.compute(rows), partitions)
-
-
 @dataclass(frozen=True)
 class RewritableTable(PartitionedTable):
-    """A table whose partitions can be rewritten safely, with ``summaries`` that are kept in step."""
-
-    summaries: tuple[Summary, ...] = field(default=(), kw_only=True)
+    """A table whose partitions can be rewritten safely."""
 
     def read(self, spark: SparkSession, partitions: Partitions | None = None) -> DataFrame:
         # Looked for on both sides of the listing, so that no swap which overlaps it goes unnoticed.
         swaps = self._unpublished(spark)
-        rows = super().read(spark, partitions)
+        rows = self._read_in_place(spark, partitions)
         for staged, rewritten in (swaps | self._unpublished(spark)).items():
             in_flux = self.belongs_in([value for value in rewritten if partitions is None or value in partitions])
             rows = rows.where(~in_flux).union(self._staged_rows(spark, staged).where(in_flux))
         return rows
 
+    def partitions(self, spark: SparkSession) -> set[str | None]:
+        """The partitions that may hold rows."""
+        return set(self.stored_partitions(spark)).union(*self._unpublished(spark).values())
+
     def recover(self, spark: SparkSession) -> None:
         """Finish a rewrite that was cut short. A writer calls this before it changes the table."""
         for staged, rewritten in self._unpublished(spark).items():
             self._publish(spark, staged, rewritten)
 
-    def compact(self, spark: SparkSession, partitions: Partitions) -> None:
+    def rewrite(self, content: DataFrame, partitions: Partitions) -> None:
+        """Make ``content`` all that the partitions hold."""
+        spark = content.sparkSession
+        with folders.staging_folder(spark, self._staging) as staged:
+            content.selectExpr(*self.schema).write.parquet(f"{staged}/rows")
+            folders.write_json(spark, f"{staged}/partitions", list(partitions))
+            folders.rename(spark, f"{staged}/partitions", f"{staged}/ready")
+            self._publish(spark, staged, partitions)
+
+    def compact(self, spark: SparkSession, partitions: Partitions | None = None) -> None:
         """Rewrite those of the partitions that appends have fragmented."""
         self.recover(spark)
-        if fragmented := self._fragmented(spark, partitions):
-            with folders.staging_folder(spark, self._staging) as staged:
-                self._stage(self.read(spark, fragmented), fragmented, staged)
-                self._publish(spark, staged, fragmented)
+        self._rewrite_as_read(spark, self._fragmented(spark, partitions))
+
+    def _rewrite_as_read(self, spark: SparkSession, partitions: Partitions) -> None:
+        if partitions:
+            self.rewrite(self.read(spark, partitions), partitions)
+
+    def _read_in_place(self, spark: SparkSession, partitions: Partitions | None) -> DataFrame:
+        return super().read(spark, partitions)
 
     @property
     def _staging(self) -> str:
@@ -73,7 +75,7 @@ class RewritableTable(PartitionedTable):
     def _staged_rows(self, spark: SparkSession, staged: str) -> DataFrame:
         return spark.read.schema(ddl(self.schema)).parquet(f"{staged}/rows")
 
-    def _fragmented(self, spark: SparkSession, partitions: Partitions) -> set[str | None]:
+    def _fragmented(self, spark: SparkSession, partitions: Partitions | None) -> set[str | None]:
         fragmented = set()
         for value, folder in self.folders_of(spark, partitions).items():
             files, size = folders.usage(spark, folder)
@@ -81,19 +83,9 @@ class RewritableTable(PartitionedTable):
                 fragmented.add(value)
         return fragmented
 
-    def _stage(self, content: DataFrame, partitions: Partitions, staged: str) -> None:
-        content.write.parquet(f"{staged}/rows")
-        folders.write_json(content.sparkSession, f"{staged}/partitions", list(partitions))
-        folders.rename(content.sparkSession, f"{staged}/partitions", f"{staged}/ready")
-
-    def _publish(self, spark: SparkSession, staged: str, rewritten: Partitions, extended: Partitions = ()) -> None:
-        """Swap the staged partitions in, and refresh their summaries and those of ``extended`` partitions."""
-        writes, summarised = [], super().read(spark, extended if self.summaries else ())
-        if rewritten:
-            content = self._staged_rows(spark, staged)
-            writes.append(partial(self.replace, content, rewritten))
-            summarised = summarised.union(content)
-        writes += [partial(summary.refresh, summarised, {*rewritten, *extended}) for summary in self.summaries]
-        run_together(spark, *writes)
-        if rewritten:
-            folders.rename(spark, f"{staged}/ready", f"{staged}/published")
+    def _publish(self, spark: SparkSession, staged: str, partitions: Partitions) -> None:
+        self._swap_in(self._staged_rows(spark, staged), partitions)
+        folders.rename(spark, f"{staged}/ready", f"{staged}/published")
+
+    def _swap_in(self, content: DataFrame, partitions: Partitions) -> None:
+        self.replace(content, partitions)

@@ -69,6 +69,10 @@ class PartitionedTable:
         stored = self.stored_partitions(spark) if partitions else {}
         return {value: folder for value, folder in stored.items() if value in partitions}
 
+    def sizes(self, spark: SparkSession) -> dict[str | None, int]:
+        """The bytes of each stored partition."""
+        return {value: folders.usage(spark, folder)[1] for value, folder in self.stored_partitions(spark).items()}
+
     def read(self, spark: SparkSession, partitions: Partitions | None = None) -> DataFrame:
         """The rows stored now; with ``partitions``, the files of other partitions are not even listed."""
         chosen = self.folders_of(spark, partitions)
@@ -108,6 +112,16 @@ class PartitionedTable:
             if folders.exists(spark, old_file):
                 self._replace_with_nothing(spark, value)
 
+    def clear(self, spark: SparkSession, partitions: Partitions) -> None:
+        """Empty some partitions; in a single write if they are all there are."""
+        stored = self.stored_partitions(spark).keys()
+        if stored and stored <= set(partitions):
+            nothing = no_rows(spark, self.schema).write.partitionBy(self.partition)
+            nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        else:
+            for value in stored & set(partitions):
+                self._replace_with_nothing(spark, value)
+
     def _replace_with_nothing(self, spark: SparkSession, value: str | None) -> None:
         spark.sql(
             f"INSERT OVERWRITE {{table}} PARTITION ({self.partition} = :value) SELECT * FROM {{nothing}}",

@@ -12,21 +12,28 @@ from tillstream.functions.keys import hash_bucket, position_in
 from tillstream.functions.times import day_text
 from tillstream.functions.values import or_zero
 from tillstream.operators.joins import look_up
-from tillstream.operators.timelines import count_before, in_arrival_order
+from tillstream.operators.timelines import chunk_ms_for, count_before, in_arrival_order
+from tillstream.runtime import cached
 from tillstream.schemas import MESSAGE, POSITION_FIELDS, Schema
-from tillstream.sinks.journals import Journal, arrival_span, not_among
-from tillstream.sinks.tables import PartitionedTable, append_files
+from tillstream.sinks.buckets import DEFAULT_BUCKETS, BucketedTable
+from tillstream.sinks.journals import Journal, arrival_span, arrived_between, not_among
+from tillstream.sinks.rewriting import RewritableTable
+from tillstream.sinks.tables import append_files
 from tillstream.sources.tables import no_rows
+from tillstream.sources.topics import POSITION_HEADER
 
 
 class Publisher(Protocol):
     def publish(self, messages: DataFrame) -> None:
-        """Deliver every message or raise."""
+        """Deliver every message or raise. ``messages`` may be evaluated twice."""
+
+    def published(self, spark: SparkSession, topic: str, span: tuple[str, str]) -> DataFrame:
+        """The messages with an arrival time in ``span`` that the topic is known to hold."""
 
 
 @dataclass(frozen=True)
 class FolderPublisher:
-    """Topics kept as Parquet folders under ``root``. Each source position is published exactly once."""
+    """Topics kept as Parquet folders under ``root``. A topic gets each source position exactly once."""
 
     root: str
 
@@ -49,15 +56,13 @@ class FolderPublisher:
         span = arrival_span(messages)
         if not span:
             return
-        overlapping = (self._journal(topic).arrived_within(spark, span) for topic in self.topics(spark))
-        published = reduce(
-            DataFrame.union,
-            (rows.select(*POSITION_FIELDS) for rows in overlapping),
-            no_rows(spark, POSITION_FIELDS),
-        )
-        layout = ["topic", "arrival_date"]
-        due = not_among(messages, published).select(*MESSAGE, day_text("arrived_at").alias("arrival_date"))
-        append_files(due.hint("rebalance", *layout).write.partitionBy(*layout), self.root)
+        held = (self.published(spark, topic, span).select("topic", *POSITION_FIELDS) for topic in self.topics(spark))
+        published = reduce(DataFrame.union, held, no_rows(spark, {"topic": "string", **POSITION_FIELDS}))
+        due = not_among(messages, published, "topic").select(*MESSAGE, day_text("arrived_at").alias("arrival_date"))
+        append_files(due.write.partitionBy("topic", "arrival_date"), self.root)
+
+    def published(self, spark: SparkSession, topic: str, span: tuple[str, str]) -> DataFrame:
+        return self._journal(topic).arrived_within(spark, span).withColumn("topic", F.lit(topic))
 
     def _journal(self, topic: str) -> Journal:
         return Journal(self.folder_of(topic), MESSAGE)
@@ -73,11 +78,24 @@ class KafkaPublisher:
         writer = as_kafka_rows(messages).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("kafka.enable.idempotence", True).save()
 
+    def published(self, spark: SparkSession, topic: str, span: tuple[str, str]) -> DataFrame:
+        return no_rows(spark, MESSAGE)
+
 
 def as_kafka_rows(messages: DataFrame) -> DataFrame:
-    """Kafka's sink columns, arranged so that one task sends all of a key's messages, in source order."""
-    in_order = messages.repartition("topic", "msg_key").sortWithinPartitions(position_in(messages))
-    return in_order.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+    """Kafka's sink columns, arranged so that one task sends all of a key's messages, in source order.
+
+    A header carries the source position, by which consumers order the messages and recognise repeats.
+    """
+    position = position_in(messages)
+    as_text = F.to_json(position.withField("arrived_at", F.col("arrived_at").cast("string")))
+    header = F.struct(F.lit(POSITION_HEADER).alias("key"), as_text.cast("binary").alias("value"))
+    return (
+        messages.repartition("topic", "msg_key")
+        .sortWithinPartitions(position)
+        .select("topic", "msg_key", "payload", F.array(header))
+        .toDF("topic", "key", "value", "headers")
+    )
 
 
 @dataclass(frozen=True)
@@ -91,25 +109,60 @@ class KeyedTopic:
     path: str
     partitions: int
     headers: Schema = field(default_factory=dict)
+    counter_buckets: int = DEFAULT_BUCKETS
 
     @property
-    def _table(self) -> PartitionedTable:
+    def _table(self) -> RewritableTable:
         numbers = {"key_seq": "bigint", "out_partition": "int", "out_offset": "bigint"}
         schema = {**POSITION_FIELDS, "msg_key": "string", **self.headers, **numbers, "payload": "string"}
-        return PartitionedTable(self.path, schema, "out_partition")
+        return RewritableTable(self.path, schema, "out_partition")
+
+    @property
+    def _counters(self) -> BucketedTable:
+        """How many messages each partition and each key have had."""
+        schema = {"counter": "string", "used": "bigint"}
+        return BucketedTable(f"{self.path}/_counters/rows", schema, "counter", _highest, self.counter_buckets)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the messages that are not stored yet, continuing the numbers of those that are."""
-        stored = self.read(messages.sparkSession)
-        due = not_among(messages, stored)
-        due = due.withColumns({"position": position_in(due), "out_partition": hash_bucket("msg_key", self.partitions)})
-        counters = {"out_offset": ["out_partition"], "key_seq": ["out_partition", "msg_key"]}
-        for number, group in counters.items():
-            due = in_arrival_order(due, group, **{number: count_before()})
-        for number, group in counters.items():
-            due = look_up(due, stored.groupBy(*group).count(), group, "left")
-            due = due.withColumn(number, F.col(number) + or_zero("count")).drop("count")
-        self._table.append(due.withColumn("key_seq", F.col("key_seq") + 1))
+        """Append the messages that are not stored yet, continuing the numbers of those that are.
+
+        Of the stored messages, only those that arrived in the same span of time are read.
+        """
+        spark = messages.sparkSession
+        with cached(messages):
+            if not (span := arrival_span(messages)):
+                return
+            self._table.compact(spark)
+            nearby = self.read(spark).where(arrived_between(span))
+            due = not_among(messages, nearby).withColumn("out_partition", hash_bucket("msg_key", self.partitions))
+            with cached(due.withColumn("position", position_in(due))) as due:
+                # An attempt that failed after appending has not advanced the counters, but its messages are nearby.
+                names = due.selectExpr(f"explode(array({', '.join(_COUNTERS.values())})) AS counter").distinct()
+                counters = _highest(self._counters.fetch(names).union(_counted(nearby)))
+                self._table.append(_numbered(due, counters, chunk_ms_for(span)))
+        self._counters.merge(_counted(self.read(spark).where(arrived_between(span))))
+
+
+# The name of the counter behind each of a message's two numbers.
+_COUNTERS = {"out_offset": "string(out_partition)", "key_seq": "concat('key ', msg_key)"}
+
+
+def _counted(stored: DataFrame) -> DataFrame:
+    pairs = "{out_offset}, out_offset + 1, {key_seq}, key_seq".format(**_COUNTERS)
+    return stored.selectExpr(f"stack(2, {pairs}) AS (counter, used)")
+
+
+def _highest(counters: DataFrame) -> DataFrame:
+    return counters.groupBy("counter").agg(F.max("used").alias("used"))
+
+
+def _numbered(messages: DataFrame, counters: DataFrame, chunk_ms: int) -> DataFrame:
+    for number, name in _COUNTERS.items():
+        named = messages.withColumn("counter", F.expr(name))
+        counted = in_arrival_order(named, ["counter"], chunk_ms, **{number: count_before()})
+        continued = look_up(counted, counters, ["counter"], "left")
+        messages = continued.withColumn(number, F.col(number) + or_zero("used")).drop("counter", "used")
+    return messages.withColumn("key_seq", F.col("key_seq") + 1)

@@ -13,15 +13,14 @@ from tillstream.sinks.merging import MergedTable, MergeRule
 
 def visit_table(path: str) -> MergedTable:
     """The active device table: each device's first visit of each day, partitioned by ``dt``."""
-    not_earlier = "struct(stored.ts, stored.position) <= struct(incoming.ts, incoming.position)"
-    return MergedTable(path, VISIT, "dt", MergeRule(["dt", "mid"], first_visits, not_earlier))
+    return MergedTable(path, VISIT, "dt", MergeRule(["dt", "mid"], first_visits))
 
 
 def rebuild_day(table: MergedTable, records: DataFrame, day: str, time_zone: str = "UTC") -> None:
     """Replace one day of the active device table from the log. No other day's files are touched."""
     of_day = entries(records, *COMMON_FIELDS, time_zone=time_zone).where(F.col("dt") == checked_day(day))
     table.recover(records.sparkSession)
-    table.replace(first_visits(of_day), [day])
+    table.rewrite(first_visits(of_day), [day])
 
 
 def profile_table(path: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:

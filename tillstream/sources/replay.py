@@ -1,6 +1,7 @@
 """Playing recorded topics back as streams, to run a job over history or to rehearse it."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream import folders
 from tillstream.functions.times import time_literal
-from tillstream.runtime import new_folder, run_together
+from tillstream.runtime import run_together, shared_folder
 from tillstream.sources.topics import subscribe_folder
 
 DEFAULT_SLICES = 3
@@ -46,9 +47,9 @@ class Replay:
     can let a job catch up before more arrives.
     """
 
-    def __init__(self, recordings: Sequence[DataFrame], cuts: Sequence[str]):
+    def __init__(self, folder: str, recordings: Sequence[DataFrame], cuts: Sequence[str]):
         self._spark = recordings[0].sparkSession
-        self._folder = new_folder(self._spark, "replay")
+        self._folder = folder
         self._topics = range(len(recordings))
         self._due = iter(range(len(cuts) + 1))
         run_together(self._spark, *(partial(self._hold, *topic, cuts) for topic in enumerate(recordings)))
@@ -82,3 +83,11 @@ class Replay:
 
     def _path(self, stage: str, topic: int, number: int) -> str:
         return f"{self._folder}/{stage}/{topic}/{number}"
+
+
+@contextmanager
+def replayed(recordings: Sequence[DataFrame], cuts: Sequence[str] | None = None) -> Iterator[Replay]:
+    """A replay, by default in even slices, whose copies of the recordings last until the end of the block."""
+    spark = recordings[0].sparkSession
+    with folders.staging_folder(spark, shared_folder(spark)) as folder:
+        yield Replay(folder, recordings, even_cuts(recordings) if cuts is None else cuts)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.times import checked_day, shift_day, time_literal
 from tillstream.operators import orders
-from tillstream.operators.joins import join_spread
+from tillstream.operators.joins import join_spread, with_keys_of
 from tillstream.sources.tables import read_table
 
 
@@ -16,8 +16,9 @@ class Snapshot:
 
     data_dir: str
 
-    def users(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.data_dir, "user_info")
+    def users(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
+        users = read_table(spark, self.data_dir, "user_info")
+        return users if ids is None else with_keys_of(users, ids, ["id"])
 
     def provinces(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.data_dir, "base_province")
@@ -36,14 +37,19 @@ class Snapshot:
     def headers_with_buyers(self, spark: SparkSession, day: str | None = None) -> DataFrame:
         return orders.with_buyer(self.headers(spark, day), self.users(spark))
 
-    def lines_of(self, headers: DataFrame) -> DataFrame:
-        """The lines of the given headers, each with its header's columns."""
-        return join_spread(self.lines(headers.sparkSession), headers, "order_id", spread_by="detail_id")
+    def _lines_of(self, headers: DataFrame, day: str | None) -> DataFrame:
+        lines = self.lines(headers.sparkSession)
+        if day is None:
+            return join_spread(lines, headers, "order_id", spread_by="detail_id")
+        # One day's headers thin the lines out at the scan, by a broadcast or Spark's runtime filter. Looking for
+        # heavy orders among all lines would cost more than that join.
+        return lines.join(headers, "order_id")
 
     def order_lines(self, spark: SparkSession, day: str | None = None) -> DataFrame:
-        return self.lines_of(self.headers(spark, day))
+        """The lines of all headers, or of one day's, each with its header's columns."""
+        return self._lines_of(self.headers(spark, day), day)
 
     def wide_lines(self, spark: SparkSession, day: str | None = None) -> DataFrame:
         """One wide row per line that has a header. Headers are enriched first, as they are the fewer."""
         headers = orders.with_province(self.headers_with_buyers(spark, day), self.provinces(spark))
-        return orders.zero_filled(self.lines_of(headers)).select(*orders.WIDE_LINE)
+        return orders.zero_filled(self._lines_of(headers, day)).select(*orders.WIDE_LINE)

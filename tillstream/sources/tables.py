@@ -4,12 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream import folders
 from tillstream.schemas import TABLES, Schema, ddl, struct_of
 
-_BYTES_WORTH_A_TASK = 256 * 1024
-_SMALLEST_SPLIT = 4 * 1024**2
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -20,18 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A recorded topic whose payloads are about to be parsed.
-
-    Spark divides files by their compressed size, which understates the work of parsing them. A recording
-    that is too small to give every core a part is therefore spread by a shuffle; a large one is left alone.
-    """
-    records, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    _, size = folders.usage(spark, table_path(data_dir, name))
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return records.repartition(tasks, "msg_offset") if tasks > 1 and size < cores * _SMALLEST_SPLIT else records
-
-
 def read_as_stored(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Whole tables with whatever columns they have."""
     return {name: spark.read.parquet(table_path(data_dir, name)) for name in names}

@@ -1,13 +1,20 @@
 """Subscriptions to message topics. Whatever the transport, a stream has the columns of ``MESSAGE``."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.payloads import text_fields
 from tillstream.functions.times import from_epoch_ms
-from tillstream.schemas import MESSAGE, ddl
+from tillstream.schemas import MESSAGE, POSITION, POSITION_FIELDS, ddl
+
+# The Kafka header in which a republished message carries its position in the topic that it first came from.
+POSITION_HEADER = "source-position"
+
+_KAFKA_END = -1
 
 
 def _completed(records: DataFrame, path: str) -> DataFrame:
@@ -29,30 +36,47 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def kafka_options(
-    servers: str, topic: str, offsets: Mapping[int, int] | None = None, max_batch_records: int | None = None
+    servers: str,
+    topic: str,
+    offsets: Mapping[int, int] | None = None,
+    partitions: Iterable[int] = (),
+    max_batch_records: int | None = None,
 ) -> dict[str, str]:
-    """Reader options that start at ``offsets``, which must list every partition, or else at the end."""
+    """Reader options that start at ``offsets``, and in the topic's other ``partitions`` at the end."""
+    start = json.dumps({topic: dict.fromkeys(partitions, _KAFKA_END) | dict(offsets)}) if offsets else "latest"
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
-        "startingOffsets": json.dumps({topic: dict(offsets)}) if offsets else "latest",
+        "startingOffsets": start,
+        "includeHeaders": "true",
     }
     if max_batch_records:
         options["maxOffsetsPerTrigger"] = str(max_batch_records)
     return options
 
 
+def kafka_partitions(spark: SparkSession, servers: str, topic: str) -> range:
+    """The partitions of a topic, asked of the brokers. Needs Spark's Kafka connector."""
+    with closing(spark._jvm.org.apache.kafka.clients.admin.AdminClient.create({"bootstrap.servers": servers})) as admin:
+        return range(admin.describeTopics([topic]).allTopicNames().get()[topic].partitions().size())
+
+
+def kafka_end_offsets(source_offsets: Iterable[Mapping | None]) -> Iterator[tuple[str, int, int]]:
+    """Topic, partition and next offset, from the end offsets in a query's progress. Other sources give none."""
+    for offsets in filter(None, source_offsets):
+        for topic, partitions in offsets.items():
+            if isinstance(partitions, Mapping):
+                yield from ((topic, int(number), offset) for number, offset in partitions.items())
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """Rename and convert the columns of Spark's Kafka source."""
-    return rows.select(
-        F.col("offset").alias("msg_offset"),
-        F.col("partition").alias("partition_no"),
-        "topic",
-        from_epoch_ms(F.unix_millis("timestamp")).alias("arrived_at"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("payload"),
-        F.lit(0).alias("row_pos"),
-    )
+    """Convert the columns of Spark's Kafka source. A message's position is that in its header, if it has one."""
+    own = F.struct(from_epoch_ms(F.unix_millis("timestamp")), "partition", "offset", F.lit(0))
+    header = F.get(F.filter("headers", lambda header: header["key"] == POSITION_HEADER), 0)["value"]
+    carried = F.from_json(header.cast("string"), text_fields(POSITION_FIELDS))
+    placed = rows.withColumn("position", F.coalesce(carried.cast(POSITION), own.cast(POSITION)))
+    messages = placed.selectExpr("position.*", "topic", "string(key) AS msg_key", "string(value) AS payload")
+    return messages.select(*MESSAGE)
 
 
 def subscribe_kafka(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:

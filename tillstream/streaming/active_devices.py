@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import day_text
 from tillstream.operators.activity import VISIT_COLUMNS, first_visit_hours
 from tillstream.operators.app_log import COMMON_FIELDS, entries, parse_log, rejected, without_event_payloads
-from tillstream.operators.joins import with_keys_of
+from tillstream.operators.ranking import first_per_key
 from tillstream.runtime import cached, run_together
+from tillstream.schemas import TIME
+from tillstream.sinks.buckets import DEFAULT_BUCKETS, BucketedTable
 from tillstream.sinks.journals import quarantine
-from tillstream.sinks.merging import MergedTable, MergeRule
-from tillstream.sinks.rewriting import Summary
+from tillstream.sinks.merging import MergedTable, MergeRule, Summary, keep_latest
 from tillstream.sinks.tables import PartitionedTable
 from tillstream.sinks.visits import visit_table
 from tillstream.streaming.job import StreamJob
@@ -33,22 +35,38 @@ class ActiveDeviceJob(StreamJob):
     rejects: str
     time_zone: str = "UTC"
 
+    @property
+    def _counts(self) -> MergedTable:
+        schema = {"batch_id": "bigint", "last_arrival": TIME, "entries": "bigint", "arrival_date": "string"}
+        rule = keep_latest(["arrival_date", "last_arrival", "batch_id"])
+        return MergedTable(f"{self.output}/_entry_counts/rows", schema, "arrival_date", rule)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_log(batch, *COMMON_FIELDS, time_zone=self.time_zone)
         with cached(without_event_payloads(parsed.where("is_entry OR status != 'ok'"))) as kept:
             openings = kept.where("is_entry")
             log.info("batch %d: %d entries before deduplication", batch_id, openings.count())
+            count = openings.selectExpr(f"{batch_id}L batch_id", "max(arrived_at) last_arrival", "count(*) entries")
             run_together(
                 batch.sparkSession,
                 partial(visit_table(self.output).merge, openings),
                 partial(quarantine(self.rejects).add, rejected(kept)),
+                partial(self._counts.merge_unique, count.withColumn("arrival_date", day_text("last_arrival"))),
             )
 
+    def settle(self, spark: SparkSession) -> None:
+        visit_table(self.output).fold(spark)
+
+    def entry_counts(self, spark: SparkSession) -> DataFrame:
+        """Each batch's number of entries before deduplication, and when the last of them arrived."""
+        return self._counts.read(spark)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return visit_table(self.output).read(spark).select(*VISIT_COLUMNS)
 
 
-_DEVICE_DAY = {"dt": "string", "mid": "string", "hr": "string", "is_new": "boolean"}
+_DEBUT = {"dt": "string", "mid": "string", "hr": "string"}
+_DEVICE_DAY = {**_DEBUT, "is_new": "boolean"}
 _HOUR = {"dt": "string", "hr": "string", "devices": "bigint", "new_devices": "bigint", "devices_so_far": "bigint"}
 
 
@@ -70,6 +88,13 @@ class HourlyDevicesJob(StreamJob):
 
     output: str
     time_zone: str = "UTC"
+    buckets: int = DEFAULT_BUCKETS
+
+    @property
+    def _debuts(self) -> BucketedTable:
+        """The first day of each device, with the hour of a visit on it."""
+        earliest = partial(first_per_key, keys=["mid"], order=["dt"])
+        return BucketedTable(f"{self.output}/debuts", _DEBUT, "mid", earliest, self.buckets)
 
     @property
     def _hours(self) -> PartitionedTable:
@@ -77,19 +102,20 @@ class HourlyDevicesJob(StreamJob):
 
     @property
     def _device_days(self) -> MergedTable:
-        no_news = "stored.hr <= incoming.hr AND (incoming.is_new OR NOT stored.is_new)"
-        rule = MergeRule(["dt", "mid"], _merge_device_days, no_news)
+        rule = MergeRule(["dt", "mid"], _merge_device_days)
         hours = Summary(self._hours, _count_hours)
         return MergedTable(f"{self.output}/devices", _DEVICE_DAY, "dt", rule, summaries=(hours,))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """A batch's visits compete with each device's stored debut; a debut that loses is corrected."""
-        spark, table = batch.sparkSession, self._device_days
         with cached(first_visit_hours(entries(batch, time_zone=self.time_zone))) as visits:
-            debuts = with_keys_of(table.read(spark).where("is_new"), visits, ["mid"])
-            rivals = visits.unionByName(debuts.withColumnRenamed("is_new", "was_new"), allowMissingColumns=True)
+            debuts = self._debuts.fetch(visits.select("mid")).withColumn("was_new", F.lit(True))
+            rivals = visits.unionByName(debuts, allowMissingColumns=True)
             judged = rivals.withColumn("is_new", F.col("dt") == F.min("dt").over(Window.partitionBy("mid")))
-            table.merge(judged.where(F.col("was_new").isNull() | ~F.col("is_new")))
+            with cached(judged.where(F.col("was_new").isNull() | ~F.col("is_new"))) as news:
+                # In this order, so that a replayed batch still finds the debut that it has to correct.
+                self._device_days.merge(news)
+                self._debuts.merge_unique(news.where("is_new"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._hours.read(spark)

@@ -1,13 +1,16 @@
 """From the database change stream to dimension tables and fact topics."""
 
+import time
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.keys import BEFORE_ALL_CHANGES
+from tillstream.functions.payloads import fingerprint
 from tillstream.operators import changes
 from tillstream.runtime import cached, run_together
 from tillstream.sinks.dimensions import DimensionStore
@@ -19,6 +22,9 @@ from tillstream.streaming.job import StreamJob
 CHANGE_TOPIC = "ODS_BASE_DB_C"
 DATABASE = "shop"
 
+# Loads are numbered by the seconds since 2020, so that they rise even where the topic cannot be read back.
+_LOAD_EPOCH = 1_577_836_800
+
 
 def change_quarantine(path: str) -> Journal:
     return quarantine(path, changes.REJECT_DETAILS)
@@ -50,6 +56,9 @@ class ChangeRouterJob(StreamJob):
                 *(partial(self.dimensions.apply, table, rows.where(source_table == table)) for table in changed),
             )
 
+    def settle(self, spark: SparkSession) -> None:
+        run_together(spark, *(partial(self.dimensions.fold, spark, table) for table in self.dimension_tables))
+
 
 def publish_snapshot(
     tables: Mapping[str, DataFrame],
@@ -61,10 +70,26 @@ def publish_snapshot(
 ) -> None:
     """Send whole tables to the change topic as inserts, so that they load like any other change.
 
-    In a folder topic the envelopes count as having arrived at ``taken_at``. By default that is before every
-    live change, so a snapshot never overrides one and publishing it again adds nothing. Give the time of a
-    newer snapshot to have it supersede the changes before it.
+    The envelopes count as having arrived at ``taken_at``. By default that is before every live change, so a
+    snapshot never overrides one; give the snapshot's time to have it supersede the changes before it. Among loads
+    with one ``taken_at`` the later wins, and a folder topic gets nothing for a table that has not changed.
     """
-    wrapped = (changes.snapshot_envelopes(rows, name, database, max_rows=max_rows) for name, rows in tables.items())
-    messages = (changes.envelope_messages(envelopes, topic, taken_at) for envelopes in wrapped)
-    publisher.publish(reduce(DataFrame.union, messages))
+    messages = []
+    with ExitStack() as scope:
+        for place, (name, rows) in enumerate(tables.items()):
+            envelopes = scope.enter_context(cached(changes.snapshot_envelopes(rows, name, database, max_rows=max_rows)))
+            earlier = changes.with_load_numbers(publisher.published(rows.sparkSession, topic, (taken_at, taken_at)))
+            load_no = _load_number(envelopes, earlier, name, place)
+            messages.append(changes.envelope_messages(envelopes, topic, taken_at, load_no))
+        publisher.publish(reduce(DataFrame.union, messages))
+
+
+def _load_number(envelopes: DataFrame, earlier: DataFrame, table: str, place: int) -> int:
+    """That of the table's last load if it sent just these envelopes, or some of them; otherwise a new one."""
+    own, latest = earlier.agg(F.max(F.when(F.col("msg_key") == table, F.col("load_no"))), F.max("load_no")).first()
+    if own is not None:
+        sent = earlier.where(F.col("load_no") == own)
+        before, now = (rows.select("envelope_no", fingerprint("payload")) for rows in (sent, envelopes))
+        if before.subtract(now).isEmpty():
+            return own
+    return max(int(time.time()) - _LOAD_EPOCH, latest or 0) + 1 + place

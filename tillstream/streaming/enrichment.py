@@ -5,29 +5,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import age_at
+from tillstream.functions.times import age_at, day_text, time_literal
 from tillstream.functions.values import calendar_date
 from tillstream.operators.changes import table_changes, with_integer_id
 from tillstream.operators.dimensions import fields_as_of, snapshot_changes
-from tillstream.operators.joins import with_keys_of
+from tillstream.operators.joins import look_up, with_keys_of
 from tillstream.operators.orders import message_headers
+from tillstream.operators.timelines import chunk_ms_for
 from tillstream.runtime import cached
-from tillstream.schemas import POSITION, POSITION_FIELDS, TIME
+from tillstream.schemas import POSITION, TIME
 from tillstream.sinks.dimensions import Dimensions
-from tillstream.sinks.journals import Archive, Journal
+from tillstream.sinks.indexes import IdIndex
+from tillstream.sinks.journals import arrival_span
+from tillstream.sinks.merging import MergedTable, keep_latest
+from tillstream.sources.tables import no_rows
 from tillstream.streaming.job import StreamJob
 
 # For each dimension: the header's column that refers to it, and the fields that are looked up.
 _LOOKUPS = {"user_info": ("user_id", ("birthday", "gender")), "base_province": ("province_id", ("name", "iso_3166_2"))}
 _KEY = ["source_table", "id"]
 _CHANGE = {"source_table": "string", "id": "bigint", "position": POSITION, "fields": "map<string,string>"}
-_ENRICHED = {
-    "order_id": "bigint",
-    "user_age": "int",
-    "user_gender": "string",
-    "province_name": "string",
-    "province_3166_2_code": "string",
-}
+_HEADER = {"position": POSITION, "order_id": "bigint", "ordered_at": TIME, "user_id": "bigint", "province_id": "bigint"}
+_FACTS = {"user_age": "int", "user_gender": "string", "province_name": "string", "province_3166_2_code": "string"}
+
+
+def _lookups(headers: DataFrame) -> DataFrame:
+    """Each header once for each dimension row that it refers to."""
+    keys = ", ".join(f"'{table}', {column}" for table, (column, _) in _LOOKUPS.items())
+    return headers.selectExpr(*_HEADER, f"explode(map({keys})) AS (source_table, id)")
 
 
 @dataclass(frozen=True)
@@ -35,62 +40,73 @@ class HeaderEnrichmentJob(StreamJob):
     """Appends each header with its buyer and province as they were when the header arrived.
 
     The job follows the change topic beside the header feed and keeps the history of dimension changes on
-    top of ``snapshot``. Arrival times, not batch boundaries, decide what a header sees, as long as the
-    change topic is not read with a lag behind the headers.
+    top of ``snapshot``. Arrival times alone decide what a header sees. If a change is read only after headers
+    that it arrived before, because its topic or partition lagged, those headers are appended anew and supersede
+    their first version. So no header has to wait for a partition that may just be silent.
     """
 
     snapshot: Dimensions
     output: str
 
     @property
-    def _history(self) -> Archive:
-        return Archive(f"{self.output}/dimension_changes", {**_CHANGE, "arrived_at": TIME})
+    def _history(self) -> IdIndex:
+        return IdIndex(f"{self.output}/dimension_changes", _CHANGE, "id")
 
     @property
-    def _headers(self) -> Journal:
-        return Journal(f"{self.output}/headers", {**POSITION_FIELDS, **_ENRICHED})
+    def _headers(self) -> MergedTable:
+        schema, rule = {**_HEADER, **_FACTS, "arrival_date": "string"}, keep_latest(["arrival_date", "position"])
+        return MergedTable(f"{self.output}/headers", schema, "arrival_date", rule)
 
     def prepare(self, headers: DataFrame, changes: DataFrame) -> DataFrame:
         return headers.withColumn("is_header", F.lit(True)).unionByName(changes.withColumn("is_header", F.lit(False)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.add(with_integer_id(table_changes(batch.where("NOT is_header"), *_LOOKUPS)))
-        keys = ", ".join(f"'{table}', {column}" for table, (column, _) in _LOOKUPS.items())
-        lookups = (
-            message_headers(batch.where("is_header"))
-            .selectExpr("position", "order_id", "ordered_at", f"explode(map({keys})) AS (source_table, id)")
-            .distinct()
-        )
-        with cached(lookups), cached(self._enrich(lookups)) as enriched:
-            self._headers.add(enriched)
-
-    def _all_changes(self, spark: SparkSession) -> DataFrame:
-        changes = self._history.read(spark).select(*_CHANGE)
-        snapshots = {"user_info": self.snapshot.users(spark), "base_province": self.snapshot.provinces(spark)}
-        for table, rows in snapshots.items():
-            inserts = snapshot_changes(rows).withColumn("source_table", F.lit(table))
-            changes = changes.union(inserts.select(*_CHANGE))
-        return changes
-
-    def _enrich(self, lookups: DataFrame) -> DataFrame:
-        relevant = with_keys_of(self._all_changes(lookups.sparkSession), lookups, _KEY)
+        changes = with_integer_id(table_changes(batch.where("NOT is_header"), *_LOOKUPS)).select(*_CHANGE)
+        with cached(changes):
+            self._history.add(changes)
+            headers = message_headers(batch.where("is_header")).select(*_HEADER).union(self._overtaken(changes))
+            with cached(_lookups(headers.distinct())) as lookups:
+                if span := arrival_span(lookups.select("position.*")):
+                    self._headers.merge_unique(self._enrich(lookups, chunk_ms_for(span)))
+
+    def _overtaken(self, changes: DataFrame) -> DataFrame:
+        """The stored headers that should have seen one of ``changes``."""
+        spark, span = changes.sparkSession, arrival_span(changes.select("position.*"))
+        if not span:
+            return no_rows(spark, _HEADER)
+        days = [day for day in self._headers.partitions(spark) if day >= span[0][:10]]
+        later = self._headers.read(spark, days).where(F.col("position.arrived_at") > time_literal(span[0]))
+        earliest = changes.groupBy(*_KEY).agg(F.min("position.arrived_at").alias("changed_at"))
+        return look_up(_lookups(later), earliest, _KEY).where("changed_at < position.arrived_at").select(*_HEADER)
+
+    def _changes_of(self, keys: DataFrame) -> DataFrame:
+        spark, changes = keys.sparkSession, self._history.find(keys).select(*_CHANGE)
+        users = self.snapshot.users(spark, keys.where("source_table = 'user_info'").select("id"))
+        for table, rows in {"user_info": users, "base_province": self.snapshot.provinces(spark)}.items():
+            changes = changes.union(snapshot_changes(rows).withColumn("source_table", F.lit(table)).select(*_CHANGE))
+        return with_keys_of(changes, keys, _KEY)
+
+    def _enrich(self, lookups: DataFrame, chunk_ms: int) -> DataFrame:
         owners = {field: table for table, (_, fields) in _LOOKUPS.items() for field in fields}
         values = (
             F.max(F.when(F.col("source_table") == table, F.col(field))).alias(field) for field, table in owners.items()
         )
         return (
-            fields_as_of(lookups, relevant, _KEY, list(owners))
-            .groupBy("position", "order_id", "ordered_at")
+            fields_as_of(lookups, self._changes_of(lookups.select(*_KEY)), _KEY, list(owners), chunk_ms)
+            .groupBy(*_HEADER)
             .agg(*values)
             .select(
-                "position.*",
-                "order_id",
+                *_HEADER,
                 age_at(calendar_date("birthday"), "ordered_at").alias("user_age"),
                 F.col("gender").alias("user_gender"),
                 F.col("name").alias("province_name"),
                 F.col("iso_3166_2").alias("province_3166_2_code"),
+                day_text("position.arrived_at").alias("arrival_date"),
             )
         )
 
+    def settle(self, spark: SparkSession) -> None:
+        self._headers.fold(spark)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._headers.read(spark).select("partition_no", "msg_offset", *_ENRICHED)
+        return self._headers.read(spark).select("position.partition_no", "position.msg_offset", "order_id", *_FACTS)

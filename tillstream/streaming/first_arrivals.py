@@ -1,18 +1,18 @@
 """Passing on each device's first arriving entry of a day, with a memory that expires."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import SECONDS_PER_DAY, period_start_ms
 from tillstream.operators.app_log import entries
-from tillstream.runtime import cached, run_together
+from tillstream.runtime import cached
 from tillstream.schemas import TIME
-from tillstream.sinks.tables import PartitionedTable, distinct_values
+from tillstream.sinks.merging import MergedTable, keep_latest
+from tillstream.sinks.rewriting import RewritableTable
+from tillstream.sinks.tables import distinct_values
 from tillstream.streaming.job import StreamJob
-from tillstream.streaming.state import Handover
 
 _PASSED = {"partition_no": "int", "msg_offset": "bigint", "dt": "string", "mid": "string", "ts": "bigint"}
 
@@ -23,8 +23,8 @@ class FirstArrivalJob(StreamJob):
 
     A day's devices are forgotten once ``ttl_seconds`` go by without any entry for that day. Each unbroken
     *spell* of memory is named by the arrival that began it, ``since``. The devices of a spell are simply
-    the passed entries that carry its name, so they are spread over the cluster like any table, and only
-    one row per remembered day is handed from batch to batch.
+    the passed entries that carry its name, so they are spread over the cluster like any table. The
+    first and last arrival of each spell are kept too, so an entry that is delivered again finds its own spell.
     """
 
     output: str
@@ -32,12 +32,13 @@ class FirstArrivalJob(StreamJob):
     time_zone: str = "UTC"
 
     @property
-    def _passed(self) -> PartitionedTable:
-        return PartitionedTable(f"{self.output}/passed", {**_PASSED, "since": TIME}, "dt")
+    def _passed(self) -> RewritableTable:
+        return RewritableTable(f"{self.output}/passed", {**_PASSED, "since": TIME}, "dt")
 
     @property
-    def remembered_days(self) -> Handover:
-        return Handover(f"{self.output}/remembered", {"dt": "string", "since": TIME, "last": TIME})
+    def _known_spells(self) -> MergedTable:
+        schema = {"dt": "string", "since": TIME, "last": TIME}
+        return MergedTable(f"{self.output}/spells", schema, "dt", keep_latest(["dt", "since"], ["last"]))
 
     @property
     def _ttl(self) -> Column:
@@ -52,38 +53,37 @@ class FirstArrivalJob(StreamJob):
             .groupBy("dt", period, "mid")
             .agg(F.min(F.struct("position", "ts")).alias("first"), F.max("arrived_at").alias("last"))
         )
-        with cached(firsts), cached(self._spells(firsts, self.remembered_days.receive(spark, batch_id))) as spells:
-            seen = self._passed.read(spark, distinct_values(spells.where(F.col("period").isNotNull()), "dt"))
-            passing = (
-                firsts.join(spells.select("dt", "period", "since"), ["dt", "period"])
-                .groupBy("dt", "since", "mid")
-                .agg(F.min("first").alias("first"))
-                .join(seen, ["dt", "since", "mid"], "left_anti")
-                .select("*", "first.position.*", "first.ts")
-            )
-            run_together(
-                spark,
-                partial(self._passed.append, passing),
-                partial(self.remembered_days.leave, self._unexpired(spells), batch_id),
-            )
+        with cached(firsts):
+            days = distinct_values(firsts, "dt")
+            self._passed.compact(spark, days)
+            with cached(self._spells(firsts, self._known_spells.read(spark, days))) as spells:
+                self._passed.append(
+                    firsts.join(spells.select("dt", "period", "since"), ["dt", "period"])
+                    .groupBy("dt", "since", "mid")
+                    .agg(F.min("first").alias("first"))
+                    .join(self._passed.read(spark, days), ["dt", "since", "mid"], "left_anti")
+                    .select("*", "first.position.*", "first.ts")
+                )
+                self._known_spells.merge(spells.where(F.col("period").isNotNull()))
 
-    def _spells(self, firsts: DataFrame, remembered: DataFrame) -> DataFrame:
-        """Each day's periods of arrival with the spell they lie in. What was remembered has no period."""
+    def _spells(self, firsts: DataFrame, known: DataFrame) -> DataFrame:
+        """Each day's periods of arrival with the spell they lie in. A known spell has no period."""
         periods = firsts.groupBy("dt", "period").agg(
             F.min("first.position.arrived_at").alias("since"), F.max("last").alias("last")
         )
-        in_order = Window.partitionBy("dt").orderBy("period")
+        in_order = Window.partitionBy("dt").orderBy("since", "period")
         silence = F.col("since") - F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         start = F.when(silence.isNull() | (silence > self._ttl), F.col("since"))
         return (
-            periods.unionByName(remembered, allowMissingColumns=True)
+            periods.unionByName(known, allowMissingColumns=True)
             .withColumn("start", start)
             .select("dt", "period", F.max("start").over(in_order).alias("since"), "last")
         )
 
-    def _unexpired(self, spells: DataFrame) -> DataFrame:
-        days = spells.groupBy("dt").agg(F.max("since").alias("since"), F.max("last").alias("last"))
-        return days.where(spells.agg(F.max("last")).scalar() - F.col("last") <= self._ttl)
+    def remembered_days(self, spark: SparkSession) -> DataFrame:
+        """The spells that had not expired at the last arrival."""
+        spells = self._known_spells.read(spark)
+        return spells.where(spells.agg(F.max("last")).scalar() - F.col("last") <= self._ttl)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._passed.read(spark).select(*_PASSED)

@@ -1,14 +1,14 @@
 """What all streaming jobs share: how they are started, followed and run over recordings."""
 
+import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.runtime import settings_applied
-from tillstream.sources.replay import Replay, even_cuts
+from tillstream.sources.replay import replayed
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +27,6 @@ class StreamJob(ABC):
     after a failure. So ``process`` must leave the same tables however often it runs on a batch.
     """
 
-    def settings(self) -> Mapping[str, str]:
-        """Session settings that the job's query starts with."""
-        return {}
-
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The one stream whose batches ``process`` receives."""
         (stream,) = streams
@@ -39,6 +35,9 @@ class StreamJob(ABC):
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None: ...
 
+    def settle(self, spark: SparkSession) -> None:
+        """Fold the pending rows of the job's results, for when the input has ended and the job is not running."""
+
     def start(
         self,
         streams: Sequence[DataFrame],
@@ -56,21 +55,20 @@ class StreamJob(ABC):
             if after_batch:
                 after_batch(batch, batch_id)
 
-        stream = self.prepare(*streams)
-        writer = stream.writeStream.option("checkpointLocation", checkpoint)
+        writer = self.prepare(*streams).writeStream.option("checkpointLocation", checkpoint)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with settings_applied(stream.sparkSession, self.settings()):
-            return writer.foreachBatch(write).start()
+        return writer.foreachBatch(write).start()
 
     def catch_up(self, streams: Sequence[DataFrame], checkpoint: str, after_batch: BatchHook | None = None) -> None:
         """Resume from the checkpoint, process all that has arrived, and stop."""
-        follow(self.start(streams, checkpoint, every=None, after_batch=after_batch))
+        self.start(streams, checkpoint, every=None, after_batch=after_batch).awaitTermination()
 
     def run_over(self, recordings: Sequence[DataFrame], checkpoint: str, cuts: Sequence[str] | None = None) -> None:
         """Replay recorded topics through the job, which stops after each slice and resumes for the next."""
-        replay = Replay(recordings, even_cuts(recordings) if cuts is None else cuts)
-        for _ in replay:
-            self.catch_up(replay.streams, checkpoint)
+        with replayed(recordings, cuts) as replay:
+            for _ in replay:
+                self.catch_up(replay.streams, checkpoint)
+        self.settle(recordings[0].sparkSession)
 
     def _process_patiently(self, batch: DataFrame, batch_id: int) -> None:
         """Try again if another job replaces a table, such as a dimension, while this one is reading it."""
@@ -83,18 +81,12 @@ class StreamJob(ABC):
                 log.warning("batch %d: a file was replaced while being read; trying again", batch_id)
 
 
-def holds_records(batch: DataFrame) -> bool:
-    """Whether a batch consists of topic records, rather than of results aggregated from them."""
-    return "msg_offset" in batch.columns
-
-
-def follow(query: StreamingQuery, poll_seconds: int = 5) -> None:
-    """Wait for a query to end, logging the metrics that its batches observe. A failure is raised."""
-    reported, ended = -1, False
+def saved_positions(query: StreamingQuery, poll_seconds: int = 5) -> Iterator[list]:
+    """The end offsets of the query's sources whenever they have moved, until it ends. A failure is raised."""
+    reported, ended = None, False
     while not ended:
         ended = query.awaitTermination(poll_seconds)
-        for progress in query.recentProgress:
-            if progress.batchId > reported and progress.observedMetrics:
-                reported = progress.batchId
-                for name, metrics in progress.observedMetrics.items():
-                    log.info("batch %d %s: %s", reported, name, metrics.asDict())
+        if progress := query.lastProgress:
+            reached = [source["endOffset"] for source in json.loads(progress.json)["sources"]]
+            if reached != reported:
+                yield (reported := reached)

@@ -15,9 +15,9 @@ from tillstream.operators.changes import header_changes
 from tillstream.operators.orders import message_headers, message_lines, with_line_date, with_province, zero_filled
 from tillstream.schemas import MONEY, MONEY_TOTAL
 from tillstream.sinks.dimensions import Dimensions
-from tillstream.sinks.merging import MergedTable
+from tillstream.sinks.merging import Summary
+from tillstream.sinks.moving import MovingTable
 from tillstream.sinks.orders import header_versions, snapshot_versions, versioned_table
-from tillstream.sinks.rewriting import Summary
 from tillstream.sinks.tables import PartitionedTable
 from tillstream.streaming.job import StreamJob
 
@@ -100,7 +100,7 @@ class NetSalesJob(StreamJob):
         return PartitionedTable(f"{self.output}/days", _NET_DAY, "create_date")
 
     @property
-    def _orders(self) -> MergedTable:
+    def _orders(self) -> MovingTable:
         columns = {"order_status": "string", "total_amount": MONEY}
         days = Summary(self._days, lambda orders: sales.net_sales(orders.where("NOT deleted")))
         return versioned_table(f"{self.output}/orders", columns, "order_id", "create_date", days)

@@ -47,6 +47,7 @@ class OrderChain:
         publish_snapshot(tables, self.topics, topic)
         router = replace(self.router, dimension_tables=tuple(tables))
         router.catch_up([self._subscribe(spark, topic)], self.checkpoint_of(f"bootstrap-{topic}"))
+        router.settle(spark)
 
     def run(self, tables: Mapping[str, DataFrame], changes: DataFrame, arrivals: Iterable = (0,)) -> None:
         """Bootstrap the dimensions, route the stream of ``changes``, then pair the routed inserts.
@@ -58,8 +59,10 @@ class OrderChain:
         self.bootstrap(spark, tables)
         for _ in arrivals:
             self.router.catch_up([changes], self.checkpoint_of("router"))
+        self.router.settle(spark)
         inserts = [self._subscribe(spark, fact_topic(table, "INSERT")) for table in FACT_TABLES]
         self.wide.catch_up(inserts, self.checkpoint_of("wide"))
+        self.wide.settle(spark)
 
     def _subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         folders.create_folder(spark, self.topics.folder_of(topic))

@@ -1,6 +1,5 @@
 """From the order header and order line feeds to the wide order table."""
 
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import day_text, from_epoch_ms
 from tillstream.operators import pairing
-from tillstream.operators.joins import is_small_enough_to_broadcast, look_up, with_keys_of
+from tillstream.operators.joins import look_up, with_keys_of
 from tillstream.operators.orders import WIDE_LINE, with_buyer, with_province, zero_filled
 from tillstream.runtime import cached, run_together
 from tillstream.schemas import POSITION
@@ -61,7 +60,7 @@ class OrderIntakeJob(StreamJob):
 
     @property
     def quarantine(self) -> Journal:
-        return Journal(self.rejects, {**REJECT, "side": "string"}, source=("side",))
+        return Journal(self.rejects, {**REJECT, "side": "string"}, source=("side",), compacts=True)
 
     def prepare(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         return pairing.both_feeds(headers, lines)
@@ -121,14 +120,14 @@ class OrderWideJob(StreamJob):
         return days, F.col("order_id").between(low, high)
 
     def _enrich_and_store(self, lines: DataFrame) -> None:
-        users, provinces = self.dimensions.users(lines.sparkSession), self.dimensions.provinces(lines.sparkSession)
-        with ExitStack() as scope:
-            if not is_small_enough_to_broadcast(users):
-                # Picking out the batch's buyers first spares shuffling the whole dimension in every batch.
-                buyer_ids = scope.enter_context(cached(lines)).selectExpr("user_id AS id")
-                users = with_keys_of(users, buyer_ids, ["id"])
-            wide = with_province(with_buyer(lines, users, spread_by="detail_id"), provinces)
+        spark = lines.sparkSession
+        with cached(lines):
+            buyers = self.dimensions.users(spark, lines.selectExpr("user_id AS id"))
+            wide = with_province(with_buyer(lines, buyers, spread_by="detail_id"), self.dimensions.provinces(spark))
             wide_table(self.output).merge_unique(wide)
 
+    def settle(self, spark: SparkSession) -> None:
+        wide_table(self.output).fold(spark)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return wide_table(self.output).read(spark).select(*WIDE_LINE)

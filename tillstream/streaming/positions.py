@@ -1,60 +1,74 @@
-"""Starting a job from given offsets instead of from the beginning of its topics."""
+"""Starting a job from given offsets, and publishing how far it has got."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream import folders
 from tillstream.operators.offsets import OFFSETS, end_offsets, from_offsets, starting_offsets
 from tillstream.operators.ranking import last_per_key
+from tillstream.schemas import SAVED_OFFSETS, ddl
 from tillstream.sinks.tables import PartitionedTable
-from tillstream.streaming.job import StreamJob, holds_records
+from tillstream.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
-class Consumer(StreamJob):
-    """Runs a job from pinned offsets on and, if its batches are records, publishes how far it has got.
+class GroupOffsets:
+    """A table of saved offsets that one consumer group keeps, for lag monitors and for a successor.
 
-    The checkpoint remains the authority on what was processed. The offsets under ``path`` are for lag
-    monitors, and for a successor that takes over without the checkpoint.
+    The job's checkpoint remains the authority on what was processed.
     """
 
-    job: StreamJob
     path: str
+    group_id: str
 
     @property
-    def _start(self) -> PartitionedTable:
-        return PartitionedTable(f"{self.path}/start", OFFSETS, "topic")
+    def _table(self) -> PartitionedTable:
+        return PartitionedTable(self.path, SAVED_OFFSETS, "topic")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """For each partition, the first offset that has not been processed."""
+        return self._table.read(spark)
+
+    def advance(self, offsets: DataFrame) -> None:
+        known = offsets.withColumn("group_id", F.lit(self.group_id)).unionByName(self.read(offsets.sparkSession))
+        self._table.replace(last_per_key(known, ["group_id", "topic", "partition_no"], ["next_offset"]))
+
+    def advance_to(self, spark: SparkSession, offsets: Iterable[tuple[str, int, int]]) -> None:
+        self.advance(spark.createDataFrame(list(offsets), ddl(OFFSETS)))
+
+
+@dataclass(frozen=True)
+class Consumer(StreamJob):
+    """Runs a job on folder topics from pinned offsets on, and publishes its offsets after each batch."""
+
+    job: StreamJob
+    offsets: GroupOffsets
 
     @property
-    def _next(self) -> PartitionedTable:
-        return PartitionedTable(f"{self.path}/next", OFFSETS, "topic")
+    def _start(self) -> PartitionedTable:
+        return PartitionedTable(f"{self.offsets.path}/_start/rows", OFFSETS, "topic")
 
     def pin_start(self, backlog: DataFrame, saved: DataFrame | None = None) -> None:
         """Start at the ``saved`` offsets, and in other partitions after the records of ``backlog``.
 
-        Only the first call counts, so a restarted job does not skip what arrived while it was down.
+        Only the first call counts, so a restarted job does not skip what arrived while it was down. Without a
+        call, the job starts at the beginning.
         """
-        spark, pinned = backlog.sparkSession, f"{self.path}/pinned"
+        spark, pinned = backlog.sparkSession, f"{self.offsets.path}/_start/pinned"
         if not folders.exists(spark, pinned):
             self._start.replace(starting_offsets(backlog, saved))
+            self.offsets.advance(self._start.read(spark))
             folders.create_marker(spark, pinned)
 
-    def next_offsets(self, spark: SparkSession) -> DataFrame:
-        """For each partition, the first offset that has not been processed."""
-        return self._next.read(spark)
-
-    def settings(self) -> Mapping[str, str]:
-        return self.job.settings()
-
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return self.job.prepare(*(from_offsets(stream, self._start.read(stream.sparkSession)) for stream in streams))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.job.process(batch, batch_id)
-        if not holds_records(batch):
-            return
-        spark = batch.sparkSession
-        known = end_offsets(batch).unionByName(self._start.read(spark)).unionByName(self._next.read(spark))
-        self._next.replace(last_per_key(known, ["topic", "partition_no"], ["next_offset"]))
+        self.offsets.advance(end_offsets(batch))
+
+    def settle(self, spark: SparkSession) -> None:
+        self.job.settle(spark)

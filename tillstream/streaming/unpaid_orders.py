@@ -11,8 +11,8 @@ from tillstream.functions.values import integer, money, or_zero, wall_time
 from tillstream.operators.changes import UPSERTS, header_changes
 from tillstream.runtime import run_together
 from tillstream.schemas import MONEY, POSITION, TIME, struct_of
-from tillstream.sinks.merging import MergedTable, MergeRule
-from tillstream.sinks.rewriting import Summary
+from tillstream.sinks.merging import MergeRule, Summary
+from tillstream.sinks.moving import MovingTable
 from tillstream.sinks.tables import PartitionedTable
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.state import Handover
@@ -90,13 +90,13 @@ class UnpaidOrdersJob(StreamJob):
         before, now = times.selectExpr("string(max(reached))", "string(max(greatest(reached, arrived_at)))").first()
         alerts = Summary(self._alerts, partial(_overdue, now=now))
         rule = MergeRule(["order_id"], _first_placing_and_payment)
-        orders = MergedTable(f"{self.output}/orders", _ORDER, "due_date", rule, summaries=(alerts,))
+        orders = MovingTable(f"{self.output}/orders", _ORDER, "due_date", rule, summaries=(alerts,))
         refreshed, _ = run_together(
             spark,
             partial(orders.merge, _placings_and_payments(batch)),
             partial(clock.leave, spark.range(0, 1, 1, 1).select(time_literal(now).alias("reached")), batch_id),
         )
-        quiet_days = orders.stored_partitions(spark).keys() - refreshed - {None}
+        quiet_days = orders.partitions(spark) - refreshed - {None}
         if elapsed := [day for day in quiet_days if (before or "")[:10] <= day <= now[:10]]:
             alerts.refresh(orders.read(spark, elapsed), elapsed)
 

@@ -1,147 +1,146 @@
-"""Event-time windows over the app log, kept in Spark's state store until they close.
+"""Event-time windows and sessions over the app log.
 
-Both jobs leave out events whose clock is further from their arrival than a tolerance. One that is kept can
-be behind the fastest clock seen so far by twice the tolerance, so that is the watermark's delay, plus
-``max_disorder_seconds`` for records that are read out of their arrival order.
+Both jobs keep what they need of each event in a table by event day, and recompute from it the windows or devices
+that a batch touches. There is no watermark, so a partition may lag by any time, and no result depends on batch
+numbers, so a successor with a new checkpoint carries on with the same output.
 """
 
 from abc import abstractmethod
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import ClassVar
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream import folders
 from tillstream.functions.payloads import fingerprint
-from tillstream.functions.times import SECONDS_PER_DAY, from_epoch_ms
+from tillstream.functions.times import SECONDS_PER_DAY, day_text, from_epoch_ms
 from tillstream.operators.app_log import events
-from tillstream.schemas import Schema, struct_of
-from tillstream.sinks.tables import PartitionedTable
+from tillstream.operators.joins import with_keys_of
+from tillstream.operators.sessions import SESSION, join_stretches, sessions_of
+from tillstream.runtime import cached, run_together
+from tillstream.schemas import POSITION_FIELDS, struct_of
+from tillstream.sinks.journals import Journal
+from tillstream.sinks.merging import MergedTable, keep_latest
+from tillstream.sinks.rewriting import RewritableTable
+from tillstream.sinks.tables import distinct_values
 from tillstream.streaming.job import StreamJob
 
+_EVENT = {**POSITION_FIELDS, "mid": "string", "ts": "bigint"}
+_KINDS = ("devices", "signed_in_users")
 
-@dataclass(frozen=True)
-class WindowJob(StreamJob):
-    """Writes each window once no timely event can change it any more.
 
-    Each batch reports the events it left out as the observed metric ``timeliness``. The number of
-    ``state_partitions`` is fixed by a job's first run; None takes the session's shuffle partitions.
-    """
+@dataclass(frozen=True)
+class TimelyEventJob(StreamJob):
+    """Sets aside the events whose clock is more than ``tolerance_seconds`` from their arrival."""
 
     output: str
     tolerance_seconds: int
-    max_disorder_seconds: int = 600
-    state_partitions: int | None = None
 
-    schema: ClassVar[Schema]
-
-    def settings(self) -> Mapping[str, str]:
-        # Closing windows can wait for the next batch that has data.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        return settings
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._closed.replace(batch.withColumn("batch_id", F.lit(batch_id)))
-
-    def read(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame:
-        """The closed windows. Given the job's ``checkpoint``, also those open after its last saved batch."""
-        commits = [] if checkpoint is None else folders.names_in(spark, f"{checkpoint}/commits")
-        last_batch = max((int(name) for name in commits if name.isdigit()), default=None)
-        closed = self._closed.read(spark)
-        if last_batch is None:
-            return closed.select(*self.schema)
-        still_open = self._open_windows(spark.read.format("statestore").options(path=checkpoint, batchId=last_batch))
-        return closed.where(F.col("batch_id") <= last_batch).select(*self.schema).unionByName(still_open)
+    @abstractmethod
+    def _events(self, records: DataFrame) -> DataFrame:
+        """The columns of ``_EVENT``, and whatever else the job needs."""
 
     @abstractmethod
-    def _open_windows(self, state: DataFrameReader) -> DataFrame: ...
+    def _add(self, timely: DataFrame) -> None: ...
 
     @property
-    def _closed(self) -> PartitionedTable:
-        return PartitionedTable(self.output, {**self.schema, "batch_id": "bigint"}, "batch_id")
+    def _untimely(self) -> Journal:
+        return Journal(f"{self.output}/untimely", _EVENT, compacts=True)
+
+    def untimely_events(self, spark: SparkSession) -> DataFrame:
+        """The events that were left out, each once, by arrival day."""
+        return self._untimely.read(spark)
 
-    def _timely(self, stream: DataFrame) -> DataFrame:
-        """The timely events, with their clock reading as the watermarked column ``at``."""
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         tolerance = F.make_dt_interval(secs=F.lit(self.tolerance_seconds))
         is_timely = F.abs(from_epoch_ms("ts") - F.col("arrived_at")) <= tolerance
-        return (
-            stream.observe("timeliness", F.count_if(~is_timely).alias("untimely_events"))
-            .where(is_timely)
-            .withColumn("at", F.timestamp_millis("ts"))
-            .withWatermark("at", f"{2 * self.tolerance_seconds + self.max_disorder_seconds + 1} seconds")
-        )
-
-
-def _count_members(members: DataFrame) -> DataFrame:
-    return (
-        members.groupBy("window")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("devices", "signed_in_users")))
-        .select(F.unix_millis("window.start").alias("window_start_ms"), "devices", "signed_in_users")
-    )
+        with cached(self._events(batch)) as found:
+            run_together(
+                batch.sparkSession,
+                partial(self._add, found.where(is_timely)),
+                partial(self._untimely.add, found.where(~is_timely)),
+            )
 
 
 @dataclass(frozen=True)
-class OnlineDevicesJob(WindowJob):
+class OnlineDevicesJob(TimelyEventJob):
     """Counts the distinct devices and signed-in users in sliding windows, exactly."""
 
     tolerance_seconds: int = 600
-    window: str = "10 minutes"
-    slide: str = "5 minutes"
+    window_seconds: int = 600
+    slide_seconds: int = 300
 
-    schema = {"window_start_ms": "bigint", "devices": "bigint", "signed_in_users": "bigint"}
+    @property
+    def _members(self) -> RewritableTable:
+        schema = {"window_start_ms": "bigint", "kind": "string", "id": "string", "dt": "string"}
+        return RewritableTable(f"{self.output}/members", schema, "dt")
+
+    @property
+    def _windows(self) -> MergedTable:
+        schema = {"window_start_ms": "bigint", **dict.fromkeys(_KINDS, "bigint"), "dt": "string"}
+        return MergedTable(f"{self.output}/windows", schema, "dt", keep_latest(["dt", "window_start_ms"]))
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        # Unlike dropDuplicates, an aggregate thins a busy device's events before they are shuffled.
+    def _events(self, records: DataFrame) -> DataFrame:
+        return events(records, "uid").select("position.*", "mid", "ts", "uid")
+
+    def _add(self, timely: DataFrame) -> None:
+        spark, length, slide = timely.sparkSession, 1000 * self.window_seconds, 1000 * self.slide_seconds
         members = (
-            self._timely(events(records, "uid").select("arrived_at", "ts", "mid", "uid"))
-            .selectExpr("at", "stack(2, 'devices', mid, 'signed_in_users', uid) AS (kind, id)")
-            .where(F.col("id") != "")
-            .groupBy(F.window("at", self.window, self.slide), "kind", "id")
-            .count()
+            timely.selectExpr("ts", "stack(2, 'devices', mid, 'signed_in_users', uid) AS (kind, id)")
+            .where(f"id != '' AND ts % {slide} < {length}")
+            .withColumn("window_start_ms", F.expr(f"explode(sequence(ts - ts % {slide}, ts - {length} + 1, -{slide}))"))
+            .select("window_start_ms", "kind", "id", day_text(from_epoch_ms("window_start_ms")).alias("dt"))
         )
-        return _count_members(members)
+        with cached(members.distinct()) as members:
+            extent = members.agg(F.collect_set("dt"), F.min("window_start_ms"), F.max("window_start_ms"))
+            days, first, last = extent.collect()[0]
+            self._members.compact(spark, days)
+            self._members.append(members)
+            nearby = self._members.read(spark, days).where(F.col("window_start_ms").between(first, last))
+            touched = with_keys_of(nearby, members, ["window_start_ms"]).distinct().groupBy("dt", "window_start_ms")
+            self._windows.merge_unique(touched.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS)))
+
+    def settle(self, spark: SparkSession) -> None:
+        self._windows.fold(spark)
 
-    def _open_windows(self, state: DataFrameReader) -> DataFrame:
-        # Operators are numbered from the sink, so the members are the state of the second.
-        return _count_members(state.option("operatorId", 1).load().select("key.*"))
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._windows.read(spark).drop("dt")
 
 
 @dataclass(frozen=True)
-class SessionJob(WindowJob):
-    """Cuts each device's page views into sessions. A late view can extend a session or join two."""
+class SessionJob(TimelyEventJob):
+    """Cuts each device's page views into sessions. A late view can extend a session or join two.
+
+    Sessions are stored by device and day. One that lasts over midnight is stored in parts, which ``read`` joins.
+    """
 
     tolerance_seconds: int = SECONDS_PER_DAY
-    idle_gap: str = "30 minutes"
+    idle_ms: int = 30 * 60 * 1000
 
-    schema = {
-        "mid": "string",
-        "start_ts": "bigint",
-        "end_ts": "bigint",
-        "view_count": "bigint",
-        "reached_payment": "boolean",
-    }
+    @property
+    def _views(self) -> RewritableTable:
+        schema = {"mid": "string", "ts": "bigint", "view": "binary", "pays": "boolean", "dt": "string"}
+        return RewritableTable(f"{self.output}/views", schema, "dt")
 
-    def settings(self) -> Mapping[str, str]:
-        # Merging views into partial sessions before the shuffle keeps a shared device id out of one task.
-        return {**super().settings(), "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    @property
+    def _sessions(self) -> MergedTable:
+        schema = {"mid": "string", "sessions": f"array<{struct_of(SESSION)}>", "dt": "string"}
+        return MergedTable(f"{self.output}/sessions", schema, "dt", keep_latest(["dt", "mid"]))
 
-    def prepare(self, records: DataFrame) -> DataFrame:
+    def _events(self, records: DataFrame) -> DataFrame:
         view, pays = fingerprint("payload").alias("view"), F.col("page_id").eqNullSafe("payment").alias("pays")
-        return (
-            self._timely(events(records, "page_id").where("is_view").select("arrived_at", "ts", "mid", view, pays))
-            .dropDuplicates(["view", "at"])
-            .groupBy(F.session_window("at", self.idle_gap), "mid")
-            .agg(F.min("ts"), F.max("ts"), F.count("*"), F.max("pays"))
-            .drop("session_window")
-            .toDF(*self.schema)
-        )
+        return events(records, "page_id").where("is_view").select("position.*", "mid", "ts", "dt", view, pays)
+
+    def _add(self, timely: DataFrame) -> None:
+        spark, days = timely.sparkSession, distinct_values(timely, "dt")
+        self._views.compact(spark, days)
+        self._views.append(timely)
+        views = with_keys_of(self._views.read(spark, days), timely, ["dt", "mid"]).distinct()
+        listed = F.sort_array(F.collect_list(F.struct(*SESSION))).alias("sessions")
+        self._sessions.merge_unique(sessions_of(views, self.idle_ms, "dt", "mid").groupBy("dt", "mid").agg(listed))
+
+    def settle(self, spark: SparkSession) -> None:
+        self._sessions.fold(spark)
 
-    def _open_windows(self, state: DataFrameReader) -> DataFrame:
-        # A state row holds the grouping columns and then the aggregates, in the order of the query.
-        layout = struct_of({"session_window": "struct<start:timestamp,end:timestamp>", **self.schema})
-        sessions = state.load().select(F.col("value").cast(layout).alias("session"))
-        return sessions.select("session.*").drop("session_window")
+    def read(self, spark: SparkSession) -> DataFrame:
+        return join_stretches(self._sessions.read(spark).select("mid", F.inline("sessions")), self.idle_ms, "mid")
