@@ -2,11 +2,16 @@
 
 import logging
 
+import pytest
+
 from tests.builders import after, data_files, millis, records, spoil, values, view
 from tests.feeding import Feeder
 from tillstream.operators.app_log import COMMON_FIELDS, entries
+from tillstream.operators.offsets import end_offsets
 from tillstream.operators.profiles import describe_profiles, profiles_of
 from tillstream.sinks.journals import quarantine
+from tillstream.sinks.maintenance import maintain
+from tillstream.sinks.tables import PartitionedTable
 from tillstream.sinks.visits import profile_table, rebuild_day, visit_table
 from tillstream.streaming.active_devices import ActiveDeviceJob, HourlyDevicesJob
 from tillstream.streaming.first_arrivals import FirstArrivalJob
@@ -85,12 +90,47 @@ def test_a_late_view_joins_two_sessions_across_midnight(spark, tmp_path):
 
 def test_a_consumer_pins_its_start_once_and_publishes_its_progress(spark, tmp_path):
     recorder = RecorderJob(f"{tmp_path}/records")
-    consumer = Consumer(recorder, GroupOffsets(f"{tmp_path}/offsets", "group"))
-    consumer.pin_start(records(spark, (after(), "backlog")))
-    consumer.pin_start(records(spark, (after(days=9), "arrived while the job was down")))
+    consumer = Consumer(recorder, GroupOffsets(f"{tmp_path}/offsets", "a/b c"), f"{tmp_path}/start")
+    consumer.pin_start(spark, end_offsets(records(spark, (after(), "backlog"))))
+    consumer.pin_start(spark, end_offsets(records(spark, (after(days=9), "arrived while the job was down"))))
     Feeder(spark, consumer, tmp_path).send([(after(), "backlog"), (after(hours=1), "new")])
     assert values(recorder.read(spark), "payload") == [("new",)]
-    assert values(consumer.offsets.read(spark)) == [("group", "topic", 0, millis(after(hours=1)) + 2)]
+    assert values(consumer.offsets.read(spark)) == [("topic", 0, millis(after(hours=1)) + 2)]
+
+
+def test_a_failed_write_advances_no_offset(spark, tmp_path):
+    class Unwritable(RecorderJob):
+        def process(self, batch, batch_id):
+            raise OSError("made-up outage")
+
+    consumer = Consumer(Unwritable(""), GroupOffsets(f"{tmp_path}/offsets", "group"), f"{tmp_path}/start")
+    with pytest.raises(OSError, match="made-up outage"):
+        consumer.process(records(spark, (after(), "new")), 0)
+    assert consumer.offsets.read(spark).isEmpty()
+
+
+def test_maintenance_expires_and_compacts_even_when_interrupted(spark, tmp_path, monkeypatch):
+    def load(*arrivals):
+        visits.merge(entries(records(spark, *arrivals), *COMMON_FIELDS))
+
+    def interrupt(*_):
+        raise OSError("made-up crash")
+
+    visits = visit_table(str(tmp_path))
+    load(on_time("old", days=-8), on_time("a", hours=1), on_time("tidy", days=-7))
+    load(on_time("a"), on_time("b"))
+    tidy = data_files(tmp_path / "dt=2024-02-23")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up crash"):
+        patched.setattr(PartitionedTable, "clear", interrupt)
+        maintain(spark, visits, "2024-03-01", 7)
+    report = maintain(spark, visits, "2024-03-01", 7)
+    figures = [[day[when][what] for when in ("before", "after") for what in ("rows", "files")] for day in report]
+    assert figures == [[1, 1, 1, 1], [3, 2, 2, 1]]
+    files = data_files(tmp_path)
+    maintain(spark, visits, "2024-03-01", 7)
+    assert data_files(tmp_path) == files > tidy and len(files) == 2
+    load(on_time("never stored", days=-20), on_time("b", hours=-1))
+    assert values(visits.read(spark), "mid", "hr") == [("a", "12"), ("b", "11"), ("tidy", "12")]
 
 
 def test_rebuilding_a_day_replaces_it_and_touches_no_other(spark, tmp_path):

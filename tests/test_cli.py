@@ -60,8 +60,8 @@ def test_taking_over_from_saved_offsets(spark, run, topic, odd_dir, tmp_path):
 
 
 def test_a_successor_resumes_from_the_offsets_that_a_job_published(spark, run, tmp_path):
-    take_over = f"--take-over {tmp_path}/first-checkpoint-offsets recorders"
-    for hour, (name, options) in enumerate({"first": "--group recorders", "second": take_over}.items()):
+    own, other = f"--offsets {tmp_path}/store --group recorders", f"--take-over {tmp_path}/store recorders"
+    for hour, (name, options) in enumerate({"first": own, "second": own, "third": other}.items()):
         records(spark, (after(hours=hour), name)).write.mode("append").parquet(f"{tmp_path}/topic")
         locations = f"--output {tmp_path}/{name} --checkpoint {tmp_path}/{name}-checkpoint"
         run(f"record --once --source {tmp_path}/topic {locations} {options}")

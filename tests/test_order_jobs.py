@@ -25,7 +25,14 @@ from tillstream.streaming.change_router import ChangeRouterJob, change_quarantin
 from tillstream.streaming.enrichment import HeaderEnrichmentJob
 from tillstream.streaming.live_sales import BestSellersJob, NetSalesJob, ProvinceSalesJob
 from tillstream.streaming.order_chain import OrderChain
-from tillstream.streaming.order_wide import OrderIntakeJob, OrderWideJob, write_lost_records
+from tillstream.streaming.order_repair import repair_wide_table
+from tillstream.streaming.order_wide import (
+    OrderIntakeJob,
+    OrderWideJob,
+    lost_table,
+    waiting_headers,
+    write_lost_records,
+)
 from tillstream.streaming.unpaid_orders import UnpaidOrdersJob
 
 
@@ -119,6 +126,27 @@ def test_partners_meet_across_batches_and_see_the_dimensions_of_their_batch(spar
     assert values(lost, "id", "gap_seconds", "payload") == [(11, 601, json.dumps(lines[1]))]
 
 
+def test_a_repair_adds_lines_once_and_keeps_those_without_a_header(spark, tmp_path, store):
+    def take_in(headers: list, lines: list) -> None:
+        feeds = (records(spark, *((after(), row) for row in rows)) for rows in (headers, lines))
+        intake.process(intake.prepare(*feeds), 0)
+
+    def repair() -> list[int]:
+        return list(repair_wide_table(wide, lost, waiting_headers(spark, intake.waiting), store).values())
+
+    intake = OrderIntakeJob(f"{tmp_path}/waiting", f"{tmp_path}/rejects")
+    wide, lost = wide_table(f"{tmp_path}/wide"), lost_table(f"{tmp_path}/lost")
+    take_in([created(id=1)], [created(601, id=10, order_id=1), created(id=20, order_id=2)])
+    write_lost_records(spark, intake.waiting, lost.path)
+    assert repair() == [1, 1]
+    files = data_files(wide.path)
+    write_lost_records(spark, intake.waiting, lost.path)
+    take_in([created(86400, id=2)], [])
+    assert repair() == [1, 0] and data_files(wide.path) > files
+    expected = [(10, "2024-03-01", True), (20, "2024-03-02", True)]
+    assert values(wide.read(spark), "detail_id", "create_date", "repaired") == expected
+
+
 def test_a_redelivered_line_keeps_its_buyer_and_old_days_stay_closed(spark, tmp_path, store):
     job = OrderWideJob(OrderIntakeJob(f"{tmp_path}/waiting", f"{tmp_path}/rejects"), store, f"{tmp_path}/wide")
     feeder, line = Feeder(spark, job, tmp_path, topics=2), (after(), created(id=10, order_id=1))

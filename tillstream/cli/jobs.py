@@ -1,9 +1,10 @@
 """Commands that run a streaming job."""
 
 from argparse import ArgumentParser, Namespace
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.cli.options import (
     DATA_HELP,
@@ -16,7 +17,7 @@ from tillstream.cli.options import (
     publisher_at,
 )
 from tillstream.operators.changes import DIMENSION_TABLES, FACT_TABLES
-from tillstream.operators.offsets import offsets_of_group
+from tillstream.operators.offsets import end_offsets, first_known, offsets_of_group
 from tillstream.operators.pairing import MAX_GAP_SECONDS
 from tillstream.schemas import SAVED_OFFSETS, ddl
 from tillstream.sinks.buckets import DEFAULT_BUCKETS
@@ -43,39 +44,51 @@ from tillstream.streaming.unpaid_orders import UnpaidOrdersJob
 from tillstream.streaming.windows import OnlineDevicesJob, SessionJob
 
 
-def _saved_offsets(spark: SparkSession, options: Namespace) -> DataFrame | None:
+def _group_offsets(options: Namespace) -> GroupOffsets:
+    return GroupOffsets(options.offsets or f"{options.checkpoint}-offsets", options.group)
+
+
+def _saved_offsets(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     if not options.take_over:
-        return None
+        return []
     table, group_id = options.take_over
-    return offsets_of_group(spark.read.schema(ddl(SAVED_OFFSETS)).parquet(table), group_id)
+    return [offsets_of_group(spark.read.schema(ddl(SAVED_OFFSETS)).parquet(table), group_id)]
+
+
+def _follow_folders(spark: SparkSession, options: Namespace, job: StreamJob, sources: Sequence[str]) -> None:
+    consumer = Consumer(job, _group_offsets(options), f"{options.checkpoint}-start")
+    first_offsets = _saved_offsets(spark, options)
+    if options.take_over or options.from_latest:
+        first_offsets += [end_offsets(read_folder(spark, folder)) for folder in sources]
+    consumer.pin_start(spark, *first_offsets)
+    streams = [subscribe_folder(spark, folder, options.max_batch_bytes) for folder in sources]
+    _start(consumer, streams, options).awaitTermination()
 
 
-def _subscribe(spark: SparkSession, source: str, saved: DataFrame | None, options: Namespace) -> DataFrame:
-    if not source.startswith(KAFKA_SCHEME):
-        return subscribe_folder(spark, source, options.max_batch_bytes)
-    servers, _, topic = source.removeprefix(KAFKA_SCHEME).partition("/")
-    of_topic = [] if saved is None else saved.where(saved["topic"] == topic).collect()
-    offsets = {row.partition_no: row.next_offset for row in of_topic}
-    partitions = kafka_partitions(spark, servers, topic) if offsets else ()
-    return subscribe_kafka(spark, kafka_options(servers, topic, offsets, partitions, options.max_batch_records))
+def _follow_kafka(spark: SparkSession, options: Namespace, job: StreamJob, sources: Sequence[str]) -> None:
+    group, streams = _group_offsets(options), []
+    known = first_known(group.read(spark), *_saved_offsets(spark, options)).collect()
+    for source in sources:
+        servers, _, topic = source.removeprefix(KAFKA_SCHEME).partition("/")
+        offsets = {row.partition_no: row.next_offset for row in known if row.topic == topic}
+        partitions = kafka_partitions(spark, servers, topic) if offsets else ()
+        reading = kafka_options(servers, topic, offsets, partitions, options.max_batch_records)
+        streams.append(subscribe_kafka(spark, reading))
+    for reached in saved_positions(_start(job, streams, options)):
+        group.advance_to(spark, kafka_end_offsets(reached))
+
+
+def _start(job: StreamJob, streams: Sequence[DataFrame], options: Namespace) -> StreamingQuery:
+    every = None if options.once else options.every
+    return job.start(streams, options.checkpoint, every, print_preview if options.preview else None)
 
 
 def _run(spark: SparkSession, options: Namespace, job: StreamJob, *sources: str) -> None:
-    """Run a job, which publishes its offsets in a table beside its checkpoint."""
     in_kafka = {source.startswith(KAFKA_SCHEME) for source in sources}
     if len(in_kafka) > 1:
         raise SystemExit("a job's topics must be all folders or all Kafka topics")
-    saved, offsets = _saved_offsets(spark, options), GroupOffsets(f"{options.checkpoint}-offsets", options.group)
-    streams = [_subscribe(spark, source, saved, options) for source in sources]
-    if not any(in_kafka):
-        job = Consumer(job, offsets)
-        if options.take_over or options.from_latest:
-            job.pin_start(reduce(DataFrame.union, (read_folder(spark, folder) for folder in sources)), saved)
-    every = None if options.once else options.every
-    query = job.start(streams, options.checkpoint, every, print_preview if options.preview else None)
-    for reached in saved_positions(query):
-        if any(in_kafka):
-            offsets.advance_to(spark, kafka_end_offsets(reached))
+    follow = _follow_kafka if any(in_kafka) else _follow_folders
+    follow(spark, options, job, sources)
     job.settle(spark)
 
 
@@ -109,8 +122,8 @@ def sessions(spark: SparkSession, options: Namespace) -> None:
 
 
 def record(spark: SparkSession, options: Namespace) -> None:
-    """Keep every record of a topic, by arrival day."""
-    _run(spark, options, RecorderJob(options.output), options.source)
+    """Keep every record of some topics, by arrival day."""
+    _run(spark, options, RecorderJob(options.output), *options.source)
 
 
 def route_changes(spark: SparkSession, options: Namespace) -> None:
@@ -169,13 +182,14 @@ def add_commands(commands) -> None:
         parser = add_command(commands, name, run, **locations, checkpoint="where the job keeps its position")
         parser.add_argument("--every", default=LIVE_INTERVAL, help="the batch interval")
         parser.add_argument("--once", action="store_true", help="process what has arrived, then stop")
-        parser.add_argument("--group", default=name, help="the consumer group named in the table CHECKPOINT-offsets")
+        parser.add_argument("--group", default=name, help="the consumer group, whose offsets a successor starts at")
+        parser.add_argument("--offsets", help="the offset store, which groups can share; default: CHECKPOINT-offsets")
         parser.add_argument("--preview", action="store_true", help="print the first 1,000 records of each batch")
         parser.add_argument("--max-batch-bytes", type=positive, help="limits a batch from a folder")
         parser.add_argument("--max-batch-records", type=positive, help="limits a batch from Kafka")
         start = parser.add_mutually_exclusive_group()
         start.add_argument("--from-latest", action="store_true", help="skip a folder's backlog, as Kafka does")
-        start.add_argument("--take-over", nargs=2, metavar=("TABLE", "GROUP"), help="start at a group's offsets")
+        start.add_argument("--take-over", nargs=2, metavar=("TABLE", "GROUP"), help="begin at another group's offsets")
         return parser
 
     output, rejects = "where the job keeps its tables", "where unusable records are kept"
@@ -184,7 +198,7 @@ def add_commands(commands) -> None:
     add_time_zone(add_job(first_arrivals, log=TOPIC_HELP, output=output))
     add_job(online_devices, log=TOPIC_HELP, output=output)
     add_job(sessions, log=TOPIC_HELP, output=output)
-    add_job(record, source=TOPIC_HELP, output=output)
+    add_job(record, output=output).add_argument("--source", nargs="+", required=True, help=TOPIC_HELP)
 
     router = add_job(route_changes, changes=TOPIC_HELP, dimensions=output, topics=TOPICS_HELP, rejects=rejects)
     router.add_argument("--dimension-tables", nargs="*", default=DIMENSION_TABLES)

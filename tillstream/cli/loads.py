@@ -13,8 +13,10 @@ from tillstream.functions.times import day_text
 from tillstream.operators.changes import DIMENSION_TABLES
 from tillstream.operators.monitoring import archive_volume
 from tillstream.operators.pairing import MAX_GAP_SECONDS
+from tillstream.sinks.dimensions import DimensionStore, dimension_table
 from tillstream.sinks.flat_log import FlatLog
 from tillstream.sinks.journals import raw_archive
+from tillstream.sinks.maintenance import maintain
 from tillstream.sinks.orders import backfill, wide_table
 from tillstream.sinks.tables import distinct_values
 from tillstream.sinks.visits import rebuild_day, visit_table
@@ -24,8 +26,10 @@ from tillstream.sources.tables import read_as_stored
 from tillstream.sources.topics import read_folder, subscribe_folder
 from tillstream.streaming.change_router import CHANGE_TOPIC, DATABASE, publish_snapshot
 from tillstream.streaming.order_chain import OrderChain
-from tillstream.streaming.order_wide import write_lost_records
+from tillstream.streaming.order_repair import repair_wide_table
+from tillstream.streaming.order_wide import lost_table, waiting_headers, write_lost_records
 
+_TABLES_OF_DAYS = {"devices": visit_table, "wide-orders": wide_table}
 _LOG_HELP = "the recorded app log, a Parquet file or folder"
 _PROPERTIES_HELP = "a local JSON file of connection properties, such as user and password"
 
@@ -85,6 +89,24 @@ def lost_orders(spark: SparkSession, options: Namespace) -> None:
     write_lost_records(spark, options.waiting, options.output, options.max_gap_seconds)
 
 
+def repair_orders(spark: SparkSession, options: Namespace) -> None:
+    """Add the lost lines that have a header, however far apart the two were created, to the wide order table."""
+    wide, lost, headers = wide_table(options.table), lost_table(options.lost), waiting_headers(spark, options.waiting)
+    print(json.dumps(repair_wide_table(wide, lost, headers, DimensionStore(options.dimensions))))
+
+
+def maintain_table(spark: SparkSession, options: Namespace) -> None:
+    """Compact a stored table while its job is stopped, expire its old days, and show what that changed."""
+    if options.kind != "dimension":
+        table = _TABLES_OF_DAYS[options.kind](options.table)
+    elif options.date:
+        raise SystemExit("a dimension has no days to expire")
+    else:
+        table = dimension_table(options.table).by_bucket(spark)
+    for partition in maintain(spark, table, options.date, options.retention_days):
+        print(json.dumps(partition))
+
+
 def add_commands(commands) -> None:
     load = add_command(commands, "bootstrap", bootstrap, topics=TOPICS_HELP)
     origin = load.add_mutually_exclusive_group(required=True)
@@ -119,3 +141,11 @@ def add_commands(commands) -> None:
 
     lost = add_command(commands, "lost-orders", lost_orders, waiting="as given to order-wide", output="a table")
     lost.add_argument("--max-gap-seconds", type=positive, default=MAX_GAP_SECONDS)
+
+    repair = {"lost": "the output of lost-orders", "waiting": "as given to order-wide", "dimensions": "their store"}
+    add_command(commands, "repair-orders", repair_orders, table="the wide order table", **repair)
+
+    upkeep = add_command(commands, "maintain", maintain_table, table="the table's folder")
+    upkeep.add_argument("--kind", choices=[*_TABLES_OF_DAYS, "dimension"], required=True)
+    upkeep.add_argument("--date", type=day, help="the day from which the retention counts back")
+    upkeep.add_argument("--retention-days", type=positive)

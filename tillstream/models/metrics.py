@@ -17,7 +17,7 @@ def area_under_roc(scored: DataFrame, score: str, outcome: str) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
 
 
-def report_metrics(spark: SparkSession, folder: str, metrics: Mapping[str, float | None]) -> None:
-    """Log a model's metrics and keep them as ``metrics.json`` in its folder."""
+def report_metrics(spark: SparkSession, folder: str, metrics: Mapping[str, object]) -> None:
+    """Log the metrics of a model or a run and keep them as ``metrics.json`` in its folder."""
     log.info("%s: %s", folder, dict(metrics))
     folders.write_json(spark, f"{folder}/metrics.json", dict(metrics))

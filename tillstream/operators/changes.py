@@ -35,7 +35,10 @@ MAX_ENVELOPE_BYTES = 1_000_000
 # What a change reject adds to a quarantined record. Position -1 stands for the whole record.
 REJECT_DETAILS = {"source_table": "string", "rejected_positions": "array<int>"}
 
+# Snapshots have a partition of their own, so that their offsets never mix with those of live changes.
+_SNAPSHOT_PARTITION = 2**31 - 1
 _ENVELOPES_PER_LOAD = 2**32
+
 _PRIMARY_KEY = "nullif(try_element_at(fields, key_name), '')"
 
 
@@ -218,7 +221,7 @@ def envelope_messages(envelopes: DataFrame, topic: str, taken_at: str, load_no:
     """
     return envelopes.select(
         (F.col("envelope_no") + load_no * _ENVELOPES_PER_LOAD).alias("msg_offset"),
-        F.lit(0).alias("partition_no"),
+        F.lit(_SNAPSHOT_PARTITION).alias("partition_no"),
         F.lit(topic).alias("topic"),
         time_literal(taken_at).alias("arrived_at"),
         F.col("source_table").alias("msg_key"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import epoch_ms
 from tillstream.functions.values import or_zero
+from tillstream.operators.ranking import first_per_key
 
 OFFSETS = {"topic": "string", "partition_no": "int", "next_offset": "bigint"}
 _PARTITION = ["topic", "partition_no"]
@@ -23,10 +24,10 @@ def offsets_of_group(saved_offsets: DataFrame, group_id: str) -> DataFrame:
     return saved_offsets.where(F.col("group_id") == group_id).select(*OFFSETS)
 
 
-def starting_offsets(backlog: DataFrame, saved: DataFrame | None = None) -> DataFrame:
-    """Where a new consumer starts: at the ``saved`` offset of a partition, or else after its backlog."""
-    ends = end_offsets(backlog)
-    return ends if saved is None else ends.join(saved, _PARTITION, "left_anti").unionByName(saved)
+def first_known(*offsets: DataFrame) -> DataFrame:
+    """Each partition's offset from the first of several tables that has one."""
+    ranked = (table.select(*OFFSETS, F.lit(rank).alias("rank")) for rank, table in enumerate(offsets))
+    return first_per_key(reduce(DataFrame.union, ranked), _PARTITION, ["rank"]).drop("rank")
 
 
 def from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -45,6 +46,14 @@ def from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
     return records.where(conditions[0])
 
 
+def records_between(records: DataFrame, start: DataFrame, end: DataFrame) -> DataFrame:
+    """For each partition, its offsets at the ``start`` and the ``end`` of a run, and the records in between."""
+    runs = start.withColumnRenamed("next_offset", "from_offset").join(end, _PARTITION)
+    inside = records.join(runs, _PARTITION).where("msg_offset >= from_offset AND msg_offset < next_offset")
+    counted = runs.join(inside.groupBy(*_PARTITION).count(), _PARTITION, "left")
+    return counted.select(*runs.columns, or_zero("count").alias("records"))
+
+
 def consumer_progress(records: DataFrame, saved_offsets: DataFrame) -> DataFrame:
     """Each group's saved offset, the end offset and the backlog, in every partition of the group's topics.
 

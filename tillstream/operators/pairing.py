@@ -16,7 +16,7 @@ from tillstream.functions.payloads import json_object, text_fields
 from tillstream.functions.reuse import built_once
 from tillstream.functions.times import epoch_seconds, period_start_ms
 from tillstream.functions.values import integer, wall_time
-from tillstream.operators.joins import look_up
+from tillstream.operators.joins import look_up, with_keys_of
 from tillstream.operators.monitoring import BATCH_SECONDS
 from tillstream.operators.orders import header_columns, line_columns
 from tillstream.operators.timelines import along_timeline, first_after, last_before
@@ -93,7 +93,18 @@ def latest_pairs(records: DataFrame, max_gap: int = MAX_GAP_SECONDS, carry: Sequ
     headers, lines = _sides(records)
     headers = headers.select("order_id", "created_s", record.alias("header"))
     lines = lines.select("id", "order_id", "created_s", record.alias("line"))
-    pairs = lines.join(_headers_in_reach(headers, lines, max_gap), ["order_id", "created_s"])
+    return _last_pair_of_each_line(lines.join(_headers_in_reach(headers, lines, max_gap), ["order_id", "created_s"]))
+
+
+def latest_pairs_at_any_gap(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """:func:`latest_pairs` without a time bound, for lines that are few beside the headers."""
+    record = F.struct("position", "payload")
+    last_headers = with_keys_of(headers, lines, ["order_id"]).groupBy("order_id").agg(F.max(record).alias("header"))
+    lines = lines.select("id", "order_id", record.alias("line"))
+    return _last_pair_of_each_line(look_up(lines, last_headers, ["order_id"]))
+
+
+def _last_pair_of_each_line(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("id").agg(F.max(F.struct("line", "header")).alias("pair")).select("pair.*")
 
 

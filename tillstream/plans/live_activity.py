@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.functions.times import checked_day
 from tillstream.models.metrics import report_metrics
-from tillstream.operators.offsets import offsets_of_group
+from tillstream.operators.offsets import end_offsets, offsets_of_group
 from tillstream.runtime import new_folder
 from tillstream.sinks.buckets import buckets_for
+from tillstream.sinks.maintenance import maintain
+from tillstream.sinks.visits import visit_table
+from tillstream.sources.replay import arrival_slices, even_cuts, replayed
 from tillstream.sources.tables import read_table, table_path
 from tillstream.streaming.active_devices import ActiveDeviceJob, HourlyDevicesJob
 from tillstream.streaming.first_arrivals import FirstArrivalJob
@@ -26,12 +30,29 @@ def resumed_active_devices(spark: SparkSession, data_dir: str, group_id: str = "
     folder = new_folder(spark, "resumed-devices")
     log = read_table(spark, data_dir, "app_log")
     job = ActiveDeviceJob(f"{folder}/visits", f"{folder}/rejects")
-    consumer = Consumer(job, GroupOffsets(f"{folder}/offsets", group_id))
-    consumer.pin_start(log, offsets_of_group(read_table(spark, data_dir, "saved_offsets"), group_id))
+    consumer = Consumer(job, GroupOffsets(f"{folder}/offsets", group_id), f"{folder}/start")
+    saved = offsets_of_group(read_table(spark, data_dir, "saved_offsets"), group_id)
+    consumer.pin_start(spark, saved, end_offsets(log))
     consumer.run_over([log], f"{folder}/checkpoint")
     return job.read(spark)
 
 
+def maintained_active_devices(
+    spark: SparkSession, data_dir: str, day: str = "2024-03-04", retention_days: int = 7
+) -> DataFrame:
+    """The active device table of a job that pauses on ``day`` to expire old days and compact the others."""
+    folder, log = new_folder(spark, "maintained-devices"), read_table(spark, data_dir, "app_log")
+    job = ActiveDeviceJob(f"{folder}/visits", f"{folder}/rejects")
+    earlier_cuts = even_cuts(arrival_slices(log, [checked_day(day)])[:1], slices=2)
+    with replayed([log], [*earlier_cuts, day]) as replay:
+        for number in replay:
+            job.catch_up(replay.streams, f"{folder}/checkpoint")
+            if number == len(earlier_cuts):
+                report_metrics(spark, folder, {"days": maintain(spark, visit_table(job.output), day, retention_days)})
+    job.settle(spark)
+    return job.read(spark)
+
+
 def hourly_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and new devices by hour of first visit, corrected as late entries arrive."""
     folder = new_folder(spark, "hourly-devices")

@@ -45,3 +45,5 @@ DEVICE_SESSIONS = f"""
     SELECT mid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS view_count,
         bool_or(page_id IS NOT DISTINCT FROM 'payment') AS reached_payment
     FROM numbered GROUP BY mid, session_no"""
+
+MAINTAINED_ACTIVE_DEVICES = f"FROM ({ACTIVE_DEVICES}) WHERE dt >= '2024-02-26'"

@@ -2,15 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.models.metrics import report_metrics
+from tillstream.operators.changes import DIMENSION_TABLES
+from tillstream.operators.orders import WIDE_LINE
 from tillstream.plans.orders import PAIR_COLUMNS
 from tillstream.runtime import new_folder
+from tillstream.sinks.buckets import buckets_for
+from tillstream.sinks.orders import wide_table
 from tillstream.sources.replay import arrival_slices, even_cuts, replayed
 from tillstream.sources.snapshot import Snapshot
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_as_stored, read_table, table_path
 from tillstream.streaming.drills import crash_before_saving_position
 from tillstream.streaming.enrichment import HeaderEnrichmentJob
 from tillstream.streaming.live_sales import BestSellersJob, NetSalesJob, ProvinceSalesJob
-from tillstream.streaming.order_wide import OrderIntakeJob, OrderWideJob, write_lost_records
+from tillstream.streaming.order_chain import OrderChain
+from tillstream.streaming.order_repair import repair_wide_table
+from tillstream.streaming.order_wide import (
+    OrderIntakeJob,
+    OrderWideJob,
+    lost_table,
+    waiting_headers,
+    write_lost_records,
+)
 from tillstream.streaming.unpaid_orders import UnpaidOrdersJob
 
 
@@ -55,6 +68,17 @@ def lost_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost.select("side", "id", "reason", "gap_seconds").distinct()
 
 
+def repaired_wide_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide order table after the lines that were too far from their header have been added, as ``repaired``."""
+    chain = OrderChain(new_folder(spark, "order-repair"), buckets_for(spark, table_path(data_dir, "user_info")))
+    chain.bootstrap(spark, read_as_stored(spark, data_dir, DIMENSION_TABLES))
+    chain.wide.run_over(_feeds(spark, data_dir), chain.checkpoint_of("wide"))
+    wide, lost, waiting = wide_table(chain.wide.output), lost_table(f"{chain.root}/lost"), chain.wide.intake.waiting
+    write_lost_records(spark, waiting, lost.path)
+    report_metrics(spark, chain.root, repair_wide_table(wide, lost, waiting_headers(spark, waiting), chain.dimensions))
+    return wide.read(spark).select(*WIDE_LINE, "repaired")
+
+
 def enriched_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each header with its buyer and province as the dimensions stood when it arrived."""
     folder = new_folder(spark, "enriched-headers")

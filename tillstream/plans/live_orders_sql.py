@@ -19,6 +19,15 @@ LOST_IDS = f"""
     FROM (SELECT unnest(['header', 'line']) AS side, unnest([header_id, line_id]) AS id, gap FROM partners)
     WHERE id IS NOT NULL GROUP BY side, id HAVING coalesce(min(gap) > 600, true)"""
 
+REPAIRED_WIDE_LINES = f"""
+    WITH {sql.FEEDS},
+    too_far AS (SELECT id FROM ({LOST_IDS}) WHERE side = 'line' AND reason = 'too_far'),
+    lost_lines AS (FROM feed_lines WHERE created IS NOT NULL AND id IN (FROM too_far)),
+    dated_headers AS (FROM feed_headers WHERE created IS NOT NULL)
+    SELECT *, false AS repaired FROM ({WIDE_LINES})
+    UNION ALL
+    SELECT *, true FROM ({sql.wide_pairs("dated_headers", "lost_lines", "user_info", "base_province", float("inf"))})"""
+
 
 def _as_of_arrival(table: str, header_column: str, field: str) -> str:
     return f"""(

@@ -142,8 +142,8 @@ PROVINCE_FACTS = """nullif(p.name, '') AS province_name, nullif(p.area_code, '')
     nullif(p.iso_3166_2, '') AS province_3166_2_code, nullif(p.iso_code, '') AS province_iso_code"""
 
 
-def wide_pairs(headers: str, lines: str, users: str, provinces: str) -> str:
-    """Every line meets every header of its order, and the last pair within 600 seconds is kept."""
+def wide_pairs(headers: str, lines: str, users: str, provinces: str, max_gap: float = 600) -> str:
+    """Every line meets every header of its order, and the last pair within ``max_gap`` seconds is kept."""
     return f"""
         SELECT l.id AS detail_id, l.order_id, sku_id, order_price, sku_num, sku_name, split_total_amount,
             split_activity_amount, split_coupon_amount, province_id, order_status, user_id,
@@ -152,7 +152,7 @@ def wide_pairs(headers: str, lines: str, users: str, provinces: str) -> str:
             {age("u.birthday", "h.created")} AS user_age, nullif(u.gender, '') AS user_gender
         FROM (SELECT *, {LINE_FIELDS} FROM {lines}) l
         JOIN (SELECT *, {HEADER_FIELDS} FROM {headers}) h
-            ON h.id = l.order_id AND abs(epoch(l.created) - epoch(h.created)) <= 600
+            ON h.id = l.order_id AND abs(epoch(l.created) - epoch(h.created)) <= '{max_gap}'::DOUBLE
         LEFT JOIN {users} u ON u.id = h.user_id
         LEFT JOIN {provinces} p ON p.id = h.province_id
         QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY

@@ -1,20 +1,30 @@
 """Subscribing to and watching the message topics."""
 
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.functions.times import day_text
 from tillstream.operators import monitoring, offsets, sketches
 from tillstream.operators.app_log import events, parse_log
-from tillstream.runtime import new_folder
+from tillstream.runtime import materialise, new_folder, run_together
 from tillstream.schemas import TOPIC_TABLES
 from tillstream.sources.replay import replayed
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import no_rows, read_table
 from tillstream.sources.topics import read_folder
 from tillstream.streaming.ingest import RecorderJob
 from tillstream.streaming.positions import Consumer, GroupOffsets
 
+_RUN = {
+    "run_no": "int",
+    "group_id": "string",
+    "topic": "string",
+    "partition_no": "int",
+    **dict.fromkeys(("from_offset", "next_offset", "records"), "bigint"),
+}
+
 
 def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (read_table(spark, data_dir, name) for name in TOPIC_TABLES))
@@ -29,10 +39,10 @@ def live_subscription(spark: SparkSession, data_dir: str, subscribed_at: str | N
     folder = new_folder(spark, "subscription")
     log = read_table(spark, data_dir, "app_log")
     recorder = RecorderJob(f"{folder}/records")
-    consumer = Consumer(recorder, GroupOffsets(f"{folder}/offsets", "recorder"))
+    consumer = Consumer(recorder, GroupOffsets(f"{folder}/offsets", "recorder"), f"{folder}/start")
     with replayed([log], [subscribed_at] if subscribed_at else None) as replay:
         next(replay)
-        consumer.pin_start(read_folder(spark, replay.folders[0]))
+        consumer.pin_start(spark, offsets.end_offsets(read_folder(spark, replay.folders[0])))
         next(replay, None)
         query = consumer.start(replay.streams, f"{folder}/checkpoint", after_batch=lambda *_: next(replay, None))
         try:
@@ -46,7 +56,7 @@ def pending_records(spark: SparkSession, data_dir: str, group_id: str = "dau_app
     """The log records that a consumer group would read if it resumed from its saved offsets."""
     log = read_table(spark, data_dir, "app_log")
     saved = offsets.offsets_of_group(read_table(spark, data_dir, "saved_offsets"), group_id)
-    return offsets.from_offsets(log, offsets.starting_offsets(log, saved)).distinct()
+    return offsets.from_offsets(log, offsets.first_known(saved, offsets.end_offsets(log))).distinct()
 
 
 def consumer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +64,50 @@ def consumer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_progress(_all_records(spark, data_dir), read_table(spark, data_dir, "saved_offsets"))
 
 
+def group_handovers(
+    spark: SparkSession,
+    data_dir: str,
+    started_at: str = "2024-03-09 18:00:00",
+    stopped_at: str = "2024-03-10 12:00:00",
+    resumed_at: str = "2024-03-10 18:00:00",
+) -> DataFrame:
+    """What each consumer group reads in two runs, where the second knows only the offsets that the first stored."""
+    folder, saved = new_folder(spark, "handover"), read_table(spark, data_dir, "saved_offsets")
+    records = _all_records(spark, data_dir)
+    # What a broker would tell a new consumer: every partition, including those that are still empty.
+    partitions = materialise(records.selectExpr("topic", "partition_no", "0L AS next_offset").distinct())
+    topics = dict(saved.groupBy("group_id").agg(F.collect_set("topic")).collect())
+    homes = {group: f"{folder}/group-{number}" for number, group in enumerate(topics)}
+
+    def consumer(group: str, run_no: int) -> Consumer:
+        recorder = RecorderJob(f"{homes[group]}/records")
+        return Consumer(recorder, GroupOffsets(f"{folder}/offsets", group), f"{homes[group]}/start-{run_no}")
+
+    def begin(group: str) -> None:
+        is_own = F.col("topic").isin(topics[group])
+        backlog = offsets.end_offsets(read_folder(spark, *replay.folders).where(is_own))
+        consumer(group, 1).pin_start(spark, offsets.offsets_of_group(saved, group), backlog, partitions.where(is_own))
+        read_on(1, group)
+
+    def read_on(run_no: int, group: str) -> None:
+        streams = [stream.where(F.col("topic").isin(topics[group])) for stream in replay.streams]
+        consumer(group, run_no).catch_up(streams, f"{homes[group]}/checkpoint-{run_no}")
+
+    steps = [begin, partial(read_on, 1), lambda group: consumer(group, 2).pin_start(spark), partial(read_on, 2)]
+    with replayed([records], [started_at, stopped_at, resumed_at]) as replay:
+        for step, _ in zip(steps, replay):
+            run_together(spark, *(partial(step, group) for group in topics))
+
+    runs = no_rows(spark, _RUN)
+    for group in topics:
+        first, second = consumer(group, 1), consumer(group, 2)
+        marks = [first.start_offsets(spark), second.start_offsets(spark), second.offsets.read(spark)]
+        for run_no, (start, end) in enumerate(pairwise(marks), 1):
+            read = offsets.records_between(first.job.read(spark), start, end)
+            runs = runs.union(read.select(F.lit(run_no), F.lit(group), "*"))
+    return runs
+
+
 def partition_stalls(spark: SparkSession, data_dir: str, min_minutes: int = 30, min_missed: int = 25) -> DataFrame:
     """When a partition fell silent while the rest of its topic went on, which is what makes records late."""
     return monitoring.partition_stalls(_all_records(spark, data_dir), min_minutes, min_missed)

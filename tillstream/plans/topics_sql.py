@@ -21,6 +21,25 @@ CONSUMER_PROGRESS = f"""
     FROM places LEFT JOIN saved_offsets USING (group_id, topic, partition_no)
     LEFT JOIN records USING (topic, partition_no) GROUP BY 1, 2, 3, 4"""
 
+
+def _run(number: int, starts: str, ends_at: str) -> str:
+    return f"""
+        SELECT {number} AS run_no, group_id, s.topic, s.partition_no, s.next_offset AS from_offset,
+            coalesce(max(msg_offset) + 1, s.next_offset) AS next_offset, count(msg_offset) AS records
+        FROM {starts} s LEFT JOIN records r ON r.topic = s.topic AND r.partition_no = s.partition_no
+            AND msg_offset >= s.next_offset AND arrived_at < '{ends_at}'
+        GROUP BY 2, 3, 4, 5"""
+
+
+GROUP_HANDOVERS = f"""
+    WITH records AS (SELECT DISTINCT topic, {ARRIVAL} FROM ({_ALL_TOPICS})),
+    beginnings AS (
+        SELECT group_id, topic, partition_no,
+            coalesce(saved_offset, max(msg_offset) FILTER (arrived_at < '2024-03-09 18:00:00') + 1, 0) AS next_offset
+        FROM ({CONSUMER_PROGRESS}) LEFT JOIN records USING (topic, partition_no) GROUP BY 1, 2, 3, saved_offset),
+    first_run AS ({_run(1, "beginnings", "2024-03-10 12:00:00")})
+    FROM first_run UNION ALL {_run(2, "first_run", "infinity")}"""
+
 PARTITION_STALLS = f"""
     WITH records AS (
         SELECT DISTINCT topic, partition_no, msg_offset, epoch_ms(date_trunc('minute', arrived_at)) AS minute_ms

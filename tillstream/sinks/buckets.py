@@ -37,8 +37,7 @@ class BucketedTable:
         self._buckets = buckets
 
     def read(self, spark: SparkSession) -> DataFrame:
-        table, _ = self._open(spark)
-        return table.read(spark).select(*self._schema)
+        return self.by_bucket(spark).read(spark).select(*self._schema)
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """The stored rows of some keys. Only their buckets are read."""
@@ -55,8 +54,11 @@ class BucketedTable:
         table.merge_unique(place(updates))
 
     def fold(self, spark: SparkSession) -> None:
-        table, _ = self._open(spark)
-        table.fold(spark)
+        self.by_bucket(spark).fold(spark)
+
+    def by_bucket(self, spark: SparkSession) -> MergedTable:
+        """The table with its partition column."""
+        return self._open(spark)[0]
 
     def _open(self, spark: SparkSession) -> tuple[MergedTable, Transform]:
         # Pending rows outlast a fold that was cut short while its buckets were missing.

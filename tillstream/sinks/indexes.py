@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import with_keys_of
 from tillstream.schemas import Schema
 from tillstream.sinks.rewriting import RewritableTable
+from tillstream.sinks.tables import distinct_values
 
 IDS_PER_RUN = 2**20
 _STRIPES = 256
@@ -37,6 +38,12 @@ class IdIndex:
         self._table.compact(rows.sparkSession)
         self._table.append(rows.withColumn("stripe", self._stripe))
 
+    def forget(self, spark: SparkSession, condition: Column) -> None:
+        """Remove the rows that meet a condition, rewriting only the stripes that hold any."""
+        self._table.recover(spark)
+        if stripes := distinct_values(self._table.read(spark).where(condition), "stripe"):
+            self._table.rewrite(self._table.read(spark, stripes).where(~condition.eqNullSafe(True)), stripes)
+
     def find(self, keys: DataFrame) -> DataFrame:
         """The rows of some keys, from their stripes alone. ``keys`` is evaluated twice."""
         extent = keys.agg(F.collect_set(self._stripe.cast("string")), F.min(self.key), F.max(self.key))

@@ -6,6 +6,7 @@ share of it, which keeps the rewriting proportional to the updates, and to the w
 Other Parquet readers see the table as of its last fold.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import folders
+from tillstream.functions.times import checked_day
 from tillstream.operators.ranking import last_per_key
 from tillstream.runtime import cached
 from tillstream.sinks.rewriting import RewritableTable
 from tillstream.sinks.tables import PartitionedTable, Partitions, Transform, distinct_values
+from tillstream.sources.tables import no_rows
 
 # With five-second batches: every two minutes, and every six hours.
 TIDY_EVERY_MERGES = 24
@@ -77,7 +80,7 @@ class MergedTable(RewritableTable):
         spark = updates.sparkSession
         self.recover(spark)
         if self._is_new(spark):
-            self._fill(updates.where(self.rule.keeps))
+            self._fill(updates.where(self.rule.keeps).where(self._is_unexpired(spark)))
             touched = self.partitions(spark)
         else:
             number = folders.next_number(spark, f"{self.path}/_pending/merges")
@@ -97,6 +100,17 @@ class MergedTable(RewritableTable):
         self.recover(spark)
         self._rewrite_as_read(spark, self._pending.partitions(spark))
 
+    def expire(self, spark: SparkSession, kept_from: str) -> None:
+        """Drop the days before ``kept_from`` from a table of days, and from then on ignore rows for them."""
+        self.recover(spark)
+        folders.create_marker(spark, f"{self.path}/_kept_from/{checked_day(kept_from)}")
+        if expired := {day for day in self.partitions(spark) if day is not None and day < kept_from}:
+            self.rewrite(no_rows(spark, self.schema), expired)
+
+    def inventory(self, spark: SparkSession) -> dict[str | None, Counter]:
+        settled, pending = super().inventory(spark), self._pending.inventory(spark)
+        return {value: settled.get(value, Counter()) + pending.get(value, Counter()) for value in settled | pending}
+
     def partitions(self, spark: SparkSession) -> set[str | None]:
         return super().partitions(spark) | self._pending.partitions(spark)
 
@@ -111,6 +125,10 @@ class MergedTable(RewritableTable):
     def _is_new(self, spark: SparkSession) -> bool:
         return not self.partitions(spark)
 
+    def _is_unexpired(self, spark: SparkSession) -> str:
+        kept_from = max(folders.names_in(spark, f"{self.path}/_kept_from"), default=None)
+        return f"({self.partition} < '{kept_from}') IS NOT TRUE" if kept_from else "true"
+
     def _fill(self, rows: DataFrame) -> None:
         self.append(rows)
 
@@ -119,6 +137,7 @@ class MergedTable(RewritableTable):
 
     def _add_pending(self, updates: DataFrame, number: int) -> set[str | None]:
         """Store the updates of merge ``number``, and return the partitions whose summaries they may change."""
+        updates = updates.where(self._is_unexpired(updates.sparkSession))
         if not self.summaries:
             self._pending.append(updates)
             return set()

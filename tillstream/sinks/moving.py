@@ -28,6 +28,10 @@ class MovingTable(MergedTable):
         """The stored rows of some ids, for the table's writer. ``keys`` is evaluated several times."""
         return self._locate(keys)[0]
 
+    def expire(self, spark: SparkSession, kept_from: str) -> None:
+        super().expire(spark, kept_from)
+        self._homes.forget(spark, F.col("home") < kept_from)
+
     @property
     def _key(self) -> str:
         (key,) = self.rule.keys
@@ -92,9 +96,10 @@ class MovingTable(MergedTable):
     def _changes(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         """Each row that changes, ``old`` and ``new``: whether it stays in the table, and how it moves."""
         row, is_home = f"struct({', '.join(self.schema)})", f"old.{self.partition} <=> new.{self.partition}"
+        stays = f"({self.rule.keeps}) IS TRUE AND {self._is_unexpired(updates.sparkSession)}"
         winners = self.rule.combine(self._numbered(stored, 0).union(updates))
         return (
-            winners.selectExpr(self._key, f"{row} AS new", f"({self.rule.keeps}) IS TRUE AS stays")
+            winners.selectExpr(self._key, f"{row} AS new", f"{stays} AS stays")
             .join(stored.selectExpr(self._key, f"{row} AS old"), self._key, "left")
             .where("NOT old <=> new")
             .selectExpr(

@@ -34,13 +34,14 @@ ROW_VERSION = {"position": POSITION, "deleted": "boolean"}
 def wide_table(path: str) -> MovingTable:
     """The wide order table. Per ``detail_id`` it keeps the pair whose line, then header, arrived last."""
     latest = keep_latest(["detail_id"], list(_PAIR_VERSION))
-    return MovingTable(path, {**WIDE_LINE, **_PAIR_VERSION}, "create_date", latest)
+    return MovingTable(path, {**WIDE_LINE, **_PAIR_VERSION, "repaired": "boolean"}, "create_date", latest)
 
 
 def backfill(table: MovingTable, wide_lines: DataFrame) -> None:
     """Load wide lines made from the snapshot. They replace an earlier backfill but never a streamed row."""
     loading = replace(table, rule=keep_latest(table.rule.keys, list(_PAIR_VERSION), ties_replace=True))
-    loading.merge_unique(wide_lines.withColumns(dict.fromkeys(_PAIR_VERSION, snapshot_position())))
+    versioned = wide_lines.withColumns(dict.fromkeys(_PAIR_VERSION, snapshot_position()))
+    loading.merge_unique(versioned.withColumn("repaired", F.lit(False)))
     table.fold(wide_lines.sparkSession)
 
 

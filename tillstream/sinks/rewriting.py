@@ -6,7 +6,7 @@ been swapped in it is marked ``published``; until then readers take those partit
 the writer dies, the next one finishes the swap.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,9 @@ _SMALL_FILE_BYTES = 4 * 1024**2
 
 @dataclass(frozen=True)
 class RewritableTable(PartitionedTable):
-    """A table whose partitions can be rewritten safely."""
+    """A table whose partitions can be rewritten safely. Writers that keep to their own partitions can share it."""
+
+    writer: str = field(default="main", kw_only=True)
 
     def read(self, spark: SparkSession, partitions: Partitions | None = None) -> DataFrame:
         # Looked for on both sides of the listing, so that no swap which overlaps it goes unnoticed.
@@ -50,10 +52,10 @@ class RewritableTable(PartitionedTable):
             folders.rename(spark, f"{staged}/partitions", f"{staged}/ready")
             self._publish(spark, staged, partitions)
 
-    def compact(self, spark: SparkSession, partitions: Partitions | None = None) -> None:
-        """Rewrite those of the partitions that appends have fragmented."""
+    def compact(self, spark: SparkSession, partitions: Partitions | None = None, max_files: int | None = None) -> None:
+        """Rewrite those of the partitions that appends have fragmented into too many small files."""
         self.recover(spark)
-        self._rewrite_as_read(spark, self._fragmented(spark, partitions))
+        self._rewrite_as_read(spark, self._fragmented(spark, partitions, max_files or MAX_SMALL_FILES))
 
     def _rewrite_as_read(self, spark: SparkSession, partitions: Partitions) -> None:
         if partitions:
@@ -64,7 +66,7 @@ class RewritableTable(PartitionedTable):
 
     @property
     def _staging(self) -> str:
-        return f"{self.path}/_staging"
+        return f"{self.path}/_staging/{self.writer}"
 
     def _unpublished(self, spark: SparkSession) -> dict[str, Partitions]:
         """The staged copies that are ready but not published, with the partitions that they replace."""
@@ -75,11 +77,11 @@ class RewritableTable(PartitionedTable):
     def _staged_rows(self, spark: SparkSession, staged: str) -> DataFrame:
         return spark.read.schema(ddl(self.schema)).parquet(f"{staged}/rows")
 
-    def _fragmented(self, spark: SparkSession, partitions: Partitions | None) -> set[str | None]:
+    def _fragmented(self, spark: SparkSession, partitions: Partitions | None, max_files: int) -> set[str | None]:
         fragmented = set()
         for value, folder in self.folders_of(spark, partitions).items():
             files, size = folders.usage(spark, folder)
-            if files > MAX_SMALL_FILES and size < files * _SMALL_FILE_BYTES:
+            if files > max_files and size < files * _SMALL_FILE_BYTES:
                 fragmented.add(value)
         return fragmented
 

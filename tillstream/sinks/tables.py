@@ -5,6 +5,7 @@ partition is being replaced may have to retry.
 """
 
 import secrets
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -73,6 +74,15 @@ class PartitionedTable:
         """The bytes of each stored partition."""
         return {value: folders.usage(spark, folder)[1] for value, folder in self.stored_partitions(spark).items()}
 
+    def inventory(self, spark: SparkSession) -> dict[str | None, Counter]:
+        """The ``rows``, ``files`` and ``bytes`` that each partition takes up."""
+        counted = PartitionedTable.read(self, spark).groupBy(F.col(self.partition).cast("string")).count()
+        rows, found = dict(counted.collect()), {}
+        for value, folder in self.stored_partitions(spark).items():
+            files, size = folders.usage(spark, folder)
+            found[value] = Counter(rows=rows.get(value, 0), files=files, bytes=size)
+        return found
+
     def read(self, spark: SparkSession, partitions: Partitions | None = None) -> DataFrame:
         """The rows stored now; with ``partitions``, the files of other partitions are not even listed."""
         chosen = self.folders_of(spark, partitions)

@@ -1,6 +1,7 @@
 """Jobs that land a topic in tables without aggregating it."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,16 @@ from tillstream.streaming.job import StreamJob
 
 @dataclass(frozen=True)
 class RecorderJob(StreamJob):
-    """Keeps every record of a topic once, which makes a recording that can be replayed or reported on."""
+    """Keeps every record of its topics once, which makes a recording that can be replayed or reported on."""
 
     output: str
 
     @property
     def _journal(self) -> Journal:
-        return Journal(self.output, {**MESSAGE, "batch_id": "bigint"})
+        return Journal(self.output, {**MESSAGE, "batch_id": "bigint"}, source=("topic",))
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, streams)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._journal.add(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))

@@ -14,9 +14,9 @@ from tillstream.runtime import cached, run_together
 from tillstream.schemas import POSITION
 from tillstream.sinks.dimensions import Dimensions
 from tillstream.sinks.journals import REJECT, Journal
+from tillstream.sinks.moving import MovingTable
 from tillstream.sinks.orders import wide_table
 from tillstream.sinks.rewriting import RewritableTable
-from tillstream.sinks.tables import PartitionedTable
 from tillstream.streaming.job import StreamJob
 
 _ORDER_RECORD = {"side": "string", "id": "bigint", "order_id": "bigint", "position": POSITION, "payload": "string"}
@@ -32,17 +32,36 @@ def _waiting_table(path: str) -> RewritableTable:
     return RewritableTable(path, _WAITING, "created_on")
 
 
+def waiting_headers(spark: SparkSession, waiting: str) -> DataFrame:
+    return _waiting_table(waiting).read(spark).where(F.col("side") == pairing.HEADER)
+
+
+def lost_table(path: str) -> RewritableTable:
+    return RewritableTable(path, _LOST, "side")
+
+
 def write_lost_records(
     spark: SparkSession, waiting: str, output: str, max_gap: int = pairing.MAX_GAP_SECONDS
 ) -> DataFrame:
     """Store and return the waiting records of ids that have not paired so far, with their payloads for repair."""
     records = _waiting_table(waiting).read(spark)
     lost = look_up(records, pairing.lost_ids(records, max_gap), ["side", "id"])
-    table = PartitionedTable(output, _LOST, "side")
+    table = lost_table(output)
     table.replace(lost.select(*_LOST).distinct(), [pairing.HEADER, pairing.LINE])
     return table.read(spark)
 
 
+def enrich_and_store(lines: DataFrame, dimensions: Dimensions, table: MovingTable) -> None:
+    """Look up the buyers and provinces of paired lines, and upsert the wide rows."""
+    spark = lines.sparkSession
+    with cached(lines):
+        # Counting also tells Spark the true size of the lines, by which it picks out their buyers without a shuffle.
+        if not lines.count():
+            return
+        buyers = dimensions.users(spark, lines.selectExpr("user_id AS id"))
+        table.merge_unique(with_province(with_buyer(lines, buyers, spread_by="detail_id"), dimensions.provinces(spark)))
+
+
 @dataclass(frozen=True)
 class OrderIntakeJob(StreamJob):
     """Stores the usable headers and lines by the day they were created, and quarantines the rest.
@@ -109,7 +128,8 @@ class OrderWideJob(StreamJob):
             with cached(with_keys_of(nearby, usable, ["order_id"])) as partners:
                 pairs = pairing.latest_pairs(partners, self.max_gap_seconds, carry=["batch_id"])
                 new_pairs = pairs.where(f"{batch_id} IN (line.batch_id, header.batch_id)")
-                self._enrich_and_store(zero_filled(pairing.unpack_pairs(new_pairs)))
+                lines = zero_filled(pairing.unpack_pairs(new_pairs)).withColumn("repaired", F.lit(False))
+                enrich_and_store(lines, self.dimensions, wide_table(self.output))
         self.intake.table.compact(spark, days)
 
     def _reach_of(self, records: DataFrame) -> tuple[list[str], Column]:
@@ -119,13 +139,6 @@ class OrderWideJob(StreamJob):
         days, low, high = reach.agg(F.collect_set(day_text("day")), F.min("order_id"), F.max("order_id")).first()
         return days, F.col("order_id").between(low, high)
 
-    def _enrich_and_store(self, lines: DataFrame) -> None:
-        spark = lines.sparkSession
-        with cached(lines):
-            buyers = self.dimensions.users(spark, lines.selectExpr("user_id AS id"))
-            wide = with_province(with_buyer(lines, buyers, spread_by="detail_id"), self.dimensions.provinces(spark))
-            wide_table(self.output).merge_unique(wide)
-
     def settle(self, spark: SparkSession) -> None:
         wide_table(self.output).fold(spark)
 

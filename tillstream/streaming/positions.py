@@ -1,40 +1,49 @@
-"""Starting a job from given offsets, and publishing how far it has got."""
+"""Consumer groups: starting a job from stored offsets, and storing how far it has got."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import folders
-from tillstream.operators.offsets import OFFSETS, end_offsets, from_offsets, starting_offsets
+from tillstream.operators.offsets import OFFSETS, end_offsets, first_known, from_offsets
 from tillstream.operators.ranking import last_per_key
 from tillstream.schemas import SAVED_OFFSETS, ddl
-from tillstream.sinks.tables import PartitionedTable
+from tillstream.sinks.rewriting import RewritableTable
 from tillstream.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
 class GroupOffsets:
-    """A table of saved offsets that one consumer group keeps, for lag monitors and for a successor.
-
-    The job's checkpoint remains the authority on what was processed.
-    """
+    """One consumer group's part of an offset store, which is a table of ``SAVED_OFFSETS`` that groups share."""
 
     path: str
     group_id: str
 
     @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.path, SAVED_OFFSETS, "topic")
+    def _name(self) -> str:
+        return "group-" + quote(self.group_id, safe="")
+
+    @property
+    def _table(self) -> RewritableTable:
+        return RewritableTable(self.path, SAVED_OFFSETS, "group_id", writer=self._name)
+
+    @property
+    def begun_marker(self) -> str:
+        return f"{self.path}/_begun/{self._name}"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """For each partition, the first offset that has not been processed."""
-        return self._table.read(spark)
+        return self._table.read(spark, [self.group_id or None]).select(*OFFSETS)
 
     def advance(self, offsets: DataFrame) -> None:
-        known = offsets.withColumn("group_id", F.lit(self.group_id)).unionByName(self.read(offsets.sparkSession))
-        self._table.replace(last_per_key(known, ["group_id", "topic", "partition_no"], ["next_offset"]))
+        """Move offsets forward. None ever moves back, so a replayed batch changes nothing."""
+        spark = offsets.sparkSession
+        self._table.recover(spark)
+        reached = last_per_key(offsets.unionByName(self.read(spark)), ["topic", "partition_no"], ["next_offset"])
+        self._table.rewrite(reached.withColumn("group_id", F.lit(self.group_id)), [self.group_id or None])
 
     def advance_to(self, spark: SparkSession, offsets: Iterable[tuple[str, int, int]]) -> None:
         self.advance(spark.createDataFrame(list(offsets), ddl(OFFSETS)))
@@ -42,29 +51,36 @@ class GroupOffsets:
 
 @dataclass(frozen=True)
 class Consumer(StreamJob):
-    """Runs a job on folder topics from pinned offsets on, and publishes its offsets after each batch."""
+    """Runs a job on folder topics as a member of a group, whose offsets it stores after each batch's writes.
+
+    While a checkpoint lasts, it is the authority on what was processed. A successor with a new checkpoint needs
+    only the stored offsets. ``start_path``, which belongs with the checkpoint, keeps those that it began from.
+    """
 
     job: StreamJob
     offsets: GroupOffsets
+    start_path: str
 
-    @property
-    def _start(self) -> PartitionedTable:
-        return PartitionedTable(f"{self.offsets.path}/_start/rows", OFFSETS, "topic")
+    def pin_start(self, spark: SparkSession, *first_offsets: DataFrame) -> None:
+        """Start at the group's stored offsets. Only the first call for a ``start_path`` counts.
 
-    def pin_start(self, backlog: DataFrame, saved: DataFrame | None = None) -> None:
-        """Start at the ``saved`` offsets, and in other partitions after the records of ``backlog``.
-
-        Only the first call counts, so a restarted job does not skip what arrived while it was down. Without a
-        call, the job starts at the beginning.
+        A group that has never run takes, for each partition, the first of ``first_offsets`` that knows it. Any
+        other partition is newer than the group and is read whole, so nothing that arrives between runs is lost.
         """
-        spark, pinned = backlog.sparkSession, f"{self.offsets.path}/_start/pinned"
-        if not folders.exists(spark, pinned):
-            self._start.replace(starting_offsets(backlog, saved))
-            self.offsets.advance(self._start.read(spark))
-            folders.create_marker(spark, pinned)
+        if not folders.exists(spark, self.offsets.begun_marker):
+            if first_offsets:
+                self.offsets.advance(first_known(*first_offsets))
+            folders.create_marker(spark, self.offsets.begun_marker)
+        if not folders.exists(spark, f"{self.start_path}/pinned"):
+            self.offsets.read(spark).write.mode("append").parquet(f"{self.start_path}/offsets")
+            folders.create_marker(spark, f"{self.start_path}/pinned")
+
+    def start_offsets(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(ddl(OFFSETS)).parquet(f"{self.start_path}/offsets").distinct()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        return self.job.prepare(*(from_offsets(stream, self._start.read(stream.sparkSession)) for stream in streams))
+        start = self.start_offsets(streams[0].sparkSession)
+        return self.job.prepare(*(from_offsets(stream, start) for stream in streams))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.job.process(batch, batch_id)
