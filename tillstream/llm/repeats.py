@@ -26,15 +26,17 @@ from tillstream.llm.tasks import Batches, map_groups, map_partitions, slices
 from tillstream.operators.joins import look_up
 from tillstream.runtime import scratch_tables, stored
 
-# A segment of a document, with its anchor ``lead`` bytes in. Without a bucket, it is a span known to be repeated.
-_FIELDS = {"start": pa.int32(), "end": pa.int32(), "lead": pa.int32(), "bucket": pa.int64(), "bytes": pa.binary()}
-_SCHEMA = "start int, end int, lead int, bucket long, bytes binary"
+# A pass writes three kinds of rows, each about the bytes from ``start`` to ``end`` of a document. With ``bytes``
+# it is an excerpt. With a ``bucket`` it is a segment of the excerpt at ``origin``, whose anchor is ``lead`` bytes
+# in. With neither, it is a span that is repeated.
+_FIELDS = dict.fromkeys(("start", "end", "origin", "lead"), pa.int32()) | {"bucket": pa.int64(), "bytes": pa.binary()}
+_SCHEMA = "start int, end int, origin int, lead int, bucket long, bytes binary"
 
 # Each further pass divides the windows of a segment among up to this many buckets.
 _FAN_OUT = 18
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, *, bucket_segments: int = 1024) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, *, bucket_segments: int = 512) -> DataFrame:
     """``docs`` without every byte that a string of ``min_bytes`` UTF-8 bytes covers which also starts elsewhere.
 
     All occurrences go, in the same document or another, overlapping or not; no match crosses documents. Identical
@@ -85,49 +87,49 @@ def _between(spans: Column, cut: Callable[..., Column], data: Column) -> Column:
 
 def _repeated_spans(docs: DataFrame, window: int, bucket_segments: int) -> DataFrame:
     """Each ``doc`` that has repeats, with its ``spans``."""
-    texts = docs.select(document_key().alias("doc"), _raw_bytes().alias("bytes"))
+    excerpts = docs.select(document_key().alias("doc"), F.lit(0).alias("origin"), _raw_bytes().alias("bytes"))
     schema, width = f"doc {key_type(docs)}, {_SCHEMA}", anchors.anchor_offsets(window)
     with scratch_tables(docs.sparkSession) as store:
-        passes, spans = [store(map_partitions(texts, partial(_cut_texts, window), schema))], []
+        passes, spans = [store(map_partitions(excerpts, partial(_cut_texts, window), schema))], []
         while not (waiting := passes[-1].where("bucket IS NOT NULL")).isEmpty():
-            grouped = _in_groups(waiting, bucket_segments)
-            if len(passes) == 1:
-                wanted = store(_by_document(grouped))
-                copied = wanted.where("is_copied")
-                spans.append(copied.selectExpr("doc", "0 AS start", "array_max(segments.end) AS end"))
-                grouped = _with_bytes(wanted, texts)
+            wanted = store(_wanted_segments(waiting, bucket_segments))
+            copied = wanted.where("is_copied")
+            spans.append(copied.selectExpr("doc", "origin AS start", "array_max(segments.end) AS end"))
             width = -(-width // _FAN_OUT)
-            passes.append(store(map_groups(grouped, "bytes", partial(_compare, window, width, len(passes)), schema)))
-        spans += [found.where("bucket IS NULL").select("doc", "start", "end") for found in passes]
+            compare = partial(_compare, window, width, len(passes))
+            passes.append(store(map_groups(_with_bytes(wanted, excerpts), "bytes", compare, schema)))
+            excerpts = passes[-1].where("bytes IS NOT NULL").selectExpr("doc", "start AS origin", "bytes")
+        spans += [found.where("bucket IS NULL AND bytes IS NULL").select("doc", "start", "end") for found in passes]
         return stored(_merged(reduce(DataFrame.union, spans)))
 
 
-def _in_groups(segments: DataFrame, bucket_segments: int) -> DataFrame:
-    """The segments that share their bucket, each with its ``group`` and whether that ``is_part`` of the bucket."""
+def _wanted_segments(segments: DataFrame, bucket_segments: int) -> DataFrame:
+    """For each excerpt, the ``segments`` that share their bucket, and whether it ``is_copied`` by an identical row.
+
+    Each segment gets its ``group``, and whether that ``is_part`` of a larger bucket.
+    """
     sizes = segments.groupBy("bucket").count().where("count > 1")
     parts = F.ceil(F.col("count") / bucket_segments)
     group = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "doc", "start"), parts))
-    return look_up(segments, sizes, ["bucket"]).select(
-        "doc", "start", "end", "lead", "bytes", group.alias("group"), (parts > 1).alias("is_part")
-    )
+    distinct = F.collect_set(F.struct("start", "end", "lead", group.alias("group"), (parts > 1).alias("is_part")))
+    by_excerpt = look_up(segments, sizes, ["bucket"]).groupBy("doc", "origin")
+    return by_excerpt.agg(distinct.alias("segments"), (F.count("*") > F.size(distinct)).alias("is_copied"))
 
 
-def _by_document(segments: DataFrame) -> DataFrame:
-    """Each ``doc`` with its ``segments``, and whether it ``is_copied``, which is when identical rows repeat them."""
-    distinct = F.collect_set(F.struct("start", "end", "lead", "group", "is_part"))
-    return segments.groupBy("doc").agg(distinct.alias("segments"), (F.count("*") > F.size(distinct)).alias("is_copied"))
-
-
-def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """Cut the bytes of the wanted segments out of the texts, visiting each text once."""
+def _with_bytes(wanted: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """Cut the bytes of the wanted segments out of the excerpts, visiting each excerpt once."""
 
     def cut_all(data: Column) -> Column:
         def cut(segment: Column) -> Column:
-            return segment.withField("bytes", _bytes_in(data, segment["start"], segment["end"]))
+            start, end = (segment[border] - F.col("origin") for border in ("start", "end"))
+            return segment.withField("bytes", _bytes_in(data, start, end))
 
         return F.transform("segments", cut)
 
-    return texts.dropDuplicates(["doc"]).join(wanted, "doc").select("doc", F.inline(bind(F.col("bytes"), cut_all)))
+    # With one key column, the join uses the shuffle that drops repeated rows, also where the origin is a constant.
+    key = F.struct("doc", "origin").alias("excerpt")
+    found = excerpts.select(key, "bytes").dropDuplicates(["excerpt"]).join(wanted.select("*", key), "excerpt")
+    return found.select("doc", F.inline(bind(F.col("bytes"), cut_all)))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -167,7 +169,8 @@ def _cut_texts(window: int, batches: Batches) -> Batches:
         first, last = _chosen_runs(copies[original] > 1, text)
         yield _rows(part["doc"].take(text[first]), start=starts[first], end=ends[last])
         own = np.flatnonzero(copies)
-        yield _rows(part["doc"].take(text[own]), start=starts[own], end=ends[own], lead=leads[own], bucket=hashes[own])
+        segments = {"start": starts, "end": ends, "origin": np.zeros_like(starts), "lead": leads, "bucket": hashes}
+        yield _rows(part["doc"].take(text[own]), **{name: values[own] for name, values in segments.items()})
 
 
 def _compare(window: int, width: int, seed: int, segments: pa.RecordBatch) -> Batches:
@@ -200,15 +203,18 @@ def _compare(window: int, width: int, seed: int, segments: pa.RecordBatch) -> Ba
     goes_on &= segments["is_part"].to_numpy(zero_copy_only=False)[segment]
     first, last = _chosen_runs(goes_on, segment * window + behind // width)
     owner, content = segment[first], memoryview(data)
-    begins, sizes = offsets[owner] + place[first], last - first + window
-    cores = zip((begins + behind[first] % width).tolist(), (seed * window + behind[first] // width).tolist())
+    excerpts = segments.take(np.unique(owner))
+    yield _rows(excerpts["doc"], start=excerpts["start"], end=excerpts["end"], bytes=excerpts["bytes"])
+
+    ranges, into_range = np.divmod(behind[first], width)
+    cores = zip((offsets[owner] + place[first] + into_range).tolist(), (seed * window + ranges).tolist())
     yield _rows(
         segments["doc"].take(owner),
         start=starts[owner] + place[first],
-        end=starts[owner] + place[first] + sizes,
+        end=starts[owner] + place[last] + window,
+        origin=starts[owner],
         lead=behind[first],
         bucket=[xxhash.xxh3_64_intdigest(content[at : at + window - width + 1], salt) >> 1 for at, salt in cores],
-        bytes=[content[begin : begin + size] for begin, size in zip(begins.tolist(), sizes.tolist())],
     )
 
 
