@@ -13,6 +13,7 @@ from tokenizers.pre_tokenizers import Split
 from tests.compare import assert_same_rows
 from tests.llm.corpus import SPLIT_PATTERN, assert_extras_kept, awkward_text, documents, library_encoding, odd_rows
 from tillstream.llm import bpe, plans, pretokens
+from tillstream.llm.__main__ import main
 from tillstream.llm.token_counts import LengthTable, with_token_counts
 from tillstream.llm.vocabularies import MergeVocabulary, vocabulary_path
 
@@ -55,6 +56,11 @@ def test_the_count_report_is_exact_and_needs_no_shuffle(spark, corpus_dir, sampl
     assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_report_runs_from_the_command_line(spark, corpus_dir, sample_texts, tmp_path):
+    main(f"token_counts --data {corpus_dir} --limit 0 --output {tmp_path}/counts".split(), spark)
+    assert spark.read.parquet(f"{tmp_path}/counts").where("over_limit").count() == len(sample_texts)
+
+
 def test_a_tokenizer_that_splits_otherwise_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         MergeVocabulary(vocabulary_path("word_bpe_49k.json"))
