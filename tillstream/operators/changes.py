@@ -230,6 +230,6 @@ def envelope_messages(envelopes: DataFrame, topic: str, taken_at: str, load_no:
 
 
 def with_load_numbers(messages: DataFrame) -> DataFrame:
-    """Messages made by :func:`envelope_messages`, with their ``load_no`` and ``envelope_no``."""
-    per_load = _ENVELOPES_PER_LOAD
-    return messages.selectExpr("*", f"msg_offset div {per_load} AS load_no", f"msg_offset % {per_load} AS envelope_no")
+    """Those of the messages that :func:`envelope_messages` made, with their ``load_no`` and ``envelope_no``."""
+    loaded, per_load = messages.where(F.col("partition_no") == _SNAPSHOT_PARTITION), _ENVELOPES_PER_LOAD
+    return loaded.selectExpr("*", f"msg_offset div {per_load} AS load_no", f"msg_offset % {per_load} AS envelope_no")

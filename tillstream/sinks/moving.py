@@ -1,7 +1,6 @@
 """Upserts by id into tables whose rows can move between partitions, such as orders whose day is amended."""
 
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream import folders
 from tillstream.operators.joins import with_keys_of
 from tillstream.operators.ranking import last_per_key
-from tillstream.runtime import cached, run_together
+from tillstream.runtime import cached
 from tillstream.sinks.indexes import IdIndex
 from tillstream.sinks.merging import MergedTable
 from tillstream.sinks.rewriting import RewritableTable
@@ -21,7 +20,8 @@ class MovingTable(MergedTable):
 
     A narrow index lists the partitions that each id has ever been in, and a merge opens only those of its ids.
     It appends just the rows that change, and marks a row that moves or goes as having left its partition. The
-    marks are written last, so that after a crash the same merge still finds the rows that it has to combine.
+    index is written first and the marks last, so that no stored row is ever missing from the index, and after a
+    crash the same merge still finds the rows that it has to combine.
     """
 
     def fetch(self, keys: DataFrame) -> DataFrame:
@@ -80,17 +80,12 @@ class MovingTable(MergedTable):
             with cached(self._changes(stored, updates)) as changes:
                 outline = changes.selectExpr(f"string(new.{self.partition}) AS home", "stays", "arrives", "departs")
                 kinds = outline.distinct().collect()
-
-                def append(condition: str, row: str, has_left: bool) -> None:
+                if any(kind.arrives for kind in kinds):
+                    self._index(changes.where("arrives").select("new.*"))
+                for condition, row, has_left in (("stays", "new", False), ("departs", "old", True)):
                     if any(kind[condition] for kind in kinds):
                         rows = self._numbered(changes.where(condition).select(f"{row}.*"), number)
                         self._pending.append(rows.withColumn("has_left", F.lit(has_left)))
-
-                writes = [partial(append, "stays", "new", has_left=False)]
-                if any(kind.arrives for kind in kinds):
-                    writes.append(partial(self._index, changes.where("arrives").select("new.*")))
-                run_together(updates.sparkSession, *writes)
-                append("departs", "old", has_left=True)
         return homes | {kind.home for kind in kinds if kind.stays}
 
     def _changes(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
