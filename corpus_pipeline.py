@@ -20,8 +20,9 @@ from tillstream.llm.plans import TOKENIZER
 from tillstream.llm.quality_classifier import QualityClassifier
 from tillstream.llm.repeats import remove_repeats
 from tillstream.llm.vocabularies import vocabulary_path
-from tillstream.runtime import stored
+from tillstream.runtime import new_folder
 from tillstream.session import cluster_session
+from tillstream.sinks.tables import store_new
 from tillstream.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -69,21 +70,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is written to the shared folder and read again.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``, and return the packing of the texts that remain.
 
-    Columns other than those of a document are dropped, nulls in the others are carried along, and an empty table
-    gives an empty result.
+    Each stage's result is written under its name to the new folder ``output``, by default one in the shared folder,
+    and read again. Columns other than those of a document are dropped, nulls in the others are carried along, and
+    an empty table gives an empty result.
     """
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    output, docs = output or new_folder(spark, "corpus"), spark.read.parquet(table_path(sf_dir, "documents"))
+    for name, stage in STAGES:
+        docs = store_new(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the packing plan")
+    parser.add_argument("output", help="a new folder for the result of each stage")
     options = parser.parse_args()
-    run(cluster_session("corpus pipeline"), options.data).write.parquet(options.output)
+    run(cluster_session("corpus pipeline"), options.data, options.output)
