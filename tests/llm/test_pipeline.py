@@ -11,7 +11,7 @@ from tillstream.sources.tables import table_path
 
 
 def full_documents(spark, rows):
-    return documents(spark, rows).selectExpr("*", "nullif(source, 'b') AS lang", "long(length(text)) AS n_chars")
+    return documents(spark, rows).selectExpr("*", "nullif(source, 'b') AS lang", "bigint(length(text)) AS n_chars")
 
 
 @pytest.fixture(scope="module")
