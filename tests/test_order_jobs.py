@@ -17,6 +17,7 @@ from tillstream.operators.dimensions import dimension_cells
 from tillstream.plans.changes import order_history_envelopes
 from tillstream.schemas import TABLES
 from tillstream.sinks.dimensions import DimensionStore
+from tillstream.sinks.moving import MovingTable
 from tillstream.sinks.orders import JoinedOrders, backfill, wide_table
 from tillstream.sinks.topics import FolderPublisher
 from tillstream.sources.snapshot import Snapshot
@@ -245,6 +246,21 @@ def test_net_sales_follow_an_order_to_another_day_and_out(spark, tmp_path):
     assert job.read(spark).isEmpty()
 
 
+def test_totals_are_recounted_after_a_merge_that_stopped_halfway(spark, tmp_path, monkeypatch):
+    def interrupt(*_):
+        raise OSError("made-up crash")
+
+    job = NetSalesJob(str(tmp_path))
+    batches = [records(spark, change(n, "order_info", "INSERT", **created(id=n, total_amount=10**n))) for n in range(3)]
+    job.process(batches[0], 0)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up crash"):
+        patched.setattr(MovingTable, "_apply", interrupt)
+        job.process(batches[1], 1)
+    for batch_id in (1, 2):
+        job.process(batches[batch_id], batch_id)
+    assert values(job.read(spark), "order_count", "gross_amount") == [(3, 111)]
+
+
 def test_lines_leave_and_return_with_their_header(spark, tmp_path):
     joined = JoinedOrders(str(tmp_path))
     steps = [

@@ -18,7 +18,6 @@ from tillstream.operators.timelines import in_arrival_order, last_before
 from tillstream.schemas import MONEY_TOTAL
 
 BOARD_SIZE = 10
-LOST_STATUSES = ("CANCELLED", "REFUNDED")
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -101,36 +100,18 @@ def sales_cube(headers_with_buyers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def best_sellers(lines: DataFrame, group: str, size: int = BOARD_SIZE, with_title: bool = False) -> DataFrame:
+def best_sellers(lines: DataFrame, group: str, size: int = BOARD_SIZE) -> DataFrame:
     """Each group's products with the highest sales. A product's title is that of its last titled line."""
-    figures = [money_total("split_total_amount").alias("amount"), or_zero(F.sum("sku_num")).alias("units")]
-    if with_title:
-        titled = F.when(non_empty("sku_name").isNotNull(), F.col("detail_id"))
-        figures.insert(0, F.max_by("sku_name", titled).alias("sku_name"))
-    products = lines.dropna(subset=[group, "sku_id"]).groupBy(group, "sku_id").agg(*figures)
-    board = top_per_group(products, [group], [F.desc("amount"), "sku_id"], size)
-    return board.select(group, "rank_no", *products.columns[1:])
-
-
-def hourly_province_sales(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("create_date", "create_hour", "province_id").agg(
-        F.count("*").alias("order_count"), money_total("total_amount").alias("amount")
-    )
+    products = lines.dropna(subset=[group, "sku_id"]).groupBy(group, "sku_id")
+    title = F.max_by("sku_name", F.when(non_empty("sku_name").isNotNull(), F.col("detail_id"))).alias("sku_name")
+    amount, units = money_total("split_total_amount").alias("amount"), or_zero(F.sum("sku_num")).alias("units")
+    return board_of(products.agg(title, amount, units), group, size)
 
 
-def net_sales(orders: DataFrame) -> DataFrame:
-    """Each day's orders and their value, before and after cancellations and refunds."""
-    is_lost = F.coalesce(F.col("order_status").isin(*LOST_STATUSES), F.lit(False))
-    return (
-        orders.where(F.col("create_date").isNotNull())
-        .groupBy("create_date")
-        .agg(
-            F.count("*").alias("order_count"),
-            money_total("total_amount").alias("gross_amount"),
-            F.count_if(is_lost).alias("lost_orders"),
-            money_total(F.when(~is_lost, F.col("total_amount"))).alias("net_amount"),
-        )
-    )
+def board_of(products: DataFrame, group: str, size: int = BOARD_SIZE) -> DataFrame:
+    """Each group's products of highest ``amount``, ranked. ``group`` is the first column of ``products``."""
+    board = top_per_group(products, [group], [F.desc("amount"), "sku_id"], size)
+    return board.select(group, "rank_no", *products.columns[1:])
 
 
 def status_moves(header_changes: DataFrame) -> DataFrame:

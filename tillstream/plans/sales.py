@@ -43,7 +43,7 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's ten best-selling products."""
-    return sales.best_sellers(Snapshot(data_dir).order_lines(spark), "province_id", with_title=True)
+    return sales.best_sellers(Snapshot(data_dir).order_lines(spark), "province_id")
 
 
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

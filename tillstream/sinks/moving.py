@@ -13,6 +13,21 @@ from tillstream.sinks.indexes import IdIndex
 from tillstream.sinks.merging import MergedTable
 from tillstream.sinks.rewriting import RewritableTable
 
+_KINDS = ("stays", "arrives", "departs")
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What a merge does. Each of ``rows`` has an ``old`` and a ``new`` version and three flags.
+
+    The flags say whether the row *stays* in the table, *arrives* in a partition and *departs* from one, and
+    ``kinds`` are those that any row has. ``partitions`` are all that the merge or an earlier attempt may touch.
+    """
+
+    rows: DataFrame
+    kinds: set[str]
+    partitions: set[str | None]
+
 
 @dataclass(frozen=True)
 class MovingTable(MergedTable):
@@ -77,19 +92,21 @@ class MovingTable(MergedTable):
     def _add_pending(self, updates: DataFrame, number: int) -> set[str | None]:
         with cached(updates):
             stored, homes = self._locate(updates.select(self._key))
-            with cached(self._changes(stored, updates)) as changes:
-                outline = changes.selectExpr(f"string(new.{self.partition}) AS home", "stays", "arrives", "departs")
-                kinds = outline.distinct().collect()
-                if any(kind.arrives for kind in kinds):
-                    self._index(changes.where("arrives").select("new.*"))
-                for condition, row, has_left in (("stays", "new", False), ("departs", "old", True)):
-                    if any(kind[condition] for kind in kinds):
-                        rows = self._numbered(changes.where(condition).select(f"{row}.*"), number)
-                        self._pending.append(rows.withColumn("has_left", F.lit(has_left)))
-        return homes | {kind.home for kind in kinds if kind.stays}
-
-    def _changes(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """Each row that changes, ``old`` and ``new``: whether it stays in the table, and how it moves."""
+            with cached(self._changed_rows(stored, updates)) as rows:
+                outline = rows.selectExpr(f"string(new.{self.partition}) AS home", *_KINDS).distinct().collect()
+                touched = homes | {row.home for row in outline if row.stays}
+                self._apply(Changes(rows, {kind for row in outline for kind in _KINDS if row[kind]}, touched), number)
+        return touched
+
+    def _apply(self, changes: Changes, number: int) -> None:
+        if "arrives" in changes.kinds:
+            self._index(changes.rows.where("arrives").select("new.*"))
+        for kind, version in (("stays", "new"), ("departs", "old")):
+            if kind in changes.kinds:
+                rows = self._numbered(changes.rows.where(kind).select(f"{version}.*"), number)
+                self._pending.append(rows.withColumn("has_left", F.lit(kind == "departs")))
+
+    def _changed_rows(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         row, is_home = f"struct({', '.join(self.schema)})", f"old.{self.partition} <=> new.{self.partition}"
         stays = f"({self.rule.keeps}) IS TRUE AND {self._is_unexpired(updates.sparkSession)}"
         winners = self.rule.combine(self._numbered(stored, 0).union(updates))

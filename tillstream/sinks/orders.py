@@ -22,8 +22,9 @@ from tillstream.operators.orders import (
 from tillstream.runtime import cached, run_together
 from tillstream.schemas import ORDER_DETAIL, ORDER_INFO, POSITION, Schema
 from tillstream.sinks.indexes import IdIndex
-from tillstream.sinks.merging import Summary, keep_latest
+from tillstream.sinks.merging import keep_latest
 from tillstream.sinks.moving import MovingTable
+from tillstream.sinks.totals import TotalledTable, Totals
 
 _PAIR_VERSION = {"line_position": POSITION, "header_position": POSITION}
 
@@ -45,10 +46,10 @@ def backfill(table: MovingTable, wide_lines: DataFrame) -> None:
     table.fold(wide_lines.sparkSession)
 
 
-def versioned_table(path: str, columns: Schema, key: str, day: str, *summaries: Summary) -> MovingTable:
+def versioned_table(path: str, columns: Schema, key: str, day: str, totals: Totals | None = None) -> MovingTable:
     """The latest whole version of each row, partitioned by the column ``day``."""
-    schema = {key: "bigint", **columns, **ROW_VERSION, day: "string"}
-    return MovingTable(path, schema, day, keep_latest([key], ["position"]), summaries=summaries)
+    layout = (path, {key: "bigint", **columns, **ROW_VERSION, day: "string"}, day, keep_latest([key], ["position"]))
+    return TotalledTable(*layout, totals=totals) if totals else MovingTable(*layout)
 
 
 def header_table(path: str, columns: Schema = HEADER_ROW) -> MovingTable:

@@ -1,11 +1,10 @@
 """Live sales figures that stay right when orders are amended, moved to another day or deleted.
 
-Each job stores the latest version of every order or line by day, and recomputes the figures of just the
-days that a batch touches. Nothing is added to or subtracted from a running total, so nothing can drift.
+Each job stores the latest version of every order or line. A batch adjusts running totals by the versions that it
+replaces and adds, and the figures of its days are then read off those totals.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from tillstream.sinks.merging import Summary
 from tillstream.sinks.moving import MovingTable
 from tillstream.sinks.orders import header_versions, snapshot_versions, versioned_table
 from tillstream.sinks.tables import PartitionedTable
+from tillstream.sinks.totals import Totals
 from tillstream.streaming.job import StreamJob
 
 _PROVINCE_HOUR = {
@@ -42,12 +42,14 @@ class ProvinceSalesJob(StreamJob):
     def _hours(self) -> PartitionedTable:
         return PartitionedTable(f"{self.output}/hours", _PROVINCE_HOUR, "create_date")
 
-    def _summarise(self, orders: DataFrame) -> DataFrame:
-        return with_province(sales.hourly_province_sales(orders), self.dimensions.provinces(orders.sparkSession))
+    def _named(self, totals: DataFrame) -> DataFrame:
+        hours = totals.withColumnRenamed("row_count", "order_count")
+        return with_province(hours, self.dimensions.provinces(totals.sparkSession))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        columns = {"create_hour": "string", "province_id": "bigint", "total_amount": MONEY}
-        hours = Summary(self._hours, self._summarise)
+        groups = {"create_date": "string", "create_hour": "string", "province_id": "bigint"}
+        sums, columns = {"amount": (MONEY_TOTAL, "total_amount")}, {**groups, "total_amount": MONEY}
+        hours = Totals(f"{self.output}/totals", groups, sums, Summary(self._hours, self._named))
         usable = zero_filled(message_headers(batch).dropna(subset="ordered_at")).withColumn("deleted", F.lit(False))
         versioned_table(f"{self.output}/orders", columns, "order_id", "create_date", hours).merge(usable)
 
@@ -69,9 +71,14 @@ class BestSellersJob(StreamJob):
     def _board(self) -> PartitionedTable:
         return PartitionedTable(f"{self.output}/board", _BOARD, "line_date")
 
+    def _ranked(self, totals: DataFrame) -> DataFrame:
+        return sales.board_of(totals, "line_date", self.size)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        columns = {"sku_id": "bigint", "sku_num": "bigint", "split_total_amount": MONEY}
-        board = Summary(self._board, partial(sales.best_sellers, group="line_date", size=self.size))
+        groups = {"line_date": "string", "sku_id": "bigint"}
+        columns = {**groups, "sku_num": "bigint", "split_total_amount": MONEY}
+        sums = {"amount": (MONEY_TOTAL, "split_total_amount"), "units": ("bigint", "sku_num")}
+        board = Totals(f"{self.output}/totals", groups, sums, Summary(self._board, self._ranked))
         usable = with_line_date(message_lines(batch)).dropna(subset=["sku_id", "line_date"])
         lines = versioned_table(f"{self.output}/lines", columns, "detail_id", "line_date", board)
         lines.merge(usable.withColumn("deleted", F.lit(False)))
@@ -87,6 +94,12 @@ _NET_DAY = {
     "lost_orders": "bigint",
     "net_amount": MONEY_TOTAL,
 }
+_IS_LOST = "order_status IN ('CANCELLED', 'REFUNDED')"
+_NET_SUMS = {
+    "gross_amount": (MONEY_TOTAL, "total_amount"),
+    "lost_orders": ("bigint", f"if({_IS_LOST}, 1, 0)"),
+    "net_amount": (MONEY_TOTAL, f"if({_IS_LOST}, 0, total_amount)"),
+}
 
 
 @dataclass(frozen=True)
@@ -102,7 +115,9 @@ class NetSalesJob(StreamJob):
     @property
     def _orders(self) -> MovingTable:
         columns = {"order_status": "string", "total_amount": MONEY}
-        days = Summary(self._days, lambda orders: sales.net_sales(orders.where("NOT deleted")))
+        report = Summary(self._days, lambda totals: totals.withColumnRenamed("row_count", "order_count"))
+        counts = "NOT deleted AND create_date IS NOT NULL"
+        days = Totals(f"{self.output}/totals", {"create_date": "string"}, _NET_SUMS, report, counts)
         return versioned_table(f"{self.output}/orders", columns, "order_id", "create_date", days)
 
     def load_snapshot(self, headers: DataFrame) -> None:

@@ -1,19 +1,18 @@
 """Alerts for orders whose payment deadline passes without a payment."""
 
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.keys import BEFORE_ALL_CHANGES
 from tillstream.functions.times import day_text, time_literal, time_text
 from tillstream.functions.values import integer, money, or_zero, wall_time
 from tillstream.operators.changes import UPSERTS, header_changes
-from tillstream.runtime import run_together
+from tillstream.runtime import cached
 from tillstream.schemas import MONEY, POSITION, TIME, struct_of
-from tillstream.sinks.merging import MergeRule, Summary
+from tillstream.sinks.merging import MergeRule, keep_latest
 from tillstream.sinks.moving import MovingTable
-from tillstream.sinks.tables import PartitionedTable
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.state import Handover
 
@@ -57,13 +56,15 @@ def _first_placing_and_payment(rows: DataFrame) -> DataFrame:
     return _with_due_date(rows.groupBy("order_id").agg(*(F.min(name).alias(name) for name in ("placed", "paid_at"))))
 
 
-def _overdue(orders: DataFrame, now: str) -> DataFrame:
+def _judged(orders: DataFrame, now: str) -> DataFrame:
+    """Orders as alerts. One that is not overdue has no ``expire_time``."""
     deadline, paid_at = F.col("placed.expires_at"), F.col("paid_at")
-    return orders.where((deadline < time_literal(now)) & (paid_at.isNull() | (paid_at > deadline))).select(
+    is_overdue = (deadline < time_literal(now)) & (paid_at.isNull() | (paid_at > deadline))
+    return orders.select(
         "order_id",
         "placed.user_id",
         "placed.total_amount",
-        time_text(deadline).alias("expire_time"),
+        F.when(is_overdue, time_text(deadline)).alias("expire_time"),
         time_text(paid_at).alias("paid_time"),
         "due_date",
     )
@@ -74,31 +75,41 @@ class UnpaidOrdersJob(StreamJob):
     """Raises an alert when a deadline passes unpaid, and withdraws it if a timely payment arrives late.
 
     The job's clock is the latest arrival in the change topic, so a replay of history alerts as the live run
-    did. A batch revisits only the deadline days that it has news for or that the clock has moved through.
+    did. A batch revisits only the orders that it has news for and those whose deadline the clock has just passed.
     """
 
     output: str
 
     @property
-    def _alerts(self) -> PartitionedTable:
-        return PartitionedTable(f"{self.output}/alerts", {**_ALERT, "due_date": "string"}, "due_date")
+    def _orders(self) -> MovingTable:
+        rule = MergeRule(["order_id"], _first_placing_and_payment)
+        return MovingTable(f"{self.output}/orders", _ORDER, "due_date", rule)
+
+    @property
+    def _alerts(self) -> MovingTable:
+        rule = replace(keep_latest(["order_id"]), keeps="expire_time IS NOT NULL")
+        return MovingTable(f"{self.output}/alerts", {**_ALERT, "due_date": "string"}, "due_date", rule)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         clock = Handover(f"{self.output}/clock", {"reached": TIME})
         times = batch.select("arrived_at").unionByName(clock.receive(spark, batch_id), allowMissingColumns=True)
         before, now = times.selectExpr("string(max(reached))", "string(max(greatest(reached, arrived_at)))").first()
-        alerts = Summary(self._alerts, partial(_overdue, now=now))
-        rule = MergeRule(["order_id"], _first_placing_and_payment)
-        orders = MovingTable(f"{self.output}/orders", _ORDER, "due_date", rule, summaries=(alerts,))
-        refreshed, _ = run_together(
-            spark,
-            partial(orders.merge, _placings_and_payments(batch)),
-            partial(clock.leave, spark.range(0, 1, 1, 1).select(time_literal(now).alias("reached")), batch_id),
-        )
-        quiet_days = orders.partitions(spark) - refreshed - {None}
-        if elapsed := [day for day in quiet_days if (before or "")[:10] <= day <= now[:10]]:
-            alerts.refresh(orders.read(spark, elapsed), elapsed)
+        if now is None:
+            return
+        with cached(_placings_and_payments(batch)) as news:
+            self._orders.merge(news)
+            elapsed = self._due_between(spark, before or BEFORE_ALL_CHANGES, now)
+            self._alerts.merge(_judged(self._orders.fetch(news.select("order_id")).union(elapsed), now))
+        clock.leave(spark.range(0, 1, 1, 1).select(time_literal(now).alias("reached")), batch_id)
+
+    def _due_between(self, spark: SparkSession, first: str, last: str) -> DataFrame:
+        days = [day for day in self._orders.partitions(spark) if day and first[:10] <= day <= last[:10]]
+        is_due = F.col("placed.expires_at").between(time_literal(first), time_literal(last))
+        return self._orders.read(spark, days).where(is_due)
+
+    def settle(self, spark: SparkSession) -> None:
+        self._alerts.fold(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._alerts.read(spark).select(*_ALERT)
