@@ -11,22 +11,25 @@ rule out. On data without low-dimensional structure that is most of them.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import as_lists, enumerate_rows, offsets_of, run_offsets
+from tillstream.llm.arrays import as_lists, enumerate_rows, run_offsets
 from tillstream.llm.kdtree import KdTree
 from tillstream.llm.tasks import Batches, column_function, map_partitions
+from tillstream.operators.ranking import top_per_group
 from tillstream.runtime import scratch_tables, stored
 
 _LEAF_POINTS = 128
+_CELLS_AT_ONCE = 1 << 20
 # Room for rounding, so that equal vectors are never told apart by the stopping test.
 _SLACK = 1e-9
 
@@ -44,6 +47,11 @@ class Search:
     shard_rows: int = 8192
     sample_rows: int = 100_000
 
+    @cached_property
+    def reach(self) -> float:
+        """The search stops where the projected squared distance exceeds this many times that of the k-th found."""
+        return chi_square_quantile(self.confidence, self.projections)
+
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """By bisection on the power series of the distribution function."""
@@ -88,54 +96,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     component. Of rows with one id, only the lexicographically smallest vector counts. A short vector counts as
     padded with zeros.
     """
-    spark = vectors.sparkSession
-    reach = chi_square_quantile(search.confidence, search.projections)
-    with scratch_tables(spark) as store:
-        rows = store(_leading_copies(_usable(vectors), search.k + 1))
-        top = spark.sparkContext.broadcast(_top_of_tree(rows, search))
-
-        def cell_of(embeddings: pa.Array) -> pa.Array:
-            return pa.array(top.value.leaf_of(_Vectors(embeddings, search.projections).points))
-
-        def cells_in_reach(batches: Batches) -> Batches:
-            for batch in batches:
-                points, radii = _Vectors(batch["embedding"], search.projections).points, batch["radius"].to_numpy()
-                for part in np.array_split(np.arange(len(batch)), 1 + len(batch) * top.value.leaves // 2**20):
-                    cells = [np.flatnonzero(top.value.gaps(points[at]) <= reach * radii[at]) for at in part]
-                    lists = as_lists(np.concatenate(cells), offsets_of(np.array([len(found) for found in cells])))
-                    yield batch.take(part).append_column("cells", lists)
-
-        def searched(visitors: DataFrame) -> DataFrame:
-            turn = 2 * F.col("shard") + F.col("radius").isNotNull().cast("int")
-            both = index.unionByName(visitors, allowMissingColumns=True).repartition("shard").withColumn("turn", turn)
-            schema = "query_id long, vec_id long, score double"
-            return store(map_partitions(both.sortWithinPartitions("turn"), partial(_serve, search, reach), schema))
-
-        # A crowded cell is dealt into several shards.
-        cell = column_function(spark, cell_of, "long")("embedding")
-        placed = store(rows.withColumn("cell", cell))
-        sizes = store(placed.groupBy("cell").agg(F.ceil(F.count("*") / search.shard_rows).alias("parts")))
-        home = (F.col("cell") + top.value.leaves * F.pmod(F.xxhash64("vec_id"), "parts")).alias("shard")
-        index = placed.join(sizes, "cell").select("vec_id", "embedding", home)
-
-        asking = _usable(queries).withColumn("cell", cell).join(sizes, "cell", "left")
-        asking = store(asking.select("vec_id", "embedding", home))
-        at_home = searched(asking.dropna().withColumn("radius", F.lit(math.inf)))
+    with scratch_tables(vectors.sparkSession) as store:
+        index = _Index(store(_leading_copies(_usable(vectors), search.k + 1)), search, store)
+        asking = store(index.with_home_shard(_usable(queries)))
+        at_home = store(index.search(asking.dropna().withColumn("radius", F.lit(math.inf))))
+
         radius = F.when(F.count("*") >= search.k, 2 - 2 * F.min("score") + _SLACK).alias("radius")
         radii = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(radius)
         bounded = asking.join(radii, "vec_id", "left").withColumn("radius", F.coalesce("radius", F.lit(math.inf)))
-        abroad = (
-            map_partitions(bounded, cells_in_reach, f"{bounded.schema.toDDL()}, cells array<long>")
-            .selectExpr("vec_id", "embedding", "radius", "shard AS home", "explode(cells) AS cell")
-            .join(sizes, "cell")
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .withColumn("shard", F.col("cell") + top.value.leaves * F.col("part"))
-            .where("shard IS DISTINCT FROM home")
-            .select("vec_id", "embedding", "shard", "radius")
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
-        ranked = at_home.union(searched(abroad)).select("query_id", rank, "vec_id", "score")
-        return stored(ranked.where(F.col("rank") <= search.k))
+        found = at_home.union(index.search(index.in_other_shards(bounded)))
+
+        best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], search.k, "rank")
+        return stored(best.select("query_id", "rank", "vec_id", "score"))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -168,23 +140,76 @@ def _top_of_tree(rows: DataFrame, search: Search) -> KdTree:
     return KdTree(sample.reshape(-1, search.projections), search.shard_rows * fraction)
 
 
+class _Index:
+    """All rows by cell of the tree's top. A cell has as many ``parts`` as it needs, and each part is a shard."""
+
+    def __init__(self, rows: DataFrame, search: Search, store: Callable[[DataFrame], DataFrame]):
+        self._search, self._top = search, rows.sparkSession.sparkContext.broadcast(_top_of_tree(rows, search))
+        self._cell = column_function(rows.sparkSession, partial(_cell_of, self._top, search), "long")("embedding")
+        self._rows = store(rows.withColumn("cell", self._cell))
+        self._parts = store(self._rows.groupBy("cell").agg(F.ceil(F.count("*") / search.shard_rows).alias("parts")))
+
+    def _shard(self, part: Column) -> Column:
+        return (F.col("cell") + self._top.value.leaves * part).alias("shard")
+
+    def _sharded(self, rows: DataFrame) -> DataFrame:
+        own_part = F.pmod(F.xxhash64("vec_id"), "parts")
+        return rows.join(self._parts, "cell", "left").select("vec_id", "embedding", self._shard(own_part))
+
+    def with_home_shard(self, queries: DataFrame) -> DataFrame:
+        """Each query with a ``shard`` of its own cell; null if that cell is empty."""
+        return self._sharded(queries.withColumn("cell", self._cell))
+
+    def in_other_shards(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every further shard that may hold a row within its ``radius``."""
+        route = partial(_with_cells_in_reach, self._top, self._search)
+        return (
+            map_partitions(queries, route, f"{queries.schema.toDDL()}, cells array<long>")
+            .selectExpr("vec_id", "embedding", "radius", "shard AS home", "explode(cells) AS cell")
+            .join(self._parts, "cell")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("shard", self._shard(F.col("part")))
+            .where("shard IS DISTINCT FROM home")
+            .select("vec_id", "embedding", "shard", "radius")
+        )
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """The nearest rows of each query's ``shard`` that lie within its ``radius``."""
+        both = self._sharded(self._rows).unionByName(queries, allowMissingColumns=True).repartition("shard")
+        turn = 2 * F.col("shard") + F.col("radius").isNotNull().cast("int")
+        in_turns = both.withColumn("turn", turn).sortWithinPartitions("turn")
+        return map_partitions(in_turns, partial(_serve, self._search), "query_id long, vec_id long, score double")
+
+
+def _cell_of(top: Broadcast, search: Search, embeddings: pa.Array) -> pa.Array:
+    return pa.array(top.value.leaf_of(_Vectors(embeddings, search.projections).points))
+
+
+def _with_cells_in_reach(top: Broadcast, search: Search, batches: Batches) -> Batches:
+    step = max(1, _CELLS_AT_ONCE // top.value.leaves)
+    for queries in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        asked = zip(_Vectors(queries["embedding"], search.projections).points, queries["radius"].to_numpy())
+        cells = [np.flatnonzero(top.value.gaps(point) <= search.reach * radius) for point, radius in asked]
+        yield queries.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
+
+
 def _turns(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch[start:end] for start, end in pairwise(run_offsets(batch["turn"].to_numpy())))
 
 
-def _serve(search: Search, reach: float, batches: Batches) -> Batches:
+def _serve(search: Search, batches: Batches) -> Batches:
     """Each shard's rows arrive first, at an even turn. Its queries then stream past, and are never held at once."""
     for turn, parts in groupby(_turns(batches), lambda part: part["turn"][0].as_py()):
         if turn % 2 == 0:
-            shard = _Shard(pa.concat_batches(list(parts)), search, reach)
+            shard = _Shard(pa.concat_batches(list(parts)), search)
         else:
             yield from map(shard.answer, parts)
 
 
 class _Shard:
-    def __init__(self, rows: pa.RecordBatch, search: Search, reach: float):
-        self._search, self._reach = search, reach
+    def __init__(self, rows: pa.RecordBatch, search: Search):
+        self._search = search
         self._ids, self._vectors = rows["vec_id"].to_numpy(), _Vectors(rows["embedding"], search.projections)
         self._tree = KdTree(self._vectors.points, _LEAF_POINTS)
 
@@ -199,7 +224,7 @@ class _Shard:
         """``radius`` is the squared distance between unit vectors within which ``k`` rows are already known."""
         ids, scores = np.empty(0, np.int64), np.empty(0)
         for rows, projected in self._tree.nearest_first(queries.points[query]):
-            if projected[0] > self._reach * radius:
+            if projected[0] > self._search.reach * radius:
                 break
             cosines = self._vectors.cosines(rows, queries, query)
             is_close = (2 - 2 * cosines <= radius) & (self._ids[rows] != own_id)
