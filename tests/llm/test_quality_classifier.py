@@ -37,7 +37,7 @@ def test_unseen_documents_and_odd_rows(spark):
     assert len(result) == 200 + len(odd_rows())
     assert all(row.kept == (row.doc_id % 5 > 0) for row in result if row.doc_id in range(700))
     assert all(row.quality_score == 0 and not row.kept for row in result if not (row.text or "").strip())
-    assert all(row.kept for row in result if row.doc_id in (9000, 9005))
+    assert all(row.kept for row in result if row.doc_id in (9000, 9004, 9005))
     assert_extras_kept(result, "kept")
 
 

@@ -79,12 +79,14 @@ class Signals(Words):
         """A sparse matrix as rows, slots and values, ordered by row.
 
         Every word adds four hashed features: itself, its shape, and on a log scale how far back it and its phrase
-        last occurred. A value is the square root of the feature's share of the text's words.
+        last occurred. A value is the square root of the feature's share of the text's words. The last slot holds
+        the benefit of the doubt, so that the scorer can learn what to presume of a text that shows little.
         """
         shapes, codes = self._shapes
         octaves = [np.frexp(distances)[1] for distances in (self.word_distances, self.phrase_distances)]
         kinds = (self.hashes % slots, (hash_strings(shapes) % slots)[codes], 2 * octaves[0], 2 * octaves[1] + 1)
-        cells = np.sort(np.concatenate([self.owners * slots + kind.astype(np.int64) for kind in kinds]))
+        doubt = np.repeat(np.arange(1, len(self.counts) + 1) * slots - 1, len(kinds) * _BENEFIT_OF_DOUBT)
+        cells = np.sort(np.concatenate([doubt, *(self.owners * slots + kind.astype(np.int64) for kind in kinds)]))
         runs = run_offsets(cells)
         rows, columns = np.divmod(cells[runs[:-1]], slots)
         return rows, columns, np.sqrt(np.diff(runs) / (self.counts[rows] + _BENEFIT_OF_DOUBT))
