@@ -5,7 +5,7 @@ import shutil
 
 import pytest
 
-from tests.builders import after, records, values
+from tests.builders import after, data_files, records, values
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tillstream.cli import main
 from tillstream.operators import dashboard, search, shares
@@ -90,6 +90,15 @@ def test_from_snapshot_and_changes_to_the_wide_table(spark, run, odd_dir, tmp_pa
     lost_lines = spark.read.parquet(f"{tmp_path}/lost/side=line")
     assert not lost_lines.isEmpty() and lost_lines.join(wide, lost_lines["id"] == wide["detail_id"]).isEmpty()
 
+    too_far, stored = lost_lines.where("reason = 'too_far'").select("id").distinct().count(), wide.count()
+    repair = f"repair-orders --table {tmp_path}/wide --lost {tmp_path}/lost --waiting {tmp_path}/waiting {dimensions}"
+    assert json.loads(run(repair))["repaired"] == too_far
+    days = map(json.loads, run(f"maintain --kind wide-orders --table {tmp_path}/wide").splitlines())
+    assert sum(day["after"]["rows"] for day in days) == stored + too_far
+    run(f"maintain --kind wide-orders --table {tmp_path}/wide --date 2099-01-01 --retention-days 1")
+    assert not data_files(tmp_path / "wide")
+    assert "bucket_of_2" in run(f"maintain --kind dimension --table {tmp_path}/dimensions/DIM_USER_INFO")
+
 
 @pytest.mark.parametrize(
     "line",

@@ -71,11 +71,11 @@ class MergedTable(RewritableTable):
     rule: MergeRule
     summaries: tuple[Summary, ...] = ()
 
-    def merge(self, updates: DataFrame) -> set[str | None]:
-        """Combine ``updates`` with the stored rows. Returns the partitions whose summaries were refreshed."""
-        return self.merge_unique(self.rule.combine(self._numbered(updates, 0)))
+    def merge(self, updates: DataFrame) -> None:
+        """Combine ``updates`` with the stored rows, and refresh the ``summaries`` of their partitions."""
+        self.merge_unique(self.rule.combine(self._numbered(updates, 0)))
 
-    def merge_unique(self, updates: DataFrame) -> set[str | None]:
+    def merge_unique(self, updates: DataFrame) -> None:
         """``merge`` for updates that hold one row per key already."""
         spark = updates.sparkSession
         self.recover(spark)
@@ -89,11 +89,9 @@ class MergedTable(RewritableTable):
                 self.fold(spark)
             elif number % TIDY_EVERY_MERGES == 0:
                 self._tidy(spark)
-        if not (self.summaries and touched):
-            return set()
-        for summary in self.summaries:
-            summary.refresh(self.read(spark, touched), touched)
-        return touched
+        if touched:
+            for summary in self.summaries:
+                summary.refresh(self.read(spark, touched), touched)
 
     def fold(self, spark: SparkSession) -> None:
         """Settle all pending rows, after which no file holds a superseded value."""

@@ -1,7 +1,7 @@
 """Plain partitioned Parquet tables.
 
 Any Parquet reader can read these tables. Each takes one writer at a time, and a reader that runs while a
-partition is being replaced may have to retry.
+partition is being replaced may have to retry. Rows leave a table only through Spark's own overwrite of it.
 """
 
 import secrets
