@@ -38,5 +38,6 @@ def annotate(
     """
     key_name, facts_name = (f"{role}_{uuid.uuid4().hex}" for role in ("key", "facts"))
     packed = facts.select(F.col(facts.columns[0]).alias(key_name), F.struct(*facts.columns[1:]).alias(facts_name))
-    joined = docs.withColumn(key_name, key).join(packed, key_name, "left")
+    # Facts about documents grow with the corpus, so they are never broadcast, however well they compress.
+    joined = docs.withColumn(key_name, key).join(packed.hint("merge"), key_name, "left")
     return joined.withColumns(dict(columns(F.col(facts_name)))).drop(key_name, facts_name)
