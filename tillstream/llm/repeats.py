@@ -126,9 +126,10 @@ def _with_bytes(wanted: DataFrame, excerpts: DataFrame) -> DataFrame:
 
         return F.transform("segments", cut)
 
-    # With one key column, the join uses the shuffle that drops repeated rows, also where the origin is a constant.
-    key = F.struct("doc", "origin").alias("excerpt")
-    found = excerpts.select(key, "bytes").dropDuplicates(["excerpt"]).join(wanted.select("*", key), "excerpt")
+    # With one key column of just the same type on both sides, the join reuses the shuffle that drops repeated rows.
+    wanted = wanted.withColumn("excerpt", F.struct("doc", "origin"))
+    key = F.struct("doc", "origin").cast(wanted.schema["excerpt"].dataType).alias("excerpt")
+    found = excerpts.select(key, "bytes").dropDuplicates(["excerpt"]).join(wanted, "excerpt")
     return found.select("doc", F.inline(bind(F.col("bytes"), cut_all)))
 
 
