@@ -90,7 +90,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     representatives = _classes(docs, similarity).where("is_representative").select("doc")
     # Spark applies the row limit before the shuffle as well, so a much repeated row does not crowd one task.
     copy_number = F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    keyed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+    # With keys of just the same type, the join reuses that shuffle.
+    keyed = docs.select(document_key().cast(key_type(docs)).alias("doc"), F.struct("*").alias("row"))
     return keyed.withColumn("copy", copy_number).where("copy = 1").join(representatives, "doc").select("row.*")
 
 
