@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import with_keys_of
 from tillstream.schemas import Schema
 from tillstream.sinks.rewriting import RewritableTable
 from tillstream.sinks.tables import distinct_values
@@ -45,8 +44,8 @@ class IdIndex:
             self._table.rewrite(self._table.read(spark, stripes).where(~condition.eqNullSafe(True)), stripes)
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """The rows of some keys, from their stripes alone. ``keys`` is evaluated twice."""
+        """The rows of some distinct keys, from their stripes alone. ``keys`` is evaluated twice."""
         extent = keys.agg(F.collect_set(self._stripe.cast("string")), F.min(self.key), F.max(self.key))
         stripes, low, high = extent.collect()[0]
         nearby = self._table.read(keys.sparkSession, stripes).where(F.col(self.key).between(low, high))
-        return with_keys_of(nearby, keys, [self.key])
+        return nearby.join(keys, self.key, "left_semi")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import folders
-from tillstream.operators.joins import with_keys_of
 from tillstream.operators.ranking import last_per_key
 from tillstream.runtime import cached
 from tillstream.sinks.indexes import IdIndex
 from tillstream.sinks.merging import MergedTable
 from tillstream.sinks.rewriting import RewritableTable
+from tillstream.sinks.tables import store_new
 
 _KINDS = ("stays", "arrives", "departs")
 
@@ -40,7 +40,7 @@ class MovingTable(MergedTable):
     """
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of some ids, for the table's writer. ``keys`` is evaluated several times."""
+        """The stored rows of some distinct ids, for the table's writer. ``keys`` is evaluated several times."""
         return self._locate(keys)[0]
 
     def expire(self, spark: SparkSession, kept_from: str) -> None:
@@ -87,10 +87,12 @@ class MovingTable(MergedTable):
         wrapped, low, high = extent.collect()[0]
         homes = {home for (home,) in wrapped}
         nearby = self.read(spark, homes).where(F.col(self._key).between(low, high))
-        return with_keys_of(nearby, keys, [self._key]), homes
+        return nearby.join(keys, self._key, "left_semi"), homes
 
     def _add_pending(self, updates: DataFrame, number: int) -> set[str | None]:
-        with cached(updates):
+        # Written rather than cached, so that the plans below do not each carry the whole plan of the updates.
+        with folders.staging_folder(updates.sparkSession, self._staging) as staged:
+            updates = store_new(updates, f"{staged}/updates")
             stored, homes = self._locate(updates.select(self._key))
             with cached(self._changed_rows(stored, updates)) as rows:
                 outline = rows.selectExpr(f"string(new.{self.partition}) AS home", *_KINDS).distinct().collect()

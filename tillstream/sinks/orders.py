@@ -132,7 +132,7 @@ class JoinedOrders:
                 partial(self._lines.merge, with_line_date(lines)),
                 partial(self._lines_by_order.add, lines.select("order_id", "detail_id").distinct()),
             )
-            of_headers = self._lines_by_order.find(headers.select("order_id")).select("detail_id")
+            of_headers = self._lines_by_order.find(headers.select("order_id").distinct()).select("detail_id")
             with cached(of_headers.union(lines.select("detail_id")).distinct()) as ids:
                 with cached(self._lines.fetch(ids)) as affected:
                     self._joined.merge_unique(self._rejoin(affected))
@@ -143,7 +143,7 @@ class JoinedOrders:
 
     def _rejoin(self, lines: DataFrame) -> DataFrame:
         """The lines with their current headers. One that is to leave the table has no ``order_id``."""
-        headers = self._headers.fetch(lines.select("order_id")).where("NOT deleted")
+        headers = self._headers.fetch(lines.select("order_id").distinct()).where("NOT deleted")
         headers = headers.drop(*ROW_VERSION).withColumn("found", F.lit(True))
         rows = zero_filled(join_spread(lines, headers, "order_id", "left", spread_by="detail_id"))
         return rows.withColumn("order_id", F.when(F.col("found") & ~F.col("deleted"), F.col("order_id")))

@@ -80,7 +80,7 @@ class HeaderEnrichmentJob(StreamJob):
         return look_up(_lookups(later), earliest, _KEY).where("changed_at < position.arrived_at").select(*_HEADER)
 
     def _changes_of(self, keys: DataFrame) -> DataFrame:
-        spark, changes = keys.sparkSession, self._history.find(keys).select(*_CHANGE)
+        spark, changes = keys.sparkSession, self._history.find(keys.select("id").distinct()).select(*_CHANGE)
         users = self.snapshot.users(spark, keys.where("source_table = 'user_info'").select("id"))
         for table, rows in {"user_info": users, "base_province": self.snapshot.provinces(spark)}.items():
             changes = changes.union(snapshot_changes(rows).withColumn("source_table", F.lit(table)).select(*_CHANGE))

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream import folders
 from tillstream.functions.times import day_text, from_epoch_ms
 from tillstream.operators import pairing
 from tillstream.operators.joins import look_up, with_keys_of
@@ -17,6 +18,7 @@ from tillstream.sinks.journals import REJECT, Journal
 from tillstream.sinks.moving import MovingTable
 from tillstream.sinks.orders import wide_table
 from tillstream.sinks.rewriting import RewritableTable
+from tillstream.sinks.tables import store_new
 from tillstream.streaming.job import StreamJob
 
 _ORDER_RECORD = {"side": "string", "id": "bigint", "order_id": "bigint", "position": POSITION, "payload": "string"}
@@ -54,10 +56,9 @@ def write_lost_records(
 def enrich_and_store(lines: DataFrame, dimensions: Dimensions, table: MovingTable) -> None:
     """Look up the buyers and provinces of paired lines, and upsert the wide rows."""
     spark = lines.sparkSession
-    with cached(lines):
-        # Counting also tells Spark the true size of the lines, by which it picks out their buyers without a shuffle.
-        if not lines.count():
-            return
+    # As a table the lines have a true size, by which Spark picks out their buyers without shuffling the dimension.
+    with folders.staging_folder(spark, f"{table.path}/_lines") as staged:
+        lines = store_new(lines, f"{staged}/rows")
         buyers = dimensions.users(spark, lines.selectExpr("user_id AS id"))
         table.merge_unique(with_province(with_buyer(lines, buyers, spread_by="detail_id"), dimensions.provinces(spark)))
 

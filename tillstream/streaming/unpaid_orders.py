@@ -100,7 +100,8 @@ class UnpaidOrdersJob(StreamJob):
         with cached(_placings_and_payments(batch)) as news:
             self._orders.merge(news)
             elapsed = self._due_between(spark, before or BEFORE_ALL_CHANGES, now)
-            self._alerts.merge(_judged(self._orders.fetch(news.select("order_id")).union(elapsed), now))
+            changed = self._orders.fetch(news.select("order_id").distinct())
+            self._alerts.merge(_judged(changed.union(elapsed), now))
         clock.leave(spark.range(0, 1, 1, 1).select(time_literal(now).alias("reached")), batch_id)
 
     def _due_between(self, spark: SparkSession, first: str, last: str) -> DataFrame:
