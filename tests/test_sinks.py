@@ -87,6 +87,29 @@ def test_new_keys_are_appended_and_stale_updates_write_nothing(spark, stored, ro
     assert values(counts.read(spark)) == [("mon", 3), ("tue", 1)]
 
 
+def test_unknown_ids_are_settled_at_once_while_amendments_wait(spark, stored, rows):
+    stored.merge(rows((2, 2, "mon"), (8, 1, "mon"), (9, 1, "wed")))
+    assert values(spark.read.parquet(stored.path)) == [*STORED, (8, 1, "mon"), (9, 1, "wed")]
+    assert values(spark.read.parquet(f"{stored.path}/_pending/rows"), "id") == [(2,)]
+    stored.merge(rows((1, 2, "mon"), (7, 1, "wed"), (9, 2, "thu")))
+    assert values(stored.read(spark).where("id > 4")) == [(7, 1, "wed"), (8, 1, "mon"), (9, 2, "thu")]
+
+
+@pytest.mark.parametrize("written", [0, 1, 2])
+def test_new_ids_are_stored_once_however_far_their_first_write_got(spark, stored, rows, counts, written):
+    class Doomed(MovingTable):
+        def append(self, content):
+            super().append(content.limit(written))
+            raise OSError("made-up crash")
+
+    batch = [(8, 1, "mon"), (9, 1, "wed")]
+    with pytest.raises(OSError, match="made-up crash"):
+        Doomed(**vars(stored)).merge(rows(*batch))
+    stored.merge(rows(*batch))
+    assert values(stored.read(spark)) == [*STORED, *batch]
+    assert values(counts.read(spark)) == [("mon", 3), ("tue", 1), ("wed", 1)]
+
+
 def test_a_moved_row_leaves_its_partition_even_empty(spark, stored, rows, counts):
     stored.merge(rows((3, 2, "wed"), (4, 2, "a/b c")))
     assert values(stored.read(spark)) == [*STORED[:2], (3, 2, "wed"), (4, 2, "a/b c")]

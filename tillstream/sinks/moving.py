@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import folders
@@ -13,30 +13,40 @@ from tillstream.sinks.merging import MergedTable
 from tillstream.sinks.rewriting import RewritableTable
 from tillstream.sinks.tables import store_new
 
-_KINDS = ("stays", "arrives", "departs")
+_FLAGS = ("stays", "arrives", "departs")
+_KINDS = (*_FLAGS, "debuts")
 
 
 @dataclass(frozen=True)
 class Changes:
     """What a merge does. Each of ``rows`` has an ``old`` and a ``new`` version and three flags.
 
-    The flags say whether the row *stays* in the table, *arrives* in a partition and *departs* from one, and
-    ``kinds`` are those that any row has. ``partitions`` are all that the merge or an earlier attempt may touch.
+    The flags say whether the row *stays* in the table, *arrives* in a partition and *departs* from one. ``debuts``
+    are plain rows of ids that the table has never held. ``kinds`` names those of the four that occur, and
+    ``partitions`` are all that the merge or an earlier attempt may touch.
     """
 
     rows: DataFrame
+    debuts: DataFrame
     kinds: set[str]
     partitions: set[str | None]
 
+    def new_versions(self, flag: str) -> DataFrame:
+        """The debuts, and the new version of each row that has the flag."""
+        return self.rows.where(flag).select("new.*").union(self.debuts)
+
 
 @dataclass(frozen=True)
 class MovingTable(MergedTable):
-    """A merged table with one integer key that does not decide the partition.
+    """A merged table with one integer key, never null, that does not decide the partition.
 
     A narrow index lists the partitions that each id has ever been in, and a merge opens only those of its ids.
     It appends just the rows that change, and marks a row that moves or goes as having left its partition. The
-    index is written first and the marks last, so that no stored row is ever missing from the index, and after a
-    crash the same merge still finds the rows that it has to combine.
+    index is written before the rows and the marks after them, so that no stored row is ever missing from the
+    index, and after a crash the same merge still finds the rows that it has to combine.
+
+    Most rows of a batch have ids beyond those of its ids that the index knows. They have nothing to supersede, so
+    they go straight among the settled rows and never need folding.
     """
 
     def fetch(self, keys: DataFrame) -> DataFrame:
@@ -79,41 +89,59 @@ class MovingTable(MergedTable):
             self._index(self.read(spark))
             folders.create_marker(spark, self._indexed)
 
-    def _locate(self, keys: DataFrame) -> tuple[DataFrame, set[str | None]]:
+    def _locate(self, keys: DataFrame) -> tuple[DataFrame, set[str | None], Column]:
+        """The stored rows of the ids, their partitions past and present, and the range of the indexed ones."""
         spark = keys.sparkSession
         self._complete_index(spark)
         # Wrapped in an array, because collect_set would drop the null partition.
         extent = self._homes.find(keys).agg(F.collect_set(F.array("home")), F.min(self._key), F.max(self._key))
         wrapped, low, high = extent.collect()[0]
         homes = {home for (home,) in wrapped}
-        nearby = self.read(spark, homes).where(F.col(self._key).between(low, high))
-        return nearby.join(keys, self._key, "left_semi"), homes
+        may_be_known = F.col(self._key).between(low, high) if homes else F.lit(False)
+        return self.read(spark, homes).where(may_be_known).join(keys, self._key, "left_semi"), homes, may_be_known
 
     def _add_pending(self, updates: DataFrame, number: int) -> set[str | None]:
+        spark = updates.sparkSession
         # Written rather than cached, so that the plans below do not each carry the whole plan of the updates.
-        with folders.staging_folder(updates.sparkSession, self._staging) as staged:
+        with folders.staging_folder(spark, self._staging) as staged:
             updates = store_new(updates, f"{staged}/updates")
-            stored, homes = self._locate(updates.select(self._key))
-            with cached(self._changed_rows(stored, updates)) as rows:
-                outline = rows.selectExpr(f"string(new.{self.partition}) AS home", *_KINDS).distinct().collect()
-                touched = homes | {row.home for row in outline if row.stays}
-                self._apply(Changes(rows, {kind for row in outline for kind in _KINDS if row[kind]}, touched), number)
-        return touched
+            stored, homes, may_be_known = self._locate(updates.select(self._key))
+            debuts = updates.where(~may_be_known).where(self._stays(spark)).selectExpr(*self.schema)
+            with cached(self._changed_rows(stored, updates.where(may_be_known))) as rows:
+                kinds, destinations = self._outline(rows, debuts)
+                self._apply(Changes(rows, debuts, kinds, homes | destinations), number)
+        return homes | destinations
+
+    def _outline(self, rows: DataFrame, debuts: DataFrame) -> tuple[set[str], set[str | None]]:
+        """The kinds of change that occur, and the partitions that receive rows."""
+        changed = rows.selectExpr(f"string(new.{self.partition}) AS home", *_FLAGS)
+        added = debuts.selectExpr(f"string({self.partition}) AS home", "true AS debuts")
+        outline = changed.unionByName(added, allowMissingColumns=True).distinct().collect()
+        kinds = {kind for row in outline for kind in _KINDS if row[kind]}
+        return kinds, {row.home for row in outline if row.stays or row.debuts}
 
     def _apply(self, changes: Changes, number: int) -> None:
-        if "arrives" in changes.kinds:
-            self._index(changes.rows.where("arrives").select("new.*"))
+        if changes.kinds & {"arrives", "debuts"}:
+            self._index(changes.new_versions("arrives"))
         for kind, version in (("stays", "new"), ("departs", "old")):
             if kind in changes.kinds:
                 rows = self._numbered(changes.rows.where(kind).select(f"{version}.*"), number)
                 self._pending.append(rows.withColumn("has_left", F.lit(kind == "departs")))
+        if "debuts" in changes.kinds:
+            self.append(changes.debuts)
+
+    def _tidy(self, spark: SparkSession) -> None:
+        super()._tidy(spark)
+        self.compact(spark)
+
+    def _stays(self, spark: SparkSession) -> str:
+        return f"({self.rule.keeps}) IS TRUE AND {self._is_unexpired(spark)}"
 
     def _changed_rows(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         row, is_home = f"struct({', '.join(self.schema)})", f"old.{self.partition} <=> new.{self.partition}"
-        stays = f"({self.rule.keeps}) IS TRUE AND {self._is_unexpired(updates.sparkSession)}"
         winners = self.rule.combine(self._numbered(stored, 0).union(updates))
         return (
-            winners.selectExpr(self._key, f"{row} AS new", f"{stays} AS stays")
+            winners.selectExpr(self._key, f"{row} AS new", f"{self._stays(updates.sparkSession)} AS stays")
             .join(stored.selectExpr(self._key, f"{row} AS old"), self._key, "left")
             .where("NOT old <=> new")
             .selectExpr(

@@ -80,8 +80,7 @@ class TotalledTable(MovingTable):
             self._recount(spark, changes.partitions)
         elif changes.kinds:
             folders.rename(spark, self._marker("in_step"), self._marker("in_doubt"))
-            added, removed = changes.rows.where("stays"), changes.rows.where("old IS NOT NULL")
-            self.totals.adjust(added.select("new.*"), removed.select("old.*"))
+            self.totals.adjust(changes.new_versions("stays"), changes.rows.where("old IS NOT NULL").select("old.*"))
             super()._apply(changes, number)
             folders.rename(spark, self._marker("in_doubt"), self._marker("in_step"))
 
