@@ -87,20 +87,16 @@ class OrderIntakeJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(pairing.order_records(batch)) as records:
-            self.store(records, batch_id)
+            run_together(batch.sparkSession, partial(self.store, records, batch_id), partial(self.set_aside, records))
 
     def store(self, records: DataFrame, batch_id: int) -> None:
         """A replayed batch is appended again, which is harmless: pairing ignores repeats."""
         self.table.recover(records.sparkSession)
-        is_usable = F.col("reason").isNull()
-        usable = records.where(is_usable).withColumns(
-            {"batch_id": F.lit(batch_id).cast("bigint"), "created_on": day_text(_day_of(F.col("created_s")))}
-        )
-        run_together(
-            records.sparkSession,
-            partial(self.table.append, usable),
-            partial(self.quarantine.add, records.where(~is_usable)),
-        )
+        marks = {"batch_id": F.lit(batch_id).cast("bigint"), "created_on": day_text(_day_of(F.col("created_s")))}
+        self.table.append(records.where("reason IS NULL").withColumns(marks))
+
+    def set_aside(self, records: DataFrame) -> None:
+        self.quarantine.add(records.where("reason IS NOT NULL"))
 
 
 @dataclass(frozen=True)
@@ -119,18 +115,22 @@ class OrderWideJob(StreamJob):
         return self.intake.prepare(headers, lines)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         with cached(pairing.order_records(batch)) as records:
-            usable = records.where(F.col("reason").isNull())
-            (days, in_id_range), _ = run_together(
-                spark, partial(self._reach_of, usable), partial(self.intake.store, records, batch_id)
+            run_together(
+                batch.sparkSession, partial(self._pair, records, batch_id), partial(self.intake.set_aside, records)
             )
-            nearby = self.intake.table.read(spark, days).where(in_id_range)
-            with cached(with_keys_of(nearby, usable, ["order_id"])) as partners:
-                pairs = pairing.latest_pairs(partners, self.max_gap_seconds, carry=["batch_id"])
-                new_pairs = pairs.where(f"{batch_id} IN (line.batch_id, header.batch_id)")
-                lines = zero_filled(pairing.unpack_pairs(new_pairs)).withColumn("repaired", F.lit(False))
-                enrich_and_store(lines, self.dimensions, wide_table(self.output))
+
+    def _pair(self, records: DataFrame, batch_id: int) -> None:
+        spark, usable = records.sparkSession, records.where("reason IS NULL")
+        (days, in_id_range), _ = run_together(
+            spark, partial(self._reach_of, usable), partial(self.intake.store, records, batch_id)
+        )
+        nearby = self.intake.table.read(spark, days).where(in_id_range)
+        with cached(with_keys_of(nearby, usable, ["order_id"])) as partners:
+            pairs = pairing.latest_pairs(partners, self.max_gap_seconds, carry=["batch_id"])
+            new_pairs = pairs.where(f"{batch_id} IN (line.batch_id, header.batch_id)")
+            lines = zero_filled(pairing.unpack_pairs(new_pairs)).withColumn("repaired", F.lit(False))
+            enrich_and_store(lines, self.dimensions, wide_table(self.output))
         self.intake.table.compact(spark, days)
 
     def _reach_of(self, records: DataFrame) -> tuple[list[str], Column]:
