@@ -74,10 +74,19 @@ def events(records: DataFrame, *fields: str, time_zone: str = "UTC") -> DataFram
     return parse_log(records, *fields, time_zone=time_zone).where("status = 'ok'")
 
 
+def _may_be_entry() -> Column:
+    return ~surely_has_text("payload", "page", "last_page_id") & may_mention("payload", "page")
+
+
 def entries(records: DataFrame, *fields: str, time_zone: str = "UTC") -> DataFrame:
     """Most records are later pages of a visit, and are recognised as such without being parsed."""
-    may_be_entry = ~surely_has_text("payload", "page", "last_page_id") & may_mention("payload", "page")
-    return parse_log(records.where(may_be_entry), *fields, time_zone=time_zone).where("is_entry")
+    return parse_log(records.where(_may_be_entry()), *fields, time_zone=time_zone).where("is_entry")
+
+
+def entry_flags(records: DataFrame) -> DataFrame:
+    """``arrived_at`` and ``is_entry`` of every record, with no more parsing than :func:`entries` needs."""
+    candidates = records.withColumn("payload", F.when(_may_be_entry(), F.col("payload")))
+    return parse_log(candidates).select("arrived_at", "is_entry")
 
 
 def searches(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import day_text
 from tillstream.operators import monitoring, offsets, sketches
-from tillstream.operators.app_log import events, parse_log
+from tillstream.operators.app_log import entry_flags, events
 from tillstream.runtime import materialise, new_folder, run_together
 from tillstream.schemas import TOPIC_TABLES
 from tillstream.sources.replay import replayed
@@ -121,7 +121,7 @@ def daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entries_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows and app openings in every five-second batch."""
-    return monitoring.entries_per_batch(parse_log(read_table(spark, data_dir, "app_log")))
+    return monitoring.entries_per_batch(entry_flags(read_table(spark, data_dir, "app_log")))
 
 
 def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
