@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -11,6 +12,7 @@ from tests.builders import NOON, after, records, table, values
 from tests.compare import assert_same_rows
 from tillstream.functions.keys import position_in
 from tillstream.operators import pairing
+from tillstream.operators.centrality import basket_words, with_basket_words
 from tillstream.operators.joins import join_spread, look_up, salted_join
 from tillstream.operators.ranking import number_rows, top_per_group
 from tillstream.operators.timelines import (
@@ -20,6 +22,7 @@ from tillstream.operators.timelines import (
     first_after,
     in_arrival_order,
     last_before,
+    run_starts,
 )
 from tillstream.runtime import settings_applied
 from tillstream.schemas import POSITION
@@ -50,6 +53,25 @@ def test_timeline_equals_a_plain_window(spark, chunk_length):
     assert_same_rows(actual.collect(), expected.collect())
 
 
+@pytest.mark.parametrize("chunk_length", [1, 4, 25, 10_000])
+def test_run_starts_do_not_depend_on_the_chunks(spark, chunk_length):
+    choose = random.Random(4).choice
+    steps, expected = [(choose([1, 1, 1, 2]), at, choose("aaabbc")) for at in range(600)], []
+    for key in (1, 2):
+        runs = groupby((step for step in steps if step[0] == key), lambda step: step[2])
+        starts = [(state, next(run)[1]) for state, run in runs]
+        expected += [(at, previous) for previous, (_, at) in pairwise([None, *starts])]
+    rows, chunk = table(spark, "key int, at int, state string", steps), F.floor(F.col("at") / chunk_length)
+    assert values(run_starts(rows, ["key"], "at", chunk, "state", "at"), "at", "previous") == sorted(expected)
+
+
+def test_one_huge_basket_is_spread_over_the_tasks(spark):
+    items = spark.range(8000).selectExpr("1 AS order_id", "8000 AS size", "id AS product")
+    met = with_basket_words(items, basket_words(items))
+    loads = [load for _, load in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 8000 * 125 and max(loads) <= 3 * sum(loads) / min(8, spark.sparkContext.defaultParallelism)
+
+
 def test_timeline_spreads_a_single_key_over_the_tasks(spark):
     rows = spark.range(20_000).withColumn("key", F.lit(1))
     with settings_applied(spark, NO_COALESCING):

@@ -49,23 +49,36 @@ def _distinct_baskets(items: DataFrame) -> DataFrame:
     return alike.agg(F.max("order_id").alias("order_id"), F.count("*").alias("copies")).drop("low", "high")
 
 
-def _neighbour_counts(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Exact numbers of distinct neighbours.
-
-    A product's largest basket, its home, counts by its size alone. Its other baskets are united as bitmaps
-    of 64 products a word, and only the bits that the home lacks are added. Products are numbered by home,
-    so the members of a large basket share few words. A large basket's products are dealt into lots, since
-    adaptive execution cannot see that its output is large.
-    """
-    words = items.groupBy("order_id", "size", F.expr("product div 64").alias("word")).agg(
+def basket_words(items: DataFrame) -> DataFrame:
+    """Each basket of numbered products as a bitmap, in one row for each ``word`` of 64 ``bits`` that is in use."""
+    return items.groupBy("order_id", "size", F.expr("product div 64").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, int(product % 64)))").alias("bits")
     )
+
+
+def with_basket_words(items: DataFrame, words: DataFrame) -> DataFrame:
+    """Each item with every word of its basket.
+
+    A large basket's products are dealt into lots, since adaptive execution cannot see that its output is large.
+    """
     lots = F.ceil(F.col("size") / _LOT_PRODUCTS)
-    elsewhere = (
-        items.where("NOT is_home")
-        .select("order_id", "product", F.pmod(F.xxhash64("product"), lots).alias("lot"))
+    return (
+        items.select("order_id", "product", F.pmod(F.xxhash64("product"), lots).alias("lot"))
         .repartition(items.sparkSession.sparkContext.defaultParallelism, "order_id", "lot")
         .join(words.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1))), ["order_id", "lot"])
+    )
+
+
+def _neighbour_counts(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Exact numbers of distinct neighbours.
+
+    A product's largest basket, its home, counts by its size alone. Its other baskets are united as bitmaps,
+    and only the bits that the home lacks are added. Products are numbered by home, so the members of a large
+    basket share few words.
+    """
+    words = basket_words(items)
+    elsewhere = (
+        with_basket_words(items.where("NOT is_home"), words)
         .groupBy("product", "word")
         .agg(F.bit_or("bits").alias("met"))
         .join(products.select("product", "home.order_id"), "product")

@@ -14,7 +14,7 @@ from tillstream.functions.values import non_empty, or_label, or_zero, wall_time
 from tillstream.operators.orders import with_province
 from tillstream.operators.ranking import top_per_group
 from tillstream.operators.shares import age_band, gender_group
-from tillstream.operators.timelines import in_arrival_order, last_before
+from tillstream.operators.timelines import MINUTE_MS, arrival_chunk, run_starts
 from tillstream.schemas import MONEY_TOTAL
 
 BOARD_SIZE = 10
@@ -127,11 +127,9 @@ def status_moves(header_changes: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    arrivals = in_arrival_order(states, ["id"], from_status=last_before("to_status")).where(
-        ~F.col("from_status").eqNullSafe(F.col("to_status"))
-    )
-    moves = in_arrival_order(arrivals, ["id"], previous_since=last_before("since")).dropna()
-    seconds = F.col("since") - F.col("previous_since")
+    starts = run_starts(states, ["id"], "position", arrival_chunk(MINUTE_MS), "to_status", "since")
+    moves = starts.where("previous IS NOT NULL").withColumn("from_status", F.col("previous.to_status"))
+    seconds = F.col("since") - F.col("previous.since")
     return moves.groupBy("from_status", "to_status").agg(
         F.count("*").alias("moves"), F.avg(seconds).alias("mean_seconds"), F.max(seconds).alias("max_seconds")
     )

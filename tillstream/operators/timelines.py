@@ -98,6 +98,33 @@ def along_timeline(
     )
 
 
+def run_starts(
+    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, value: str, *carried: str
+) -> DataFrame:
+    """The rows at which a key's non-null ``value`` changes, and its first row. ``chunk`` is as in a timeline.
+
+    ``previous`` holds the ``value`` and the ``carried`` columns of the start before. Only a chunk's first row can
+    turn out to continue a run, so just its first two starts and its last one meet the key's other chunks.
+    """
+    in_chunk, across_chunks = (Window.partitionBy(*keys, part).orderBy(order) for part in ("_chunk", "_lane"))
+    previous, number = F.lag(F.struct(value, *carried)), F.col("_number")
+
+    def differs(window: WindowSpec) -> Column:
+        return ~F.lag(value).over(window).eqNullSafe(F.col(value))
+
+    return (
+        rows.withColumn("_chunk", chunk)
+        .withColumn("_is_start", differs(in_chunk))
+        .where("_is_start")
+        .withColumns({"_number": F.row_number().over(in_chunk), "previous": previous.over(in_chunk)})
+        .withColumn("_lane", F.when(number > 2, F.lead("_chunk").over(in_chunk)))
+        .withColumn("_is_start", (number > 1) | differs(across_chunks))
+        .where("_is_start")
+        .withColumn("previous", F.when(number > 2, F.col("previous")).otherwise(previous.over(across_chunks)))
+        .select(*rows.columns, "previous")
+    )
+
+
 def chunk_ms_for(span: tuple[str, str]) -> int:
     """A chunk length that cuts a batch with this span of arrivals into thousands, however short the batch is."""
     first, last = map(datetime.datetime.fromisoformat, span)
