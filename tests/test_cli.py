@@ -5,7 +5,7 @@ import shutil
 
 import pytest
 
-from tests.builders import after, data_files, records, values
+from tests.builders import after, data_files, records, spoil, values
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tillstream.cli import main
 from tillstream.operators import dashboard, search, shares
@@ -51,6 +51,15 @@ def test_from_the_log_to_the_dashboard(run, topic, odd_dir, tmp_path):
     assert_same_rows(((label, *hour) for label, hours in days.items() for hour in hours.items()), expected)
 
 
+def test_totals_from_the_hourly_table_need_no_other_day(run, topic, odd_dir, tmp_path):
+    run(f"hourly-devices --once --log {topic('app_log')} --output {tmp_path}/live --checkpoint {tmp_path}/checkpoint")
+    spoil(tmp_path / "live/hours/dt=2024-02-28")
+    totals = json.loads(run(f"totals --hourly {tmp_path}/live --date 2024-03-01"))
+    assert_same_rows((total.values() for total in totals), sql_rows(odd_dir, activity_sql.HEADLINE_TOTALS))
+    silent_day = json.loads(run(f"totals --hourly {tmp_path}/live --date 2001-01-01"))
+    assert [total["value"] for total in silent_day] == [0, 0]
+
+
 def test_taking_over_from_saved_offsets(spark, run, topic, odd_dir, tmp_path):
     locations = f"--output {tmp_path}/visits --rejects {tmp_path}/rejects --checkpoint {tmp_path}/checkpoint"
     offsets = table_path(odd_dir, "saved_offsets")

@@ -14,14 +14,18 @@ from tillstream.plans import activity, changes, live_activity, live_orders, orde
 from tillstream.sinks.dimensions import DimensionStore
 from tillstream.sinks.orders import wide_table
 from tillstream.sinks.visits import visit_table
+from tillstream.streaming.active_devices import HourlyDevicesJob
 
 _PLAN_MODULES = (activity, live_activity, topics, changes, orders, live_orders, sales, search, predictions)
 
 
 def totals(spark: SparkSession, options: Namespace) -> None:
     """Print a day's active and new devices."""
-    rows = dashboard.headline_totals(visit_table(options.table).read(spark), options.date).collect()
-    print(json.dumps([row.asDict() for row in rows], ensure_ascii=False))
+    if options.hourly:
+        rows = dashboard.totals_of_hours(HourlyDevicesJob(options.hourly).read(spark, [options.date]))
+    else:
+        rows = dashboard.headline_totals(visit_table(options.table).read(spark), options.date)
+    print(json.dumps([row.asDict() for row in rows.collect()], ensure_ascii=False))
 
 
 def hourly(spark: SparkSession, options: Namespace) -> None:
@@ -88,7 +92,10 @@ def add_plan(plans, name: str, plan: Callable[..., DataFrame], data_help: str =
 
 def add_commands(commands) -> None:
     visits = "the active device table"
-    headline = add_command(commands, "totals", totals, table=visits)
+    headline = add_command(commands, "totals", totals)
+    source = headline.add_mutually_exclusive_group(required=True)
+    source.add_argument("--hourly", help="the output of hourly-devices, of which just the day's hours are read")
+    source.add_argument("--table", help=f"{visits}, of which all days up to the date are read")
     by_hour = add_command(commands, "hourly", hourly, table=visits)
     by_hour.add_argument("--metric", choices=["dau"], default="dau")
     detail = add_command(commands, "sale-detail", sale_detail, table="the wide order table", keyword="words to find")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import checked_day, shift_day
+from tillstream.functions.values import or_zero
 from tillstream.operators.activity import devices_by_hour
 
 # The ids and display names under which the dashboard shows active devices and new devices.
@@ -23,6 +24,16 @@ def headline_totals(activity: DataFrame, day: str) -> DataFrame:
             F.count_if(F.col("first_day") == the_day).alias("new_mid"),
         )
     )
+    return _as_metric_rows(totals)
+
+
+def totals_of_hours(hours: DataFrame) -> DataFrame:
+    """:func:`headline_totals` from one day's ``devices`` and ``new_devices`` by hour, which spares the history."""
+    sums = {"dau": F.sum("devices"), "new_mid": F.sum("new_devices")}
+    return _as_metric_rows(hours.agg(*(or_zero(total).alias(metric) for metric, total in sums.items())))
+
+
+def _as_metric_rows(totals: DataFrame) -> DataFrame:
     rows = [
         F.struct(F.lit(metric).alias("id"), F.lit(name).alias("name"), F.col(metric).alias("value"))
         for metric, name in METRIC_NAMES.items()

@@ -16,7 +16,7 @@ from tillstream.schemas import TIME
 from tillstream.sinks.buckets import DEFAULT_BUCKETS, BucketedTable
 from tillstream.sinks.journals import quarantine
 from tillstream.sinks.merging import MergedTable, MergeRule, Summary, keep_latest
-from tillstream.sinks.tables import PartitionedTable
+from tillstream.sinks.tables import PartitionedTable, Partitions
 from tillstream.sinks.visits import visit_table
 from tillstream.streaming.job import StreamJob
 
@@ -117,5 +117,5 @@ class HourlyDevicesJob(StreamJob):
                 self._device_days.merge(news)
                 self._debuts.merge_unique(news.where("is_new"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._hours.read(spark)
+    def read(self, spark: SparkSession, days: Partitions | None = None) -> DataFrame:
+        return self._hours.read(spark, days)
