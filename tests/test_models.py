@@ -159,6 +159,10 @@ def test_long_tail_purchases_steer_the_recommendations(spark):
     assert values(best, "user_id", "rank_no", "sku_id") == [(1, 1, 2), (1, 2, 100), (2, 1, 4), (2, 2, 100)]
 
 
+def behaviour_of(spark, views):
+    return anomalies.device_behaviour(events(records(spark, *((after(), body) for body in views)), *anomalies.FIELDS))
+
+
 def test_a_bot_and_a_shared_id_stand_out(spark, tmp_path):
     pick = random.Random(2).randrange
     views = [
@@ -169,12 +173,44 @@ def test_a_bot_and_a_shared_id_stand_out(spark, tmp_path):
     views += [view("bot", after(minutes=3 * step)) for step in range(1500)]
     views += [view("shared", after(days=user % 20), uid=str(user)) for user in range(40)]
     views += [view("resender", after())] * 2000
-    devices = anomalies.device_behaviour(events(records(spark, *((after(), body) for body in views)), "uid", "ar"))
+    devices = behaviour_of(spark, views)
     anomalies.NormalBehaviour.fit(devices).save(spark, f"{tmp_path}/model.json")
     scored = anomalies.NormalBehaviour.load(spark, f"{tmp_path}/model.json").score(devices)
     assert values(scored.where("is_abnormal"), "mid", "suspicion") == [("bot", "bot"), ("shared", "shared_id")]
 
 
+def test_quiet_days_do_not_hide_a_script(spark):
+    def daily(mid: str, visits: int) -> list[dict]:
+        times = (after(days=day, hours=hour) for day in range(20) for hour in range(visits))
+        return [view(mid, time, during_time="9000") for time in times]
+
+    views = [view(f"phone{device}", after(days=device % 20)) for device in range(100)]
+    views += daily("keen", 4) + daily("polling", 1) + daily("scraping", 1)
+    views += [view("polling", after(minutes=15 * step)) for step in range(1, 40)]
+    views += [view("scraping", after(seconds=step), last_page_id="home", during_time="600") for step in range(1, 30)]
+    devices = behaviour_of(spark, views)
+    flagged = anomalies.NormalBehaviour.fit(devices).score(devices).where("is_abnormal")
+    expected = [("polling", "visits_on_busy_days"), ("scraping", "peak_hasty_views")]
+    assert values(flagged, "mid", "strongest_signal") == expected
+
+
+def test_blatant_web_scripts_and_terminals_are_flagged_and_few_others(spark, sample_dir):
+    blatant = """
+        WITH bodies AS (SELECT DISTINCT try_cast(payload AS json) AS body FROM web_log),
+        views AS (
+            SELECT body ->> '$.common.mid' AS mid, nullif(body ->> '$.common.uid', '') AS uid,
+                try_cast(body ->> 'ts' AS bigint) AS ts
+            FROM bodies WHERE json_exists(body, '$.page')
+        )
+        SELECT mid FROM views GROUP BY mid HAVING count(DISTINCT uid) >= 10
+        UNION SELECT mid FROM views GROUP BY mid, ts // 86400000 HAVING count(DISTINCT ts // 3600000) >= 20
+        UNION SELECT mid FROM views GROUP BY mid, ts // 60000 HAVING count(ts) >= 30
+    """
+    is_abnormal = predictions.abnormal_web_devices(spark, sample_dir("sf0.1")).toPandas().set_index("mid").is_abnormal
+    is_blatant = is_abnormal.index.isin([mid for (mid,) in sql_rows(sample_dir("sf0.1"), blatant)])
+    assert is_abnormal[is_blatant].mean() > 0.95 and is_abnormal[~is_blatant].mean() < 0.01
+
+
 def test_the_default_device_id_is_flagged_and_few_others(spark, sample_dir):
     devices = predictions.abnormal_devices(spark, sample_dir("sf0.01")).toPandas()
     assert devices.sort_values("anomaly_score").mid.iloc[-1] == "d000000000000"
@@ -189,6 +225,7 @@ def test_the_default_device_id_is_flagged_and_few_others(spark, sample_dir):
         predictions.buyer_segments,
         predictions.recommendations,
         predictions.abnormal_devices,
+        predictions.abnormal_web_devices,
     ],
 )
 def test_an_empty_shop_has_nobody_to_score(spark, empty_dir, plan):

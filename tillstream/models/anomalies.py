@@ -1,4 +1,4 @@
-"""Finding device ids that do not behave like one person's phone."""
+"""Finding device ids that do not behave like one person's phone or browser."""
 
 from dataclasses import asdict, dataclass
 
@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import folders
-from tillstream.functions.values import non_empty
+from tillstream.functions.values import integer, non_empty
 from tillstream.operators.app_log import once_per_payload
+from tillstream.runtime import materialise
+
+# What the measures need of an event's payload.
+FIELDS = ("uid", "ar", "during_time")
 
 # Each measure of a device, and what a far too high value points to.
 SUSPICIONS = {
     "events_per_day": "bot",
     "visits_per_day": "bot",
     "hours_per_day": "bot",
+    "visits_on_busy_days": "bot",
+    "peak_hasty_views": "bot",
     "users": "shared_id",
     "areas": "shared_id",
 }
@@ -26,23 +32,34 @@ _NORMAL_P90 = 1.2816
 # Measures on which nearly all devices agree get this spread, so that a second user is not yet an outlier.
 _MIN_SPREAD = 0.3
 
+# A page that is left sooner than this has not been read.
+_HASTY_MS = 1000
+
 
 def device_behaviour(events: DataFrame) -> DataFrame:
-    """The measures of each device. Resent and replayed messages are no sign of a busy device."""
-    return (
-        once_per_payload(events, "mid", "dt", "hr", "uid", "ar", "is_entry")
-        .groupBy("mid", "dt", "hr", "uid", "ar")
-        .agg(F.count("*").alias("events"), F.count_if("is_entry").alias("visits"))
-        .groupBy("mid")
-        .agg(
-            F.count_distinct("dt").alias("seen_days"),
-            (F.sum("events") / F.count_distinct("dt")).alias("events_per_day"),
-            (F.sum("visits") / F.count_distinct("dt")).alias("visits_per_day"),
-            (F.count_distinct("dt", "hr") / F.count_distinct("dt")).alias("hours_per_day"),
-            F.count_distinct(non_empty("uid")).alias("users"),
-            F.count_distinct(non_empty("ar")).alias("areas"),
-        )
+    """The measures of each device. Resent and replayed messages are no sign of a busy device.
+
+    Two of them find a script that sends little, or that runs on some days of a person's device.
+    ``visits_on_busy_days`` weights each day by its visits, so quiet days do not dilute it, and
+    ``peak_hasty_views`` is the most pages left within a second on any one day.
+    """
+    is_hasty = integer("during_time").between(0, _HASTY_MS - 1)
+    place = ("mid", "dt", "hr", "uid", "ar")
+    distinct = once_per_payload(events.withColumn("is_hasty", is_hasty), *place, "is_entry", "is_hasty")
+    counts = {"events": F.count("*"), "visits": F.count_if("is_entry"), "hasty": F.count_if("is_hasty")}
+    hours = materialise(distinct.groupBy(*place).agg(*(count.alias(name) for name, count in counts.items())))
+    sums = (F.sum(name).alias(name) for name in counts)
+    days = hours.groupBy("mid", "dt").agg(*sums, F.size(F.collect_set("hr")).alias("hours"))
+    pace = days.groupBy("mid").agg(
+        F.count("*").alias("seen_days"),
+        *(F.avg(name).alias(f"{name}_per_day") for name in ("events", "visits", "hours")),
+        (F.sum(F.pow("visits", 2)) / F.greatest(F.sum("visits"), F.lit(1))).alias("visits_on_busy_days"),
+        F.max("hasty").alias("peak_hasty_views"),
+    )
+    company = hours.groupBy("mid").agg(
+        F.count_distinct(non_empty("uid")).alias("users"), F.count_distinct(non_empty("ar")).alias("areas")
     )
+    return pace.join(company, "mid")
 
 
 @dataclass(frozen=True)

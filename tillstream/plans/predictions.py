@@ -93,7 +93,16 @@ def recommendations(spark: SparkSession, data_dir: str, cutoff: str = SALE_DAY)
 
 def abnormal_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device's behaviour and anomaly score, with likely bots and shared ids flagged."""
-    devices = materialise(anomalies.device_behaviour(events(read_table(spark, data_dir, "app_log"), "uid", "ar")))
+    return _scored_devices(read_table(spark, data_dir, "app_log"))
+
+
+def abnormal_web_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web app's devices judged by its own normal behaviour, with likely scripts and public terminals flagged."""
+    return _scored_devices(read_table(spark, data_dir, "web_log"))
+
+
+def _scored_devices(log: DataFrame) -> DataFrame:
+    spark, devices = log.sparkSession, materialise(anomalies.device_behaviour(events(log, *anomalies.FIELDS)))
     model = anomalies.NormalBehaviour.fit(devices)
     model.save(spark, f"{new_folder(spark, 'behaviour-model')}/model.json")
     return model.score(devices)

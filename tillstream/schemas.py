@@ -70,6 +70,7 @@ TOPIC_TABLES = ("app_log", "db_changes", "order_info_feed", "order_detail_feed")
 
 TABLES: Mapping[str, Schema] = {
     **dict.fromkeys(TOPIC_TABLES, RECORD),
+    "web_log": RECORD,
     "order_info": ORDER_INFO,
     "order_detail": ORDER_DETAIL,
     "user_info": USER_INFO,
