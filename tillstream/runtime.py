@@ -60,10 +60,13 @@ def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table, by default in the shared folder.
 
     Unlike a checkpoint, a table has a true size for Spark to plan joins by, and can be read column by column.
-    The shuffle files behind it are released as soon as it is written.
     """
+    return stored_at(rows, f"{parent or shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}")
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` as a table in the new folder ``path``. The shuffle files behind it are released once it is written."""
     spark = rows.sparkSession
-    path = f"{parent or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     with settings_applied(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
