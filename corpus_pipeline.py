@@ -20,9 +20,8 @@ from tillstream.llm.plans import TOKENIZER
 from tillstream.llm.quality_classifier import QualityClassifier
 from tillstream.llm.repeats import remove_repeats
 from tillstream.llm.vocabularies import vocabulary_path
-from tillstream.runtime import new_folder
+from tillstream.runtime import new_folder, stored_at
 from tillstream.session import cluster_session
-from tillstream.sinks.tables import store_new
 from tillstream.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -79,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     output, docs = output or new_folder(spark, "corpus"), spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = store_new(stage(spark, docs, sf_dir), f"{output}/{name}")
+        docs = stored_at(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 
