@@ -127,6 +127,11 @@ def pack(items: DataFrame, capacity: int = 2048, *, shard_pieces: int = 20_000)
     return dealt.groupBy("shard").applyInArrow(pack_shard, f"{columns}, bin_id long, bin_offset long")
 
 
+def copy_cluster() -> Column:
+    """A label that exact copies share."""
+    return F.xxhash64(whole_text())
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, *, cluster: Column | None = None
 ) -> DataFrame:
@@ -134,6 +139,6 @@ def pack_documents(
 
     By default a cluster is a set of exact copies; pass a column of near-duplicate classes to separate those too.
     """
-    cluster = F.xxhash64(whole_text()) if cluster is None else cluster
+    cluster = copy_cluster() if cluster is None else cluster
     labelled = docs.select("doc_id", "text", "source", cluster.alias("cluster"))
     return pack(with_token_counts(labelled, tokenizer_path), capacity)

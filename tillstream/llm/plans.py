@@ -11,11 +11,13 @@ from tillstream.llm.packing import pack_documents
 from tillstream.llm.quality_classifier import QualityClassifier
 from tillstream.llm.quality_rules import MEASURES, apply_rules
 from tillstream.llm.repeats import remove_repeats
+from tillstream.llm.sequences import training_sequences
 from tillstream.llm.token_counts import with_token_counts
 from tillstream.llm.vocabularies import vocabulary_path
 from tillstream.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _BYTES = "CAST(coalesce(octet_length(text), 0) AS long) AS n_bytes"
@@ -30,6 +32,13 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_documents(_documents(spark, data_dir), vocabulary_path(TOKENIZER, tokenizer_dir))
 
 
+def token_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, capacity: int = 2048
+) -> DataFrame:
+    """The packed sequences as token ids, with the stretch of each document in them, ready for training."""
+    return training_sequences(_documents(spark, data_dir), vocabulary_path(RANKS, tokenizer_dir), capacity)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's log probability under an attention model and a unigram model of six sevenths of the corpus."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
