@@ -159,6 +159,36 @@ def test_long_tail_purchases_steer_the_recommendations(spark):
     assert values(best, "user_id", "rank_no", "sku_id") == [(1, 1, 2), (1, 2, 100), (2, 1, 4), (2, 2, 100)]
 
 
+def recommender_of(spark, bought):
+    lines = table(spark, "user_id long, sku_id long", bought).withColumn("ordered_at", F.lit(after()))
+    return recommend.Recommender.fit(recommend.purchases_of(lines))
+
+
+def test_every_companion_counts_however_many_and_however_far_apart(spark):
+    rng = random.Random(3)
+    baskets = [set(range(80)), {0}, *(set(rng.sample(range(90), rng.randint(1, 25))) for _ in range(20))]
+    bought = [(user, sku) for user, basket in enumerate(baskets) for sku in basket]
+    sold = Counter(sku for _, sku in bought)
+    together = Counter((one, other) for basket in baskets for one in basket for other in basket - {one})
+    evidence = {one: 100 + sum(together[one, other] for other in sold) for one in sold}
+    expected = {
+        (user, sku): np.mean([(together[one, sku] + 100 * sold[sku] / len(bought)) / evidence[one] for one in basket])
+        for user, basket in enumerate(baskets)
+        for sku in sold.keys() - basket
+    }
+    scored = recommender_of(spark, bought).recommend(len(sold)).collect()
+    assert {(row.user_id, row.sku_id): row.score for row in scored} == pytest.approx(expected, rel=1e-12)
+
+
+def test_tiles_do_not_affect_the_recommendations(spark):
+    rng = random.Random(4)
+    bought = [(user, sku) for user in range(1, 12) for sku in rng.sample(range(12), rng.randint(1, 11))]
+    model = recommender_of(spark, bought + [(0, sku) for sku in range(30)])
+    whole = sorted(model.recommend(4).collect())
+    for purchases, products in ((5, 1), (40, 12)):
+        assert sorted(model.recommend(4, tile_purchases=purchases, tile_products=products).collect()) == whole
+
+
 def behaviour_of(spark, views):
     return anomalies.device_behaviour(events(records(spark, *((after(), body) for body in views)), *anomalies.FIELDS))
 

@@ -1,15 +1,22 @@
 """Recommending products that a buyer has not bought yet: "buyers of your products also bought".
 
-Two products are *companions* whenever a buyer bought them within a few purchases of each other. Each product
-predicts the others by its companions, smoothed toward overall popularity, and a buyer's score for a product is
-the mean of these predictions over everything they own. The work is linear in the purchases, even for a reseller.
+Two products are *companions* once for every buyer who bought both. Each product predicts the others by all its
+companions, smoothed toward overall popularity, and a buyer's score for a product is the mean of these predictions
+over everything they own.
+
+Pairs are never listed. A group of buyers meets a block of products in a *tile*, which counts the companions that it
+needs from the baskets of the block's buyers and returns only each buyer's best products. The scores are exact, and
+the arithmetic grows with purchases times products.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.keys import hash_bucket
 from tillstream.operators.joins import look_up
 from tillstream.operators.ranking import number_rows, top_per_group
 from tillstream.runtime import materialise
@@ -26,46 +33,82 @@ def purchases_of(order_lines: DataFrame) -> DataFrame:
     return pairs.groupBy("user_id", "sku_id").agg(F.min("ordered_at").alias("first_ordered"))
 
 
-def _companions(purchases: DataFrame, reach: int) -> DataFrame:
-    """How often each ``sku_id`` lies within ``reach`` of an ``owned`` one among a buyer's numbered purchases."""
-    steps = F.explode(F.sequence(F.col("step") + 1, F.col("step") + reach)).alias("step")
-    pairs = purchases.select("user_id", F.col("sku_id").alias("earlier"), steps).join(purchases, ["user_id", "step"])
-    both_ways = pairs.selectExpr("stack(2, earlier, sku_id, sku_id, earlier) AS (owned, sku_id)")
-    return both_ways.groupBy("owned", "sku_id").count()
-
-
 @dataclass(frozen=True)
 class Recommender:
-    """A score is the buyer's ``openness`` times the product's ``share``, plus the mean ``pull`` of their products."""
+    """Each buyer's ``basket`` with the ``evidence`` behind each product in it, and the products by their ``share``."""
 
     purchases: DataFrame
     buyers: DataFrame
     products: DataFrame
-    pulls: DataFrame
+    purchase_count: int
+    product_count: int
 
     @classmethod
-    def fit(cls, purchases: DataFrame, reach: int = 10, neighbours: int = 50) -> "Recommender":
-        """Companions are at most ``reach`` purchases apart, and each product pulls its ``neighbours`` closest."""
-        purchases, total = number_rows(purchases, ["user_id", "first_ordered", "sku_id"], "step")
-        shares = purchases.groupBy("sku_id").agg((F.count("*") / total).alias("share"))
-        products, _ = number_rows(shares, [F.desc("share"), "sku_id"], "place")
-        companions = materialise(_companions(purchases, reach))
-        evidence = companions.groupBy("owned").agg((F.sum("count") + _PRIOR_COMPANIONS).alias("evidence"))
-        closest = top_per_group(companions, ["owned"], [F.desc("count"), "sku_id"], neighbours)
-        pulls = closest.join(evidence, "owned").selectExpr("owned", "sku_id", "count / evidence AS pull")
-        owning = look_up(purchases.withColumnRenamed("sku_id", "owned"), evidence, ["owned"], "left")
-        openness = F.avg(F.coalesce(_PRIOR_COMPANIONS / F.col("evidence"), F.lit(1.0))).alias("openness")
-        buyers = materialise(owning.groupBy("user_id").agg(F.count("*").alias("owns"), openness))
-        return cls(purchases, buyers, products, pulls)
-
-    def recommend(self, size: int = RECOMMENDATIONS) -> DataFrame:
-        """Each buyer's ``size`` best products among those they have not bought."""
-        pulled = self.purchases.selectExpr("user_id", "sku_id AS owned").join(self.pulls, "owned").drop("owned")
-        return self._best_unowned(self._popular(size).unionByName(pulled), size)
+    def fit(cls, purchases: DataFrame) -> "Recommender":
+        """A product's evidence is the prior plus its companions, which are all the other purchases of its buyers."""
+        purchases = materialise(purchases.select("user_id", "sku_id"))
+        total, owns = purchases.count(), F.count("*").alias("owns")
+        sized = look_up(purchases, purchases.groupBy("user_id").agg(owns), ["user_id"])
+        evidence = (F.sum(F.col("owns") - 1) + _PRIOR_COMPANIONS).alias("evidence")
+        shares = sized.groupBy("sku_id").agg((F.count("*") / total).alias("share"), evidence)
+        products, product_count = number_rows(shares, [F.desc("share"), "sku_id"], "place")
+        owned = F.sort_array(F.collect_list(F.struct("sku_id", "evidence"))).alias("owned")
+        baskets = purchases.join(products, "sku_id").groupBy("user_id").agg(owns, owned)
+        buyers = baskets.selectExpr("user_id", "owns", "owned.sku_id AS basket", "owned.evidence AS evidence")
+        return cls(purchases, materialise(buyers), products, total, product_count)
+
+    def recommend(
+        self, size: int = RECOMMENDATIONS, *, tile_purchases: int = 16_384, tile_products: int = 512
+    ) -> DataFrame:
+        """Each buyer's ``size`` best products among those they have not bought.
+
+        A tile scores about ``tile_products`` products for the buyers of about ``tile_purchases`` purchases. These two
+        settings divide the work and do not affect the result.
+        """
+
+        def best_in_tile(buyers: pa.Table, witnesses: pa.Table) -> pa.Table:
+            kinds = {"user_id": buyers["user_id"].type, "sku_id": buyers["basket"].type.value_type}
+            schema = pa.schema(kinds | {"score": pa.float64()})
+            if not len(buyers) or not len(witnesses):
+                return schema.empty_table()
+            baskets, choices = buyers["basket"].to_numpy(), witnesses["chosen"].to_numpy()
+            owned = np.unique(np.concatenate(baskets))
+            offered, sold = np.unique(np.concatenate(choices), return_counts=True)
+            companions = np.zeros((len(owned), len(offered)), np.int32)
+            for basket, chosen in zip(witnesses["bought"].to_numpy(), choices):
+                rows = owned.searchsorted(basket)
+                companions[np.ix_(rows[owned.take(rows, mode="clip") == basket], offered.searchsorted(chosen))] += 1
+            prior, found = _PRIOR_COMPANIONS * sold / total, []
+            for row, (basket, evidence) in enumerate(zip(baskets, buyers["evidence"].to_numpy())):
+                predictions = (companions[owned.searchsorted(basket)] + prior) / evidence[:, None]
+                # Added row by row, equal scores stay equal whatever the width of their tiles.
+                scores = sum(predictions) / len(basket)
+                unowned = np.flatnonzero(basket.take(basket.searchsorted(offered), mode="clip") != offered)
+                best = unowned[np.argsort(-scores[unowned], kind="stable")[:size]]
+                found.append((np.full(len(best), row), offered[best], scores[best]))
+            rows, products, scores = map(np.concatenate, zip(*found))
+            return pa.table([buyers["user_id"].take(rows), products, scores], schema=schema)
+
+        total = self.purchase_count
+        groups, blocks = total // tile_purchases + 1, self.product_count // tile_products + 1
+        every_group, every_block = (F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (groups, blocks))
+        buyers = self.buyers.withColumn("group", hash_bucket("user_id", groups)).withColumn("block", every_block)
+        witnesses = (
+            self.purchases.groupBy("user_id", hash_bucket("sku_id", blocks).alias("block"))
+            .agg(F.collect_list("sku_id").alias("chosen"))
+            .join(self.buyers, "user_id")
+            .select(every_group.alias("group"), "block", "chosen", F.col("basket").alias("bought"))
+        )
+        tiles = buyers.groupBy("group", "block").cogroup(witnesses.groupBy("group", "block"))
+        columns = ", ".join(f"{name} {kind}" for name, kind in self.purchases.dtypes)
+        return _best(tiles.applyInArrow(best_in_tile, f"{columns}, score double"), size)
 
     def best_sellers(self, size: int = RECOMMENDATIONS) -> DataFrame:
         """The yardstick: for each buyer the most widely bought products that they have not bought."""
-        return self._best_unowned(self._popular(size), size)
+        # Of the first ``owns + size`` best sellers at most ``owns`` are taken, so no other can win.
+        places = self.buyers.select("user_id", F.explode(F.sequence(F.lit(1), F.col("owns") + size)).alias("place"))
+        popular = places.join(self.products, "place").selectExpr("user_id", "sku_id", "share AS score")
+        return _best(popular.join(self.purchases, ["user_id", "sku_id"], "left_anti"), size)
 
     def hit_rate(self, recommended: DataFrame, later_purchases: DataFrame) -> float | None:
         """Among known buyers who buy again, the share who buy something that was recommended to them."""
@@ -76,19 +119,7 @@ class Recommender:
         )
         return hits.join(self.buyers, "user_id", "left_semi").agg(F.avg("hit")).first()[0]
 
-    def _popular(self, size: int) -> DataFrame:
-        # Of the first ``owns + size`` best sellers at most ``owns`` are taken, so no other can win without a pull.
-        places = self.buyers.select("user_id", F.explode(F.sequence(F.lit(1), F.col("owns") + size)).alias("place"))
-        return places.join(self.products, "place").select("user_id", "sku_id", F.lit(0.0).alias("pull"))
-
-    def _best_unowned(self, candidates: DataFrame, size: int) -> DataFrame:
-        scored = (
-            candidates.groupBy("user_id", "sku_id")
-            .agg(F.sum("pull").alias("pull"))
-            .join(self.purchases, ["user_id", "sku_id"], "left_anti")
-            .join(self.products, "sku_id")
-            .join(self.buyers, "user_id")
-            .selectExpr("user_id", "sku_id", "openness * share + pull / owns AS score")
-        )
-        best = top_per_group(scored, ["user_id"], [F.desc("score"), "sku_id"], size)
-        return best.select("user_id", "rank_no", "sku_id", "score")
+
+def _best(scored: DataFrame, size: int) -> DataFrame:
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "sku_id"], size)
+    return best.select("user_id", "rank_no", "sku_id", "score")
