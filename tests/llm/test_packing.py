@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tillstream.llm import plans
 from tillstream.llm.packing import best_fit, pack, pack_documents
 
@@ -76,5 +76,18 @@ def test_odd_documents_and_an_empty_table(spark, tokenizer_path):
     assert pack_documents(documents(spark, []), tokenizer_path).collect() == []
 
 
+def test_near_copies_from_different_sources_never_share_a_bin(spark, tmp_path):
+    # The texts are made up: two families of near-copies, one of them without ids, and a stranger with a used id.
+    first, second, stranger = (prose(random.Random(seed), 80) for seed in range(3))
+    rows = [(n, f"{first} ending{n}", f"a{n}") for n in range(3)] + [(0, stranger, "c0")]
+    rows += [(None, f"{second} ending{n % 2}", f"b{n}") for n in range(3)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = plans.packed_sequences(spark, str(tmp_path)).collect()
+    assert_valid(placed, 2048)
+    assert Counter((piece.doc_id, piece.source) for piece in placed) == Counter((row[0], row[2]) for row in rows)
+    assert len({(piece.source[0], piece.bin_id) for piece in placed}) == len(rows)
+    assert len({piece.cluster for piece in placed}) == len({piece.bin_id for piece in placed}) == 3
+
+
 def test_the_sample_corpus_packs_densely(spark, corpus_dir):
     assert assert_valid(plans.packed_sequences(spark, corpus_dir).collect(), 2048) > 0.99

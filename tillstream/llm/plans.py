@@ -7,7 +7,7 @@ from tillstream.llm import bpe, language_model
 from tillstream.llm.boilerplate import drop_boilerplate
 from tillstream.llm.near_duplicates import with_duplicate_classes
 from tillstream.llm.neighbours import nearest_neighbours
-from tillstream.llm.packing import pack_documents
+from tillstream.llm.packing import copy_cluster, pack
 from tillstream.llm.quality_classifier import QualityClassifier
 from tillstream.llm.quality_rules import MEASURES, apply_rules
 from tillstream.llm.repeats import remove_repeats
@@ -28,8 +28,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2,048 tokens that mix sources and hold no copies."""
-    return pack_documents(_documents(spark, data_dir), vocabulary_path(TOKENIZER, tokenizer_dir))
+    """Where each piece of each document goes in sequences of 2,048 tokens that mix sources and hold no near-copies."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", "source")
+    # Tokens are counted first, so that only lengths move when the classes are attached.
+    counted = with_token_counts(docs, vocabulary_path(TOKENIZER, tokenizer_dir))
+    # Ids can be null or shared, so a class is named by the smallest hash of its texts instead.
+    by_text = counted.withColumnRenamed("doc_id", "own_id").withColumn("doc_id", copy_cluster())
+    classed = with_duplicate_classes(by_text)
+    return pack(classed.selectExpr("own_id AS doc_id", "source", "class_id AS cluster", "n_tokens"))
 
 
 def token_sequences(
