@@ -12,7 +12,7 @@ from tokenizers.pre_tokenizers import Split
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import SPLIT_PATTERN, assert_extras_kept, awkward_text, documents, library_encoding, odd_rows
-from tillstream.llm import bpe, plans, pretokens
+from tillstream.llm import bpe, plans, pretokens, token_counts
 from tillstream.llm.__main__ import main
 from tillstream.llm.token_counts import LengthTable, with_token_counts
 from tillstream.llm.vocabularies import MergeVocabulary, vocabulary_path
@@ -48,6 +48,30 @@ def test_counts_equal_the_library_whatever_the_table_holds(spark, tokenizer_path
     assert_extras_kept(result, "n_tokens")
 
 
+def table_learned_from(docs, tokenizer_path, monkeypatch, **settings) -> LengthTable:
+    tables, learn = [], token_counts._frequent_lengths
+
+    def recorded(*arguments):
+        tables.append(learn(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(token_counts, "_frequent_lengths", recorded)
+    with_token_counts(docs, tokenizer_path, **settings)
+    return tables[0]
+
+
+def test_the_table_learns_from_every_document(spark, tokenizer_path, monkeypatch):
+    docs = spark.range(20_000, numPartitions=4).selectExpr("string(id) AS text")
+    table = table_learned_from(docs, tokenizer_path, monkeypatch)
+    assert table.look_up(pa.array([str(number).encode() for number in range(20_000)])).all()
+
+
+def test_the_leaders_of_the_partitions_are_added_up(spark, tokenizer_path, monkeypatch):
+    docs = spark.range(4, numPartitions=4).selectExpr("concat(repeat(concat(' ', id), 3), ' all all') AS text")
+    table = table_learned_from(docs, tokenizer_path, monkeypatch, table_entries=2)
+    assert list(table.look_up(pa.array([b" all", b" 0", b" 1", b" 2", b" 3"])) > 0) == [True, True, False, False, False]
+
+
 def test_the_count_report_is_exact_and_needs_no_shuffle(spark, corpus_dir, sample_texts, tokenizer_path):
     counts = map(len, Tokenizer.from_file(tokenizer_path).encode_batch(list(sample_texts.values())))
     expected = [(number, len(text.encode()), n, n > 512) for (number, text), n in zip(sample_texts.items(), counts)]

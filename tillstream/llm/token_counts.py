@@ -1,7 +1,8 @@
 """Exact token counts by a map-side lookup in two tiers.
 
 A text's count is the sum over its pre-tokens. Frequent ones are found in a compact hash table that is broadcast;
-the others are encoded by the worker, through its cache. No pre-token is ever shuffled.
+the others are encoded by the worker, through its cache. No text is ever shuffled: to find the frequent pre-tokens,
+each partition counts its own and passes on a bounded list of leaders.
 """
 
 import re
@@ -12,11 +13,12 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.llm import pretokens
 from tillstream.llm.arrays import GOLDEN, mix, raw_bytes, row_sums
 from tillstream.llm.documents import whole_text
-from tillstream.llm.tasks import Batches, column_function, map_partitions, slices
+from tillstream.llm.tasks import Batches, column_function, map_partitions, map_slices, slices
 from tillstream.llm.vocabularies import MergeVocabulary
 
 _KEY_BYTES = 16
@@ -62,18 +64,16 @@ class LengthTable:
         return found
 
 
-def with_token_counts(
-    docs: DataFrame, tokenizer_path: str, *, table_entries: int = 250_000, sample_documents: int = 5_000
-) -> DataFrame:
+def with_token_counts(docs: DataFrame, tokenizer_path: str, *, table_entries: int = 250_000) -> DataFrame:
     """``docs`` with ``n_tokens``, as the tokenizers library counts them for the JSON file ``tokenizer_path``.
 
     A special string inside a text is one token, and none is added. A null or empty text has no tokens. The
-    broadcast table holds the ``table_entries`` most frequent pre-tokens in about ``sample_documents`` random
-    documents; these two settings affect the speed only, never a count.
+    broadcast table holds ``table_entries`` frequent pre-tokens, found in a pass over all documents; this setting
+    affects the speed only, never a count.
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(MergeVocabulary(tokenizer_path))
-    table = spark.sparkContext.broadcast(_frequent_lengths(docs, vocabulary, table_entries, sample_documents))
+    table = spark.sparkContext.broadcast(_frequent_lengths(docs, vocabulary, table_entries))
     count = column_function(spark, lambda texts: _count(texts, vocabulary.value, table.value), "long")
     return docs.withColumn("n_tokens", count(whole_text()))
 
@@ -92,18 +92,27 @@ def _count(texts: pa.Array, vocabulary: MergeVocabulary, table: LengthTable) ->
     return pa.array(row_sums(lengths[distinct.indices.to_numpy()], offsets[stretch_offsets]) + specials)
 
 
-def _frequent_lengths(docs: DataFrame, vocabulary: Broadcast, entries: int, sample_documents: int) -> LengthTable:
+def _leaders(tallies: list[pa.Table], entries: int) -> pa.Table:
+    summed = pa.concat_tables(tallies).group_by("piece", use_threads=False).aggregate([("count", "sum")])
+    return summed.rename_columns({"count_sum": "count"}).sort_by([("count", "descending")])[:entries]
+
+
+def _frequent_lengths(docs: DataFrame, vocabulary: Broadcast, entries: int) -> LengthTable:
     def most_frequent(batches: Batches) -> Batches:
-        leaders = pa.table({"piece": pa.array([], pa.binary()), "count": pa.array([], pa.int64())})
+        tallies = [pa.table({"piece": pa.array([], pa.binary()), "count": pa.array([], pa.int64())})]
         for part in slices(batches, "text"):
             pieces, _ = pretokens.split(part["text"])
-            counts = pieces.filter(pc.binary_length(pieces).to_numpy() < _KEY_BYTES).value_counts()
-            both = pa.concat_tables([leaders, pa.table(counts.flatten(), leaders.column_names)])
-            summed = both.group_by("piece", use_threads=False).aggregate([("count", "sum")])
-            leaders = summed.rename_columns({"count_sum": "count"}).sort_by([("count", "descending")])[:entries]
-        pieces = leaders["piece"].combine_chunks()
-        yield pa.record_batch({"piece": pieces, "length": pa.array(vocabulary.value.lengths(pieces), pa.int32())})
-
-    sample = docs.sample(min(1.0, sample_documents / max(docs.count(), 1)), seed=0).select(whole_text().alias("text"))
-    found = map_partitions(sample.repartition(1), most_frequent, "piece binary, length int").toArrow()
+            counts = pa.table(pieces.value_counts().flatten(), tallies[0].column_names)
+            tallies.append(counts.filter(pc.less(pc.binary_length(counts["piece"]), _KEY_BYTES)))
+            if sum(map(len, tallies)) > 2 * entries:
+                tallies = [_leaders(tallies, entries)]
+        yield from _leaders(tallies, entries).to_batches()
+
+    def measured(part: pa.RecordBatch) -> pa.RecordBatch:
+        return part.append_column("length", pa.array(vocabulary.value.lengths(part["piece"]), pa.int32()))
+
+    leaders = map_partitions(docs.select(whole_text().alias("text")), most_frequent, "piece binary, count long")
+    merged = leaders.groupBy("piece").agg(F.sum("count").alias("count"))
+    frequent = merged.orderBy(F.desc("count"), "piece").limit(entries).select("piece")
+    found = map_slices(frequent, "piece", measured, "piece binary, length int").toArrow()
     return LengthTable(found["piece"].combine_chunks(), found["length"].to_numpy())
