@@ -189,6 +189,47 @@ def test_tiles_do_not_affect_the_recommendations(spark):
         assert sorted(model.recommend(4, tile_purchases=purchases, tile_products=products).collect()) == whole
 
 
+@pytest.mark.parametrize("settings", [{"depths": (6, 24)}, {"depths": (12,), "tile_products": 9}, {"depths": ()}])
+def test_bounds_keep_the_winners_among_all_products(spark, settings):
+    rng = random.Random(5)
+    popularity = [1 / (sku + 1) for sku in range(150)]
+    baskets = [set(rng.choices(range(150), popularity, k=rng.choice([1, 2, 3, 5, 8, 60]))) for _ in range(120)]
+    bought = [(user, sku) for user, basket in enumerate(baskets) for sku in basket]
+    sold = Counter(sku for _, sku in bought)
+    together = Counter((one, other) for basket in baskets for one in basket for other in basket - {one})
+    evidence = {one: 100 + sum(together[one, other] for other in sold) for one in sold}
+
+    def score(basket, sku):
+        terms = np.array([(together[one, sku] + 100 * sold[sku] / len(bought)) / evidence[one] for one in basket])
+        return sum(terms) / len(basket)
+
+    expected = []
+    for user, basket in enumerate(baskets):
+        ranked = sorted((-score(sorted(basket), sku), sku) for sku in sold.keys() - basket)
+        expected += [(user, rank, sku, -negated) for rank, (negated, sku) in enumerate(ranked[:4], 1)]
+    assert sorted(recommender_of(spark, bought).recommend(4, **settings).collect()) == expected
+
+
+def test_recommending_shuffles_in_proportion_to_the_purchases(spark):
+    def rows_shuffled(count: int) -> int:
+        """In a ring of buyers, each of whom has one product in common with either neighbour."""
+        ring = spark.range(count).selectExpr("id AS user_id", f"explode(array(id, (id + 1) % {count})) AS sku_id")
+        model, context, tag = recommend.Recommender.fit(ring), spark.sparkContext, f"ring-{count}"
+        context.addJobTag(tag)
+        try:
+            steps = model.recommend(2, tile_products=16).groupBy(F.expr(f"pmod(sku_id - user_id, {count})")).count()
+            assert sorted(steps.collect()) == [(2, count), (count - 1, count)]
+        finally:
+            context.removeJobTag(tag)
+        core, tracker = context._jsc.sc(), context.statusTracker()
+        core.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+        stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    assert rows_shuffled(1600) < 5 * rows_shuffled(400)
+
+
 def behaviour_of(spark, views):
     return anomalies.device_behaviour(events(records(spark, *((after(), body) for body in views)), *anomalies.FIELDS))
 

@@ -4,12 +4,14 @@ Two products are *companions* once for every buyer who bought both. Each product
 companions, smoothed toward overall popularity, and a buyer's score for a product is the mean of these predictions
 over everything they own.
 
-Pairs are never listed. A group of buyers meets a block of products in a *tile*, which counts the companions that it
-needs from the baskets of the block's buyers and returns only each buyer's best products. The scores are exact, and
-the arithmetic grows with purchases times products.
+The result is exact, but only products that can win are scored (after Fagin, Lotem and Naor, 2003). Each product lists
+its strongest predictions, with a *ceiling* on the others. The lists of a buyer's products bound every score from both
+sides, which usually leaves a few *finalists*. If not, longer lists are tried, and then all companions are summed.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.keys import hash_bucket
-from tillstream.operators.joins import look_up
+from tillstream.operators.joins import look_up, with_keys_of
 from tillstream.operators.ranking import number_rows, top_per_group
-from tillstream.runtime import materialise
+from tillstream.runtime import materialise, scratch_tables, stored
 
 RECOMMENDATIONS = 10
 
 # A product's prediction starts from overall popularity with the weight of this many companions.
 _PRIOR_COMPANIONS = 100
+# Sums closer than this, relative to their size, may differ only by the order in which they were added.
+_ROUNDING = 1e-11
 
 
 def purchases_of(order_lines: DataFrame) -> DataFrame:
@@ -33,9 +37,57 @@ def purchases_of(order_lines: DataFrame) -> DataFrame:
     return pairs.groupBy("user_id", "sku_id").agg(F.min("ordered_at").alias("first_ordered"))
 
 
+@dataclass(frozen=True)
+class _Companions:
+    """How often an ``owned`` and an ``offered`` product were bought ``together``. Products go by their place in sales.
+
+    A reseller's basket would give too many pairs, so ``pairs`` counts the ordinary baskets only. The purchases of the
+    ``wide`` ones are kept as they are, and counted when a pair is asked for.
+    """
+
+    pairs: DataFrame
+    wide: DataFrame
+    priors: DataFrame
+
+    def with_wide_baskets(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with ``together`` made complete, and with the number of ``wide_owners`` of the owned product."""
+        holders = self.wide.groupBy("owned").agg(F.collect_list("witness"))
+        pairs = look_up(pairs, holders.toDF("owned", "of_owned"), ["owned"], "left")
+        pairs = look_up(pairs, holders.toDF("offered", "of_offered"), ["offered"], "left")
+        counts = {
+            "together": F.expr("nvl(together, 0) + nvl(array_size(array_intersect(of_owned, of_offered)), 0)"),
+            "wide_owners": F.expr("nvl(array_size(of_owned), 0)"),
+        }
+        return pairs.withColumns(counts).drop("of_owned", "of_offered")
+
+    def leaders(self, buyers: DataFrame, depth: int) -> DataFrame:
+        """For each product of ``buyers``, its ``depth`` strongest predictions and the ``ceiling`` on all others."""
+        owned = buyers.select(F.explode("basket").alias("owned")).distinct()
+        # A product that is no companion has only its prior, so none but the best sellers can lead.
+        popular = owned.select("owned", F.explode(F.sequence(F.lit(1), F.lit(depth + 1))), F.lit(0))
+        offers = with_keys_of(self.pairs, owned, ["owned"]).union(popular).repartition("owned")
+        offers = offers.groupBy("owned", "offered").agg(F.max("together").alias("together"))
+        offers = look_up(offers, self.priors, ["offered"]).withColumn("pull", F.expr("together + prior"))
+        best = self.with_wide_baskets(top_per_group(offers, ["owned"], [F.desc("pull"), "offered"], depth + 1))
+        is_listed = F.col("rank_no") <= depth
+        lists = best.groupBy("owned").agg(
+            F.collect_list(F.when(is_listed, F.struct("offered", "together", "prior"))).alias("listed"),
+            F.max(F.when(is_listed, 0).otherwise(F.expr("pull + wide_owners"))).alias("ceiling"),
+        )
+        return lists.select("owned", "ceiling", "listed.offered", "listed.together", "listed.prior")
+
+    def summed(self, buyers: DataFrame) -> DataFrame:
+        """The terms of each buyer's ``pull`` toward each companion of their products, without the prior."""
+        owned = buyers.select("user_id", F.inline(F.arrays_zip("basket", "evidence")).alias("owned", "evidence"))
+        ordinary = owned.join(self.pairs, "owned").selectExpr("user_id", "offered", "together / evidence AS pull")
+        met = owned.join(self.wide, "owned").where("witness != user_id")
+        overlaps = met.groupBy("user_id", "witness").agg(F.sum(1 / F.col("evidence")).alias("pull"))
+        return ordinary.unionByName(overlaps.join(self.wide.toDF("witness", "offered"), "witness").drop("witness"))
+
+
 @dataclass(frozen=True)
 class Recommender:
-    """Each buyer's ``basket`` with the ``evidence`` behind each product in it, and the products by their ``share``."""
+    """The products with their ``place`` by ``share``, and each buyer's ``basket`` of places with their ``evidence``."""
 
     purchases: DataFrame
     buyers: DataFrame
@@ -50,58 +102,120 @@ class Recommender:
         total, owns = purchases.count(), F.count("*").alias("owns")
         sized = look_up(purchases, purchases.groupBy("user_id").agg(owns), ["user_id"])
         evidence = (F.sum(F.col("owns") - 1) + _PRIOR_COMPANIONS).alias("evidence")
-        shares = sized.groupBy("sku_id").agg((F.count("*") / total).alias("share"), evidence)
+        prior = (_PRIOR_COMPANIONS * F.count("*") / total).alias("prior")
+        shares = sized.groupBy("sku_id").agg((F.count("*") / total).alias("share"), prior, evidence)
         products, product_count = number_rows(shares, [F.desc("share"), "sku_id"], "place")
-        owned = F.sort_array(F.collect_list(F.struct("sku_id", "evidence"))).alias("owned")
+        owned = F.sort_array(F.collect_list(F.struct("sku_id", "place", "evidence"))).alias("owned")
         baskets = purchases.join(products, "sku_id").groupBy("user_id").agg(owns, owned)
-        buyers = baskets.selectExpr("user_id", "owns", "owned.sku_id AS basket", "owned.evidence AS evidence")
+        buyers = baskets.selectExpr("user_id", "owns", "owned.place AS basket", "owned.evidence AS evidence")
         return cls(purchases, materialise(buyers), products, total, product_count)
 
     def recommend(
-        self, size: int = RECOMMENDATIONS, *, tile_purchases: int = 16_384, tile_products: int = 512
+        self,
+        size: int = RECOMMENDATIONS,
+        *,
+        tile_purchases: int = 16_384,
+        tile_products: int = 512,
+        depths: Sequence[int] = (64, 1024),
     ) -> DataFrame:
         """Each buyer's ``size`` best products among those they have not bought.
 
-        A tile scores about ``tile_products`` products for the buyers of about ``tile_purchases`` purchases. These two
-        settings divide the work and do not affect the result.
+        Buyers are scored in tiles of about ``tile_purchases`` purchases, with lists as long as each of ``depths`` in
+        turn. A basket of more than ``tile_products`` products is wide: it is never paired up, and its buyer goes
+        straight to the full sum. These settings divide the work and do not affect the result.
         """
-
-        def best_in_tile(buyers: pa.Table, witnesses: pa.Table) -> pa.Table:
-            kinds = {"user_id": buyers["user_id"].type, "sku_id": buyers["basket"].type.value_type}
-            schema = pa.schema(kinds | {"score": pa.float64()})
-            if not len(buyers) or not len(witnesses):
-                return schema.empty_table()
-            baskets, choices = buyers["basket"].to_numpy(), witnesses["chosen"].to_numpy()
-            owned = np.unique(np.concatenate(baskets))
-            offered, sold = np.unique(np.concatenate(choices), return_counts=True)
-            companions = np.zeros((len(owned), len(offered)), np.int32)
-            for basket, chosen in zip(witnesses["bought"].to_numpy(), choices):
-                rows = owned.searchsorted(basket)
-                companions[np.ix_(rows[owned.take(rows, mode="clip") == basket], offered.searchsorted(chosen))] += 1
-            prior, found = _PRIOR_COMPANIONS * sold / total, []
-            for row, (basket, evidence) in enumerate(zip(baskets, buyers["evidence"].to_numpy())):
-                predictions = (companions[owned.searchsorted(basket)] + prior) / evidence[:, None]
-                # Added row by row, equal scores stay equal whatever the width of their tiles.
-                scores = sum(predictions) / len(basket)
-                unowned = np.flatnonzero(basket.take(basket.searchsorted(offered), mode="clip") != offered)
-                best = unowned[np.argsort(-scores[unowned], kind="stable")[:size]]
-                found.append((np.full(len(best), row), offered[best], scores[best]))
-            rows, products, scores = map(np.concatenate, zip(*found))
-            return pa.table([buyers["user_id"].take(rows), products, scores], schema=schema)
-
-        total = self.purchase_count
-        groups, blocks = total // tile_purchases + 1, self.product_count // tile_products + 1
-        every_group, every_block = (F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (groups, blocks))
-        buyers = self.buyers.withColumn("group", hash_bucket("user_id", groups)).withColumn("block", every_block)
-        witnesses = (
-            self.purchases.groupBy("user_id", hash_bucket("sku_id", blocks).alias("block"))
-            .agg(F.collect_list("sku_id").alias("chosen"))
-            .join(self.buyers, "user_id")
-            .select(every_group.alias("group"), "block", "chosen", F.col("basket").alias("bought"))
+        with scratch_tables(self.buyers.sparkSession) as store:
+            buyers, is_wide = store(self.buyers), F.col("owns") > tile_products
+            waiting, wide, owned = buyers.where(~is_wide), buyers.where(is_wide), F.explode("basket").alias("owned")
+            pairs = waiting.select(owned, "basket").select("owned", F.explode("basket").alias("offered"))
+            companions = _Companions(
+                store(pairs.where("owned != offered").groupBy("owned", "offered").agg(F.count("*").alias("together"))),
+                store(wide.select(F.col("user_id").alias("witness"), owned)),
+                store(self.products.selectExpr("place AS offered", "prior")),
+            )
+            settled = []
+            for depth in depths:
+                if purchases := waiting.agg(F.sum("owns")).first()[0]:
+                    tiles = purchases * depth // (tile_purchases * depths[0]) + 1
+                    tried = store(self._by_bounds(waiting, store(companions.leaders(waiting, depth)), size, tiles))
+                    settled.append(tried.where("finalists IS NOT NULL"))
+                    waiting = tried.where("finalists IS NULL").drop("finalists")
+            settled.append(store(self._by_full_sums(store(waiting.union(wide)), companions, size)))
+            finalists = reduce(DataFrame.unionByName, settled)
+            scored = self._scores(finalists, companions, self.purchase_count // tile_purchases + 1, store)
+            return stored(_best(scored.join(self.products.select("place", "sku_id"), "place"), size))
+
+    def _by_bounds(self, buyers: DataFrame, leaders: DataFrame, size: int, tiles: int) -> DataFrame:
+        """``buyers`` with their ``finalists``, or null where a product on none of their lists could still win."""
+
+        def bound_tile(buyers: pa.Table, leaders: pa.Table) -> pa.Table:
+            buyers, leaders = buyers.drop_columns("tile"), leaders.sort_by("owned")
+            owned, ceilings = leaders["owned"].to_numpy(), leaders["ceiling"].to_numpy()
+            offered, together, priors = (np.stack(leaders[key].to_numpy()) for key in ("offered", "together", "prior"))
+            margins, found = together + priors - ceilings[:, None], []
+            for basket, evidence in zip(buyers["basket"].to_numpy(), buyers["evidence"].to_numpy()):
+                rows, weights = owned.searchsorted(basket), 1 / evidence
+                # The basket comes last, so that the buyer's own products are numbered with the rest.
+                listed, numbers = np.unique(np.append(offered[rows], basket), return_inverse=True)
+                numbers, own = numbers[: -len(basket)], numbers[-len(basket) :]
+                lower, unlisted = np.zeros(len(listed)), ceilings[rows] @ weights
+                lower[numbers] = priors[rows].ravel() * weights.sum()
+                lower += np.bincount(numbers, (together[rows] * weights[:, None]).ravel(), len(listed))
+                upper = np.bincount(numbers, (margins[rows] * weights[:, None]).ravel(), len(listed)) + unlisted
+                lower[own], upper[own] = 0, -1
+                bar = np.partition(lower, -size)[-size] * (1 - _ROUNDING) if len(lower) >= size else 0
+                found.append(listed[upper >= bar] if unlisted <= bar else None)
+            return buyers.append_column("finalists", pa.array(found, pa.list_(pa.int64())))
+
+        schema = buyers.withColumn("finalists", F.lit(None).cast("array<long>")).schema.toNullable()
+        buyers = buyers.withColumn("tile", hash_bucket("user_id", tiles))
+        needed = buyers.select("tile", F.explode("basket").alias("owned")).distinct().toDF("for_tile", "owned")
+        lists = needed.join(leaders.hint("merge"), "owned").groupBy("for_tile")
+        return buyers.groupBy("tile").cogroup(lists).applyInArrow(bound_tile, schema)
+
+    def _by_full_sums(self, buyers: DataFrame, companions: _Companions, size: int) -> DataFrame:
+        """``buyers`` with their ``finalists``, chosen from all companions of their products and the best sellers."""
+        places = F.explode(F.sequence(F.lit(1), F.col("owns") + size))
+        terms = companions.summed(buyers).union(buyers.select("user_id", places, F.lit(0.0)))
+        weights = buyers.selectExpr("user_id", "aggregate(evidence, 0D, (total, each) -> total + 1 / each) AS weight")
+        offers = (
+            terms.groupBy("user_id", "offered")
+            .agg(F.sum("pull").alias("pull"))
+            .join(buyers.select("user_id", F.explode("basket").alias("offered")), ["user_id", "offered"], "left_anti")
+            .join(self.products.selectExpr("place AS offered", "sku_id", "prior"), "offered")
+            .join(weights, "user_id")
         )
-        tiles = buyers.groupBy("group", "block").cogroup(witnesses.groupBy("group", "block"))
-        columns = ", ".join(f"{name} {kind}" for name, kind in self.purchases.dtypes)
-        return _best(tiles.applyInArrow(best_in_tile, f"{columns}, score double"), size)
+        level = F.floor(F.log(F.expr("pull + prior * weight")) / _ROUNDING)
+        best = top_per_group(offers, ["user_id"], [F.desc(level), "sku_id"], size)
+        return buyers.join(best.groupBy("user_id").agg(F.collect_list("offered").alias("finalists")), "user_id")
+
+    def _scores(
+        self, buyers: DataFrame, companions: _Companions, tiles: int, store: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The ``score`` of each ``place`` among each buyer's finalists."""
+
+        def score_tile(buyers: pa.Table, pairs: pa.Table) -> pa.Table:
+            keys = pairs["owned"].to_numpy() * stride + pairs["offered"].to_numpy()
+            order = np.argsort(keys)
+            keys, pulls = keys[order], pairs["pull"].to_numpy()[order]
+            baskets, evidence, finalists = (buyers[name].to_numpy() for name in ("basket", "evidence", "finalists"))
+            # Added row by row, equal scores stay equal whatever the number of finalists.
+            scores = [
+                sum(pulls[keys.searchsorted(basket[:, None] * stride + offered)] / behind[:, None]) / len(basket)
+                for basket, behind, offered in zip(baskets, evidence, finalists)
+            ]
+            users = buyers["user_id"].take(np.repeat(np.arange(len(buyers)), [*map(len, finalists)]))
+            return pa.table({"user_id": users, "place": np.concatenate(finalists), "score": np.concatenate(scores)})
+
+        stride = self.product_count + 1
+        buyers = buyers.where("size(finalists) > 0").withColumn("tile", hash_bucket("user_id", tiles))
+        owned = buyers.selectExpr("tile AS for_tile", "explode(basket) AS owned", "finalists").repartition("for_tile")
+        asked = owned.selectExpr("for_tile", "owned", "explode(finalists) AS offered").distinct()
+        counted = companions.with_wide_baskets(asked.join(companions.pairs.hint("merge"), ["owned", "offered"], "left"))
+        pulls = counted.join(companions.priors, "offered").withColumn("pull", F.expr("together + prior"))
+        pairs = store(pulls.select("for_tile", "owned", "offered", "pull")).groupBy("for_tile")
+        schema = f"user_id {dict(buyers.dtypes)['user_id']}, place long, score double"
+        return buyers.groupBy("tile").cogroup(pairs).applyInArrow(score_tile, schema)
 
     def best_sellers(self, size: int = RECOMMENDATIONS) -> DataFrame:
         """The yardstick: for each buyer the most widely bought products that they have not bought."""
