@@ -1,17 +1,21 @@
 """DartMinHash against its theory, and duplicate classes against a comparison of all pairs."""
 
+import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import assert_extras_kept, documents, odd_rows, prose, words_of
+from tests.llm.corpus import assert_extras_kept, awkward_text, documents, odd_rows, prose, words_of
 from tillstream.llm import darts, plans
-from tillstream.llm.arrays import mix
+from tillstream.llm.arrays import derive, mix, uniform
 from tillstream.llm.near_duplicates import Similarity, drop_near_duplicates, with_duplicate_classes
+from tillstream.llm.words import hashed_words
 
 
 def signatures(*weighted_sets, coordinates):
@@ -33,6 +37,41 @@ def test_a_signature_does_not_depend_on_the_other_sets_in_its_batch():
     assert np.array_equal(signatures(*sets, coordinates=64), [signatures(one, coordinates=64)[0] for one in sets])
 
 
+def test_each_coordinate_keeps_the_earliest_dart_under_the_weights():
+    weights, hits = [1, 2.5, 0.3], []
+    poisson = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
+    for element, column, row in np.ndindex(3, 3, 80):
+        region = derive(derive(mix(np.array([element], np.uint64)), column), row)
+        for number in range(poisson.searchsorted(uniform(region)[0])):
+            dart = derive(region, number)
+            if column + uniform(derive(dart, 0))[0] < weights[element]:
+                hits.append((row + uniform(dart)[0], int(dart[0])))
+    earliest = {(dart & 0xFFFFFFFF) * 32 >> 32: dart for _, dart in sorted(hits, reverse=True)}
+    assert signatures(weights, coordinates=32)[0].tolist() == [earliest[place] for place in range(32)]
+
+
+def test_signing_many_short_texts_takes_little_more_memory_than_their_signatures():
+    texts, similarity = pa.array(map(str, range(2000))), Similarity()
+    tracemalloc.start()
+    try:
+        similarity.buckets(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * len(texts) * similarity.bands * similarity.band_rows * np.uint64().itemsize
+
+
+def test_words_share_a_hash_exactly_when_they_are_equal():
+    # The texts are made up: words that differ only in their length, in a late byte or in the order of their parts.
+    rng, parts = random.Random(5), ["a" * 8, "b" * 8, "\0" * 8, "a", "\0", "é", *" \x08\t\r\x0e"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(2000)]
+    texts += [awkward_text(rng, 30) for _ in range(100)]
+    hashes, offsets = hashed_words(pa.array(["sliced off", *texts])[1:])
+    words = [word for text in texts for word in words_of(text)]
+    assert np.diff(offsets).tolist() == [len(words_of(text)) for text in texts]
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 def brute_force(rows):
     """(doc_id, class_id, class_size) for each row."""
     shingles, holders = [], defaultdict(list)
