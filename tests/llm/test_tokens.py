@@ -1,7 +1,9 @@
 """Pre-tokens, token counts and BPE against the tokenizer libraries."""
 
 import hashlib
+import json
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import SPLIT_PATTERN, assert_extras_kept, awkward_text, documents, library_encoding, odd_rows
 from tillstream.llm import bpe, plans, pretokens, token_counts
 from tillstream.llm.__main__ import main
+from tillstream.llm.merges import LengthCache
 from tillstream.llm.token_counts import LengthTable, with_token_counts
 from tillstream.llm.vocabularies import MergeVocabulary, vocabulary_path
 
@@ -39,6 +42,44 @@ def test_the_length_table_has_no_false_hits():
     assert not table.look_up(pa.array([b"3000", b"a\0\0", b"x" * 16, b"x" * 300, b"x" * 14])).any()
 
 
+MODEL_CHANGES = {
+    "none": lambda model: {},
+    "merges as lines": lambda model: {"merges": ["#version: 0.2", *map(" ".join, model["merges"])]},
+    "ranks reversed": lambda model: {"merges": model["merges"][::-1]},
+    "no merges": lambda model: {"merges": []},
+    "pairs ranked twice": lambda model: {"merges": model["merges"] + model["merges"][:20]},
+    "whole words first": lambda model: {"merges": model["merges"][:20], "ignore_merges": True},
+}
+
+
+@pytest.mark.parametrize("change", MODEL_CHANGES)
+def test_pretokens_merge_as_in_the_library(tokenizer_path, tmp_path, change):
+    description, path = json.loads(Path(tokenizer_path).read_bytes()), tmp_path / "changed.json"
+    description["model"] |= MODEL_CHANGES[change](description["model"])
+    path.write_text(json.dumps(description))
+    # The texts are made up: runs of one character, whose pairs tie, and words on either side of 15 bytes.
+    rng, texts = random.Random(3), [character * size for character in "a-0 \0é" for size in range(1, 20)]
+    texts += ["".join(rng.choices("theaonin é", k=rng.randint(1, 40))) for _ in range(3000)]
+    pieces, _ = pretokens.split(pa.array(texts))
+    expected = list(map(len, Tokenizer.from_file(str(path)).encode_batch(pieces.cast(pa.string()).to_pylist())))
+    vocabulary = MergeVocabulary(str(path))
+    assert [list(vocabulary.lengths(pieces)) for _ in range(2)] == [expected, expected]
+
+
+def test_the_cache_forgets_what_was_used_least_recently():
+    measured = []
+
+    def measure(keys):
+        pieces = pretokens.pieces_of(keys).to_pylist()
+        measured.extend(pieces)
+        return list(map(len, pieces))
+
+    cache = LengthCache(measure, entries=2)
+    for piece in (b"a", b"bb", b"a", b"ccc", b"a", b"a", b"bb"):
+        assert cache.lengths(pretokens.keys_of(pa.array([piece]))).tolist() == [len(piece)]
+    assert measured == [b"a", b"bb", b"ccc", b"bb"]
+
+
 @pytest.mark.parametrize("table_entries", [0, 40, 100_000])
 def test_counts_equal_the_library_whatever_the_table_holds(spark, tokenizer_path, table_entries):
     rows, library = awkward_rows(300, 60) + odd_rows(), Tokenizer.from_file(tokenizer_path)
