@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import assert_extras_kept, documents, odd_rows, prose
+from tests.llm.corpus import assert_extras_kept, documents, odd_rows, prose, words_of
 from tillstream.llm import plans
 from tillstream.llm.arrays import GOLDEN
 from tillstream.llm.repeats import remove_repeats
 from tillstream.llm.suffix_sort import suffix_array
+from tillstream.sources.tables import table_path
 
 
 def brute_force(texts, window):
@@ -45,6 +46,31 @@ def assert_like_brute_force(spark, rows, window, **options):
     assert_extras_kept(result, "spans")
 
 
+def brute_force_words(texts, window):
+    """The maximal runs of words in each text that repeated windows of words cover."""
+    split = [words_of(text) for text in texts]
+    windows = [[" ".join(words[at : at + window]) for at in range(len(words) - window + 1)] for words in split]
+    counts = Counter(passage for passages in windows for passage in passages)
+    for passages in windows:
+        spans = []
+        for at, passage in enumerate(passages):
+            if counts[passage] > 1:
+                start = spans.pop()[0] if spans and at <= spans[-1][1] else at
+                spans.append((start, at + window))
+        yield spans
+
+
+def assert_words_like_brute_force(spark, rows, window, **options):
+    expected, texts = [], [row[1] for row in rows]
+    for row, spans, (_, pieces) in zip(rows, brute_force_words(texts, window), brute_force(texts, 400)):
+        rest = row[1] and "".join(piece.decode(errors="ignore") for piece in pieces)
+        expected.append((row[0], rest, spans, sum(end - start for start, end in spans)))
+    result = remove_repeats(documents(spark, rows), passage_words=window, **options).collect()
+    found = [(row.doc_id, row.text, list(map(tuple, row.word_spans)), row.n_passage_words) for row in result]
+    assert_same_rows(found, expected)
+    assert_extras_kept(result, "spans")
+
+
 def assert_sorted(text: bytes, starts, ends, groups, base):
     order, shared = suffix_array(np.frombuffer(text, np.uint8), *map(np.array, (starts, ends, groups)), base)
     suffixes = [text[start:end] for start, end in zip(starts, ends)]
@@ -100,8 +126,38 @@ def test_an_empty_table(spark):
 
 
 def test_the_report_on_the_sample_corpus(spark, corpus_dir, sample_texts):
-    expected = []
+    expected, passages = [], dict(zip(sample_texts, brute_force_words(sample_texts.values(), 51)))
     for (number, text), (spans, pieces) in zip(sample_texts.items(), brute_force(sample_texts.values(), 400)):
-        size, kept = len(text.encode()), b"".join(pieces)
-        expected.append((number, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        size, kept, words = len(text.encode()), b"".join(pieces), sum(end - start for start, end in passages[number])
+        expected.append((number, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words))
     assert_same_rows(plans.repeated_passages(spark, corpus_dir).collect(), expected)
+
+
+def test_the_report_counts_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    long, short = [f"a{number}" for number in range(51)], [f"b{number}" for number in range(50)]
+    texts = [" ".join(["x", *long]), "\n".join([*long, "y"]), " ".join(["x", *short]), " ".join([*short, "y"]), None]
+    rows = [(number, text, "a") for number, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
+    report = plans.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_words")
+    assert sorted(report.collect()) == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+
+
+@pytest.mark.parametrize("window", [1, 11])
+def test_dense_passages_of_words_in_crowded_buckets(spark, window):
+    rng = random.Random(window)
+    rows = [(number, " ".join(rng.choices(["a", "中é" * 4], k=rng.randint(0, 40))), "a") for number in range(60)]
+    assert_words_like_brute_force(spark, rows + rows[:3] + [(99, "x a y", "a")], window, bucket_segments=24)
+
+
+def test_a_passage_of_words_in_many_contexts_and_odd_rows(spark):
+    rng = random.Random(6)
+    passage, rows = words_of(prose(rng, 70)), odd_rows()
+    for number in range(150):
+        shared = rng.choice([" ", "\n", " \t"]).join(passage[rng.randrange(15) : rng.randint(55, 70)])
+        rows.append((number, f"{prose(rng, rng.randrange(80))} {shared} {prose(rng, rng.randrange(80))}", "a"))
+    assert_words_like_brute_force(spark, rows + [(500, "la " * 60 + prose(rng, 90), "a")], 51, bucket_segments=16)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, " ", "a")]])
+def test_a_table_without_words_has_no_passages(spark, rows):
+    assert_words_like_brute_force(spark, rows, 51)
