@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,6 +49,17 @@ def envelope(source_table: str, change_type: str, *rows: dict) -> dict:
     return {"database": "shop", "table": source_table, "type": change_type, "pkNames": ["id"], "data": rows}
 
 
+def counted(rows: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, which add to ``rows_read`` whenever they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def data_files(folder: Path | str) -> set[Path]:
     return {file for file in Path(folder).rglob("*.parquet") if "_staging" not in file.parts}
 

@@ -274,6 +274,20 @@ def test_lines_leave_and_return_with_their_header(spark, tmp_path):
         assert values(joined.read(spark), "detail_id", "create_date") == expected
 
 
+def test_joined_lines_follow_moves_among_repeated_keyless_and_empty_changes(spark, tmp_path):
+    joined, move = JoinedOrders(str(tmp_path)), change(2, "order_info", "UPDATE", id=1, create_time=None)
+    lines = [{"id": 10, "order_id": 1}, {"id": 11, "order_id": 1}, {"id": 12, "order_id": None}, {"id": None}]
+    batches = [
+        [change(0, "order_info", "INSERT", **created(id=1)), (after(), envelope("order_detail", "INSERT", *lines))],
+        [change(1, "order_info", "UPDATE", **created(id=1, order_status="PAID")), (after(hours=1), None)],
+        [move, move, change(2, "order_detail", "UPDATE", id=11, order_id=None)],
+        [],
+    ]
+    for batch in batches:
+        joined.apply(records(spark, *batch))
+    assert values(joined.read(spark), "detail_id", "order_status", "create_date") == [(10, None, None)]
+
+
 def test_envelopes_restore_the_order_history_exactly(spark, odd_dir):
     envelopes = order_history_envelopes(spark, odd_dir).collect()
     for name in changes.FACT_TABLES:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import after, data_files, records, spoil, table, values
+from tests.builders import after, counted, data_files, records, spoil, table, values
 from tests.compare import assert_matches_sql
 from tillstream.plans import changes, changes_sql
 from tillstream.schemas import MESSAGE
@@ -118,6 +118,19 @@ def test_a_moved_row_leaves_its_partition_even_empty(spark, stored, rows, counts
     assert values(counts.read(spark)) == [("a/b c", 1), ("mon", 2), ("wed", 1)]
 
 
+def test_a_merge_that_moves_rows_reads_the_stored_ones_once(spark, stored, rows):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    class Counted(MovingTable):
+        def read(self, session, partitions=None):
+            return counted(super().read(session, partitions), rows_read)
+
+    stored.merge(rows((1, 2, "mon")))
+    Counted(stored.path, SCHEMA, "day", stored.rule).merge(rows((1, 3, "wed"), (2, 2, None), (2, 2, None)))
+    assert rows_read.value == 2
+    assert values(stored.read(spark)) == [(1, 3, "wed"), (2, 2, None), *STORED[2:]]
+
+
 def test_pending_rows_are_folded_when_they_weigh_enough_and_else_compacted(spark, stored, rows, monkeypatch):
     stored.append(spark.range(100, 30_000).selectExpr("int(id)", "hash(id) AS version", "'mon' AS day"))
     monkeypatch.setattr(rewriting, "MAX_SMALL_FILES", 2)

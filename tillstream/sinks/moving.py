@@ -23,11 +23,13 @@ class Changes:
 
     The flags say whether the row *stays* in the table, *arrives* in a partition and *departs* from one. ``debuts``
     are plain rows of ids that the table has never held. ``kinds`` names those of the four that occur, and
-    ``partitions`` are all that the merge or an earlier attempt may touch.
+    ``partitions`` are all that the merge or an earlier attempt may touch. ``departed`` are the old versions of the
+    rows that depart.
     """
 
     rows: DataFrame
     debuts: DataFrame
+    departed: DataFrame
     kinds: set[str]
     partitions: set[str | None]
 
@@ -109,7 +111,11 @@ class MovingTable(MergedTable):
             debuts = updates.where(~may_be_known).where(self._stays(spark)).selectExpr(*self.schema)
             with cached(self._changed_rows(stored, updates.where(may_be_known))) as rows:
                 kinds, destinations = self._outline(rows, debuts)
-                self._apply(Changes(rows, debuts, kinds, homes | destinations), number)
+                departed = rows.where("departs").select("old.*")
+                if {"stays", "departs"} <= kinds and homes & self._pending.partitions(spark):
+                    # The cache has read pending rows, so Spark drops it as soon as the rows that stay are appended.
+                    departed = store_new(departed, f"{staged}/departed")
+                self._apply(Changes(rows, debuts, departed, kinds, homes | destinations), number)
         return homes | destinations
 
     def _outline(self, rows: DataFrame, debuts: DataFrame) -> tuple[set[str], set[str | None]]:
@@ -123,10 +129,9 @@ class MovingTable(MergedTable):
     def _apply(self, changes: Changes, number: int) -> None:
         if changes.kinds & {"arrives", "debuts"}:
             self._index(changes.new_versions("arrives"))
-        for kind, version in (("stays", "new"), ("departs", "old")):
+        for kind, rows in (("stays", changes.rows.where("stays").select("new.*")), ("departs", changes.departed)):
             if kind in changes.kinds:
-                rows = self._numbered(changes.rows.where(kind).select(f"{version}.*"), number)
-                self._pending.append(rows.withColumn("has_left", F.lit(kind == "departs")))
+                self._pending.append(self._numbered(rows, number).withColumn("has_left", F.lit(kind == "departs")))
         if "debuts" in changes.kinds:
             self.append(changes.debuts)
 
@@ -139,6 +144,8 @@ class MovingTable(MergedTable):
 
     def _changed_rows(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         row, is_home = f"struct({', '.join(self.schema)})", f"old.{self.partition} <=> new.{self.partition}"
+        # The join needs the stored rows by key anyway. Combining reads that shuffle too, not the table again.
+        stored = stored.repartition(self._key)
         winners = self.rule.combine(self._numbered(stored, 0).union(updates))
         return (
             winners.selectExpr(self._key, f"{row} AS new", f"{self._stays(updates.sparkSession)} AS stays")

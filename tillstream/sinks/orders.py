@@ -126,11 +126,12 @@ class JoinedOrders:
         parsed = table_changes(records, *FACT_TABLES, types=OPERATIONS, fields={**ORDER_INFO, **ORDER_DETAIL})
         with cached(with_integer_id(parsed).select("source_table", "change_type", "position", "fields")) as changes:
             headers, lines = header_versions(changes), line_versions(changes)
+            # This write fills the cache. Writers that start together would each read and parse the batch.
+            self._lines_by_order.add(lines.select("order_id", "detail_id").distinct())
             run_together(
                 records.sparkSession,
                 partial(self._headers.merge, headers),
                 partial(self._lines.merge, with_line_date(lines)),
-                partial(self._lines_by_order.add, lines.select("order_id", "detail_id").distinct()),
             )
             of_headers = self._lines_by_order.find(headers.select("order_id").distinct()).select("detail_id")
             with cached(of_headers.union(lines.select("detail_id")).distinct()) as ids:
