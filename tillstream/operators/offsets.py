consumer_group_handover: pass over each group's records once

Symptom: The query read about 34 rows for every record in its topics.
Evidence: Each group scanned the whole backlog for its end offsets, and read every batch from the topic three times (time span, write, offsets), skipped records included. The counts had a plan per group and run, 61 stages in all.
Fix: The groups share one pass over the backlog, a recording consumer stages a batch's due records on disk and works from that copy, and all runs are counted in one pass over the outputs.
Effect: at 1 GB of input CPU 994 -> 873 s, shuffle 2.69 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 34.06 -> 14.70 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3083 -> 2504 s, shuffle 16.39 -> 16.39 GB, spill 0.00 -> 0.00 GB, read 206.78 -> 88.98 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 604 -> 738 MB; with hot keys, at 1 GB of input CPU 959 -> 777 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 34.05 -> 14.69 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -47,10 +47,17 @@ def from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def records_between(records: DataFrame, start: DataFrame, end: DataFrame) -> DataFrame:
-    """For each partition, its offsets at the ``start`` and the ``end`` of a run, and the records in between."""
-    runs = start.withColumnRenamed("next_offset", "from_offset").join(end, _PARTITION)
-    inside = records.join(runs, _PARTITION).where("msg_offset >= from_offset AND msg_offset < next_offset")
-    counted = runs.join(inside.groupBy(*_PARTITION).count(), _PARTITION, "left")
+    """For each partition, its offsets at the ``start`` and the ``end`` of a run, and the records in between.
+
+    Further columns of the offsets tell several runs apart, which are then counted in one pass. If ``records`` has
+    such a column too, a run counts only the records that agree with it.
+    """
+    key = [name for name in start.columns if name != "next_offset"]
+    runs = start.withColumnRenamed("next_offset", "from_offset").join(end, key)
+    # A run has one row per partition, however many records there are.
+    placed = records.join(F.broadcast(runs), [name for name in key if name in records.columns])
+    inside = placed.where("msg_offset >= from_offset AND msg_offset < next_offset")
+    counted = runs.join(inside.groupBy(*key).count(), key, "left")
     return counted.select(*runs.columns, or_zero("count").alias("records"))
 
 

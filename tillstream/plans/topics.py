@@ -1,7 +1,6 @@
 """Subscribing to and watching the message topics."""
 
 from functools import partial, reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +84,7 @@ def group_handovers(
 
     def begin(group: str) -> None:
         is_own = F.col("topic").isin(topics[group])
-        backlog = offsets.end_offsets(read_folder(spark, *replay.folders).where(is_own))
+        backlog = backlogs.where(is_own)
         consumer(group, 1).pin_start(spark, offsets.offsets_of_group(saved, group), backlog, partitions.where(is_own))
         read_on(1, group)
 
@@ -93,19 +92,27 @@ def group_handovers(
         streams = [stream.where(F.col("topic").isin(topics[group])) for stream in replay.streams]
         consumer(group, run_no).catch_up(streams, f"{homes[group]}/checkpoint-{run_no}")
 
-    steps = [begin, partial(read_on, 1), lambda group: consumer(group, 2).pin_start(spark), partial(read_on, 2)]
+    steps = [partial(read_on, 1), lambda group: consumer(group, 2).pin_start(spark), partial(read_on, 2)]
     with replayed([records], [started_at, stopped_at, resumed_at]) as replay:
+        next(replay)
+        backlogs = materialise(offsets.end_offsets(read_folder(spark, *replay.folders)))
+        run_together(spark, *(partial(begin, group) for group in topics))
         for step, _ in zip(steps, replay):
             run_together(spark, *(partial(step, group) for group in topics))
 
     runs = no_rows(spark, _RUN)
+    if not topics:
+        return runs
+    outputs, marks = [], []
     for group in topics:
-        first, second = consumer(group, 1), consumer(group, 2)
-        marks = [first.start_offsets(spark), second.start_offsets(spark), second.offsets.read(spark)]
-        for run_no, (start, end) in enumerate(pairwise(marks), 1):
-            read = offsets.records_between(first.job.read(spark), start, end)
-            runs = runs.union(read.select(F.lit(run_no), F.lit(group), "*"))
-    return runs
+        first, second, group_id = consumer(group, 1), consumer(group, 2), F.lit(group).alias("group_id")
+        outputs.append(first.job.read(spark).select(group_id, "*"))
+        reached = [first.start_offsets(spark), second.start_offsets(spark), second.offsets.read(spark)]
+        marks += [mark.select(F.lit(run_no).alias("run_no"), group_id, "*") for run_no, mark in enumerate(reached, 1)]
+    starts = materialise(reduce(DataFrame.union, marks))
+    # A run ends where the next one starts.
+    ends = starts.withColumn("run_no", F.col("run_no") - 1)
+    return runs.unionByName(offsets.records_between(reduce(DataFrame.union, outputs), starts, ends))
 
 
 def partition_stalls(spark: SparkSession, data_dir: str, min_minutes: int = 30, min_missed: int = 25) -> DataFrame:

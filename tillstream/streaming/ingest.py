@@ -19,6 +19,8 @@ class RecorderJob(StreamJob):
 
     output: str
 
+    rereads_batch = True
+
     @property
     def _journal(self) -> Journal:
         return Journal(self.output, {**MESSAGE, "batch_id": "bigint"}, source=("topic",))

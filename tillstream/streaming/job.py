@@ -27,6 +27,9 @@ class StreamJob(ABC):
     after a failure. So ``process`` must leave the same tables however often it runs on a batch.
     """
 
+    # Whether ``process`` passes over its batch more than once, instead of caching what it needs of it.
+    rereads_batch = False
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The one stream whose batches ``process`` receives."""
         (stream,) = streams

@@ -1,6 +1,7 @@
 """Consumer groups: starting a job from stored offsets, and storing how far it has got."""
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -12,6 +13,7 @@ from tillstream.operators.offsets import OFFSETS, end_offsets, first_known, from
 from tillstream.operators.ranking import last_per_key
 from tillstream.schemas import SAVED_OFFSETS, ddl
 from tillstream.sinks.rewriting import RewritableTable
+from tillstream.sinks.tables import store_new
 from tillstream.streaming.job import StreamJob
 
 
@@ -83,8 +85,13 @@ class Consumer(StreamJob):
         return self.job.prepare(*(from_offsets(stream, start) for stream in streams))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.job.process(batch, batch_id)
-        self.offsets.advance(end_offsets(batch))
+        with ExitStack() as scope:
+            if self.job.rereads_batch:
+                # Each pass over the topic also reads all that the group skips. A backlog may be too large to cache.
+                staged = scope.enter_context(folders.staging_folder(batch.sparkSession, f"{self.start_path}/_staging"))
+                batch = store_new(batch, f"{staged}/rows")
+            self.job.process(batch, batch_id)
+            self.offsets.advance(end_offsets(batch))
 
     def settle(self, spark: SparkSession) -> None:
         self.job.settle(spark)
