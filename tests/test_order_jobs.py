@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import after, data_files, envelope, records, spoil, table, values
+from tests.builders import after, counted, data_files, envelope, records, spoil, table, values
 from tests.compare import assert_same_rows, sql_rows
 from tests.feeding import Feeder
 from tillstream.operators import changes
@@ -19,6 +19,7 @@ from tillstream.schemas import TABLES
 from tillstream.sinks.dimensions import DimensionStore
 from tillstream.sinks.moving import MovingTable
 from tillstream.sinks.orders import JoinedOrders, backfill, wide_table
+from tillstream.sinks.rewriting import RewritableTable
 from tillstream.sinks.topics import FolderPublisher
 from tillstream.sources.snapshot import Snapshot
 from tillstream.sources.topics import subscribe_folder
@@ -127,6 +128,32 @@ def test_partners_meet_across_batches_and_see_the_dimensions_of_their_batch(spar
     assert values(lost, "id", "gap_seconds", "payload") == [(11, 601, json.dumps(lines[1]))]
 
 
+def test_pairing_reads_back_only_the_records_of_earlier_batches(spark, tmp_path, store):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    class CountedTable(RewritableTable):
+        def read(self, session, partitions=None):
+            return counted(super().read(session, partitions), rows_read)
+
+    class CountedIntake(OrderIntakeJob):
+        @property
+        def table(self):
+            return CountedTable(**vars(super().table))
+
+    job = OrderWideJob(CountedIntake(f"{tmp_path}/waiting", f"{tmp_path}/rejects"), store, f"{tmp_path}/wide")
+    line = created(id=10, order_id=1)
+    batches = [
+        ([], []),
+        ([None], [created(id=20, order_id=2), created(id=30, order_id=None)]),
+        ([created(id=1), created(id=2)], [line, line, {**line, "sku_id": 5}]),
+    ]
+    for batch_id, feeds in enumerate(batches):
+        arrivals = (records(spark, *((after(hours=batch_id), row) for row in rows)) for rows in feeds)
+        job.process(job.prepare(*arrivals), batch_id)
+    assert values(job.read(spark), "detail_id", "order_id", "sku_id") == [(10, 1, 5), (20, 2, 0)]
+    assert rows_read.value == 1
+
+
 def test_a_repair_adds_lines_once_and_keeps_those_without_a_header(spark, tmp_path, store):
     def take_in(headers: list, lines: list) -> None:
         feeds = (records(spark, *((after(), row) for row in rows)) for rows in (headers, lines))

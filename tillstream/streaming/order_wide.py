@@ -116,17 +116,24 @@ class OrderWideJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(pairing.order_records(batch)) as records:
+            # This pass fills the cache. Actions that start together would each read and parse the batch.
+            days, in_id_range = self._reach_of(records.where("reason IS NULL"))
             run_together(
-                batch.sparkSession, partial(self._pair, records, batch_id), partial(self.intake.set_aside, records)
+                batch.sparkSession,
+                partial(self._pair, records, batch_id, days, in_id_range),
+                partial(self.intake.set_aside, records),
             )
 
-    def _pair(self, records: DataFrame, batch_id: int) -> None:
+    def _pair(self, records: DataFrame, batch_id: int, days: list[str], in_id_range: Column) -> None:
         spark, usable = records.sparkSession, records.where("reason IS NULL")
-        (days, in_id_range), _ = run_together(
-            spark, partial(self._reach_of, usable), partial(self.intake.store, records, batch_id)
-        )
-        nearby = self.intake.table.read(spark, days).where(in_id_range)
-        with cached(with_keys_of(nearby, usable, ["order_id"])) as partners:
+        self.intake.table.recover(spark)
+        # Listed before the batch is stored: its own records are at hand, so only earlier ones are looked up.
+        nearby = self.intake.table.read(spark, days).where(in_id_range).drop("created_on")
+        self.intake.store(records, batch_id)
+        with cached(with_keys_of(nearby, usable, ["order_id"])) as earlier:
+            own = usable.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*earlier.columns)
+            # Counting fills the cache, which pairing reads from several stages at once.
+            partners = own.union(earlier) if earlier.count() else own
             pairs = pairing.latest_pairs(partners, self.max_gap_seconds, carry=["batch_id"])
             new_pairs = pairs.where(f"{batch_id} IN (line.batch_id, header.batch_id)")
             lines = zero_filled(pairing.unpack_pairs(new_pairs)).withColumn("repaired", F.lit(False))
